@@ -1,0 +1,175 @@
+"""Estimates of prices that are not known, each beside held-out truth to judge it by."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tianguis.domain import SERIES, SHOPS
+from tianguis.functions.dates import month_start
+from tianguis.functions.prices import comparable, is_plausible
+from tianguis.operators.series import calendar_lag, in_order
+from tianguis.sources.scratch import checkpointed
+
+HOLDOUT_MONTHS = 12
+MIN_HISTORY_MONTHS = 24
+# A monthly log change beyond this is taken for an error or a break, and counts only this much.
+MAX_STEP = 0.1
+RISE = 0.01
+LATE_FROM_DAY = 24
+
+
+def forecast(monthly: DataFrame, holdout_months: int = HOLDOUT_MONTHS, horizon: int = 12) -> DataFrame:
+    """Forecast each series from a cut-off that lies ``holdout_months`` before the latest month.
+
+    A series moves on from its cut-off price by the step that is typical of its channel in each
+    calendar month: the median over past years of the cities' mean step, which carries both trend and
+    season and ignores one exceptional year. A series that stood still for a year stays where it is.
+    """
+    price, order = F.col("precio_mensual"), in_order(SERIES)
+    last_year = order.rowsBetween(-12, 0)
+    months = checkpointed(
+        monthly.select(
+            *SERIES,
+            "mes",
+            price,
+            F.row_number().over(order).alias("n_months"),
+            (F.max(price).over(last_year) > F.min(price).over(last_year) * 1.0001).alias("moves"),
+            _limited(F.log(price / calendar_lag(price, 1, SERIES))).alias("step"),
+        )
+    )
+    cut_off = months.agg(F.add_months(F.max("mes"), -holdout_months)).scalar()
+    starts = months.where((F.col("mes") == cut_off) & (F.col("n_months") >= MIN_HISTORY_MONTHS))
+
+    def step_of(ahead: Column) -> Column:
+        season = F.month(F.add_months("mes", ahead))
+        return F.zeroifnull(F.when(F.col("moves"), F.try_element_at("steps", season)))
+
+    rise = F.aggregate(
+        F.sequence(F.lit(1), "horizonte"), F.lit(0.0), lambda total, ahead: total + step_of(ahead)
+    )
+    paths = (
+        starts.join(_typical_steps(months.where(F.col("mes") <= cut_off)), "canal", "left")
+        .withColumn("horizonte", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .select(
+            *SERIES,
+            F.add_months("mes", F.col("horizonte")).alias("mes"),
+            "horizonte",
+            (price * F.exp(rise)).alias("precio_previsto"),
+        )
+    )
+    actual = months.where(F.col("mes") > cut_off).select(*SERIES, "mes", price.alias("precio_real"))
+    return paths.join(actual, [*SERIES, "mes"], "left").select(
+        *SERIES, "mes", "horizonte", "precio_real", "precio_previsto"
+    )
+
+
+def _typical_steps(history: DataFrame) -> DataFrame:
+    """Per channel, a map of ``steps`` from calendar month to log change."""
+    return (
+        history.groupBy("canal", "mes")
+        .agg(F.avg("step").alias("step"))
+        .repartition("canal")
+        .groupBy("canal", F.month("mes").alias("season"))
+        .agg(F.median("step").alias("step"))
+        .groupBy("canal")
+        .agg(F.map_from_entries(F.collect_list(F.struct("season", "step"))).alias("steps"))
+    )
+
+
+def impute(reported: DataFrame, hidden_day: int | None) -> DataFrame:
+    """Estimate each reported day without a usable price from the series' days around it.
+
+    Prices are sticky, so the estimate lies between the nearest known price on either side. The next
+    ones outwards decide where, which keeps a single mistyped neighbour from counting. Prices on
+    ``hidden_day`` of the month are treated as unknown and returned as ``precio_real``.
+    """
+    price, day = F.col("precio_kg"), F.col("fecha")
+    daily = reported.groupBy(*SERIES, day).agg(
+        F.avg(F.when(is_plausible(price), price)).alias("precio_real")
+    )
+    visible = F.col("precio_real").isNotNull() & ~F.dayofmonth(day).eqNullSafe(hidden_day)
+    known = F.when(visible, F.struct(F.col("precio_real").alias("price"), F.year(day).alias("year")))
+
+    def nth_known(function: str, n: int) -> Column:
+        return F.expr(f"{function}(known, {n}) IGNORE NULLS").over(in_order(SERIES, "fecha"))
+
+    around = daily.withColumn("known", known).withColumns(
+        {
+            "before": nth_known("lag", 1),
+            "after": nth_known("lead", 1),
+            "earlier": nth_known("lag", 2),
+            "later": nth_known("lead", 2),
+        }
+    )
+    before = F.coalesce("before.price", "after.price")
+    after = F.coalesce("after.price", "before.price")
+    outer = (F.coalesce("earlier.price", before) + F.coalesce("later.price", after)) / 2
+    estimate = F.least(F.greatest(outer, F.least(before, after)), F.greatest(before, after))
+    year_is_priced = F.year(day).isin(F.col("before.year"), F.col("after.year"))
+    return around.where(F.col("known").isNull() & year_is_priced).select(
+        *SERIES, day, "precio_real", estimate.alias("precio_estimado")
+    )
+
+
+def rise_probabilities(staged: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> DataFrame:
+    """The chance of a rise of over 1% in each of the last months, learnt from the months before."""
+    months = checkpointed(_rise_cases(staged))
+    cut_off = months.agg(F.add_months(F.max("mes"), -holdout_months)).scalar()
+    cases = months.dropna(subset="subio").withColumn("features", array_to_vector(F.col("features")))
+    training = cases.where(F.col("mes") <= cut_off)
+    held_out = cases.where(F.col("mes") > cut_off)
+    if training.isEmpty():
+        scored = held_out.withColumn("probabilidad", F.lit(0.5))
+    else:
+        label = F.col("subio").cast("double").alias("label", metadata=_TWO_CLASSES)
+        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training.select("features", label))
+        chance = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(held_out).withColumn("probabilidad", chance)
+    return scored.select(*SERIES, "mes", "subio", "probabilidad")
+
+
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+def _rise_cases(staged: DataFrame) -> DataFrame:
+    """Each priced month, whether it ``subio``, and ``features`` of the months before it.
+
+    The strongest is the carry-over: a price that went up late in one month lifts the next one's mean.
+    """
+    price = F.col("precio_mensual")
+    late_prices = F.when(F.dayofmonth("fecha") >= LATE_FROM_DAY, F.col("precio_kg"))
+    monthly = staged.groupBy(*SERIES, month_start("fecha").alias("mes")).agg(
+        F.avg("precio_kg").alias("precio_mensual"),
+        F.avg(late_prices).alias("late"),
+        F.log(F.max("precio_kg") / F.min("precio_kg")).alias("range"),
+    )
+    lagged = monthly.withColumns(
+        {
+            "last": calendar_lag(F.struct(price.alias("price"), "late", "range"), 1, SERIES),
+            "two_back": calendar_lag(price, 2, SERIES),
+            "six_back": calendar_lag(price, 6, SERIES),
+        }
+    )
+    last = F.col("last")
+    carry_over = F.log(last.late / last.price)
+    last_step = F.log(last.price / F.col("two_back"))
+    features = [
+        _limited(carry_over, 2 * RISE),
+        _limited(last_step, 2 * RISE),
+        _limited(last_step),
+        _limited(last.range),
+        comparable(last.price - F.col("six_back")) == 0,
+        F.col("canal") == SHOPS,
+        *(F.month("mes") == month for month in range(1, 13)),
+    ]
+    return lagged.select(
+        *SERIES,
+        "mes",
+        (comparable(price / last.price - 1) > RISE).alias("subio"),
+        F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)).alias("features"),
+    )
+
+
+def _limited(step: Column, limit: float = MAX_STEP) -> Column:
+    return F.when(F.abs(step) > limit, F.signum(step) * limit).otherwise(step)

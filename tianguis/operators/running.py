@@ -1,0 +1,60 @@
+"""Running aggregates over groups that may be too large for one task."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Preceding:
+    """The rows that precede each row within its group. Group columns must not be null.
+
+    Without ``section`` this is a plain window. ``section`` names a column that cuts each group into
+    consecutive stretches and rises with the order. Each stretch is then a window of its own, and
+    only one summary row per stretch is carried from one to the next.
+    """
+
+    groups: Sequence[str]
+    order: Sequence[Column | str]
+    section: str | None = None
+
+    def sum(self, rows: DataFrame, name: str, value: Column, total: str | None = None) -> DataFrame:
+        """Add the sum of a value over the preceding rows, and as ``total`` over the whole group."""
+        summed = self._add(rows, name, value, F.sum, _plus, total)
+        return summed.withColumn(name, F.zeroifnull(name))
+
+    def max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the greatest non-null value among the preceding rows."""
+        return self._add(rows, name, value, F.max, F.greatest)
+
+    def _add(
+        self,
+        rows: DataFrame,
+        name: str,
+        value: Column,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+        total: str | None = None,
+    ) -> DataFrame:
+        def across_group(of: Column, order: Sequence[Column | str]) -> dict[str, Column]:
+            whole = {total: aggregate(of).over(Window.partitionBy(*self.groups))} if total else {}
+            return {name: _before(aggregate(of), self.groups, order), **whole}
+
+        if self.section is None:
+            return rows.withColumns(across_group(value, self.order))
+        stretch = [*self.groups, self.section]
+        summaries = rows.groupBy(*stretch).agg(aggregate(value).alias(name))
+        carried = summaries.withColumns(across_group(F.col(name), [self.section]))
+        within = _before(aggregate(value), stretch, self.order)
+        return rows.join(carried, stretch).withColumn(name, combine(F.col(name), within))
+
+
+def _before(aggregate: Column, groups: Sequence[str], order: Sequence[Column | str]) -> Column:
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _plus(one: Column, other: Column) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
