@@ -15,7 +15,7 @@ from tianguis.sources.store import price_store, quarantine_pages
 from tianguis.sources.tables import Partition
 
 
-def ingest_pages(landed: DataFrame, root: str, archive: DataFrame | None = None) -> list[Partition]:
+def _ingest(landed: DataFrame, root: str, archive: DataFrame | None = None) -> list[Partition]:
     """Put pages into the store under ``root``, and return the reports that they replaced.
 
     Each page is parsed once. A bad one goes to the quarantine and stops nothing. Every report with
@@ -37,7 +37,7 @@ def ingest_pages(landed: DataFrame, root: str, archive: DataFrame | None = None)
     return reports
 
 
-def latest_month_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_month_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of both channels for the latest month of which any page has landed."""
     landed = PRICE_PAGES.read(spark, data_dir)
     # As plain values, the month is pushed into the scan and spares it the other pages' bodies.
@@ -57,7 +57,7 @@ def ingest_backfill(
     """Ingest the pages of both channels for a range of years, and return the store."""
     root = output_root(spark, out_dir)
     wanted = F.col("anio").between(first_year, last_year) & F.col("canal").isin(*CHANNELS)
-    ingest_pages(PRICE_PAGES.read(spark, data_dir).where(wanted), root)
+    _ingest(PRICE_PAGES.read(spark, data_dir).where(wanted), root)
     return price_store(spark, root).read()
 
 
@@ -67,7 +67,7 @@ def ingest_latest_month(
     """Ingest the latest month's pages on top of the archive, and return the rows written."""
     root = output_root(spark, out_dir)
     archive = RAW_PRICES.read(spark, data_dir)
-    reports = ingest_pages(latest_month_pages(spark, data_dir), root, archive)
+    reports = _ingest(_latest_month_pages(spark, data_dir), root, archive)
     return price_store(spark, root).read(reports)
 
 
@@ -88,7 +88,7 @@ def ingest_single_partition(
     root = output_root(spark, out_dir)
     wanted = (F.col("anio") == year) & (F.col("mes") == month) & (F.col("canal") == channel)
     landed = PRICE_PAGES.read(spark, data_dir).where(wanted)
-    ingest_pages(landed, root, RAW_PRICES.read(spark, data_dir))
+    _ingest(landed, root, RAW_PRICES.read(spark, data_dir))
     reports = price_store(spark, root).read().groupBy(*REPORT)
     return reports.agg(F.count("*").alias("n_rows"), F.avg("precio_kg").alias("precio_medio"))
 
