@@ -136,6 +136,8 @@ def _archive(chance: random.Random) -> list[dict]:
         price("Efímera", "2020-07-05", 12.0),
         price("Mézcora", "2021-01-08", INFINITY),
         price("Sin Precio", "2021-01-08", None),
+        price("Alto-Verde", "2021-01-08", 11.0),
+        price("Verde", "2021-01-08", 12.0, estado="Llano-Alto"),
         *(price("Ana", "2021-02-01", 7.0, canal=name) for name in ("", "a/b=c 100%", "007")),
         *(price(f"Isla {m}", date(2023, m, 1), 7.0 + m, canal="todos") for m in (1, 4)),
     ]
@@ -189,7 +191,8 @@ def _pages() -> list[dict]:
     )
     sloppy = f"""<!DOCTYPE html><script>"<table><tr><td>x"</script>{"ñ" * 400}
         <!-- <table><tr><td>Estado<td>Ciudad<td colspan=99></table> --><table></table>
-        <TABLE title="a > b"><THEAD><TR><TH>Est<b>ado</b><TH>&nbsp;Ciudad<TH>2<TH colspan='2'>4</THEAD>
+        <TABLE title="a > b">
+        <THEAD><TR><TH>Est<b>ado</b><TH>&nbsp;Ciudad<TH>2<TH colspan='2'>4</THEAD>
         <tr><td ROWSPAN=3>Llano<td>M&eacute;z<!-- x -->cora<td colspan="2"> 2<i>0</i>.5 <td>22
         <tr><td>ZM&#160;\n Valdorr&#xED;n<td rowspan=9 data-colspan=3>23<td colspan=x>ND
         <tr><td>Llano<td>1</table>"""

@@ -2,15 +2,22 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
+from importlib import import_module
+from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tianguis.jobs import JOBS
+from tianguis.plans.prepared_sql import PREPARED
+
 TEXT, INT, LONG, INSTANT = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC")
 _PLACE = {"estado": TEXT, "ciudad": TEXT, "fecha": pa.timestamp("us")}
 _ORIGIN = {"canal": TEXT, "anio": INT, "mes": INT, "scraped_at": INSTANT, "source_url": TEXT}
@@ -92,16 +99,44 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add a file to an input table that is a folder."""
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    path = table / f"arrival-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name])), path)
+
+
+def with_archive(folder: Path, data_dir: str, sql: str) -> str:
+    """Write a data folder whose only table is an archive that SQL derives from another folder."""
+    archive = run_sql(sql, data_dir).cast(pa.schema(SCHEMAS["raw_prices"]))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(archive, folder / "raw_prices.parquet")
+    return str(folder)
+
+
 def read_input(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def sql_of(job: str) -> str | None:
+    """The SQL that stands beside a job and states its result, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+
+
+def prepared(data_dir: str, query: str) -> pd.DataFrame:
+    """The result of SQL over a folder's ``staged``, ``daily`` and ``monthly`` prices."""
+    return run_sql(f"WITH {PREPARED} {query}", data_dir).to_pandas()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(f"{path}/*" if path.is_dir() else str(path)).create_view(path.stem)
+            files = f"{path}/*" if path.is_dir() else str(path)
+            connection.read_parquet(files).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -122,10 +157,17 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns and the rows that the SQL gives."""
-    expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names, f"{result.columns} {expected.column_names}"
-    assert_same_rows(result, expected)
+    """The result has the columns, the types and the rows that the SQL gives."""
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} {_columns(expected)}"
+    assert_same_rows(actual, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as it was finally run if the rows have been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def data_files(folder: Path | str) -> set[Path]:
@@ -146,10 +188,14 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if type(v) is not float]
-    doubles = [(math.isnan(v), round(v, 7) if math.isfinite(v) else v) for v in row if type(v) is float]
-    return repr(exact), [(nan, 0 if nan else value) for nan, value in doubles]
+    doubles = [(1, 0) if math.isnan(v) else (0, round(v, 7)) for v in row if type(v) is float]
+    return repr(exact), doubles
 
 
 def _same(one, other) -> bool:

@@ -28,9 +28,9 @@ def is_finite(price: Column) -> Column:
     return F.abs(price) < float("inf")
 
 
-def mean_of_known(price: Column) -> Column:
-    """The mean of a group's prices without nulls and NaN, or null if none is left."""
-    return F.avg(F.when(~F.isnan(price), price))
+def known(price: Column) -> Column:
+    """A price with NaN made null, so that aggregates pass over it."""
+    return F.when(~F.isnan(price), price)
 
 
 def differs(one: Column, other: Column) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
-WHITE_SPACE = " " + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c != " ")
-PLAIN_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+PLAIN_DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 NULL_IN_KEY = "<null>"
 
 
@@ -17,16 +17,21 @@ def clean_name(name: Column | str) -> Column:
     return F.trim(F.replace(name, F.lit(NO_BREAK_SPACE), F.lit(" ")))
 
 
-def surrogate_key(*columns: str) -> Column:
-    """A stable key: the hex MD5 of the columns' texts joined by hyphens."""
+def key_text(*columns: str) -> Column:
+    """The columns' texts joined by hyphens."""
     texts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_IN_KEY)) for name in columns]
-    return F.md5(F.concat_ws("-", *texts))
+    return F.concat_ws("-", *texts)
+
+
+def surrogate_key(*columns: str) -> Column:
+    """A stable key: the hex MD5 of the columns' ``key_text``."""
+    return F.md5(key_text(*columns))
 
 
-def cell_text(cell: Column) -> Column:
-    """A cell without outer white space of any kind, or null if nothing is left."""
-    trimmed = F.btrim(cell, F.lit(WHITE_SPACE))
-    return F.when(trimmed != "", trimmed)
+def clean_cells(cells: Column | str) -> Column:
+    """A row's cells without outer white space of any kind, and null where nothing is left."""
+    trimmed = F.transform(cells, lambda cell: F.btrim(cell, F.lit(WHITE_SPACE)))
+    return F.transform(trimmed, lambda cell: F.when(cell != "", cell))
 
 
 def plain_decimal(text: Column) -> Column:
@@ -49,6 +54,11 @@ def fold_name(name: Column | str) -> Column:
     return F.lower(F.regexp_replace(unaccent(name), "[^A-Za-z]", ""))
 
 
+def folded_words(text: Column | str) -> Column:
+    """The runs of letters and digits in a text, in lower case and without accents."""
+    return F.regexp_extract_all(F.lower(unaccent(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 @cache
 def _accented_letters() -> tuple[str, str]:
     """Every character that decomposes into an ASCII letter and marks, and those letters."""

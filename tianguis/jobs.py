@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from tianguis.plans import (
     basket,
     catalog,
+    dashboard,
     grids,
     ingestion,
     learning,
     national,
+    news,
     reports,
     revisions,
     series,
@@ -21,8 +23,8 @@ from tianguis.plans import (
 from tianguis.streaming import boards, store
 
 MODULES = (
-    *(ingestion, grids, staging, catalog, warehouse, reports, revisions),
-    *(series, national, basket, learning, store, boards),
+    *(ingestion, grids, staging, catalog, warehouse, reports, dashboard, revisions),
+    *(series, national, basket, news, learning, store, boards),
 )
 
 # Every public function of these modules is a job.

@@ -1,4 +1,4 @@
-"""Which reports a backfill has to cover, and where each is published."""
+"""Which reports have to be fetched, or fetched again, and where each is published."""
 
 from datetime import date
 
@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import CHANNEL_CODES, CHANNELS, REPORT
+from tianguis.functions import bitsets
+from tianguis.functions.dates import date_or_null, is_publication_day, utc_date
 
 BASE_URL = "https://precios.example/reporte"
 # The query string of a report, to be filled with its channel code, month and year.
-REPORT_QUERY = "Cons=D&prod=%d&dqMesMes=%d&dqAnioMes=%d&preEdo=Ciu&Formato=Xls&submit=Ver Resultados"
+REPORT_QUERY = (
+    "Cons=D&prod=%d&dqMesMes=%d&dqAnioMes=%d&preEdo=Ciu&Formato=Xls&submit=Ver Resultados"
+)
 
 
 def report_url(base_url: str = BASE_URL) -> Column:
@@ -43,3 +47,29 @@ def coverage(
         .fillna(0, ["n_rows", "n_priced"])
         .withColumns({"is_missing": F.col("n_rows") == 0, "source_url": report_url(base_url)})
     )
+
+
+def completeness(stored: DataFrame) -> DataFrame:
+    """For each stored report, the publication days of its month that none of its rows mentions.
+
+    A day that was over when the report was last read was simply not published. If a later one is
+    missing, the report was read too early and ``needs_rescrape``.
+    """
+    in_own_month = (F.year("fecha") == F.col("anio")) & (F.month("fecha") == F.col("mes"))
+    day = F.when(in_own_month, bitsets.of(F.dayofmonth("fecha"))).otherwise(0)
+    reports = stored.groupBy(*REPORT).agg(
+        F.bit_or(day).alias("days"), F.max("scraped_at").alias("last_scraped_at")
+    )
+    first_day = date_or_null("anio", "mes", F.lit(1))
+    expected = F.filter(F.sequence(first_day, F.last_day(first_day)), is_publication_day)
+    missing = F.filter(expected, lambda due: ~bitsets.contains("days", F.dayofmonth(due)))
+    return reports.select(
+        *REPORT,
+        F.array_size(expected).alias("n_days_due"),
+        F.array_size(missing).alias("n_days_missing"),
+        F.array_min(missing).alias("first_missing"),
+        "last_scraped_at",
+        (F.array_max(missing) >= utc_date("last_scraped_at"))
+        .eqNullSafe(True)
+        .alias("needs_rescrape"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import BASKET_GOODS, SERIES
 from tianguis.functions.prices import is_finite
 from tianguis.models.staging import with_city
-from tianguis.operators.series import inflation, monthly_means
+from tianguis.operators.series import INFLATION_FIGURES, inflation, monthly_means
 
 GOOD_SERIES = ["producto", *SERIES]
 
@@ -20,9 +20,7 @@ def monthly_goods(basket: DataFrame) -> DataFrame:
 
 def goods_inflation(goods: DataFrame) -> DataFrame:
     """Each good's eligible months with their inflation."""
-    return inflation(goods, GOOD_SERIES).select(
-        *GOOD_SERIES, "mes", "precio_mensual", "precio_promedio_12m", "inflacion_mom", "inflacion_yoy"
-    )
+    return inflation(goods, GOOD_SERIES).select(*GOOD_SERIES, "mes", *INFLATION_FIGURES)
 
 
 def cost(goods: DataFrame, staple: DataFrame) -> DataFrame:

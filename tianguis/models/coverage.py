@@ -1,10 +1,12 @@
 """What the series cover: their months, their gaps and when they enter the inflation mart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import SERIES
+from tianguis.functions import bitsets
 from tianguis.functions.dates import is_publication_day, month_start
+from tianguis.operators.joins import broadcast_if_small
 from tianguis.operators.series import (
     in_order,
     months_since_previous,
@@ -18,7 +20,7 @@ def monthly_summary(staged: DataFrame) -> DataFrame:
     months = staged.groupBy(*SERIES, month_start("fecha").alias("mes")).agg(
         F.avg("precio_kg").alias("precio_mensual"),
         F.count("*").alias("n_obs"),
-        _count_distinct_small(F.dayofmonth("fecha")).alias("n_dias"),
+        bitsets.size(F.bit_or(bitsets.of(F.dayofmonth("fecha")))).alias("n_dias"),
         F.min("precio_kg").alias("precio_minimo"),
         F.max("precio_kg").alias("precio_maximo"),
     )
@@ -50,7 +52,7 @@ def eligibility(monthly: DataFrame) -> DataFrame:
 def by_year(staged: DataFrame) -> DataFrame:
     """Per channel and year, the cities covered and how many of them joined or left."""
     years = staged.groupBy(*SERIES, F.year("fecha").alias("anio")).agg(
-        F.count("*").alias("n_obs"), F.bit_or(_bit(F.month("fecha"))).alias("months")
+        F.count("*").alias("n_obs"), F.bit_or(bitsets.of(F.month("fecha"))).alias("months")
     )
     year_before = F.col("anio") - 1
     totals = (
@@ -60,7 +62,7 @@ def by_year(staged: DataFrame) -> DataFrame:
             F.sum("n_obs").alias("n_obs"),
             F.count("*").alias("n_ciudades"),
             F.count_distinct("estado_raw").alias("n_estados"),
-            F.bit_count(F.bit_or("months")).cast("bigint").alias("n_meses"),
+            bitsets.size(F.bit_or("months")).alias("n_meses"),
             F.count_if(F.col("last_seen").isNull()).alias("n_nuevas"),
             F.count_if(F.col("last_seen") == year_before).alias("n_stayed"),
         )
@@ -70,19 +72,23 @@ def by_year(staged: DataFrame) -> DataFrame:
     return totals.withColumn("n_perdidas", lost).drop("n_stayed")
 
 
-def gaps(monthly: DataFrame) -> DataFrame:
+def gaps(staged: DataFrame) -> DataFrame:
     """Each run of months that a series lacks, and in how many of them the whole channel did."""
-    months = monthly.select(*SERIES, "mes")
-    reported = months.groupBy("canal").agg(F.collect_set("mes").alias("reported"))
-    runs = months.select(
+    months = staged.select(*SERIES, month_start("fecha").alias("mes"))
+    calendar = months.select("canal", "mes").distinct()
+    reported = calendar.groupBy("canal").agg(F.collect_list("mes").alias("reported"))
+    runs = months.distinct().select(
         *SERIES,
         F.add_months(F.lag("mes").over(in_order(SERIES)), 1).alias("desde"),
         F.add_months("mes", -1).alias("hasta"),
         (months_since_previous(SERIES) - 1).alias("n_meses"),
-    ).where(F.col("n_meses") > 0)
+    )
     in_run = F.filter("reported", lambda month: month.between(F.col("desde"), F.col("hasta")))
-    unreported = F.col("n_meses") - F.size(in_run)
-    return runs.join(reported, "canal").select(*runs.columns, unreported.alias("n_sin_reporte"))
+    return (
+        runs.where(F.col("n_meses") > 0)
+        .join(broadcast_if_small(reported), "canal")
+        .select(*runs.columns, (F.col("n_meses") - F.size(in_run)).alias("n_sin_reporte"))
+    )
 
 
 def fill_publication_days(daily: DataFrame) -> DataFrame:
@@ -97,12 +103,3 @@ def fill_publication_days(daily: DataFrame) -> DataFrame:
         .where(is_publication_day("fecha"))
         .select(*SERIES, "fecha", "precio_kg", "fecha_observada", "dias_antiguedad")
     )
-
-
-def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
-
-
-def _count_distinct_small(number: Column) -> Column:
-    """Count distinct numbers below 64 as bits, which saves a distinct count's extra shuffle."""
-    return F.bit_count(F.bit_or(_bit(number))).cast("bigint")

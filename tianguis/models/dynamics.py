@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import CHANNELS, CITY, SERIES, SHOPS, SUPERMARKETS
 from tianguis.functions.dates import month_number, month_start
 from tianguis.functions.prices import TOLERANCE, comparable, differs, relative_change
-from tianguis.operators.joins import broadcast_if_small
+from tianguis.operators.joins import broadcast_if_small, join_summary
 from tianguis.operators.ranking import medians
 from tianguis.operators.series import (
     calendar_lag,
@@ -95,7 +95,7 @@ def outliers(staged: DataFrame, threshold: float, min_rows: int = 3) -> DataFram
     suspects = rows.groupBy(*month).agg(wide.alias("wide")).where("wide")
     candidates = checkpointed(rows.join(broadcast_if_small(suspects), month, "semi"))
     return (
-        candidates.join(medians(candidates, month, "precio_kg", "mediana"), month)
+        join_summary(candidates, medians(candidates, month, "precio_kg", "mediana"), month)
         .withColumn("desviacion", price / F.col("mediana") - 1)
         .where(comparable(F.abs("desviacion")) > threshold)
         .select(*SERIES, "fecha", price, "scraped_at", "mediana", "desviacion")
@@ -147,7 +147,8 @@ def comovement(monthly: DataFrame, min_months: int) -> DataFrame:
 def _steps(monthly: DataFrame) -> DataFrame:
     """The months whose previous calendar month is priced too, with the ``ratio`` of the two."""
     price = F.col("precio_mensual")
-    return monthly.withColumn("ratio", price / calendar_lag(price, 1, SERIES)).dropna(subset="ratio")
+    ratio = price / calendar_lag(price, 1, SERIES)
+    return monthly.withColumn("ratio", ratio).dropna(subset="ratio")
 
 
 def _varies(value: Column) -> Column:

@@ -1,28 +1,34 @@
 """Report pages that arrive already split into table rows: reshaping them, and auditing that."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.functions.text import first_number, plain_decimal
+from tianguis.functions.text import clean_cells, first_number, plain_decimal
 from tianguis.operators import grids
+from tianguis.operators.windows import over_groups
 
 TABLE = ["grid_id", "table_idx"]
-SECTION_ROWS = 100_000
 
 
 def with_roles(
-    rows: DataFrame, keep_other_tables: bool = False, section_rows: int = SECTION_ROWS
+    rows: DataFrame, keep_other_tables: bool = False, closing_totals_only: bool = False
 ) -> DataFrame:
-    """The rows of each page's largest table with their roles, and its header's ``days``.
-
-    If any table is longer than ``section_rows``, tables are worked on in sections of that length.
-    """
-    layouts = _layouts(rows)
-    cells = rows.select(*TABLE, "row_idx", "cells")
-    all_short = rows.where(F.col("row_idx") >= section_rows).select("row_idx").isEmpty()
-    joined = cells.join(layouts, TABLE, "left" if keep_other_tables else "inner")
-    roles = grids.assign_roles(joined, TABLE, None if all_short else section_rows)
-    return roles.withColumn("role", F.when(F.col("is_grid"), F.col("role")).otherwise("other_table"))
+    """The rows of each page's largest table with their roles, and its header's ``days``."""
+    cells = rows.select(*TABLE, "row_idx", clean_cells("cells").alias("cells"))
+    # The shuffle of this join also serves the windows that run down each table.
+    joined = cells.join(_layouts(rows).hint("merge"), TABLE, "left")
+    first, last = rows.agg(F.min("row_idx"), F.max("row_idx")).fillna(0).first()
+    roles = over_groups(
+        joined if keep_other_tables else joined.where("is_grid"),
+        TABLE,
+        ["row_idx"],
+        partial(grids.assign_roles, closing_totals_only=closing_totals_only),
+        at_most=last - first + 1,
+    )
+    role = F.when(F.col("is_grid"), F.col("role")).otherwise("other_table")
+    return roles.withColumn("role", role)
 
 
 def row_roles(rows: DataFrame) -> DataFrame:
@@ -31,9 +37,10 @@ def row_roles(rows: DataFrame) -> DataFrame:
     return roles.select(*TABLE, "row_idx", "role", "estado", "block_no")
 
 
-def daily_prices(rows: DataFrame) -> DataFrame:
+def daily_prices(rows: DataFrame, closing_totals_only: bool = False) -> DataFrame:
     """One price per page, city and day."""
-    prices = grids.to_long(with_roles(rows), [*TABLE, "canal"])
+    roles = with_roles(rows, closing_totals_only=closing_totals_only)
+    prices = grids.to_long(roles, [*TABLE, "canal"])
     return prices.select("grid_id", "estado", "ciudad", "fecha", "precio_kg", "canal")
 
 
@@ -80,9 +87,10 @@ def reconcile_state_rows(rows: DataFrame) -> DataFrame:
 def _layouts(rows: DataFrame) -> DataFrame:
     """One row per page: its largest table, and what that table's first header row says."""
     candidate = F.struct("row_idx", "anio", "mes", "canal", "cells")
+    is_header = grids.is_header(clean_cells(F.slice("cells", 1, grids.FIRST_DAY_COLUMN)))
     tables = rows.groupBy(*TABLE).agg(
         (F.count("*") * F.max(F.size("cells"))).alias("size"),
-        F.min(F.when(grids.is_header(F.col("cells")), candidate)).alias("header"),
+        F.min(F.when(is_header, candidate)).alias("header"),
     )
     largest = F.min(F.struct(-F.col("size"), "table_idx", "header"))
     header = F.col("largest.header")

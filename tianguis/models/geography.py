@@ -1,13 +1,11 @@
-"""Monthly prices compared across places: states, regions, municipalities and metropolitan zones."""
+"""Monthly prices compared across states, regions, municipalities and metropolitan zones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import CITY, SERIES
-from tianguis.functions.prices import comparable
 from tianguis.models.marts import core_cities
-from tianguis.operators.ranking import with_position
-from tianguis.sources.scratch import checkpointed
+from tianguis.operators.ranking import with_standing
 
 
 def rollup(monthly: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -54,25 +52,14 @@ def population_weighted(monthly: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def standing_in_state(monthly: DataFrame) -> DataFrame:
     """Each city's distance from its state's median price, and its rank there from the dearest."""
-    state, price = ["mes", "estado_raw", "canal"], F.col("precio_mensual")
-    cities = monthly.select(*SERIES, "mes", price, comparable(price).alias("level"))
-    ranked = checkpointed(with_position(cities, state, [price.desc(), "ciudad_raw"]))
-    ranks = ranked.groupBy(*state, "level").agg(F.min("posicion").alias("posicion"))
-    middle = ranked.where(F.abs(2 * F.col("posicion") - F.col("group_size") - 1) <= 1)
-    medians = middle.groupBy(*state).agg(F.avg(price).alias("mediana_estatal"))
-    return (
-        ranked.drop("posicion")
-        .join(ranks, [*state, "level"])
-        .join(medians, state)
-        .select(
-            *SERIES,
-            "mes",
-            price,
-            F.col("group_size").alias("n_ciudades"),
-            "mediana_estatal",
-            (price / F.col("mediana_estatal") - 1).alias("desviacion"),
-            "posicion",
-        )
+    state, price = ["estado_raw", "canal", "mes"], F.col("precio_mensual")
+    cities = monthly.select(*SERIES, "mes", price)
+    return with_standing(cities, state, "precio_mensual", "ciudad_raw").select(
+        *cities.columns,
+        F.col("group_size").alias("n_ciudades"),
+        F.col("median").alias("mediana_estatal"),
+        (price / F.col("median") - 1).alias("desviacion"),
+        F.col("rank").alias("posicion"),
     )
 
 

@@ -1,16 +1,17 @@
 """The three monthly marts: inflation, dispersion and the gap between channels.
 
-All start from the same monthly means per city and channel, and meet the catalog only afterwards,
-when a city is down to one row a month.
+All meet the catalog only after averaging, when even the busiest city is down to a row a month.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import CHANNELS, CITY, SERIES, SHOPS, SUPERMARKETS
+from tianguis.functions.dates import month_start
 from tianguis.functions.prices import comparable, relative_change
 from tianguis.models.star import CITY_LABELS, describe
-from tianguis.operators.series import inflation
+from tianguis.operators.joins import join_summary
+from tianguis.operators.series import inflation, pooled_means
 
 INFLATION_MEASURES = [
     "precio_mensual",
@@ -39,14 +40,15 @@ def price_dispersion(monthly: DataFrame, cities: DataFrame) -> DataFrame:
 
     Spellings that share a region and a canonical name pool their observations.
     """
-    price, name = F.col("precio"), F.col("ciudad_canonical")
-    pooled = (
-        monthly.join(core_cities(cities), CITY)
-        .groupBy("region", "ciudad_canonical", "canal", "mes")
-        .agg((F.sum(F.col("precio_mensual") * F.col("n_obs")) / F.sum("n_obs")).alias("precio"))
-    )
-    return pooled.groupBy("canal", "mes").agg(
-        F.count_distinct(name).alias("n_ciudades"),
+    price, name = F.col("precio_mensual"), F.col("ciudad_canonical")
+    cores = core_cities(cities)
+    pooled = pooled_means(monthly.join(cores, CITY), ["region", "ciudad_canonical", "canal"])
+    # Only a name that recurs in another region has to be shuffled for a distinct count.
+    names = cores.groupBy(name).agg((F.min("region") != F.max("region")).alias("recurs"))
+    flagged = join_summary(pooled, names.where("recurs"), ["ciudad_canonical"], "left")
+    n_names = F.count_if(F.isnull("recurs")) + F.count_distinct(F.when(F.col("recurs"), name))
+    return flagged.groupBy("canal", "mes").agg(
+        n_names.alias("n_ciudades"),
         F.avg(price).alias("precio_promedio"),
         F.min(price).alias("precio_minimo"),
         F.max(price).alias("precio_maximo"),
@@ -66,24 +68,23 @@ def with_gap(pairs: DataFrame) -> DataFrame:
     )
 
 
-def pair_channels(prices: DataFrame, period: str, price: str) -> DataFrame:
-    """The two channels side by side, from one row per city, channel and period."""
+def pair_channels(prices: DataFrame, day: str = "fecha", price: str = "precio_kg") -> DataFrame:
+    """Each city's monthly means in the two channels side by side, from daily or monthly rows."""
 
-    def price_in(channel: str) -> Column:
-        return F.max(F.when(F.col("canal") == channel, F.col(price)))
+    def mean_in(channel: str) -> Column:
+        return F.avg(F.when(F.col("canal") == channel, F.col(price)))
 
     pairs = (
         prices.where(F.col("canal").isin(*CHANNELS))
-        .groupBy(*CITY, period)
+        .groupBy(*CITY, month_start(day).alias("mes"))
         .agg(
-            price_in(SHOPS).alias("precio_tortilleria"),
-            price_in(SUPERMARKETS).alias("precio_autoservicio"),
+            mean_in(SHOPS).alias("precio_tortilleria"),
+            mean_in(SUPERMARKETS).alias("precio_autoservicio"),
         )
     )
     return with_gap(pairs)
 
 
-def channel_gap(monthly: DataFrame, cities: DataFrame) -> DataFrame:
-    """The gap between shops and supermarkets in each city and month that has both."""
-    mart = describe(pair_channels(monthly, "mes", "precio_mensual"), cities)
-    return mart.select(*CITY_LABELS, "mes", *GAP_MEASURES)
+def channel_gap(pairs: DataFrame, cities: DataFrame) -> DataFrame:
+    """The rows of ``pair_channels`` under their city's key and names."""
+    return describe(pairs, cities).select(*CITY_LABELS, "mes", *GAP_MEASURES)

@@ -1,11 +1,13 @@
 """Landed report pages: which of them can be used, and the daily prices that those hold."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import SHEET
 from tianguis.operators import grids
 from tianguis.operators.html_tables import html_tables
+from tianguis.operators.ranking import first_per_group
+from tianguis.operators.windows import GroupWindow
 
 # The service answers a month without prices with a page of fewer bytes than this.
 MIN_PAGE_BYTES = 1000
@@ -58,9 +60,8 @@ def rejected(inspected: DataFrame) -> DataFrame:
 
 
 def newest_per_sheet(pages: DataFrame) -> DataFrame:
-    """The last fetch of each sheet. Each task drops its older fetches before the shuffle."""
-    newest_first = Window.partitionBy(*SHEET).orderBy(F.desc("scraped_at"), F.desc("page_id"))
-    return pages.withColumn("nth", F.row_number().over(newest_first)).where("nth = 1").drop("nth")
+    """The last fetch of each sheet."""
+    return first_per_group(pages, SHEET, [F.desc("scraped_at"), F.desc("page_id")])
 
 
 def daily_prices(pages: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def daily_prices(pages: DataFrame) -> DataFrame:
         *PAGE, "header_idx", "days", F.posexplode("grid").alias("row_idx", "cells")
     )
     # A page arrives as one value, so its rows fit one task and need no sections.
-    return grids.to_long(grids.assign_roles(rows, PAGE), PAGE)
+    return grids.to_long(grids.assign_roles(rows, GroupWindow(PAGE, ["row_idx"])), PAGE)
 
 
 def _index_of(items: Column, item: Column) -> Column:

@@ -7,6 +7,8 @@ from tianguis.domain import CITY
 from tianguis.functions.text import fold_name
 from tianguis.operators.components import group_by_shared_keys
 from tianguis.operators.fuzzy import join_near_names
+from tianguis.operators.joins import join_summary
+from tianguis.operators.series import INFLATION_FIGURES, inflation, pooled_means
 from tianguis.sources.scratch import checkpointed
 
 
@@ -41,16 +43,26 @@ def group_places(reported: DataFrame, catalog: DataFrame) -> DataFrame:
     memberships = members.select("member", F.explode("links").alias("link"))
     followers = group_by_shared_keys(memberships, "member", "link")
     sizes = followers.groupBy("root").agg(F.count("*").alias("n_followers"))
-    return (
-        members.join(followers, "member", "left")
-        .withColumn("root", F.coalesce("root", "member"))
-        .join(sizes, "root", "left")
-        .select(
-            "member.*",
-            F.col("root.estado_raw").alias("estado_grupo"),
-            F.col("root.ciudad_raw").alias("ciudad_grupo"),
-            (F.zeroifnull("n_followers") + 1).alias("n_miembros"),
-        )
+    rooted = members.join(followers, "member", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "member"))
+    return join_summary(rooted, sizes, ["root"], "left").select(
+        "member.*",
+        F.col("root.estado_raw").alias("estado_grupo"),
+        F.col("root.ciudad_raw").alias("ciudad_grupo"),
+        (F.zeroifnull("n_followers") + 1).alias("n_miembros"),
+    )
+
+
+def spliced_inflation(monthly: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Inflation with a state's spellings of one canonical name pooled into one series.
+
+    An unlisted spelling stands for itself. ``n_grafias`` counts the spellings priced in a month.
+    """
+    series = ["estado_raw", "ciudad", "canal"]
+    listed = monthly.join(catalog, CITY, "left")
+    named = listed.withColumn("ciudad", F.coalesce("ciudad_canonical", "ciudad_raw"))
+    return inflation(pooled_means(named, series), series).select(
+        *series, "mes", F.col("n_series").alias("n_grafias"), *INFLATION_FIGURES
     )
 
 

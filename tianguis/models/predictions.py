@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 from tianguis.domain import SERIES, SHOPS
 from tianguis.functions.dates import month_start
 from tianguis.functions.prices import comparable, is_plausible
-from tianguis.operators.series import calendar_lag, in_order
+from tianguis.operators.joins import broadcast_if_small
+from tianguis.operators.series import calendar_lag, daily_means, in_order
 from tianguis.sources.scratch import checkpointed
 
-HOLDOUT_MONTHS = 12
+HORIZON_MONTHS = 12
 MIN_HISTORY_MONTHS = 24
 # A monthly log change beyond this is taken for an error or a break, and counts only this much.
 MAX_STEP = 0.1
 RISE = 0.01
 LATE_FROM_DAY = 24
+# Declared, since the training months might hold only rises or none.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def forecast(monthly: DataFrame, holdout_months: int = HOLDOUT_MONTHS, horizon: int = 12) -> DataFrame:
+def forecast(monthly: DataFrame, holdout_months: int) -> DataFrame:
     """Forecast each series from a cut-off that lies ``holdout_months`` before the latest month.
 
     A series moves on from its cut-off price by the step that is typical of its channel in each
-    calendar month: the median over past years of the cities' mean step, which carries both trend and
-    season and ignores one exceptional year. A series that stood still for a year stays where it is.
+    calendar month: the median over past years of the cities' mean step, which carries both trend
+    and season and ignores one exceptional year. A series that stood still for a year stays put.
     """
     price, order = F.col("precio_mensual"), in_order(SERIES)
     last_year = order.rowsBetween(-12, 0)
@@ -48,9 +51,10 @@ def forecast(monthly: DataFrame, holdout_months: int = HOLDOUT_MONTHS, horizon:
     rise = F.aggregate(
         F.sequence(F.lit(1), "horizonte"), F.lit(0.0), lambda total, ahead: total + step_of(ahead)
     )
+    steps = broadcast_if_small(_typical_steps(months.where(F.col("mes") <= cut_off)))
     paths = (
-        starts.join(_typical_steps(months.where(F.col("mes") <= cut_off)), "canal", "left")
-        .withColumn("horizonte", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        starts.join(steps, "canal", "left")
+        .withColumn("horizonte", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS))))
         .select(
             *SERIES,
             F.add_months("mes", F.col("horizonte")).alias("mes"),
@@ -85,11 +89,10 @@ def impute(reported: DataFrame, hidden_day: int | None) -> DataFrame:
     ``hidden_day`` of the month are treated as unknown and returned as ``precio_real``.
     """
     price, day = F.col("precio_kg"), F.col("fecha")
-    daily = reported.groupBy(*SERIES, day).agg(
-        F.avg(F.when(is_plausible(price), price)).alias("precio_real")
-    )
-    visible = F.col("precio_real").isNotNull() & ~F.dayofmonth(day).eqNullSafe(hidden_day)
-    known = F.when(visible, F.struct(F.col("precio_real").alias("price"), F.year(day).alias("year")))
+    usable = reported.withColumn("precio_kg", F.when(is_plausible(price), price))
+    daily = daily_means(usable, SERIES)
+    visible = price.isNotNull() & ~F.dayofmonth(day).eqNullSafe(hidden_day)
+    known = F.when(visible, F.struct(price.alias("price"), F.year(day).alias("year")))
 
     def nth_known(function: str, n: int) -> Column:
         return F.expr(f"{function}(known, {n}) IGNORE NULLS").over(in_order(SERIES, "fecha"))
@@ -108,11 +111,11 @@ def impute(reported: DataFrame, hidden_day: int | None) -> DataFrame:
     estimate = F.least(F.greatest(outer, F.least(before, after)), F.greatest(before, after))
     year_is_priced = F.year(day).isin(F.col("before.year"), F.col("after.year"))
     return around.where(F.col("known").isNull() & year_is_priced).select(
-        *SERIES, day, "precio_real", estimate.alias("precio_estimado")
+        *SERIES, day, price.alias("precio_real"), estimate.alias("precio_estimado")
     )
 
 
-def rise_probabilities(staged: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> DataFrame:
+def rise_probabilities(staged: DataFrame, holdout_months: int) -> DataFrame:
     """The chance of a rise of over 1% in each of the last months, learnt from the months before."""
     months = checkpointed(_rise_cases(staged))
     cut_off = months.agg(F.add_months(F.max("mes"), -holdout_months)).scalar()
@@ -129,13 +132,10 @@ def rise_probabilities(staged: DataFrame, holdout_months: int = HOLDOUT_MONTHS)
     return scored.select(*SERIES, "mes", "subio", "probabilidad")
 
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
 def _rise_cases(staged: DataFrame) -> DataFrame:
     """Each priced month, whether it ``subio``, and ``features`` of the months before it.
 
-    The strongest is the carry-over: a price that went up late in one month lifts the next one's mean.
+    The strongest is the carry-over: a rise late in one month lifts the next one's mean.
     """
     price = F.col("precio_mensual")
     late_prices = F.when(F.dayofmonth("fecha") >= LATE_FROM_DAY, F.col("precio_kg"))

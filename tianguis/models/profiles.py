@@ -60,7 +60,8 @@ def _assign_groups(profiles: DataFrame, k: int) -> DataFrame:
     if n_cities < 2:
         return profiles.withColumn("grupo", F.lit(0))
     # Seeding samples by position. A layout that only the data decides makes it repeatable.
-    laid_out = profiles.repartition(n_cities // CITIES_PER_TASK + 1, *CITY).sortWithinPartitions(*CITY)
+    n_tasks = n_cities // CITIES_PER_TASK + 1
+    laid_out = profiles.repartition(n_tasks, *CITY).sortWithinPartitions(*CITY)
     features = array_to_vector(F.col("profile"))
     kmeans = KMeans(k=k, seed=SEED, maxIter=100, tol=1e-6, predictionCol="grupo")
     model = kmeans.fit(laid_out.select(features.alias("features")))

@@ -15,8 +15,20 @@ from tianguis.operators.checks import (
     Relationship,
     Unique,
     UniqueCombination,
-    count_violations,
+    find_offenders,
 )
+from tianguis.sources.literals import literal_rows
+
+# The columns by which an offending row of each relation is reported.
+ROW_KEYS = {
+    "city_catalog": CITY,
+    "staging_prices": ["price_id"],
+    "dim_city": CITY,
+    "fact_prices_daily": ["price_id"],
+    "mart_price_inflation": ["city_id", "canal", "mes"],
+    "mart_price_dispersion": ["canal", "mes"],
+    "mart_channel_gap": ["city_id", "mes"],
+}
 
 
 def _required(*columns: str) -> list[NotNull]:
@@ -62,12 +74,27 @@ def checks_of(relation: str, relations: Mapping[str, DataFrame]) -> list[Check]:
     raise KeyError(f"No checks are declared for {relation}")
 
 
-def check_relations(relations: Mapping[str, DataFrame], names: Iterable[str]) -> DataFrame:
-    """The result of every check of the named relations, whatever the others' results."""
-    results = [
-        count_violations(relations[name], checks_of(name, relations)).select(
+def failures(relations: Mapping[str, DataFrame], names: Iterable[str]) -> DataFrame:
+    """All that offends against any check of the named relations."""
+    found = [
+        find_offenders(relations[name], ROW_KEYS[name], checks_of(name, relations)).select(
             F.lit(name).alias("relation"), "*"
         )
         for name in names
     ]
-    return reduce(DataFrame.union, results)
+    return reduce(DataFrame.union, found)
+
+
+def results(relations: Mapping[str, DataFrame], offenders: DataFrame) -> DataFrame:
+    """One row for every check of the relations, with its ``violations`` among the offenders."""
+    declared = literal_rows(
+        offenders.sparkSession,
+        "relation string, check_name string, column_name string, violations bigint",
+        [(r, c.name, c.column_name, 0) for r in relations for c in checks_of(r, relations)],
+    )
+    return (
+        declared.union(offenders.select(*declared.columns))
+        .groupBy("relation", "check_name", "column_name")
+        .agg(F.sum("violations").alias("violations"))
+        .withColumn("passed", F.col("violations") == 0)
+    )

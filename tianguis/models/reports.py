@@ -1,7 +1,7 @@
 """The figures behind the dashboard, from the inflation and channel gap marts.
 
 Reports that name cities take mart rows with the columns of the city dimension. Those about the
-present take only the rows of the mart's latest month. National figures are plain means over cities.
+present take only the rows of the mart's latest month. National figures are plain means of cities.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import CITY
 from tianguis.functions.prices import comparable
 from tianguis.models.marts import GAP_MEASURES
-from tianguis.operators.ranking import top, with_position
+from tianguis.operators.ranking import first_per_group, top, with_position
 from tianguis.operators.series import in_order
 
 _NAMES = ["ciudad_canonical", "estado_canonical", "region"]
@@ -82,21 +82,29 @@ def smoothed_inflation(inflation: DataFrame, channel: str) -> DataFrame:
 
 
 def inflation_peaks(inflation: DataFrame, channel: str, k: int) -> DataFrame:
-    """The ``k`` canonical names with the highest annual inflation ever, each in its worst month."""
-    worst_first = comparable("inflacion_yoy").desc()
-    per_name = Window.partitionBy("ciudad_canonical").orderBy(worst_first, "mes", *CITY)
-    peaks = (
-        _listed(_in_channel(inflation, channel))
-        .dropna(subset="inflacion_yoy")
-        .withColumn("nth", F.row_number().over(per_name))
-        .where(F.col("nth") == 1)
-    )
-    return top(peaks, [worst_first, "ciudad_canonical"], k).select(
+    """The ``k`` names with the highest annual inflation ever, each in its worst month."""
+    peaks = _worst_months(_in_channel(inflation, channel))
+    return top(peaks, [comparable("inflacion_yoy").desc(), "ciudad_canonical"], k).select(
         *("posicion", "ciudad_canonical", "estado_canonical", "mes", "canal"),
         *("precio_mensual", "inflacion_yoy"),
     )
 
 
+def peak_years(inflation: DataFrame) -> DataFrame:
+    """Per channel and year, how many names had their worst month then, and how bad it was."""
+    years = (
+        _worst_months(inflation)
+        .groupBy("canal", F.year("mes").alias("anio"))
+        .agg(
+            F.count("*").alias("n_ciudades"),
+            F.avg("inflacion_yoy").alias("yoy_promedio"),
+            F.max("inflacion_yoy").alias("yoy_maximo"),
+        )
+    )
+    share = F.col("n_ciudades") / F.sum("n_ciudades").over(Window.partitionBy("canal"))
+    return years.withColumn("participacion", share).orderBy("canal", "anio")
+
+
 def channel_trend(gaps: DataFrame) -> DataFrame:
     """The mean price of each channel and the mean relative gap, per month."""
     national = gaps.groupBy("mes").agg(
@@ -107,6 +115,11 @@ def channel_trend(gaps: DataFrame) -> DataFrame:
     return national.orderBy("mes")
 
 
+def gap_trend(gaps: DataFrame) -> DataFrame:
+    """The mean relative gap per month."""
+    return channel_trend(gaps).select("mes", "gap_promedio")
+
+
 def gap_ranking(latest_gaps: DataFrame) -> DataFrame:
     """All cities, numbered from the widest relative gap."""
     ranked = with_position(latest_gaps, ["mes"], [comparable("gap_relativo").desc(), *CITY])
@@ -119,6 +132,13 @@ def city_history(fact: DataFrame, name: str) -> DataFrame:
     return rows.select(*_NAMES, "fecha", "canal", "precio_kg", "scraped_at", "source_url")
 
 
+def _worst_months(inflation: DataFrame) -> DataFrame:
+    """The row with the highest annual inflation of each canonical name and channel."""
+    order = [comparable("inflacion_yoy").desc(), "mes", *CITY]
+    rated = _listed(inflation).dropna(subset="inflacion_yoy")
+    return first_per_group(rated, ["ciudad_canonical", "canal"], order)
+
+
 def _listed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ciudad_canonical").isNotNull())
 

@@ -6,16 +6,19 @@ Two sides are compared by stacking them and aggregating once, which needs no joi
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import CITY, PRICE_KEY, REPORT, SERIES
 from tianguis.functions.dates import month_start
-from tianguis.functions.prices import differs, is_plausible, is_revised, mean_of_known
-from tianguis.functions.text import surrogate_key
+from tianguis.functions.prices import differs, is_plausible, is_revised, known
 from tianguis.models.staging import with_city
+from tianguis.operators.days import per_day
 from tianguis.operators.joins import broadcast_if_small
-from tianguis.operators.series import in_order
+from tianguis.operators.windows import GroupWindow, fits_one_task, over_groups
+
+_MONTH = [*SERIES, "mes"]
+_DAY = [*_MONTH, "fecha"]
 
 
 def newest_scrape_times(scrapes: DataFrame) -> DataFrame:
@@ -29,34 +32,51 @@ def newest_scrapes(scrapes: DataFrame, times: DataFrame | None = None) -> DataFr
     return scrapes.join(times, [*REPORT, "scraped_at"], "semi").select(*scrapes.columns)
 
 
-def observations(rows: DataFrame) -> DataFrame:
-    """What each scrape said of each city, day and channel: one price, or null."""
-    said = mean_of_known(F.col("precio_kg")).alias("precio_kg")
-    return with_city(rows).groupBy(*PRICE_KEY, "scraped_at").agg(said)
-
-
 def history(rows: DataFrame) -> DataFrame:
     """Every version of each daily price, with the period in which it was current."""
-    order = in_order(["fecha", *SERIES], "scraped_at")
-    is_first = F.lag("scraped_at").over(order).isNull()
-    revised = is_revised(F.lag("precio_kg").over(order), F.col("precio_kg"))
-    versions = observations(rows).withColumn("is_new", is_first | revised).where("is_new")
-    return versions.select(
-        *PRICE_KEY,
-        F.row_number().over(order).alias("version"),
-        "precio_kg",
-        F.col("scraped_at").alias("valid_from"),
-        F.lead("scraped_at").over(order).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    n_scrapes = _count_scrapes(rows)
+    observed = _observations(rows, n_scrapes)
+    return over_groups(observed, _DAY, ["scraped_at"], _versions, at_most=n_scrapes)
 
 
 def as_of(rows: DataFrame, moment: datetime) -> DataFrame:
     """Each daily price as the last scrape up to that moment gave it."""
-    known = observations(rows.where(F.col("scraped_at") <= F.lit(moment)))
-    return known.groupBy(*PRICE_KEY).agg(
-        F.max_by("precio_kg", "scraped_at").alias("precio_kg"),
-        F.max("scraped_at").alias("scraped_at"),
-        F.count("*").alias("n_observations"),
+    so_far = rows.where(F.col("scraped_at") <= F.lit(moment))
+    return (
+        _observations(so_far, _count_scrapes(so_far))
+        .groupBy(*PRICE_KEY, "mes")
+        .agg(
+            F.max_by("precio_kg", "scraped_at").alias("precio_kg"),
+            F.max("scraped_at").alias("scraped_at"),
+            F.count("*").alias("n_observations"),
+        )
+        .drop("mes")
+    )
+
+
+def _count_scrapes(rows: DataFrame) -> int:
+    """No price can have been observed more often than this."""
+    return rows.select("scraped_at").distinct().count()
+
+
+def _observations(rows: DataFrame, n_scrapes: int) -> DataFrame:
+    """What each scrape said of each city, day and channel: one price, or null."""
+    together = _MONTH if fits_one_task(n_scrapes) else ()
+    return per_day(with_city(rows), [*SERIES, "scraped_at"], known(F.col("precio_kg")), together)
+
+
+def _versions(observed: DataFrame, by_scrape: GroupWindow) -> DataFrame:
+    price, time, before = F.col("precio_kg"), F.col("scraped_at"), F.col("before")
+    compared = by_scrape.previous(observed, "before", F.struct(time, price))
+    starts = compared.where(before.isNull() | is_revised(before.precio_kg, price)).drop("before")
+    starts = by_scrape.following(by_scrape.sum_before(starts, "older", F.lit(1)), "valid_to", time)
+    return starts.select(
+        *PRICE_KEY,
+        (F.col("older") + 1).cast("int").alias("version"),
+        price,
+        time.alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
@@ -65,7 +85,7 @@ def differences(stored: DataFrame, scrapes: DataFrame) -> DataFrame:
     times = newest_scrape_times(scrapes)
     old = stored.join(times, REPORT, "semi").withColumn("is_new", F.lit(False))
     new = newest_scrapes(scrapes, times).withColumn("is_new", F.lit(True))
-    is_new, price = F.col("is_new"), F.col("precio_kg")
+    is_new, price = F.col("is_new"), known(F.col("precio_kg"))
     key = [*REPORT, *CITY, "fecha"]
     sides = (
         with_city(old.unionByName(new))
@@ -73,8 +93,8 @@ def differences(stored: DataFrame, scrapes: DataFrame) -> DataFrame:
         .agg(
             F.bool_and(is_new).alias("only_new"),
             F.bool_and(~is_new).alias("only_old"),
-            mean_of_known(F.when(~is_new, price)).alias("precio_anterior"),
-            mean_of_known(F.when(is_new, price)).alias("precio_nuevo"),
+            F.avg(F.when(~is_new, price)).alias("precio_anterior"),
+            F.avg(F.when(is_new, price)).alias("precio_nuevo"),
         )
     )
     change = (
@@ -99,7 +119,7 @@ def impact(stored: DataFrame, scrapes: DataFrame) -> DataFrame:
         with_city(old.drop("replaced_at").unionByName(new))
         .where(is_plausible(price))
         .groupBy(*SERIES, month_start("fecha").alias("mes"))
-        .agg(F.avg(F.when(before, price)).alias("before"), F.avg(F.when(after, price)).alias("after"))
+        .agg(*(F.avg(F.when(F.col(side), price)).alias(side) for side in ("before", "after")))
     )
     revision = F.when(differs(before, after), F.abs(after - before))
     return cities.groupBy("canal", "mes").agg(
@@ -131,18 +151,9 @@ def _winners(prices: DataFrame) -> DataFrame:
         F.max(F.struct("scraped_at", "is_source", "precio_kg")).alias("winner"),
         F.bool_and("is_source").alias("is_new"),
     )
-    return keys.select(
-        surrogate_key(*PRICE_KEY).alias("price_id"),
-        *PRICE_KEY,
-        "winner.precio_kg",
-        "winner.scraped_at",
-        _action().alias("accion"),
-    )
-
-
-def _action() -> Column:
-    updated = F.when(F.col("winner.is_source"), "updated").otherwise("kept")
-    return F.when(F.col("is_new"), "inserted").otherwise(updated)
+    change = F.when(F.col("is_new"), "inserted").when(F.col("winner.is_source"), "updated")
+    action = change.otherwise("kept").alias("accion")
+    return keys.select(*PRICE_KEY, "winner.precio_kg", "winner.scraped_at", action)
 
 
 def monthly_sums(staged: DataFrame) -> DataFrame:

@@ -28,9 +28,10 @@ def price_quantiles(staged: DataFrame) -> DataFrame:
 
 def city_sketches(staged: DataFrame) -> DataFrame:
     """Per channel and month, a ``sketch`` of its cities that can be merged with any other."""
+    sketch = F.hll_sketch_agg(F.xxhash64(*CITY), CITY_SKETCH_BITS)
+    # Until it is merged with another, a sketch's estimate depends on the order of its rows.
     return staged.groupBy("canal", month_start("fecha").alias("mes")).agg(
-        F.count("*").alias("n_obs"),
-        F.hll_sketch_agg(F.xxhash64(*CITY), CITY_SKETCH_BITS).alias("sketch"),
+        F.count("*").alias("n_obs"), F.hll_union(sketch, sketch).alias("sketch")
     )
 
 

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import CHANNELS, CITY, MIN_PRICE, PRICE_KEY
-from tianguis.functions.prices import is_missing, is_plausible, mean_of_known
-from tianguis.functions.text import clean_name, surrogate_key
+from tianguis.functions import bitsets
+from tianguis.functions.dates import month_start
+from tianguis.functions.prices import is_missing, is_plausible, known
+from tianguis.functions.text import clean_name, key_text, surrogate_key
+from tianguis.operators.joins import broadcast_if_small
 
 # How the name of a metropolitan zone starts.
 METRO_PREFIX = "ZM "
@@ -52,7 +55,7 @@ def collapse_duplicates(raw: DataFrame) -> DataFrame:
         with_city(raw)
         .groupBy(*PRICE_KEY)
         .agg(
-            mean_of_known(F.col("precio_kg")).alias("precio_kg"),
+            F.avg(known(F.col("precio_kg"))).alias("precio_kg"),
             F.max("scraped_at").alias("scraped_at"),
             F.count("*").alias("n_rows"),
         )
@@ -60,7 +63,7 @@ def collapse_duplicates(raw: DataFrame) -> DataFrame:
 
 
 def offending_values(staged: DataFrame) -> DataFrame:
-    """Repeated price keys and unknown channels, with how many rows and distinct prices each has."""
+    """Repeated price keys and unknown channels, each with its rows and distinct prices."""
 
     def tally(rows: DataFrame, check_name: str, column: str) -> DataFrame:
         keys = F.lit(check_name).alias("check_name"), F.col(column).alias("value")
@@ -68,6 +71,16 @@ def offending_values(staged: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"), F.count_distinct("precio_kg").alias("n_prices")
         )
 
-    repeated = tally(staged, "unique", "price_id").where(F.col("n_rows") > 1)
+    repeated = tally(_in_months_with_repeats(staged), "unique", "price_id").where("n_rows > 1")
     unknown = tally(staged.where(~F.col("canal").isin(*CHANNELS)), "accepted_values", "canal")
     return repeated.union(unknown)
+
+
+def _in_months_with_repeats(staged: DataFrame) -> DataFrame:
+    """The rows of the few months in which a series has more rows than days."""
+    # The names are joined as in the key, where "a-b" and "c" are the same as "a" and "b-c".
+    rows = staged.withColumns({"city": key_text(*CITY), "month": month_start("fecha")})
+    month = ["city", "canal", "month"]
+    n_days = bitsets.size(F.bit_or(bitsets.of(F.dayofmonth("fecha"))))
+    crowded = rows.groupBy(*month).agg((F.count("*") > n_days).alias("repeats")).where("repeats")
+    return rows.join(broadcast_if_small(crowded), month, "semi")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.prices import TOLERANCE
-from tianguis.operators.joins import MAX_BROADCAST_ROWS
+from tianguis.operators.joins import MAX_BROADCAST_BYTES, size_in_bytes
 from tianguis.sources.scratch import checkpointed
 
 
-def clipped_means(rows: DataFrame, groups: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
+def clipped_means(rows: DataFrame, groups: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """Drop each group's values beyond so many sample deviations from its mean, until none is.
 
     Returns ``n_start``, ``n_kept``, ``n_passes`` (those that dropped something) and the ``mean``,
@@ -31,7 +31,7 @@ def clipped_means(rows: DataFrame, groups: Sequence[str], value: str, sigmas: fl
             F.max(x).alias("ceiling"),
         )
     )
-    few_groups = state.count() <= MAX_BROADCAST_ROWS
+    few_groups = size_in_bytes(state) <= MAX_BROADCAST_BYTES
     while True:
         limits = F.broadcast(state) if few_groups else state
         kept = counts.join(limits, list(groups)).where(x.between(F.col("floor"), F.col("ceiling")))

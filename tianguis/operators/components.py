@@ -7,6 +7,7 @@ with the logarithm of a chain's length, and a node's neighbours are never gather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tianguis.operators.joins import join_summary
 from tianguis.sources.scratch import stored
 
 
@@ -20,7 +21,7 @@ def group_by_shared_keys(memberships: DataFrame, node: str, key: str) -> DataFra
         .agg(F.min(node).alias("low"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    spokes = memberships.join(hubs, key).select(F.col(node).alias("high"), "low")
+    spokes = join_summary(memberships, hubs, [key]).select(F.col(node).alias("high"), "low")
     edges = stored(spokes.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges)))
@@ -34,13 +35,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = join_summary(edges, least, ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_least_neighbours(edges), "high")
+    joined = join_summary(edges, _least_neighbours(edges), ["high"])
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

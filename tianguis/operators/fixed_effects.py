@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def period_effects(panel: DataFrame, group: str, unit: Sequence[str], period: str, value: str) -> DataFrame:
+def period_effects(
+    panel: DataFrame, group: str, unit: Sequence[str], period: str, value: str
+) -> DataFrame:
     """Fit ``value`` as a unit effect plus a period effect, separately for each ``group``.
 
     The panel has one row per group, unit and integer period. Returns each period's ``n_units`` and
@@ -44,7 +46,8 @@ def _equation_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for group, units in batch.groupby("group"):
             lengths = units["periods"].map(len).to_numpy()
-            periods, column = np.unique(np.concatenate(units["periods"].values), return_inverse=True)
+            observed = np.concatenate(units["periods"].values)
+            periods, column = np.unique(observed, return_inverse=True)
             present = np.zeros((len(units), len(periods)))
             present[np.repeat(np.arange(len(units)), lengths), column] = 1
             overlap = (present.T / lengths) @ present

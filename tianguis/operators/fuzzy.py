@@ -33,7 +33,8 @@ def join_near_names(
     """
     probes = _with_masked_keys(left, left_name, _GROWTHS)
     entries = _with_masked_keys(right, right_name, [(0, 0)])
-    candidates = probes.join(entries, ["masked", *on]).drop("masked").distinct()
+    # Spark sizes both sides as they were before their keys multiplied them, and might broadcast.
+    candidates = probes.join(entries.hint("merge"), ["masked", *on]).drop("masked").distinct()
     distance = F.levenshtein(F.lower(left_name), F.lower(right_name), MAX_EDITS)
     return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
 
@@ -55,7 +56,8 @@ def _with_masked_keys(rows: DataFrame, name: str, growths: Sequence[tuple[int, i
         part(start(j + 1) + i_growth + j_growth, F.length(text)),
     ]
     return (
-        rows.withColumn("_text", F.lower(name))
+        rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+        .withColumn("_text", F.lower(name))
         .withColumn("_growth", F.explode(F.lit([list(growth) for growth in growths])))
         .withColumn("_length", F.length(text) - i_growth - j_growth)
         .where(length >= 0)

@@ -1,7 +1,8 @@
 """From wide price grids, with a row per city and a column per day, to long daily rows.
 
 A grid has title rows, a header (``Estado``, ``Ciudad``, day labels), one block of cities per state
-closed by the state's own average, and footnotes. Its rows arrive as ``row_idx`` and ``cells``.
+closed by the state's own average, and footnotes. Its rows arrive as ``row_idx`` and ``cells``, with
+each cell trimmed, and null if it is empty.
 """
 
 from collections.abc import Sequence
@@ -10,23 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.dates import date_or_null
-from tianguis.functions.text import cell_text, first_number, plain_decimal
-from tianguis.operators.running import Preceding
+from tianguis.functions.text import first_number, plain_decimal
+from tianguis.operators.windows import GroupWindow
 
 # What the first cell of a footnote or a national average looks like.
 NOTE_PATTERN = r"Precio PPP|^ND:|^Nota:|^1/|^2/|Promedio"
 FIRST_DAY_COLUMN = 2
 
 
-def cell_at(index: Column | int) -> Column:
-    """The trimmed text of one of the row's ``cells``, or null if it is empty or missing."""
-    return cell_text(F.get("cells", index))
-
-
 def is_header(cells: Column) -> Column:
-    """Whether a row starts with the labels of the state and city columns."""
-    first, second = (F.lower(cell_text(F.get(cells, index))) for index in (0, 1))
-    return (first == "estado") & (second == "ciudad")
+    """Whether a row starts with the labels of the state and city columns, in any case."""
+    return F.get(cells, 0).rlike(r"(?i)\Aestado\z") & F.get(cells, 1).rlike(r"(?i)\Aciudad\z")
 
 
 def header_days(labels: Column, year: Column, month: Column) -> Column:
@@ -37,22 +32,17 @@ def header_days(labels: Column, year: Column, month: Column) -> Column:
 
 
 def assign_roles(
-    rows: DataFrame,
-    grid: Sequence[str],
-    section_rows: int | None = None,
-    closing_totals_only: bool = False,
+    rows: DataFrame, downwards: GroupWindow, closing_totals_only: bool = False
 ) -> DataFrame:
     """Add each row's ``role``, and ``estado``, ``ciudad`` and ``block_no`` for rows of places.
 
-    ``grid`` identifies a table, and ``header_idx`` holds the place of its header. The state's name
-    is filled downwards. The last row of a block whose city is named like the state is the state's
-    average, because a capital of that name comes earlier. If a block may lack its average, set
-    ``closing_totals_only``, which spares such a row unless it ends the block.
-
-    ``section_rows`` cuts each grid into stretches of that many rows for separate tasks.
+    The window runs down each grid, and ``header_idx`` holds the place of its header. The state's
+    name is filled downwards. The last row of a block whose city is named like the state is the
+    state's average, because a capital of that name comes earlier. If a block may lack its average,
+    set ``closing_totals_only``, which spares such a row unless it ends the block.
     """
     label, city, position = F.col("label"), F.col("ciudad"), F.col("row_idx")
-    rows = rows.withColumns({"label": cell_at(0), "ciudad": cell_at(1)}).withColumn(
+    rows = rows.withColumns({"label": F.get("cells", 0), "ciudad": F.get("cells", 1)}).withColumn(
         "role",
         F.when(F.col("header_idx").isNull(), "no_header")
         .when(position < F.col("header_idx"), "title")
@@ -60,20 +50,13 @@ def assign_roles(
         .when(label.rlike(NOTE_PATTERN), "note")
         .when(city.isNull(), "no_city"),
     )
-    downwards = upwards = None
-    if section_rows:
-        downwards, upwards = "section", "section_from_end"
-        section = F.floor(position / section_rows)
-        rows = rows.withColumns({downwards: section, upwards: -section})
-    above = Preceding(grid, [position], downwards)
-    below_in_block = Preceding([*grid, "block_no"], [position.desc()], upwards)
 
     is_place = F.col("role").isNull()
     names_state = is_place & label.isNotNull()
-    rows = above.max(rows, "last_named", F.when(names_state, F.struct(position, label)))
+    rows = downwards.max_before(rows, "last_named", F.when(names_state, F.struct(position, label)))
     state_above = F.col("last_named.label")
     opens_block = (names_state & ~label.eqNullSafe(state_above)).cast("int")
-    rows = above.sum(rows, "block_no", opens_block).withColumns(
+    rows = downwards.sum_before(rows, "block_no", opens_block).withColumns(
         {
             "block_no": (F.col("block_no") + opens_block).cast("int"),
             "estado": F.when(is_place, F.coalesce(label, state_above)),
@@ -81,18 +64,17 @@ def assign_roles(
     )
 
     named_like_state = city == F.col("estado")
-    rival = is_place if closing_totals_only else named_like_state
-    rows = below_in_block.sum(rows, "rivals", rival.cast("int"))
+    contender = F.when(is_place if closing_totals_only else named_like_state, position)
+    rows = downwards.within("block_no").overall(rows, "last_contender", contender, F.max)
     role = (
         F.when(~is_place, F.col("role"))
         .when(F.col("estado").isNull(), "no_state")
-        .when(named_like_state & (F.col("rivals") == 0), "state_row")
+        .when(named_like_state & (position == F.col("last_contender")), "state_row")
         .otherwise("city")
     )
     block_no = F.when(F.col("estado").isNotNull(), F.col("block_no"))
-    return rows.withColumns({"role": role, "block_no": block_no}).drop(
-        "label", "last_named", "rivals", "section", "section_from_end"
-    )
+    labelled = rows.withColumns({"role": role, "block_no": block_no})
+    return labelled.drop("label", "last_named", "last_contender")
 
 
 def day_cells(rows: DataFrame, columns: str, name: str) -> DataFrame:
@@ -100,7 +82,7 @@ def day_cells(rows: DataFrame, columns: str, name: str) -> DataFrame:
     return (
         rows.select("*", F.posexplode(columns).alias("col_idx", name))
         .where(F.col("col_idx") >= FIRST_DAY_COLUMN)
-        .withColumn("cell", cell_at(F.col("col_idx")))
+        .withColumn("cell", F.get("cells", F.col("col_idx")))
     )
 
 

@@ -20,7 +20,8 @@ MAX_CELLS = 50_000_000
 _MARKUP = re.compile(
     r"""
       <(?P<raw>script|style)\b .*? (?:</(?P=raw)\s*>|\Z)
-    | <(?P<tag>/?[a-z][^\s/>]*) (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+) >?
+    | <(?P<tag>/?[a-z][^\s/>]*) (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+) >
+    | </?[a-z] .*
     | <!-- .*? (?:-->|\Z)
     | <[!?] [^>]* >?
     """,
@@ -61,7 +62,8 @@ def read_tables(html: str) -> list[Grid]:
     tables: list[_Table] = []
     open_tables: list[_Table] = []
     cell_texts: list[str] | None = None
-    pieces = _MARKUP.split(html)
+    # The next cell ends this one anyway, and nearly half of all tags are such ends.
+    pieces = _MARKUP.split(html.replace("</td><td", "<td").replace("</TD><TD", "<TD"))
     for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
         match tag and tag.lower():
             case "td" | "th" if open_tables:
@@ -70,7 +72,7 @@ def read_tables(html: str) -> list[Grid]:
                     table.rows.append([])
                     table.in_row = True
                 cell_texts = []
-                table.rows[-1].append((attributes, cell_texts))
+                table.rows[-1].append((attributes.lower(), cell_texts))
             case "/td" | "/th":
                 cell_texts = None
             case "tr" if open_tables:
@@ -99,30 +101,41 @@ def _tables_or_none(html: str | None) -> list[Grid] | None:
 
 def _expand(rows: list[list[_Cell]]) -> Grid:
     """Put each cell's text at every position that it covers. Spans end with the table."""
-    placed: list[dict[int, str | None]] = [{} for _ in rows]
+    grid: Grid = []
     width = 0
+    # The cells that reach down from earlier rows: by column, their last row and their text.
+    hanging: dict[int, tuple[int, str | None]] = {}
     for index, row in enumerate(rows):
-        column = 0
+        hanging = {column: cell for column, cell in hanging.items() if cell[0] >= index}
+        line: list[str | None] = []
         for attributes, texts in row:
-            while column in placed[index]:
-                column += 1
-            down, across = _spans(attributes)
-            if column + across > width:
-                width = column + across
-                if width * len(rows) > MAX_CELLS:
-                    raise TableTooLarge
+            while len(line) in hanging:
+                line.append(hanging[len(line)][1])
             text = " ".join(unescape("".join(texts)).split()) or None
-            for covered in placed[index : index + down]:
-                for position in range(column, column + across):
-                    covered[position] = text
-            column += across
-    return [list(map(cells.get, range(width))) for cells in placed]
+            if "span" not in attributes:
+                line.append(text)
+                continue
+            down, across = _spans(attributes)
+            _check_size(len(rows), len(line) + across)
+            if down > 1:
+                columns = range(len(line), len(line) + across)
+                hanging.update(dict.fromkeys(columns, (index + down - 1, text)))
+            line += [text] * across
+        for column in range(len(line), max(hanging, default=-1) + 1):
+            line.append(hanging[column][1] if column in hanging else None)
+        width = max(width, len(line))
+        _check_size(len(rows), width)
+        grid.append(line)
+    return [line + [None] * (width - len(line)) for line in grid]
+
+
+def _check_size(height: int, width: int) -> None:
+    if height * width > MAX_CELLS:
+        raise TableTooLarge
 
 
 def _spans(attributes: str) -> tuple[int, int]:
     """How many rows and columns a cell covers. Anything but a positive number means 1."""
-    if "span" not in attributes.lower():
-        return 1, 1
-    values = dict(reversed(_ATTRIBUTE.findall(attributes.lower())))
+    values = dict(reversed(_ATTRIBUTE.findall(attributes)))
     down, across = (_SPAN.match(values.get(name, "")) for name in ("rowspan", "colspan"))
     return int(down[1]) if down else 1, min(int(across[1]), MAX_COLSPAN) if across else 1

@@ -1,18 +1,40 @@
-"""Broadcasting behind a size check."""
+"""Joins of many rows, some of whose keys may be hot, to a side of unknown size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.sources.scratch import checkpointed
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+# What a row takes in a broadcast table besides its values.
+ROW_OVERHEAD_BYTES = 48
+
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows would take as a broadcast table."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow join side, and mark it for broadcast only if it has few rows.
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure a join side, and mark it for broadcast only if it is small.
 
     Spark cannot foresee that a filter or an aggregate of a large table is small, and would shuffle
-    the other side before finding out. A side that is too large is left to a shuffle join.
+    the other side before finding out. A side that is too large is left to a shuffle join, whose
+    hot keys adaptive execution splits.
     """
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows.hint("merge")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, in a way that lets Spark split a hot key.
+
+    Adaptive execution only splits a join whose sides both come straight from a shuffle. Left where
+    it was computed, the aggregate would draw all rows of a key into its one task.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from tianguis.operators.joins import join_summary
 from tianguis.sources.scratch import stored
 
 CELL_SIZE = 1024
@@ -20,10 +21,13 @@ VISITORS_PER_STEP = 512
 SLACK = 1 + 1e-9
 
 
-def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
-    """For each ``id`` and ``vector``, its ``k`` nearest others: ``rank``, ``neighbour``, ``distance``.
+def nearest_neighbours(
+    points: DataFrame, dimensions: int, k: int, cell_size: int = CELL_SIZE
+) -> DataFrame:
+    """For each unique ``id`` with its ``vector``, the ``k`` nearest others.
 
-    Ids are unique. Neighbours at the same distance are interchangeable.
+    Returns ``id``, ``rank``, ``neighbour`` and ``distance``. Neighbours at the same distance are
+    interchangeable.
     """
     wanted = k + 1
     if cell_size < wanted:
@@ -53,7 +57,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
     )
     others = F.slice(F.filter("nearest", lambda found: found.neighbour != F.col("id")), 1, k)
     return (
-        points.join(nearest, "vector")
+        join_summary(points, nearest, ["vector"])
         .select("id", F.posexplode(others).alias("index", "found"))
         .select("id", (F.col("index") + 1).alias("rank"), "found.neighbour", "found.distance")
     )
@@ -62,7 +66,7 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_size: in
 def _place_in_cells(
     points: DataFrame, dimensions: int, cell_size: int
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their ``cell`` and a safe search ``radius``, and the splits level by level."""
+    """The points with their ``cell`` and a safe search ``radius``, and each level's splits."""
     placed = points.withColumns({"cell": F.lit(""), "radius": F.lit(float("inf"))})
     levels = []
     while not (splits := stored(_splits(placed, dimensions, cell_size))).isEmpty():
@@ -90,7 +94,9 @@ def _splits(placed: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
     ]
     diagonal = F.sqrt(sum((F.max(x) - F.min(x)) ** 2 for x in coordinates))
     cells = placed.groupBy("cell").agg(
-        F.count("*").alias("size"), F.array_max(F.array(*axes)).alias("widest"), diagonal.alias("diagonal")
+        F.count("*").alias("size"),
+        F.array_max(F.array(*axes)).alias("widest"),
+        diagonal.alias("diagonal"),
     )
     # A cut at the greatest value would separate nothing, whereas one at the least always does.
     widest = F.col("widest")

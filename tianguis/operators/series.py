@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.dates import month_number, month_start
 from tianguis.functions.prices import differs, relative_change
+from tianguis.operators.days import per_day
 
 WARM_UP_MONTHS = 12
+INFLATION_FIGURES = ["precio_mensual", "precio_promedio_12m", "inflacion_mom", "inflacion_yoy"]
 
 
 def in_order(series: Sequence[str], time: str = "mes") -> WindowSpec:
@@ -22,8 +24,8 @@ def in_order(series: Sequence[str], time: str = "mes") -> WindowSpec:
 
 
 def daily_means(prices: DataFrame, series: Sequence[str], price: str = "precio_kg") -> DataFrame:
-    """The mean price of each series and ``fecha``."""
-    return prices.groupBy(*series, "fecha").agg(F.avg(price).alias(price))
+    """The mean ``precio_kg`` of each series and ``fecha``, ready for windows over the series."""
+    return per_day(prices, series, F.col(price), together=series).drop("mes")
 
 
 def monthly_means(prices: DataFrame, series: Sequence[str], price: str = "precio_kg") -> DataFrame:
@@ -33,6 +35,14 @@ def monthly_means(prices: DataFrame, series: Sequence[str], price: str = "precio
     )
 
 
+def pooled_means(monthly: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The monthly means of coarser series, each over the observations of its ``n_series`` parts."""
+    total = F.sum(F.col("precio_mensual") * F.col("n_obs"))
+    return monthly.groupBy(*series, "mes").agg(
+        (total / F.sum("n_obs")).alias("precio_mensual"), F.count("*").alias("n_series")
+    )
+
+
 def with_change_flag(monthly: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add ``changed``: 1 if the price differs from that of the previous priced month, else 0."""
     moved = differs(F.col("precio_mensual"), F.lag("precio_mensual").over(in_order(series)))

@@ -1,6 +1,6 @@
 """The results of the catalog jobs in DuckDB SQL."""
 
-from tianguis.plans.prepared_sql import PREPARED, WITH_CATALOG, named
+from tianguis.plans.prepared_sql import PREPARED, WITH_CATALOG, eligible, named
 
 REGION_LIST = "('Norte', 'Centro-Norte', 'Centro', 'Occidente', 'Sur')"
 
@@ -93,3 +93,15 @@ SELECT m.estado_raw, m.ciudad_raw, r.estado_raw AS estado_grupo, r.ciudad_raw AS
        n_miembros
 FROM closed JOIN members m USING (id) JOIN members r ON r.id = root
 """
+
+PLACE_INFLATION = f"""
+WITH {PREPARED},
+places AS (
+    SELECT estado_raw, place, canal, month AS mes, count(DISTINCT ciudad_raw) AS n_grafias,
+           avg(precio_kg) AS precio_mensual
+    FROM (SELECT *, coalesce(ciudad_canonical, ciudad_raw) AS place FROM staged LEFT {WITH_CATALOG})
+    GROUP BY estado_raw, place, canal, month)
+SELECT estado_raw, place AS ciudad, canal, mes, n_grafias, precio_mensual, precio_promedio_12m,
+       inflacion_mom, inflacion_yoy
+FROM {eligible("places", "estado_raw, place, canal")}
+"""

@@ -6,19 +6,26 @@ from tianguis.models import extracted_grids
 from tianguis.sources.inputs import GRID_ROWS
 
 
-def grid_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape wide price grids into one row per city and day."""
-    return extracted_grids.daily_prices(GRID_ROWS.read(spark, data_dir))
+def grid_to_long(
+    spark: SparkSession, data_dir: str, *, closing_totals_only: bool = False
+) -> DataFrame:
+    """Reshape wide price grids into one row per city and day.
+
+    With ``closing_totals_only``, a city named like its state is dropped as the state's average only
+    if it ends its block.
+    """
+    rows = GRID_ROWS.read(spark, data_dir, spread=True)
+    return extracted_grids.daily_prices(rows, closing_totals_only)
 
 
 def grid_row_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every row whether it is a title, header, note, state average or city."""
-    return extracted_grids.row_roles(GRID_ROWS.read(spark, data_dir))
+    return extracted_grids.row_roles(GRID_ROWS.read(spark, data_dir, spread=True))
 
 
 def grid_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the city cells that give no price, with the reason, to notice changes of format."""
-    return extracted_grids.unusable_cells(GRID_ROWS.read(spark, data_dir))
+    return extracted_grids.unusable_cells(GRID_ROWS.read(spark, data_dir, spread=True))
 
 
 def state_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,4 +33,4 @@ def state_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A large difference means a wrong average, or a real city that was taken for one.
     """
-    return extracted_grids.reconcile_state_rows(GRID_ROWS.read(spark, data_dir))
+    return extracted_grids.reconcile_state_rows(GRID_ROWS.read(spark, data_dir, spread=True))

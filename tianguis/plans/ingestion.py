@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import CHANNEL_CODES, CHANNELS, REPORT, SHOPS
 from tianguis.models import backfill, pages
 from tianguis.operators.html_tables import html_tables
-from tianguis.session import run_together, spread
+from tianguis.session import run_together
 from tianguis.sources.inputs import PRICE_PAGES, RAW_PRICES
 from tianguis.sources.scratch import checkpointed, output_root
 from tianguis.sources.store import price_store, quarantine_pages
@@ -26,7 +26,7 @@ def _ingest(landed: DataFrame, root: str, archive: DataFrame | None = None) -> l
     store = price_store(spark, root)
 
     def inspect() -> DataFrame:
-        inspected = checkpointed(pages.inspect(spread(landed, "page_id")))
+        inspected = checkpointed(pages.inspect(landed))
         quarantine_pages(pages.rejected(inspected), root)
         return pages.accepted(inspected)
 
@@ -37,13 +37,17 @@ def _ingest(landed: DataFrame, root: str, archive: DataFrame | None = None) -> l
     return reports
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PRICE_PAGES.read(spark, data_dir, spread=True)
+
+
 def _latest_month_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of both channels for the latest month of which any page has landed."""
-    landed = PRICE_PAGES.read(spark, data_dir)
+    latest = PRICE_PAGES.read(spark, data_dir).agg(F.max(F.struct("anio", "mes")))
     # As plain values, the month is pushed into the scan and spares it the other pages' bodies.
-    year, month = landed.agg(F.max(F.struct("anio", "mes"))).first()[0] or (None, None)
+    year, month = latest.first()[0] or (None, None)
     in_month = (F.col("anio") == year) & (F.col("mes") == month)
-    return landed.where(in_month & F.col("canal").isin(*CHANNELS))
+    return _landed(spark, data_dir).where(in_month & F.col("canal").isin(*CHANNELS))
 
 
 def ingest_backfill(
@@ -57,7 +61,7 @@ def ingest_backfill(
     """Ingest the pages of both channels for a range of years, and return the store."""
     root = output_root(spark, out_dir)
     wanted = F.col("anio").between(first_year, last_year) & F.col("canal").isin(*CHANNELS)
-    _ingest(PRICE_PAGES.read(spark, data_dir).where(wanted), root)
+    _ingest(_landed(spark, data_dir).where(wanted), root)
     return price_store(spark, root).read()
 
 
@@ -66,7 +70,7 @@ def ingest_latest_month(
 ) -> DataFrame:
     """Ingest the latest month's pages on top of the archive, and return the rows written."""
     root = output_root(spark, out_dir)
-    archive = RAW_PRICES.read(spark, data_dir)
+    archive = RAW_PRICES.read(spark, data_dir, spread=True)
     reports = _ingest(_latest_month_pages(spark, data_dir), root, archive)
     return price_store(spark, root).read(reports)
 
@@ -87,22 +91,22 @@ def ingest_single_partition(
         raise ValueError(f"Unknown channel {channel!r}; choose from {', '.join(CHANNEL_CODES)}")
     root = output_root(spark, out_dir)
     wanted = (F.col("anio") == year) & (F.col("mes") == month) & (F.col("canal") == channel)
-    landed = PRICE_PAGES.read(spark, data_dir).where(wanted)
-    _ingest(landed, root, RAW_PRICES.read(spark, data_dir))
+    archive = RAW_PRICES.read(spark, data_dir, spread=True)
+    _ingest(_landed(spark, data_dir).where(wanted), root, archive)
     reports = price_store(spark, root).read().groupBy(*REPORT)
     return reports.agg(F.count("*").alias("n_rows"), F.avg("precio_kg").alias("precio_medio"))
 
 
 def page_quarantine(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Judge every landed page, set the unusable ones aside, and return each page's status."""
-    inspected = checkpointed(pages.inspect(spread(PRICE_PAGES.read(spark, data_dir), "page_id")))
+    inspected = checkpointed(pages.inspect(_landed(spark, data_dir)))
     quarantine_pages(pages.rejected(inspected), output_root(spark, out_dir))
     return inspected.select("page_id", *REPORT, "n_bytes", "status", "table_idx", "header_idx")
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the rows of every table of every page, with spans expanded."""
-    landed = spread(PRICE_PAGES.read(spark, data_dir).dropna(subset="html"), "page_id")
+    landed = _landed(spark, data_dir).dropna(subset="html")
     tables = F.posexplode(html_tables(F.col("html"))).alias("table_idx", "rows")
     rows = F.posexplode("rows").alias("row_idx", "cells")
     return landed.select("page_id", tables).select("page_id", "table_idx", rows)
@@ -122,6 +126,14 @@ def backfill_plan(
     return backfill.coverage(archive, first_year, last_year, today, base_url)
 
 
+def report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored reports that lack publication days, and those worth fetching again.
+
+    The routine run only fetches the current month, so a month's last days are easily missed.
+    """
+    return backfill.completeness(RAW_PRICES.read(spark, data_dir))
+
+
 def raw_store_scan(
     spark: SparkSession,
     data_dir: str,
@@ -132,5 +144,5 @@ def raw_store_scan(
 ) -> DataFrame:
     """Lay the archive out in report folders, and read just one year of one channel back."""
     store = price_store(spark, output_root(spark, out_dir))
-    store.seed(RAW_PRICES.read(spark, data_dir))
+    store.seed(RAW_PRICES.read(spark, data_dir, spread=True))
     return store.read((y, m, c) for y, m, c in store.folders() if (y, c) == (year, channel))

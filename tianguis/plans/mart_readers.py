@@ -11,24 +11,24 @@ from tianguis.operators.joins import broadcast_if_small
 from tianguis.operators.series import in_latest_month, in_order, inflation, monthly_means
 from tianguis.plans.prepared import read_staged
 from tianguis.sources.inputs import CITY_CATALOG
-from tianguis.sources.releases import latest_release
+from tianguis.sources.releases import Release, has_release, latest_release
 from tianguis.sources.scratch import checkpointed
 
 
 class PublishedMarts:
     """The datasets of one release."""
 
-    def __init__(self, spark: SparkSession, release: str):
-        self.spark, self.release = spark, release
+    def __init__(self, release: Release):
+        self.release = release
 
     def fact(self) -> DataFrame:
-        return self._read("fact_prices_daily")
+        return self.release.read("fact_prices_daily")
 
     def inflation(self) -> DataFrame:
-        return self._read("mart_price_inflation")
+        return self.release.read("mart_price_inflation")
 
     def gaps(self) -> DataFrame:
-        return self._read("mart_channel_gap")
+        return self.release.read("mart_channel_gap")
 
     def latest_inflation(self) -> DataFrame:
         return in_latest_month(self.inflation())
@@ -38,16 +38,13 @@ class PublishedMarts:
 
     def describe(self, mart: DataFrame) -> DataFrame:
         """A mart's rows with all columns of the city dimension."""
-        cities = self._read("dim_city")
+        cities = self.release.read("dim_city")
         lacking = [name for name in cities.columns if name not in mart.columns]
         return mart.join(cities.select("city_id", *lacking), "city_id")
 
-    def _read(self, dataset: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.release}/{dataset}")
-
 
 class DerivedMarts:
-    """The same rows as plans over the raw prices, so that a report computes only what it shows."""
+    """The same rows as plans over the raw prices, so a report computes only what it shows."""
 
     def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str] | None):
         self.spark, self.data_dir = spark, data_dir
@@ -63,12 +60,13 @@ class DerivedMarts:
         return inflation(monthly_means(self.staged, SERIES), SERIES)
 
     def gaps(self) -> DataFrame:
-        return marts.pair_channels(monthly_means(self.staged, SERIES), "mes", "precio_mensual")
+        return marts.pair_channels(self.staged)
 
     def latest_inflation(self) -> DataFrame:
         # Only the last row of a series can lie in the latest month.
         is_last = F.lead("mes").over(in_order(SERIES)).isNull()
-        return in_latest_month(checkpointed(self.inflation().withColumn("last", is_last).where("last")))
+        last_rows = self.inflation().withColumn("is_last", is_last).where("is_last")
+        return in_latest_month(checkpointed(last_rows))
 
     def latest_gaps(self) -> DataFrame:
         return in_latest_month(checkpointed(self.gaps()))
@@ -88,5 +86,6 @@ def open_marts(
 
     A report that shows only some canonical ``names`` passes them, so that no others are derived.
     """
-    release = latest_release(spark, data_dir)
-    return PublishedMarts(spark, release) if release else DerivedMarts(spark, data_dir, names)
+    if has_release(spark, data_dir):
+        return PublishedMarts(latest_release(spark, data_dir))
+    return DerivedMarts(spark, data_dir, names)

@@ -75,6 +75,12 @@ def top_inflation(
     return reports.inflation_peaks(marts.describe(marts.inflation()), channel, k)
 
 
+def inflation_peak_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which years the cities had their worst inflation, to tell national shocks from local."""
+    marts = open_marts(spark, data_dir)
+    return reports.peak_years(marts.describe(marts.inflation()))
+
+
 def channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both channels' prices and their gap by month, over the cities that have both."""
     return reports.channel_trend(open_marts(spark, data_dir).gaps())
@@ -82,7 +88,7 @@ def channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much dearer shops are than supermarkets by month, where 1.0 means double."""
-    return channel_trend(spark, data_dir).select("mes", "gap_promedio")
+    return reports.gap_trend(open_marts(spark, data_dir).gaps())
 
 
 def current_gap(spark: SparkSession, data_dir: str) -> DataFrame:

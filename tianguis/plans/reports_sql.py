@@ -64,6 +64,18 @@ SELECT (row_number() OVER (ORDER BY ratio DESC, ciudad_canonical))::INT AS posic
 FROM worst QUALIFY posicion <= 10
 """
 
+INFLATION_PEAK_YEARS = f"""
+WITH {PREPARED},
+worst AS (
+    SELECT DISTINCT ON (ciudad_canonical, canal) canal, year(mes)::INT AS anio, inflacion_yoy
+    FROM inflation {WITH_CATALOG} WHERE inflacion_yoy IS NOT NULL
+    ORDER BY round(inflacion_yoy, 9) DESC, mes, estado_raw, ciudad_raw)
+SELECT canal, anio, count(*) AS n_ciudades, avg(inflacion_yoy) AS yoy_promedio,
+       max(inflacion_yoy) AS yoy_maximo,
+       count(*) / sum(count(*)) OVER (PARTITION BY canal) AS participacion
+FROM worst GROUP BY canal, anio
+"""
+
 CHANNEL_TREND = f"""
 WITH {PREPARED}
 SELECT mes, mean(precio_tortilleria) AS precio_tortilleria,

@@ -5,16 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tianguis.domain import CITY, REPORT, SERIES
+from tianguis.domain import CITY, PRICE_KEY, REPORT, SERIES
 from tianguis.functions.text import surrogate_key
 from tianguis.models import revisions
 from tianguis.models.staging import stage
-from tianguis.operators.series import inflation
+from tianguis.operators.series import INFLATION_FIGURES, inflation
 from tianguis.plans.prepared import read_staged
 from tianguis.sources.inputs import PRICE_SCRAPES, RAW_PRICES
 from tianguis.sources.scratch import checkpointed, output_root
 from tianguis.sources.store import MONTH_FOLDERS, month_folders, price_store
-from tianguis.sources.tables import PartitionedTable, write_table
+from tianguis.sources.tables import PartitionedTable, by_folder, write_table
 
 
 def partition_replace(
@@ -22,7 +22,7 @@ def partition_replace(
 ) -> DataFrame:
     """Replace each re-scraped report in the store by its newest scrape, and return the store."""
     store = price_store(spark, output_root(spark, out_dir))
-    store.seed(RAW_PRICES.read(spark, data_dir))
+    store.seed(RAW_PRICES.read(spark, data_dir, spread=True))
     store.replace(revisions.newest_scrapes(PRICE_SCRAPES.read(spark, data_dir)))
     return store.read()
 
@@ -56,15 +56,16 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Merge new scrapes into a table of one price per key, rewriting only their months."""
-    folders = month_folders("fecha")
-    archive = revisions.one_price_per_key(read_staged(spark, data_dir)).withColumns(folders)
+    layout = [*MONTH_FOLDERS, "canal"]
+    archive = _in_months(revisions.one_price_per_key(read_staged(spark, data_dir)))
+    archive = _with_price_id(by_folder(archive, layout))
     path = f"{output_root(spark, out_dir)}/current_prices"
-    table = PartitionedTable(spark, path, archive.schema, [*MONTH_FOLDERS, "canal"])
+    table = PartitionedTable(spark, path, archive.schema, layout)
     table.seed(archive)
-    source = stage(PRICE_SCRAPES.read(spark, data_dir)).drop("price_id", "source_url")
+    source = stage(PRICE_SCRAPES.read(spark, data_dir, spread=True))
     table.merge(
-        source.withColumns(folders),
-        lambda target, changes: revisions.upsert(target, changes).withColumns(folders),
+        _in_months(source.select(*PRICE_KEY, "precio_kg", "scraped_at")),
+        lambda target, changes: _with_price_id(_in_months(revisions.upsert(target, changes))),
     )
     return table.read().drop(*MONTH_FOLDERS)
 
@@ -81,11 +82,11 @@ def incremental_inflation_refresh(
     root = f"{output_root(spark, out_dir)}/incremental"
     archive_sums = revisions.monthly_sums(read_staged(spark, data_dir))
     sums = PartitionedTable(spark, f"{root}/monthly_sums", archive_sums.schema, REPORT)
-    sums.seed(archive_sums)
+    sums.seed(by_folder(archive_sums, REPORT))
     old_sums = sums.read()
     archive_mart = _inflation_by_year(old_sums)
     mart = PartitionedTable(spark, f"{root}/inflation", archive_mart.schema, ["canal", "anio"])
-    mart.seed(archive_mart)
+    mart.seed(by_folder(archive_mart, mart.partition_by))
 
     scrapes = PRICE_SCRAPES.read(spark, data_dir)
     times = revisions.newest_scrape_times(scrapes)
@@ -103,10 +104,18 @@ def incremental_inflation_refresh(
     return mart.read().drop("anio")
 
 
+def _in_months(prices: DataFrame) -> DataFrame:
+    return prices.withColumns(month_folders("fecha"))
+
+
+def _with_price_id(prices: DataFrame) -> DataFrame:
+    return prices.select(surrogate_key(*PRICE_KEY).alias("price_id"), "*")
+
+
 def _inflation_by_year(sums: DataFrame) -> DataFrame:
     return inflation(revisions.monthly_from_sums(sums), SERIES).select(
         surrogate_key(*CITY).alias("city_id"),
-        *("canal", "mes", "precio_mensual", "precio_promedio_12m", "inflacion_mom", "inflacion_yoy"),
+        *("canal", "mes", *INFLATION_FIGURES),
         F.year("mes").alias("anio"),
     )
 

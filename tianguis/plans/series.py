@@ -23,7 +23,7 @@ def coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the missing months in each series, and tell outages from missing reports."""
-    return coverage.gaps(read_monthly(spark, data_dir))
+    return coverage.gaps(read_staged(spark, data_dir))
 
 
 def daily_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def daily_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yoy_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual inflation against the same month a year before, beside the mart's, which gaps shift."""
+    """Inflation on the same month a year before, beside the mart's figure, which gaps shift."""
     return dynamics.calendar_inflation(read_monthly(spark, data_dir))
 
 

@@ -1,6 +1,7 @@
 """Jobs that build, check and publish the star schema and its marts."""
 
 import logging
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,15 @@ from pyspark.sql import functions as F
 from tianguis.functions.dates import month_start
 from tianguis.models import marts, star
 from tianguis.models.staging import stage
-from tianguis.plans.build import LAYERS, PUBLISHED, Build
+from tianguis.plans.build import LAYERS, Build, write_relation
 from tianguis.plans.ingestion import ingest_latest_month
 from tianguis.plans.prepared import read_monthly, read_staged
-from tianguis.session import spread
+from tianguis.session import run_together
 from tianguis.sources.inputs import CITY_CATALOG, RAW_PRICES
-from tianguis.sources.releases import new_release, read_published
+from tianguis.sources.literals import literal_rows
+from tianguis.sources.releases import DATASETS, latest_release, new_release
 from tianguis.sources.scratch import output_root
 from tianguis.sources.store import price_store
-from tianguis.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -25,16 +26,22 @@ log = logging.getLogger(__name__)
 def dim_city(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Build the dimension of all priced cities, with their catalog names, codes and region."""
     cities = star.city_dimension(read_staged(spark, data_dir), CITY_CATALOG.read(spark, data_dir))
-    return write_table(cities, _warehouse(spark, out_dir), "dim_city")
+    return write_relation(cities, _warehouse(spark, out_dir), "dim_city")
 
 
 def fact_prices_daily(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the daily price fact, with the dimension's city keys and calendar columns."""
-    staged = stage(spread(RAW_PRICES.read(spark, data_dir), "fecha"))
+    """Build the daily price fact with its calendar columns, and the dimension it refers to."""
+    root = output_root(spark, out_dir)
+    staged = stage(RAW_PRICES.read(spark, data_dir, spread=True))
     fact = star.daily_fact(staged, CITY_CATALOG.read(spark, data_dir))
-    return write_table(fact, _warehouse(spark, out_dir), "fact_prices_daily")
+    written, _ = run_together(
+        spark,
+        lambda: write_relation(fact, _warehouse(spark, root), "fact_prices_daily"),
+        lambda: dim_city(spark, data_dir, out_dir=root),
+    )
+    return written
 
 
 def mart_price_inflation(
@@ -42,7 +49,7 @@ def mart_price_inflation(
 ) -> DataFrame:
     """Build the monthly price of each city and channel with its monthly and annual inflation."""
     mart = marts.price_inflation(read_monthly(spark, data_dir), CITY_CATALOG.read(spark, data_dir))
-    return write_table(mart, _warehouse(spark, out_dir), "mart_price_inflation")
+    return write_relation(mart, _warehouse(spark, out_dir), "mart_price_inflation")
 
 
 def mart_price_dispersion(
@@ -50,15 +57,16 @@ def mart_price_dispersion(
 ) -> DataFrame:
     """Build the monthly spread of prices across cities, with the cheapest and the dearest."""
     mart = marts.price_dispersion(read_monthly(spark, data_dir), CITY_CATALOG.read(spark, data_dir))
-    return write_table(mart, _warehouse(spark, out_dir), "mart_price_dispersion")
+    return write_relation(mart, _warehouse(spark, out_dir), "mart_price_dispersion")
 
 
 def mart_channel_gap(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Build the monthly gap between shop and supermarket prices in each city."""
-    mart = marts.channel_gap(read_monthly(spark, data_dir), CITY_CATALOG.read(spark, data_dir))
-    return write_table(mart, _warehouse(spark, out_dir), "mart_channel_gap")
+    pairs = marts.pair_channels(read_staged(spark, data_dir))
+    mart = marts.channel_gap(pairs, CITY_CATALOG.read(spark, data_dir))
+    return write_relation(mart, _warehouse(spark, out_dir), "mart_channel_gap")
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -66,8 +74,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
     Failed checks are recorded in ``quality_results`` and stop nothing.
     """
-    build = _build_from_archive(spark, data_dir, _warehouse(spark, out_dir)).run()
-    build.check()
+    build = _checked_build(spark, data_dir, out_dir)
     sizes = [
         build.relations[name].agg(
             F.lit(name).alias("relation"), F.lit(layer).alias("layer"), F.count("*").alias("n_rows")
@@ -79,7 +86,14 @@ def warehouse_build(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 def quality_suite(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Build the warehouse, and count the violations of each of its declared checks."""
-    return _build_from_archive(spark, data_dir, _warehouse(spark, out_dir)).run().check()
+    return _checked_build(spark, data_dir, out_dir).results
+
+
+def quality_failures(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Build the warehouse, and name every row or value that fails one of its checks."""
+    return _checked_build(spark, data_dir, out_dir).failures
 
 
 def quality_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -90,22 +104,22 @@ def quality_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     """
     root = output_root(spark, out_dir)
     build = _build_from_archive(spark, data_dir, _warehouse(spark, root))
-    results, passed = build.run_gated()
-    if passed:
+    if passed := build.run_gated():
         with new_release(spark, root) as release:
             build.copy_published(release)
     else:
         log.error("The build failed its checks, so nothing was published")
-    outcome = F.current_timestamp().alias("finished_at"), F.lit(passed).alias("successful")
-    spark.range(1, numPartitions=1).select(*outcome).write.mode("append").parquet(f"{root}/runs")
-
-    relations = spark.range(1, numPartitions=1).select(F.explode(F.lit([*LAYERS])).alias("relation"))
-    n_failed = F.col("n_failed")
-    failures = results.groupBy("relation").agg(F.count_if(~F.col("passed")).alias("n_failed"))
-    status = F.when(n_failed == 0, "passed").when(n_failed > 0, "failed").otherwise("skipped")
-    return relations.join(failures, "relation", "left").select(
-        "relation", status.alias("status"), n_failed.cast("int")
+    outcome = [(datetime.now(UTC), passed)]
+    run = literal_rows(spark, "finished_at timestamp, successful boolean", outcome)
+    run.write.mode("append").parquet(f"{root}/runs")
+
+    relations = literal_rows(spark, "relation string", [(name,) for name in LAYERS])
+    n_failed = F.count_if(~F.col("passed")).cast("int")
+    checked = build.results.groupBy("relation").agg(
+        F.when(n_failed == 0, "passed").otherwise("failed").alias("status"),
+        n_failed.alias("n_failed"),
     )
+    return relations.join(checked, "relation", "left").fillna({"status": "skipped"})
 
 
 def publish_release(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -113,8 +127,8 @@ def publish_release(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     root = output_root(spark, out_dir)
     with new_release(spark, root) as release:
         _build_from_archive(spark, data_dir, _warehouse(spark, root), release).run()
-    summaries = [_summary(name, read_published(spark, root, name)) for name in PUBLISHED]
-    return reduce(DataFrame.union, summaries)
+    published = latest_release(spark, root)
+    return reduce(DataFrame.union, [_summary(name, published.read(name)) for name in DATASETS])
 
 
 def scheduled_refresh(
@@ -129,7 +143,7 @@ def scheduled_refresh(
     stored, catalog = price_store(spark, root).read(), CITY_CATALOG.read(spark, data_dir)
     with new_release(spark, root) as release:
         Build(stored, catalog, _warehouse(spark, root), release).run().check()
-    return read_published(spark, root, "mart_channel_gap")
+    return latest_release(spark, root).read("mart_channel_gap")
 
 
 def _warehouse(spark: SparkSession, out_dir: str | None) -> str:
@@ -139,8 +153,14 @@ def _warehouse(spark: SparkSession, out_dir: str | None) -> str:
 def _build_from_archive(
     spark: SparkSession, data_dir: str, folder: str, release: str | None = None
 ) -> Build:
-    raw, catalog = RAW_PRICES.read(spark, data_dir), CITY_CATALOG.read(spark, data_dir)
-    return Build(raw, catalog, folder, release)
+    raw = RAW_PRICES.read(spark, data_dir, spread=True)
+    return Build(raw, CITY_CATALOG.read(spark, data_dir), folder, release)
+
+
+def _checked_build(spark: SparkSession, data_dir: str, out_dir: str | None) -> Build:
+    build = _build_from_archive(spark, data_dir, _warehouse(spark, out_dir)).run()
+    build.check()
+    return build
 
 
 def _summary(name: str, dataset: DataFrame) -> DataFrame:

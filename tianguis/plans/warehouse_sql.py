@@ -88,6 +88,7 @@ _REQUIRED = {
     "city_catalog": "estado_raw ciudad_raw ciudad_canonical inegi_state_code "
     "inegi_municipio_code region",
 }
+_CHANNEL_LIST = "('tortillerias', 'autoservicios')"
 _REPEATED = "GROUP BY {} HAVING count(*) > 1"
 # Relation, check, column, and the clause that leaves one row per violation.
 _CHECKS = [
@@ -96,7 +97,7 @@ _CHECKS = [
     ("fact_prices_daily", "unique", "price_id", _REPEATED),
     ("dim_city", "unique", "city_id", _REPEATED),
     ("city_catalog", "unique_combination", "estado_raw,ciudad_raw", _REPEATED),
-    ("staging_prices", "accepted_values", "canal", "WHERE {} !~ 'tortillerias|autoservicios' GROUP BY 1"),
+    ("staging_prices", "accepted_values", "canal", f"WHERE {{}} NOT IN {_CHANNEL_LIST} GROUP BY 1"),
     ("city_catalog", "accepted_values", "region", f"WHERE {{}} NOT IN {REGION_LIST} GROUP BY 1"),
     ("fact_prices_daily", "relationships", "city_id", "ANTI JOIN dim_city USING ({})"),
     ("fact_prices_daily", "between", "precio_kg", "WHERE {} NOT BETWEEN 1 AND 100"),
@@ -111,6 +112,27 @@ QUALITY_SUITE = f"WITH {_RELATIONS}" + "UNION ALL".join(
     for relation, check, column, clause in _CHECKS
 )
 
+# Only these checks can fail on tables that have their required columns filled.
+QUALITY_FAILURES = f"""
+WITH {_RELATIONS}
+SELECT unnest(['staging_prices', 'fact_prices_daily']) AS relation, 'unique' AS check_name,
+       'price_id' AS column_name, price_id AS offender, count(*) AS n_rows, 1::BIGINT AS violations
+FROM staging_prices GROUP BY price_id HAVING count(*) > 1
+UNION ALL
+SELECT 'staging_prices', 'accepted_values', 'canal', canal, count(*), 1
+FROM staging_prices WHERE canal NOT IN {_CHANNEL_LIST} GROUP BY canal
+UNION ALL
+SELECT 'city_catalog', 'accepted_values', 'region', region, count(*), 1
+FROM city_catalog WHERE region NOT IN {REGION_LIST} GROUP BY region
+UNION ALL
+SELECT 'dim_city', 'unique', 'city_id', city_id, count(*), 1
+FROM dim_city GROUP BY city_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_city', 'not_null', unnest(['ciudad_canonical', 'inegi_state_code']),
+       estado_raw || ' | ' || ciudad_raw, 1, 1
+FROM dim_city WHERE ciudad_canonical IS NULL
+"""
+
 QUALITY_GATE = f"""
 WITH failures AS (
     SELECT relation, (count(*) FILTER (NOT passed))::INT AS failed,

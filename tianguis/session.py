@@ -1,27 +1,34 @@
-"""A Spark session with the settings that suit these jobs, and ways to keep its cores busy."""
+"""A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-# These only affect speed: every job gives the same result in any session.
+# These only affect speed and memory: every job gives the same result in any session.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot keys of a join even when the next step has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Prices compress to a few bytes a row, so a small file or shuffle block is much work.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("tianguis").config(map=SETTINGS | (settings or {}))
     if master:
@@ -34,12 +41,3 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan of few files over all cores, ahead of costly work per row.
-
-    An input with at least one file per core is returned as it is, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows

@@ -17,6 +17,15 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.isFile(location)
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in order."""
         system, location = self._resolve(pattern)

@@ -1,33 +1,69 @@
 """The input tables of a data folder, each read with a declared schema.
 
-A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``.
+A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. Failing that, the
+catalog may be ``city_catalog.csv``, and the pages may be a folder ``price_pages`` of saved files.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tianguis.domain import REPORT
+from tianguis.sources.files import Files
+from tianguis.sources.formats import CSV, PAGE_FILES, PARQUET, Format
+
+MIB = 2**20
+# Left to itself, a file stream ignores a file that is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Input:
-    """An input table. The day priced arrives as a midnight timestamp and is read as a date."""
+    """An input table. The day priced arrives as a midnight timestamp and is read as a date.
+
+    A table under ``small_bytes`` has too few row groups to give every core one. Where the work per
+    row is costly, such a table is shuffled by ``spread_by`` first. A larger one never is.
+    """
 
     name: str
     schema: str
+    spread_by: Sequence[str] = ()
+    small_bytes: int = 16 * MIB
+    other_format: Format | None = None
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return _dated(spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet"))
+    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+        """The whole table. ``spread`` says that costly work per row follows."""
+        path, form = self._locate(spark, data_dir)
+        rows = _dated(form.load(spark.read, path, self.schema))
+        return self._spread_if_small(rows, path) if spread else rows
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that land in it.
 
-        The day as it was delivered stays in ``priced_at``, so that exact repeats can be recognised.
+        The day as it was delivered stays in ``priced_at``, so that exact repeats can be told.
         """
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        # A file stream wants a folder or a pattern; a pattern also matches a single file.
-        rows = reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
-        return _dated(rows.withColumn("priced_at", F.col("fecha"))) if "fecha" in rows.columns else rows
+        path, form = self._locate(spark, data_dir)
+        # A file stream refuses a single file, but takes a pattern that matches one.
+        source = f"{path[:-1]}[{path[-1]}]" if Files(spark).is_file(path) else path
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": MAX_FILE_AGE}
+        rows = form.load(spark.readStream.options(**options), source, self.schema)
+        if "fecha" in rows.columns:
+            rows = _dated(rows.withColumn("priced_at", F.col("fecha")))
+        return self._spread_if_small(rows, path)
+
+    def _locate(self, spark: SparkSession, data_dir: str) -> tuple[str, Format]:
+        stem, form = f"{data_dir}/{self.name}", PARQUET
+        if self.other_format and not Files(spark).exists(stem + form.suffix):
+            form = self.other_format
+        return stem + form.suffix, form
+
+    def _spread_if_small(self, rows: DataFrame, path: str) -> DataFrame:
+        spark = rows.sparkSession
+        if Files(spark).size(path) >= self.small_bytes:
+            return rows
+        return rows.repartition(spark.sparkContext.defaultParallelism, *self.spread_by)
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -41,8 +77,8 @@ _PRICE_COLUMNS = """
     anio int, mes int, scraped_at timestamp, source_url string
 """
 
-RAW_PRICES = Input("raw_prices", _PRICE_COLUMNS)
-PRICE_SCRAPES = Input("price_scrapes", _PRICE_COLUMNS)
+RAW_PRICES = Input("raw_prices", _PRICE_COLUMNS, spread_by=REPORT)
+PRICE_SCRAPES = Input("price_scrapes", _PRICE_COLUMNS, spread_by=["fecha", "canal"])
 BASKET_PRICES = Input(
     "basket_prices",
     """producto string, estado string, ciudad string, fecha timestamp_ntz, precio double,
@@ -53,15 +89,21 @@ CITY_CATALOG = Input(
     """estado_raw string, ciudad_raw string, estado_canonical string, ciudad_canonical string,
     inegi_state_code string, inegi_municipio_code string, region string, population_2020 int,
     is_zona_metropolitana boolean""",
+    other_format=CSV,
 )
 CATALOG_LINES = Input("catalog_lines", "line_id bigint, line string")
 PRICE_PAGES = Input(
     "price_pages",
     """page_id bigint, anio int, mes int, canal string, source_url string, scraped_at timestamp,
     html string""",
+    spread_by=["page_id"],
+    small_bytes=1024 * MIB,
+    other_format=PAGE_FILES,
 )
 GRID_ROWS = Input(
     "grid_rows",
     """grid_id bigint, table_idx int, row_idx int, anio int, mes int, canal string,
     cells array<string>""",
+    spread_by=["grid_id"],
 )
+NEWS = Input("news", "news_id bigint, published_on date, text string", spread_by=["news_id"])

@@ -6,12 +6,53 @@ names the current id. The pointer moves last, so readers see the old release or
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tianguis.sources.files import Files
+from tianguis.sources.inputs import CITY_CATALOG
+from tianguis.sources.tables import read_table
+
+_CITY_LABELS = "city_id string, ciudad_canonical string, estado_canonical string, region string"
+
+# What readers of a warehouse release can rely on.
+DATASETS = {
+    "dim_city": f"city_id string, {CITY_CATALOG.schema}",
+    "fact_prices_daily": f"""
+        price_id string, {_CITY_LABELS}, inegi_state_code string, fecha date, canal string,
+        precio_kg double, is_zona_metropolitana boolean, anio int, mes int, trimestre bigint,
+        dia_semana bigint, scraped_at timestamp, source_url string""",
+    "mart_price_inflation": f"""
+        {_CITY_LABELS}, canal string, mes date, precio_mensual double, precio_mes_anterior double,
+        precio_ano_anterior double, precio_promedio_12m double, inflacion_mom double,
+        inflacion_yoy double""",
+    "mart_price_dispersion": """
+        canal string, mes date, n_ciudades bigint, precio_promedio double, precio_minimo double,
+        precio_maximo double, rango double, desviacion_estandar double,
+        coeficiente_variacion double, ciudad_mas_barata string, ciudad_mas_cara string""",
+    "mart_channel_gap": f"""
+        {_CITY_LABELS}, mes date, precio_tortilleria double, precio_autoservicio double,
+        gap_absoluto double, gap_relativo double""",
+}
+
+
+@dataclass(frozen=True)
+class Release:
+    """One release of the warehouse. It stays the same when a newer one is published."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self, dataset: str) -> DataFrame:
+        return read_table(self.spark, f"{self.folder}/{dataset}", DATASETS[dataset])
+
+    def create_views(self) -> None:
+        """Offer every dataset to Spark SQL under its name."""
+        for dataset in DATASETS:
+            self.read(dataset).createOrReplaceTempView(dataset)
 
 
 @contextmanager
@@ -22,20 +63,15 @@ def new_release(spark: SparkSession, root: str) -> Iterator[str]:
     Files(spark).write_text(_pointer(root), release_id)
 
 
-def latest_release(spark: SparkSession, root: str) -> str | None:
-    """The folder of the latest release under ``root``, or None if nothing is published."""
-    files = Files(spark)
-    if not files.exists(_pointer(root)):
-        return None
-    return f"{root}/releases/{files.read_text(_pointer(root)).strip()}"
+def has_release(spark: SparkSession, root: str) -> bool:
+    return Files(spark).exists(_pointer(root))
 
 
-def read_published(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """A dataset of the latest release."""
-    release = latest_release(spark, root)
-    if release is None:
+def latest_release(spark: SparkSession, root: str) -> Release:
+    """The release that was last published under ``root``."""
+    if not has_release(spark, root):
         raise FileNotFoundError(f"No release has been published under {root}")
-    return spark.read.parquet(f"{release}/{dataset}")
+    return Release(spark, f"{root}/releases/{Files(spark).read_text(_pointer(root)).strip()}")
 
 
 def _pointer(root: str) -> str:

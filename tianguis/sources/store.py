@@ -29,9 +29,7 @@ def page_quarantine_table(spark: SparkSession, root: str) -> PartitionedTable:
 
 def quarantine_pages(rejected: DataFrame, root: str) -> None:
     """Add rejected pages to the quarantine, where each stays once however often it is seen."""
-    page_quarantine_table(rejected.sparkSession, root).merge(
-        rejected, lambda kept, new: kept.join(new, "page_id", "anti").unionByName(new)
-    )
+    page_quarantine_table(rejected.sparkSession, root).upsert(rejected, ["page_id"])
 
 
 def month_folders(day: str) -> dict[str, Column]:

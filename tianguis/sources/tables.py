@@ -4,37 +4,56 @@ from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tianguis.sources.files import Files
+from tianguis.sources.literals import as_struct, literal_rows
 from tianguis.sources.scratch import checkpointed
 
 MAX_PARTITIONS = 100_000
 EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# What Parquet would record in vain takes a quarter of the time to write the price tables.
+PARQUET_OPTIONS = {
+    "parquet.column.statistics.enabled#source_url": "false",
+    "parquet.enable.dictionary#price_id": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 Partition = tuple[int | str, ...]
 
 
-def write_table(rows: DataFrame, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table with its columns in the declared order, partition columns included."""
+    schema = as_struct(schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def write_table(
+    rows: DataFrame, root: str, name: str, partition_by: Sequence[str] | None = None
+) -> DataFrame:
     """Write the table ``name`` under ``root`` in place of an earlier build, and read it back."""
     path = f"{root}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _overwriting(rows).parquet(path, partitionBy=partition_by)
+    return read_table(rows.sparkSession, path, rows.schema)
+
 
+def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each folder gets few files, while many tasks share a large one."""
+    return rows.hint("rebalance", *partition_by)
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table, which the optimiser removes from any plan that uses it."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
+def _overwriting(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(**PARQUET_OPTIONS, partitionOverwriteMode="static")
 
 
 class PartitionedTable:
     """A table in folders such as ``anio=2024/mes=03``, for one writer at a time.
 
     Partition columns are integers or text, and never null. Their values come from the folder
-    names, whatever the files hold. A write never touches a folder that it has no business with,
-    and any write that was stopped can be run again.
+    names, whatever the files hold. Every write is Spark's dynamic partition overwrite: a folder is
+    swapped whole or not at all, and a write that was stopped can be run again.
     """
 
     def __init__(
@@ -42,7 +61,7 @@ class PartitionedTable:
     ):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema).toNullable()
         self.partition_by = list(partition_by)
         self._files = Files(spark)
 
@@ -53,7 +72,7 @@ class PartitionedTable:
         else:
             paths = self._folders_of(partitions)
         if not paths:
-            return no_rows(self.spark, self.schema)
+            return literal_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         # Spark stores an empty text in the folder for nulls.
         return rows.fillna("", self.partition_by).select(*self.schema.names)
@@ -71,29 +90,30 @@ class PartitionedTable:
         return [tuple(row) for row in found]
 
     def seed(self, rows: DataFrame) -> None:
-        """Load a table's starting rows, once. Partitions that are already stored are kept."""
+        """Load a table's starting rows, once. Partitions that are already stored are kept.
+
+        This bulk load does not shuffle. Pass rows through ``by_folder`` first unless they come
+        roughly partition by partition, as an archive in order of arrival does.
+        """
         marker = f"{self.path}/_SEEDED"
         if self._files.exists(marker):
             return
-        if present := list(self.folders()):
+        if present := self.folders():
             keys = StructType([self.schema[name] for name in self.partition_by])
-            rows = rows.join(self.spark.createDataFrame(present, keys), self.partition_by, "anti")
-        self.replace(rows)
+            rows = rows.join(literal_rows(self.spark, keys, present), self.partition_by, "anti")
+        self._write(rows)
         self._files.write_text(marker)
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
-
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace, each one whole, the partitions into which the rows fall.
 
         Those named in ``partitions`` are replaced even if no row falls into them: by nothing.
         """
         before = {folder: self._data_files(folder) for folder in self._folders_of(partitions)}
-        self._write(rows, "overwrite")
+        self._write(by_folder(rows, self.partition_by))
         for folder, files in before.items():
             if self._data_files(folder) == files:
-                self.read([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder)
+                _overwriting(self.read([]).drop(*self.partition_by)).parquet(folder)
 
     def update(
         self, partitions: Sequence[Partition], rewrite: Callable[[DataFrame], DataFrame]
@@ -109,21 +129,26 @@ class PartitionedTable:
             self.replace(rewrite(self.read([])))
             return
         journal = f"{self.path}_journal/{uuid4().hex}"
-        rewrite(self.read(partitions)).write.parquet(journal)
+        rewrite(self.read(partitions)).write.options(**PARQUET_OPTIONS).parquet(journal)
         self._files.write_text(f"{journal}/_STATE", "pending")
         self._apply(journal, partitions)
         self._files.remove(journal)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Update the partitions that the changes fall into with ``combine(stored, changes)``."""
-        self._finish_pending()
-        touched = []
-        if self.folders():
-            changes = checkpointed(changes)
-            touched = self.partitions_of(changes)
+    ) -> list[Partition]:
+        """Set the partitions of the changes to ``combine(stored, changes)``, and return them."""
+        if not self._files.exists(self.path):
+            self.replace(combine(self.read([]), changes))
+            return list(self.folders())
+        changes = checkpointed(changes)
+        touched = self.partitions_of(changes)
         self.update(touched, lambda rows: combine(rows, changes))
+        return touched
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows, in place of stored ones with the same key and partition."""
+        self.merge(rows, lambda old, new: old.join(new, list(key), "anti").unionByName(new))
 
     def _finish_pending(self) -> None:
         for state in self._files.glob(f"{self.path}_journal/*/_STATE"):
@@ -131,20 +156,13 @@ class PartitionedTable:
                 self._apply(state.removesuffix("/_STATE"))
 
     def _apply(self, journal: str, partitions: Iterable[Partition] = ()) -> None:
-        self.replace(self.spark.read.schema(self.schema).parquet(journal), partitions)
+        self.replace(read_table(self.spark, journal, self.schema), partitions)
         self._files.write_text(f"{journal}/_STATE", "applied")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives each folder few files, and splits a large one over many tasks.
-        (
-            rows.select(*self.schema.names)
-            .hint("rebalance", *self.partition_by)
-            .withColumns({name: self._folder_name(name) for name in self.partition_by})
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
+    def _write(self, rows: DataFrame) -> None:
+        names = {name: self._folder_name(name) for name in self.partition_by}
+        writer = _overwriting(rows.select(*self.schema.names).withColumns(names))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=[*names])
 
     def _folders_of(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = set(partitions)
@@ -161,7 +179,7 @@ class PartitionedTable:
         text = F.col(name).cast("string")
         if not self._is_number(name):
             return text
-        return F.when(F.col(name).between(0, 9), F.lpad(text, 2, "0")).otherwise(text)
+        return F.when(F.col(name).between(0, 9), F.concat(F.lit("0"), text)).otherwise(text)
 
     def _partition_at(self, folder: str) -> Partition:
         steps = (step.split("=", 1) for step in folder.split("/")[-len(self.partition_by) :])

@@ -1,7 +1,6 @@
 """Streaming jobs. Each takes in the files that have landed since its last run, and stops.
 
-Reports are revised years later and no late row may be dropped, so no watermark could ever expire a
-state store. The state lives in partitioned tables instead: a batch rewrites only the months that it
-touches, and doing so twice gives the same table. Together with Spark's record of the files read,
-that makes every row count exactly once, wherever a run was stopped.
+Spark records which files a batch read, and repeats a batch that was stopped. Every sink here gives
+the same table when it is handed a batch twice, so each row counts exactly once. Reports are revised
+years later, so there are no watermarks and no row is ever too late.
 """

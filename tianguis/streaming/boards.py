@@ -1,12 +1,23 @@
 """Streams that keep live tables of prices, revisions and scrape health."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tianguis.domain import CHANNELS, CITY, PRICE_KEY, REPORT, SERIES, SHOPS, SUPERMARKETS
+from tianguis.functions import bitsets
+from tianguis.functions.dates import month_start, utc_date
+from tianguis.functions.prices import differs, is_missing, is_plausible
+from tianguis.models.marts import with_gap
+from tianguis.models.staging import stage, with_city
 from tianguis.sources.inputs import CITY_CATALOG, PRICE_SCRAPES, RAW_PRICES
 from tianguis.sources.scratch import output_root
-from tianguis.streaming import live_tables
+from tianguis.streaming.live_tables import fold_by_month, mirror
 from tianguis.streaming.runner import FILES_PER_BATCH
 
+_HEALTH_COUNTS = ["n_rows", "n_missing", "n_implausible", "n_unlisted", "n_backdated"]
+
 
 def stream_latest_price(
     spark: SparkSession,
@@ -15,10 +26,24 @@ def stream_latest_price(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep a board with the most recent plausible price of every city and channel."""
-    scrapes = PRICE_SCRAPES.stream(spark, data_dir, files_per_batch)
-    board = live_tables.LatestPrices(CITY_CATALOG.read(spark, data_dir))
-    return board.follow(scrapes, output_root(spark, out_dir))
+    """Keep a board with the most recent plausible price of every city and channel.
+
+    A revision of an older day never displaces a newer day.
+    """
+    catalog = CITY_CATALOG.read(spark, data_dir)
+
+    def present(series: DataFrame) -> DataFrame:
+        listed = series.select(*SERIES, "latest.*").join(catalog, CITY, "left")
+        return listed.select(
+            *SERIES, "ciudad_canonical", "region", "fecha", "precio_kg", "scraped_at"
+        )
+
+    latest = (
+        stage(PRICE_SCRAPES.stream(spark, data_dir, files_per_batch))
+        .groupBy(*SERIES)
+        .agg(F.max(F.struct("fecha", "scraped_at", "precio_kg")).alias("latest"))
+    )
+    return mirror(latest, output_root(spark, out_dir), "latest_prices", SERIES, ["canal"], present)
 
 
 def stream_monthly_prices(
@@ -28,9 +53,33 @@ def stream_monthly_prices(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep monthly city prices, counting a row once however often or late it is delivered."""
-    rows = RAW_PRICES.stream(spark, data_dir, files_per_batch)
-    return live_tables.MonthlyPrices().follow(rows, output_root(spark, out_dir))
+    """Keep monthly city prices, counting a row once however often or late it is delivered.
+
+    Prices rarely change within a month, so the state does not list every row seen. For the rows
+    that differ only in their day, it holds the set of those days.
+    """
+    rows = with_city(RAW_PRICES.stream(spark, data_dir, files_per_batch))
+    time_of_day = F.col("priced_at") - F.col("fecha").cast("timestamp_ntz")
+    # The hash only has to tell apart the few rows of one series, month and price.
+    origin = F.xxhash64("estado", "ciudad", time_of_day, *REPORT, "scraped_at", "source_url")
+    readings = rows.where(is_plausible(F.col("precio_kg"))).select(
+        *SERIES,
+        "precio_kg",
+        origin.alias("origin"),
+        month_start("fecha").alias("mes"),
+        bitsets.of(F.dayofmonth("fecha")).alias("days"),
+    )
+    root = output_root(spark, out_dir)
+    return fold_by_month(readings, root, "monthly_prices", "mes", {"days": F.bit_or}, _means)
+
+
+def _means(state: DataFrame) -> DataFrame:
+    n_days = bitsets.size("days")
+    return state.groupBy(*SERIES, "mes").agg(
+        F.sum(n_days).alias("n_obs"),
+        (F.sum(F.col("precio_kg") * n_days) / F.sum(n_days)).alias("precio_mensual"),
+        F.date_add("mes", bitsets.greatest(F.bit_or("days")) - 1).alias("ultima_fecha"),
+    )
 
 
 def stream_revision_alerts(
@@ -41,8 +90,26 @@ def stream_revision_alerts(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a list of daily prices that later scrapes revised, and drop those taken back."""
-    scrapes = PRICE_SCRAPES.stream(spark, data_dir, files_per_batch)
-    return live_tables.RevisionAlerts().follow(scrapes, output_root(spark, out_dir))
+    # A scrape's reading is its greatest price, also in the least struct.
+    readings = stage(PRICE_SCRAPES.stream(spark, data_dir, files_per_batch)).select(
+        *PRICE_KEY,
+        F.struct("scraped_at", F.negative("precio_kg").alias("negated")).alias("first"),
+        F.struct("scraped_at", "precio_kg").alias("last"),
+    )
+    root, folds = output_root(spark, out_dir), {"first": F.min, "last": F.max}
+    return fold_by_month(readings, root, "revision_alerts", "fecha", folds, _alerts)
+
+
+def _alerts(state: DataFrame) -> DataFrame:
+    initial, current = -F.col("first.negated"), F.col("last.precio_kg")
+    return state.where(differs(initial, current)).select(
+        *PRICE_KEY,
+        initial.alias("precio_inicial"),
+        current.alias("precio_actual"),
+        F.col("first.scraped_at").alias("primer_scrape"),
+        F.col("last.scraped_at").alias("ultimo_scrape"),
+        (current / initial - 1).alias("cambio_relativo"),
+    )
 
 
 def stream_channel_gap(
@@ -53,8 +120,24 @@ def stream_channel_gap(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Pair the shop and supermarket prices of a city and day, however far apart they arrive."""
-    scrapes = PRICE_SCRAPES.stream(spark, data_dir, files_per_batch)
-    return live_tables.DailyChannelGap().follow(scrapes, output_root(spark, out_dir))
+
+    def reading(channel: str) -> Column:
+        in_channel = F.col("canal") == channel
+        return F.when(in_channel, F.struct("scraped_at", "precio_kg")).alias(channel)
+
+    readings = (
+        stage(PRICE_SCRAPES.stream(spark, data_dir, files_per_batch))
+        .where(F.col("canal").isin(*CHANNELS))
+        .select(*CITY, "fecha", *map(reading, CHANNELS))
+    )
+    root, folds = output_root(spark, out_dir), dict.fromkeys(CHANNELS, F.max)
+    return fold_by_month(readings, root, "daily_channel_gap", "fecha", folds, _gaps)
+
+
+def _gaps(state: DataFrame) -> DataFrame:
+    shops = F.col(SHOPS).precio_kg.alias("precio_tortilleria")
+    supermarkets = F.col(SUPERMARKETS).precio_kg.alias("precio_autoservicio")
+    return with_gap(state.select(*CITY, "fecha", shops, supermarkets))
 
 
 def stream_scrape_health(
@@ -64,7 +147,33 @@ def stream_scrape_health(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Count each day's scraped rows, and the blank, implausible, unlisted and back-dated ones."""
-    scrapes = PRICE_SCRAPES.stream(spark, data_dir, files_per_batch)
-    health = live_tables.ScrapeHealth(CITY_CATALOG.read(spark, data_dir))
-    return health.follow(scrapes, output_root(spark, out_dir))
+    """Count each day's scraped rows, and the blank, implausible, unlisted and back-dated ones.
+
+    Repeated rows count here, so the state keeps each batch's counts apart under its number.
+    """
+    scrapes = with_city(PRICE_SCRAPES.stream(spark, data_dir, files_per_batch))
+    rows = scrapes.select(utc_date("scraped_at").alias("dia"), *PRICE_KEY, "precio_kg")
+    counts = partial(_batch_counts, CITY_CATALOG.read(spark, data_dir))
+    folds = dict.fromkeys([*_HEALTH_COUNTS, "ultima_fecha"], F.max)
+    root = output_root(spark, out_dir)
+    return fold_by_month(rows, root, "scrape_health", "dia", folds, _daily_totals, counts)
+
+
+def _batch_counts(catalog: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    price = F.col("precio_kg")
+    # The catalog is looked up once per city and day, not once per row.
+    cities = batch.groupBy("dia", *SERIES).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_missing(price)).alias("n_missing"),
+        F.count_if(~is_missing(price) & ~is_plausible(price)).alias("n_implausible"),
+        F.count_if(F.col("fecha") < month_start("dia")).alias("n_backdated"),
+        F.max("fecha").alias("ultima_fecha"),
+    )
+    listed = cities.join(catalog.select(*CITY, F.lit(0).alias("n_unlisted")), CITY, "left")
+    totals = _daily_totals(listed.withColumn("n_unlisted", F.coalesce("n_unlisted", "n_rows")))
+    return totals.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def _daily_totals(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _HEALTH_COUNTS]
+    return counts.groupBy("dia", "canal").agg(*sums, F.max("ultima_fecha").alias("ultima_fecha"))

@@ -1,196 +1,70 @@
-"""Live tables: how each folds a batch into its state, and what it shows of that state."""
+"""Two ways to keep the table ``live/<name>`` up to date with a stream.
 
-from abc import ABC, abstractmethod
-from dataclasses import dataclass
+An aggregate with a fixed set of keys belongs in Spark's state store. One with new keys every day
+would grow there for ever, since no watermark may expire them. Its state is a table in month folders
+instead, of which a batch reads and rewrites only the months that it touches.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tianguis.domain import CHANNELS, CITY, PRICE_KEY, SERIES, SHOPS, SUPERMARKETS
-from tianguis.functions.dates import month_start, utc_date
-from tianguis.functions.prices import differs, is_missing, is_plausible, relative_change
-from tianguis.models.marts import with_gap
-from tianguis.models.staging import stage, with_city
+from tianguis.sources.literals import literal_rows
 from tianguis.sources.store import MONTH_FOLDERS, month_folders
-from tianguis.sources.tables import Partition, PartitionedTable, no_rows
+from tianguis.sources.tables import PartitionedTable
 from tianguis.streaming.runner import catch_up
 
-
-class LiveTable(ABC):
-    """A table that follows a stream, with a state table in the same partitions behind it."""
-
-    name: str
-    partition_by = MONTH_FOLDERS
-
-    @abstractmethod
-    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's rows as rows of the state."""
-
-    @abstractmethod
-    def save(self, state: PartitionedTable, rows: DataFrame, touched: list[Partition]) -> None:
-        """Fold such rows into the state. Doing so a second time must change nothing."""
-
-    @abstractmethod
-    def present(self, state: DataFrame) -> DataFrame:
-        """What readers see of some partitions of the state."""
-
-    def follow(self, stream: DataFrame, root: str) -> DataFrame:
-        """Catch up with the stream, and return the table ``live/<name>`` under ``root``."""
-        spark = stream.sparkSession
-        blank = self.select(no_rows(spark, stream.schema), 0)
-        state, table = (
-            PartitionedTable(spark, f"{root}/{kind}/{self.name}", rows.schema, self.partition_by)
-            for kind, rows in (("state", blank), ("live", self.present(blank)))
-        )
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            rows = self.select(batch, batch_id)
-            touched = state.partitions_of(rows)
-            self.save(state, rows, touched)
-            table.replace(self.present(state.read(touched)), touched)
-
-        catch_up(stream, root, self.name, apply)
-        return table.read().drop(*MONTH_FOLDERS)
-
-
-class ExtremesTable(LiveTable):
-    """A live table whose state is the least or greatest of some columns for each key."""
-
-    key: list[str]
-    least: tuple[str, ...] = ()
-    greatest: tuple[str, ...] = ()
-
-    def save(self, state: PartitionedTable, rows: DataFrame, touched: list[Partition]) -> None:
-        key = dict.fromkeys([*self.key, *self.partition_by])
-        extremes = [F.min(name).alias(name) for name in self.least]
-        extremes += [F.max(name).alias(name) for name in self.greatest]
-        state.update(touched, lambda old: old.unionByName(rows).groupBy(*key).agg(*extremes))
-
-
-@dataclass
-class LatestPrices(ExtremesTable):
-    """Each series' price of its latest day. A revision of an older day never displaces it."""
-
-    catalog: DataFrame
-
-    name = "latest_prices"
-    partition_by = ["canal"]
-    key = SERIES
-    greatest = ("latest",)
-
-    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        latest = F.struct("fecha", "scraped_at", "precio_kg")
-        return stage(batch).select(*SERIES, latest.alias("latest"))
-
-    def present(self, state: DataFrame) -> DataFrame:
-        return state.join(self.catalog, CITY, "left").select(
-            *SERIES,
-            *("ciudad_canonical", "region", "latest.fecha", "latest.precio_kg", "latest.scraped_at"),
-        )
-
-
-class RevisionAlerts(ExtremesTable):
-    """The daily prices whose latest reading differs from their first."""
-
-    name = "revision_alerts"
-    key = PRICE_KEY
-    least = ("first",)
-    greatest = ("last",)
-
-    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        # A scrape's reading is its greatest price, also for the least struct.
-        first = F.struct("scraped_at", F.negative("precio_kg").alias("negated"))
-        last = F.struct("scraped_at", "precio_kg")
-        readings = stage(batch).select(*PRICE_KEY, first.alias("first"), last.alias("last"))
-        return readings.withColumns(month_folders("fecha"))
-
-    def present(self, state: DataFrame) -> DataFrame:
-        initial, current = -F.col("first.negated"), F.col("last.precio_kg")
-        return state.where(differs(initial, current)).select(
-            *PRICE_KEY,
-            initial.alias("precio_inicial"),
-            current.alias("precio_actual"),
-            F.col("first.scraped_at").alias("primer_scrape"),
-            F.col("last.scraped_at").alias("ultimo_scrape"),
-            relative_change(current, initial).alias("cambio_relativo"),
-            *MONTH_FOLDERS,
-        )
-
-
-class DailyChannelGap(ExtremesTable):
-    """Each city's newest prices of a day in both channels. One waits in the state for the other."""
-
-    name = "daily_channel_gap"
-    key = [*CITY, "fecha"]
-    greatest = CHANNELS
-
-    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        def reading(channel: str) -> Column:
-            in_channel = F.col("canal") == channel
-            return F.when(in_channel, F.struct("scraped_at", "precio_kg")).alias(channel)
-
-        priced = stage(batch).where(F.col("canal").isin(*CHANNELS))
-        return priced.select(*self.key, *map(reading, CHANNELS)).withColumns(month_folders("fecha"))
-
-    def present(self, state: DataFrame) -> DataFrame:
-        prices = {
-            "precio_tortilleria": F.col(SHOPS).precio_kg,
-            "precio_autoservicio": F.col(SUPERMARKETS).precio_kg,
-        }
-        return with_gap(state.withColumns(prices).drop(*CHANNELS))
-
-
-class MonthlyPrices(LiveTable):
-    """Monthly prices over the distinct rows ever delivered, which are the state."""
-
-    name = "monthly_prices"
-
-    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        # The hash only has to tell apart rows of the same city, day, channel and price.
-        origin = F.xxhash64("estado", "ciudad", "priced_at", "anio", "mes", "scraped_at", "source_url")
-        priced = with_city(batch.where(is_plausible(F.col("precio_kg"))))
-        rows = priced.select(*PRICE_KEY, "precio_kg", origin.alias("origin"))
-        return rows.withColumns(month_folders("fecha"))
-
-    def save(self, state: PartitionedTable, rows: DataFrame, touched: list[Partition]) -> None:
-        state.append(rows.distinct().join(state.read(touched), rows.columns, "anti"))
-
-    def present(self, state: DataFrame) -> DataFrame:
-        return state.groupBy(*SERIES, month_start("fecha").alias("mes"), *MONTH_FOLDERS).agg(
-            F.count("*").alias("n_obs"),
-            F.avg("precio_kg").alias("precio_mensual"),
-            F.max("fecha").alias("ultima_fecha"),
-        )
-
-
-@dataclass
-class ScrapeHealth(LiveTable):
-    """Counts per day and channel. The state keeps each batch's counts under its number."""
-
-    catalog: DataFrame
-
-    name = "scrape_health"
-    counts = ("n_rows", "n_missing", "n_implausible", "n_unlisted", "n_backdated")
-
-    def select(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        price, day = F.col("precio_kg"), utc_date("scraped_at")
-        # The catalog is looked up once per city and day, not once per row.
-        cities = with_city(batch).groupBy(day.alias("dia"), *SERIES).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_missing(price)).alias("n_missing"),
-            F.count_if(~is_missing(price) & ~is_plausible(price)).alias("n_implausible"),
-            F.count_if(F.col("fecha") < month_start(day)).alias("n_backdated"),
-            F.max("fecha").alias("ultima_fecha"),
-        )
-        listed = self.catalog.select(*CITY, F.lit(0).alias("n_unlisted"))
-        unlisted = F.coalesce("n_unlisted", "n_rows")
-        totals = self.present(cities.join(listed, CITY, "left").withColumn("n_unlisted", unlisted))
-        return totals.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-    def save(self, state: PartitionedTable, rows: DataFrame, touched: list[Partition]) -> None:
-        state.append(rows.join(state.read(touched), ["dia", "canal", "batch_id"], "anti"))
-
-    def present(self, state: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self.counts]
-        days = state.groupBy("dia", "canal").agg(*sums, F.max("ultima_fecha").alias("ultima_fecha"))
-        return days.withColumns(month_folders("dia"))
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def mirror(
+    aggregate: DataFrame,
+    root: str,
+    name: str,
+    key: Sequence[str],
+    partition_by: Sequence[str],
+    present: Transform,
+) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate as ``present`` shows them."""
+    spark = aggregate.sparkSession
+    schema = present(literal_rows(spark, aggregate.schema)).schema
+    table = PartitionedTable(spark, f"{root}/live/{name}", schema, partition_by)
+    catch_up(aggregate, root, name, lambda changed, _: table.upsert(present(changed), key))
+    return table.read()
+
+
+def fold_by_month(
+    readings: DataFrame,
+    root: str,
+    name: str,
+    day: str,
+    folds: Mapping[str, Callable[[str], Column]],
+    present: Transform,
+    summarise: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
+) -> DataFrame:
+    """Fold a stream into a state table, laid out by the month of ``day``, and ``present`` that.
+
+    ``folds`` gives some columns an aggregate to which a repeated row makes no difference, such as
+    ``min``, ``max`` or ``bit_or``. The other columns are the key. ``summarise`` can first turn a
+    batch and its number into such rows.
+    """
+    spark, folders = readings.sparkSession, month_folders(day)
+
+    def table_of(kind: str, like: DataFrame) -> PartitionedTable:
+        schema = like.withColumns(folders).schema
+        return PartitionedTable(spark, f"{root}/{kind}/{name}", schema, MONTH_FOLDERS)
+
+    blank = summarise(literal_rows(spark, readings.schema), 0)
+    state, table = table_of("state", blank), table_of("live", present(blank))
+    key = blank.drop(*folds).columns
+
+    def fold(old: DataFrame, new: DataFrame) -> DataFrame:
+        values = [aggregate(column).alias(column) for column, aggregate in folds.items()]
+        return old.unionByName(new).groupBy(*key).agg(*values).withColumns(folders)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched = state.merge(summarise(batch, batch_id).withColumns(folders), fold)
+        table.replace(present(state.read(touched)).withColumns(folders), touched)
+
+    catch_up(readings, root, name, apply)
+    return table.read().drop(*MONTH_FOLDERS)

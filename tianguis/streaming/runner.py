@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 FILES_PER_BATCH = 10_000
 
 
-def catch_up(stream: DataFrame, root: str, name: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply`` with each new batch and its number, and save the progress under ``root``.
+def catch_up(
+    stream: DataFrame, root: str, name: str, apply: Callable[[DataFrame, int], object]
+) -> None:
+    """Call ``apply`` with the new or changed rows of each batch and its number.
 
-    After a stop, the last batch comes again with the same rows and number.
+    Progress is saved under ``root``. After a stop, the last batch comes again as it was.
     """
     (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(apply)
         .option("checkpointLocation", f"{root}/progress/{name}")
         .trigger(availableNow=True)
         .start()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import REPORT, SHEET
 from tianguis.functions.prices import is_plausible
 from tianguis.models import pages, revisions
-from tianguis.session import run_together, spread
+from tianguis.session import run_together
 from tianguis.sources.inputs import PRICE_PAGES, PRICE_SCRAPES, RAW_PRICES
 from tianguis.sources.scratch import checkpointed, output_root
 from tianguis.sources.store import STORE_SCHEMA, price_store, quarantine_pages
@@ -34,7 +34,7 @@ def stream_page_ingest(
     store = price_store(spark, root)
 
     def ingest(batch: DataFrame, _: int) -> None:
-        inspected = checkpointed(pages.inspect(spread(batch, "page_id")))
+        inspected = checkpointed(pages.inspect(batch))
         run_together(
             spark,
             lambda: quarantine_pages(pages.rejected(inspected), root),
