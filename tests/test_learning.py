@@ -1,11 +1,13 @@
 """Look-alikes and groups against all pairs, and estimates against prices that were held out."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, prepared, settings, with_archive
+from tests.support import assert_same_rows, prepared, price, settings, with_archive, write_inputs
 from tianguis.domain import CITY, SERIES
 from tianguis.operators.neighbours import nearest_neighbours
 from tianguis.plans import learning
@@ -113,6 +115,18 @@ def test_forecast_beats_repeating_the_last_price(spark, folder):
     assert len(cases) < 1200 or errors.precio_previsto <= 0.9 * errors.last_price
 
 
+def test_forecast_repeats_a_regular_season_in_the_right_months(spark, tmp_path):
+    archive = [
+        price("Cima", date(year, month, 1), 10 * 1.1 ** (year - 2020) * (1.05 if month > 3 else 1))
+        for year in range(2020, 2025)
+        for month in range(1, 13)
+    ]
+    data_dir = write_inputs(tmp_path, raw_prices=archive[:-3])
+    found = frame(learning.price_forecast(spark, data_dir))
+    assert len(found) == 12
+    np.testing.assert_allclose(found.precio_previsto, found.precio_real, rtol=1e-4)
+
+
 def test_imputation_beats_the_yearly_mean(spark, folder, awkward_dir):
     expected = prepared(
         folder,

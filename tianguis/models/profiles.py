@@ -11,7 +11,7 @@ from tianguis.sources.scratch import checkpointed
 
 # Enough to drop the noise of summation order, so that equal paths get equal profiles.
 PROFILE_DECIMALS = 12
-CITIES_PER_TASK = 500_000
+CITIES_PER_TASK = 50_000
 SEED = 7
 
 

@@ -5,7 +5,8 @@ from tianguis.plans.prepared_sql import PREPARED, eligible, named
 _SERIES = "producto, estado_raw, ciudad_raw, canal"
 _GOODS = f"""(
     SELECT {_SERIES}, month AS mes, avg(precio) AS precio_mensual
-    FROM {named("basket_prices")} WHERE precio > 0 AND isfinite(precio) GROUP BY {_SERIES}, month)"""
+    FROM {named("basket_prices")} WHERE precio > 0 AND isfinite(precio)
+    GROUP BY {_SERIES}, month)"""
 
 BASKET_GOODS_INFLATION = f"""
 SELECT {_SERIES}, mes, precio_mensual, precio_promedio_12m, inflacion_mom, inflacion_yoy

@@ -24,17 +24,20 @@ sorted AS (
                 WHEN cells[2] IS NULL THEN 'no_city' END AS early_role
     FROM trimmed t JOIN largest USING (grid_id) LEFT JOIN headers USING (grid_id)),
 filled AS (
-    SELECT *, last_value(cells[1] IGNORE NULLS) OVER (PARTITION BY grid_id ORDER BY row_idx) AS estado
+    SELECT *, last_value(cells[1] IGNORE NULLS) OVER (PARTITION BY grid_id ORDER BY row_idx)
+              AS estado
     FROM sorted WHERE early_role IS NULL),
 blocks AS (
-    SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY grid_id ORDER BY row_idx))::INT AS block_no
+    SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY grid_id ORDER BY row_idx))::INT
+              AS block_no
     FROM (
         SELECT *, estado IS DISTINCT FROM lag(estado) OVER (PARTITION BY grid_id ORDER BY row_idx)
                   AS opens
         FROM filled WHERE estado IS NOT NULL)),
 places AS (
     SELECT grid_id, table_idx, row_idx, cells, estado, cells[2] AS ciudad, block_no,
-           if(row_idx = max(row_idx) FILTER (cells[2] = estado) OVER (PARTITION BY grid_id, block_no),
+           if(row_idx = max(row_idx) FILTER (cells[2] = estado)
+                        OVER (PARTITION BY grid_id, block_no),
               'state_row', 'city') AS role
     FROM blocks),
 city_cells AS (
@@ -46,7 +49,8 @@ city_cells AS (
     WHERE col_idx >= 2)
 """
 
-_PRICE = r"if(regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'), try_cast(cell AS DOUBLE), NULL)"
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+_PRICE = f"if(regexp_full_match(cell, '{_DECIMAL}'), try_cast(cell AS DOUBLE), NULL)"
 
 GRID_ROW_ROLES = f"""
 WITH {_ROLES}

@@ -24,16 +24,15 @@ def _ingest(landed: DataFrame, root: str, archive: DataFrame | None = None) -> l
     """
     spark = landed.sparkSession
     store = price_store(spark, root)
-
-    def inspect() -> DataFrame:
-        inspected = checkpointed(pages.inspect(landed))
-        quarantine_pages(pages.rejected(inspected), root)
-        return pages.accepted(inspected)
-
     seed = [] if archive is None else [lambda: store.seed(archive)]
-    accepted, *_ = run_together(spark, inspect, *seed)
+    inspected, *_ = run_together(spark, lambda: checkpointed(pages.inspect(landed)), *seed)
+    accepted = pages.accepted(inspected)
     reports = store.partitions_of(accepted)
-    store.replace(pages.daily_prices(pages.newest_per_sheet(accepted)), reports)
+    run_together(
+        spark,
+        lambda: quarantine_pages(pages.rejected(inspected), root),
+        lambda: store.replace(pages.daily_prices(pages.newest_per_sheet(accepted)), reports),
+    )
     return reports
 
 

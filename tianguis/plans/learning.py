@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tianguis.domain import SHOPS
-from tianguis.models import predictions, profiles
+from tianguis.models import forecast, imputation, profiles, rises
 from tianguis.models.staging import with_city
-from tianguis.plans.prepared import read_monthly, read_staged
+from tianguis.plans.prepared import read_staged
 from tianguis.sources.inputs import RAW_PRICES
 
 
@@ -44,7 +44,7 @@ def price_forecast(spark: SparkSession, data_dir: str, *, holdout_months: int =
 
     With no months held out, the forecast starts from the latest month.
     """
-    return predictions.forecast(read_monthly(spark, data_dir), holdout_months)
+    return forecast.forecast(read_staged(spark, data_dir), holdout_months)
 
 
 def missing_price_imputation(
@@ -54,9 +54,9 @@ def missing_price_imputation(
 
     Day 0 hides nothing.
     """
-    return predictions.impute(with_city(RAW_PRICES.read(spark, data_dir)), hidden_day)
+    return imputation.impute(with_city(RAW_PRICES.read(spark, data_dir, spread=True)), hidden_day)
 
 
 def price_rise_model(spark: SparkSession, data_dir: str, *, holdout_months: int = 12) -> DataFrame:
     """Predict, for each series and held-out month, the chance that its price rises by over 1%."""
-    return predictions.rise_probabilities(read_staged(spark, data_dir), holdout_months)
+    return rises.rise_probabilities(read_staged(spark, data_dir), holdout_months)

@@ -8,14 +8,14 @@ from tianguis.operators.series import daily_means, monthly_means
 from tianguis.sources.inputs import RAW_PRICES
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_staged(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The archive's plausible prices with clean city names."""
-    return stage(RAW_PRICES.read(spark, data_dir))
+    return stage(RAW_PRICES.read(spark, data_dir, spread))
 
 
 def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mean price per city, channel and day."""
-    return daily_means(read_staged(spark, data_dir), SERIES)
+    return daily_means(read_staged(spark, data_dir, spread=True), SERIES)
 
 
 def read_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Merge new scrapes into a table of one price per key, rewriting only their months."""
     layout = [*MONTH_FOLDERS, "canal"]
-    archive = _in_months(revisions.one_price_per_key(read_staged(spark, data_dir)))
+    archive = _in_months(revisions.one_price_per_key(read_staged(spark, data_dir, spread=True)))
     archive = _with_price_id(by_folder(archive, layout))
     path = f"{output_root(spark, out_dir)}/current_prices"
     table = PartitionedTable(spark, path, archive.schema, layout)
@@ -121,4 +121,5 @@ def _inflation_by_year(sums: DataFrame) -> DataFrame:
 
 
 def _all_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RAW_PRICES.read(spark, data_dir).unionByName(PRICE_SCRAPES.read(spark, data_dir))
+    archive = RAW_PRICES.read(spark, data_dir, spread=True)
+    return archive.unionByName(PRICE_SCRAPES.read(spark, data_dir))

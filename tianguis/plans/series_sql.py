@@ -44,7 +44,8 @@ SELECT *,
             EXCEPT SELECT city FROM seen WHERE seen.canal = totals.canal AND y < anio)) AS n_nuevas,
        (SELECT count(*) FROM (
             SELECT city FROM seen WHERE seen.canal = totals.canal AND y = anio - 1
-            EXCEPT SELECT city FROM seen WHERE seen.canal = totals.canal AND y = anio)) AS n_perdidas
+            EXCEPT SELECT city FROM seen WHERE seen.canal = totals.canal AND y = anio))
+           AS n_perdidas
 FROM totals
 """
 
@@ -54,7 +55,8 @@ runs AS (
     SELECT {_SERIES}, (mes + INTERVAL 1 MONTH)::DATE AS desde,
            (lead(mes) OVER (PARTITION BY {_SERIES} ORDER BY mes) - INTERVAL 1 MONTH)::DATE AS hasta
     FROM monthly),
-lacking AS (SELECT *, unnest(generate_series(desde, hasta, INTERVAL 1 MONTH))::DATE AS mes FROM runs)
+lacking AS (
+    SELECT *, unnest(generate_series(desde, hasta, INTERVAL 1 MONTH))::DATE AS mes FROM runs)
 SELECT {_SERIES}, desde, hasta, count(*)::INT AS n_meses,
        (count(*) - count(reported))::INT AS n_sin_reporte
 FROM lacking LEFT JOIN (SELECT DISTINCT canal, mes, 1 AS reported FROM monthly) USING (canal, mes)
@@ -130,8 +132,9 @@ QUALIFY count(*) OVER peers >= 3 AND round(abs(desviacion), 9) > 0.25
 
 SEASONAL_PROFILE = f"""
 WITH {PREPARED}
-SELECT canal, month(mes)::INT AS mes_del_ano, count(*) AS n_pasos, avg(ratio - 1) AS cambio_promedio,
-       median(ratio - 1) AS cambio_mediano, count(*) FILTER (ratio - 1 > 1e-9) AS n_subidas,
+SELECT canal, month(mes)::INT AS mes_del_ano, count(*) AS n_pasos,
+       avg(ratio - 1) AS cambio_promedio, median(ratio - 1) AS cambio_mediano,
+       count(*) FILTER (ratio - 1 > 1e-9) AS n_subidas,
        count(*) FILTER (ratio - 1 < -1e-9) AS n_bajadas
 FROM {_STEPS} GROUP BY ALL
 """

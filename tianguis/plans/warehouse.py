@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tianguis.functions.dates import month_start
 from tianguis.models import marts, star
-from tianguis.models.staging import stage
 from tianguis.plans.build import LAYERS, Build, write_relation
 from tianguis.plans.ingestion import ingest_latest_month
 from tianguis.plans.prepared import read_monthly, read_staged
@@ -34,7 +33,7 @@ def fact_prices_daily(
 ) -> DataFrame:
     """Build the daily price fact with its calendar columns, and the dimension it refers to."""
     root = output_root(spark, out_dir)
-    staged = stage(RAW_PRICES.read(spark, data_dir, spread=True))
+    staged = read_staged(spark, data_dir, spread=True)
     fact = star.daily_fact(staged, CITY_CATALOG.read(spark, data_dir))
     written, _ = run_together(
         spark,

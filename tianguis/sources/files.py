@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach: local, HDFS or object store."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,10 +22,16 @@ class Files:
         system, location = self._resolve(path)
         return system.isFile(location)
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
+    def sizes(self, path: str) -> Iterator[int]:
+        """The bytes in each file at or under a path, listed only as far as they are asked for."""
         system, location = self._resolve(path)
-        return system.getContentSummary(location).getLength()
+        listing = system.listStatusIterator(location)
+        while listing.hasNext():
+            status = listing.next()
+            if status.isDirectory():
+                yield from self.sizes(status.getPath().toString())
+            else:
+                yield status.getLen()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in order."""

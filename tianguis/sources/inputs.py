@@ -6,6 +6,7 @@ catalog may be ``city_catalog.csv``, and the pages may be a folder ``price_pages
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tianguis.sources.files import Files
 from tianguis.sources.formats import CSV, PAGE_FILES, PARQUET, Format
 
 MIB = 2**20
+MANY_FILES = 32
 # Left to itself, a file stream ignores a file that is a week older than the newest it has seen.
 MAX_FILE_AGE = "36500d"
 
@@ -23,8 +25,8 @@ MAX_FILE_AGE = "36500d"
 class Input:
     """An input table. The day priced arrives as a midnight timestamp and is read as a date.
 
-    A table under ``small_bytes`` has too few row groups to give every core one. Where the work per
-    row is costly, such a table is shuffled by ``spread_by`` first. A larger one never is.
+    A few files of under ``small_bytes`` have too few row groups to give every core one. Where the
+    work per row is costly, such a table is shuffled by ``spread_by`` first. A larger one never is.
     """
 
     name: str
@@ -61,7 +63,8 @@ class Input:
 
     def _spread_if_small(self, rows: DataFrame, path: str) -> DataFrame:
         spark = rows.sparkSession
-        if Files(spark).size(path) >= self.small_bytes:
+        sizes = list(islice(Files(spark).sizes(path), MANY_FILES))
+        if len(sizes) == MANY_FILES or sum(sizes) >= self.small_bytes:
             return rows
         return rows.repartition(spark.sparkContext.defaultParallelism, *self.spread_by)
 

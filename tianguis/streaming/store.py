@@ -74,7 +74,7 @@ def stream_partition_refresh(
     scrape arrive in parts, and keeps a repeated batch from adding its part twice.
     """
     root = output_root(spark, out_dir)
-    price_store(spark, root).seed(RAW_PRICES.read(spark, data_dir))
+    price_store(spark, root).seed(RAW_PRICES.read(spark, data_dir, spread=True))
     store = price_store(spark, root, f"{STORE_SCHEMA}, batch_id bigint")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
