@@ -102,8 +102,8 @@ def write_all(folder: Path) -> str:
         price_scrapes=_scrapes(archive, chance),
         basket_prices=_basket(archive, chance),
         city_catalog=CATALOG,
-        catalog_lines=[{"line_id": i - 3, "line": line} for i, line in enumerate(CATALOG_LINES)],
-        price_pages=_pages(),
+        catalog_lines=[{"line_id": i - 3, "line": line} for i, line in enumerate(_lines(chance))],
+        price_pages=_pages() + _jumbled_pages(chance),
         grid_rows=_grid_rows(chance),
     )
 
@@ -172,8 +172,31 @@ def _basket(archive: list[dict], chance: random.Random) -> list[dict]:
     ]
 
 
+def _lines(chance: random.Random) -> list[str | None]:
+    texts = ["Llano", "Ana", "Eva", "", '""', " ", '"a,b"', '"""x"""', "007", "\\", "null", "d'Or"]
+    fields = [texts] * 6 + [["Sur", "Norte", ""], ["", "7", "1.0", "x"], ["", "tRUE", '"false"']]
+    return CATALOG_LINES + [",".join(map(chance.choice, fields)) for _ in range(400)]
+
+
+def _jumbled_grid(chance: random.Random) -> list[list[str]]:
+    """States, cities and notes in any order, so that blocks begin and end in every way."""
+    columns = [["A", "A", "B", "", "", "Nota: x"], ["A", "B", "C", ""], ["1", "2.5", "ND"], ["3"]]
+    return [["Estado", "Ciudad", "1", "2"]] + [
+        [chance.choice(cells) for cells in columns[: chance.choice([1, 3, 4, 4])]]
+        for _ in range(12)
+    ]
+
+
+def _jumbled_pages(chance: random.Random) -> list[dict]:
+    return [
+        page(100 + index, html_page(*_jumbled_grid(chance)), source_url=f"jumble-{index % 30}")
+        for index in range(40)
+    ]
+
+
 def _grid_rows(chance: random.Random) -> list[dict]:
     tables = {1: GRIDS, 2: GRIDS[1:], 3: [GRIDS[1], GRIDS[1]], 4: [GRIDS[2], GRIDS[0]], 5: [[[]]]}
+    tables |= {100 + index: [_jumbled_grid(chance)] for index in range(40)}
     rows = [
         {"grid_id": grid_id, "table_idx": table_idx, "row_idx": 3 * row_idx, "cells": cells}
         | {"anio": 2020 + grid_id, "mes": 2 if row_idx == 2 else 13, "canal": f"canal {row_idx}"}

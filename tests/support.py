@@ -10,8 +10,10 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -158,9 +160,16 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, the types and the rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _in_order(result.toArrow()), _in_order(run_sql(sql, data_dir))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} {_columns(expected)}"
-    assert_same_rows(actual, expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name, one, other in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(one.type):
+            assert one.is_null() == other.is_null(), f"{name} is null in other rows"
+            np.testing.assert_allclose(one, other, rtol=5e-11, atol=5e-11, err_msg=name)
+        else:
+            one, other = one.combine_chunks(), other.combine_chunks().cast(one.type)
+            assert one == other, f"{name}: {other.diff(one)[:500]}"
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -192,6 +201,13 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    doubles = [pc.round(column, 7) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table(exact + doubles, table.column_names)
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if type(v) is not float]
     doubles = [(1, 0) if math.isnan(v) else (0, round(v, 7)) for v in row if type(v) is float]

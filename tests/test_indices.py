@@ -1,11 +1,18 @@
 """The iterative and least-squares jobs, compared with direct computations in NumPy."""
 
 import numpy as np
+import pytest
 
 from tests.support import assert_same_rows, prepared, price, run_sql, write_inputs
+from tianguis.operators import windows
 from tianguis.plans import national
 
 
+@pytest.fixture(params=[windows.MAX_WINDOW_ROWS, 2], ids=["in_tasks", "pass_by_pass"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(windows, "MAX_WINDOW_ROWS", request.param)
+
+
 def clipped(prices: np.ndarray) -> tuple:
     kept, passes = prices, 0
     while len(kept) > 1:
@@ -26,11 +33,11 @@ def assert_clipped_directly(spark, data_dir: str) -> None:
     assert_same_rows(national.clipped_national_mean(spark, data_dir), expected)
 
 
-def test_clipped_mean(spark, data_dir):
+def test_clipped_mean(spark, data_dir, either_way):
     assert_clipped_directly(spark, data_dir)
 
 
-def test_clipping_goes_on_for_as_long_as_it_drops_something(spark, tmp_path):
+def test_clipping_goes_on_for_as_long_as_it_drops_something(spark, tmp_path, either_way):
     values = [20.1] * 30 + [(-100.0) ** power for power in range(1, 26)]
     archive = [price("Cima", "2024-01-01", value) for value in values]
     assert_clipped_directly(spark, write_inputs(tmp_path, raw_prices=archive))

@@ -1,6 +1,7 @@
 """The paths that only large data takes, forced on small data, and the shape of the main plans."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tianguis.operators import joins, windows
 from tianguis.operators.ranking import first_per_group
 from tianguis.plans import reports, series
 from tianguis.plans.prepared import read_monthly, read_staged
+from tianguis.sources import inputs
 from tianguis.sources.inputs import CITY_CATALOG
 
 NOTHING_IS_SMALL = {
@@ -29,6 +31,7 @@ NOTHING_IS_SMALL = {
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(windows, "MAX_WINDOW_ROWS", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(inputs, "MANY_FILES", 1)
     with settings(spark, NOTHING_IS_SMALL):
         yield
 
@@ -100,7 +103,7 @@ def test_inflation_mart_reads_five_columns_once_and_shuffles_only_months(spark,
     assert plan.index("partial_avg") < plan.index("hashpartitioning")
 
 
-def test_daily_series_are_shuffled_as_months(spark, medium_dir):
+def test_daily_series_are_shuffled_as_months(spark, medium_dir, nothing_is_small):
     plan = plan_of(series.price_spells(spark, medium_dir))
     shuffles = re.findall(r"\) Exchange\nInput .*", plan)
     assert len(shuffles) == 2 and not any("fecha" in shuffle for shuffle in shuffles)
@@ -110,3 +113,10 @@ def test_top_ten_reads_one_channel_and_sorts_nothing_globally(spark, medium_dir)
     plan = plan_of(reports.top_inflation(spark, medium_dir))
     assert "EqualTo(canal,tortillerias)" in plan
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(("small_bytes", "shuffles"), [(10**9, 1), (1000, 0)])
+def test_only_a_small_input_is_spread(spark, medium_dir, small_bytes, shuffles):
+    archive = replace(inputs.RAW_PRICES, small_bytes=small_bytes)
+    plan = plan_of(archive.read(spark, medium_dir, spread=True))
+    assert count_nodes(plan, "Exchange") == shuffles

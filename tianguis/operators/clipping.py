@@ -2,13 +2,25 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.functions.prices import TOLERANCE
-from tianguis.operators.joins import MAX_BROADCAST_BYTES, size_in_bytes
+from tianguis.operators.joins import broadcast_if_small
+from tianguis.operators.windows import fits_one_task
 from tianguis.sources.scratch import checkpointed
 
+_RESULT = {
+    "n_start": "bigint",
+    "n_kept": "bigint",
+    "n_passes": "int",
+    "mean": "double",
+    "low": "double",
+    "high": "double",
+}
+
 
 def clipped_means(rows: DataFrame, groups: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """Drop each group's values beyond so many sample deviations from its mean, until none is.
@@ -16,14 +28,40 @@ def clipped_means(rows: DataFrame, groups: Sequence[str], value: str, sigmas: fl
     Returns ``n_start``, ``n_kept``, ``n_passes`` (those that dropped something) and the ``mean``,
     ``low`` and ``high`` of what is kept. Values must be finite, and group columns not null.
 
-    The input is read once, into a count per distinct value. All passes run on those counts, and
-    what is kept of a group is always a range, so one row per group is the whole state.
+    The input is read once, into a count per distinct value. Prices in cents have few of those at
+    any scale, and then a task makes all passes of a group. Otherwise each pass is a Spark job.
     """
-    x, n = F.col(value), F.col("count")
-    counts = checkpointed(rows.groupBy(*groups, value).count())
+    if sigmas < 1:
+        raise ValueError("Clipping at under one deviation can drop every value")
+    counts = checkpointed(rows.groupBy(*groups, F.col(value).alias("value")).count())
+    sizes = counts.groupBy(*groups).agg(F.count("*").alias("size"))
+    largest = sizes.agg(F.zeroifnull(F.max("size"))).first()[0]
+    clip = _clip_in_tasks if fits_one_task(largest) else _clip_pass_by_pass
+    return clip(counts, list(groups), sigmas).select(*groups, *_RESULT)
+
+
+def _clip_in_tasks(counts: DataFrame, groups: list[str], sigmas: float) -> DataFrame:
+    def clip(group: pd.DataFrame) -> pd.DataFrame:
+        x, n, n_passes = group["value"].to_numpy(), group["count"].to_numpy(), 0
+        while True:
+            mean = np.average(x, weights=n)
+            deviation = np.sqrt((n * (x - mean) ** 2).sum() / max(n.sum() - 1, 1))
+            far = np.abs(x - mean) > sigmas * deviation + TOLERANCE
+            if not far.any():
+                result = group["count"].sum(), n.sum(), n_passes, mean, x.min(), x.max()
+                return group[groups].head(1).assign(**dict(zip(_RESULT, result)))
+            x, n, n_passes = x[~far], n[~far], n_passes + 1
+
+    columns = [*counts.select(*groups).dtypes, *_RESULT.items()]
+    return counts.groupBy(*groups).applyInPandas(clip, ", ".join(map(" ".join, columns)))
+
+
+def _clip_pass_by_pass(counts: DataFrame, groups: list[str], sigmas: float) -> DataFrame:
+    """What is kept of a group is always a range, so one row per group is the whole state."""
+    x = F.col("value")
     state = checkpointed(
         counts.groupBy(*groups).agg(
-            F.sum(n).alias("n_start"),
+            F.sum("count").alias("n_start"),
             F.lit(0).alias("n_passes"),
             # Squares are summed about a central value, where they lose no precision.
             F.percentile_approx(x, 0.5, 100).alias("centre"),
@@ -31,26 +69,25 @@ def clipped_means(rows: DataFrame, groups: Sequence[str], value: str, sigmas: fl
             F.max(x).alias("ceiling"),
         )
     )
-    few_groups = size_in_bytes(state) <= MAX_BROADCAST_BYTES
     while True:
-        limits = F.broadcast(state) if few_groups else state
-        kept = counts.join(limits, list(groups)).where(x.between(F.col("floor"), F.col("ceiling")))
-        state = checkpointed(_next_limits(kept, groups, value, sigmas))
+        limited = counts.join(broadcast_if_small(state), groups)
+        kept = limited.where(x.between(F.col("floor"), F.col("ceiling")))
+        state = checkpointed(_next_limits(kept, groups, sigmas))
         if state.where("clips").isEmpty():
-            return state.select(*groups, "n_start", "n_kept", "n_passes", "mean", "low", "high")
+            return state
 
 
-def _next_limits(kept: DataFrame, groups: Sequence[str], value: str, sigmas: float) -> DataFrame:
+def _next_limits(kept: DataFrame, groups: list[str], sigmas: float) -> DataFrame:
     """Summarise what is kept, and say whether the range that follows from it ``clips`` any."""
-    n, offset = F.col("count"), F.col(value) - F.col("centre")
+    n, offset = F.col("count"), F.col("value") - F.col("centre")
     size, total = F.sum(n), F.sum(n * offset)
     variance = F.try_divide(F.sum(n * offset * offset) - total * total / size, size - 1)
     summary = kept.groupBy(*groups, "n_start", "n_passes", "centre").agg(
         size.alias("n_kept"),
         (F.col("centre") + total / size).alias("mean"),
         (sigmas * F.sqrt(F.greatest(variance, F.lit(0.0))) + TOLERANCE).alias("margin"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
     low, high, mean, margin = map(F.col, ("low", "high", "mean", "margin"))
     # Squares that overflow give NaN limits, which must not clip.

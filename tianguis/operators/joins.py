@@ -12,12 +12,6 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 48
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows would take as a broadcast table."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure a join side, and mark it for broadcast only if it is small.
 
@@ -26,7 +20,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     hot keys adaptive execution splits.
     """
     rows = checkpointed(rows)
-    return F.broadcast(rows) if size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
 def join_summary(

@@ -55,7 +55,11 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Merge new scrapes into a table of one price per key, rewriting only their months."""
+    """Merge new scrapes into a table of one price per key, rewriting only their months.
+
+    ``accion`` says what the last merge into a row's month did to it. Merging the same scrapes again
+    leaves every price and time, but finds the rows that it inserted before and calls them updated.
+    """
     layout = [*MONTH_FOLDERS, "canal"]
     archive = _in_months(revisions.one_price_per_key(read_staged(spark, data_dir, spread=True)))
     archive = _with_price_id(by_folder(archive, layout))

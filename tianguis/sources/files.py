@@ -46,7 +46,12 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str = "") -> None:
+    def touch(self, path: str) -> None:
+        """Make an empty marker file."""
+        system, location = self._resolve(path)
+        system.create(location).close()
+
+    def write_text(self, path: str, text: str) -> None:
         """Write a small file under another name, then rename it, so that none sees it half done."""
         system, location = self._resolve(path)
         draft = self._hadoop.Path(location.getParent(), f"_draft-{uuid4().hex}")
@@ -55,11 +60,15 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        rename = getattr(self._hadoop, "Options$Rename")
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
-        context.rename(draft, location, options)
+        # A plain rename replaces a file in one step locally. HDFS has to be asked to.
+        if system.getUri().getScheme() != "file" and system.exists(location):
+            rename = getattr(self._hadoop, "Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
+            context.rename(draft, location, options)
+        elif not system.rename(draft, location):
+            raise OSError(f"Could not move {draft} to {path}")
 
     def remove(self, path: str) -> None:
         """Remove a file or folder that the caller has just made."""

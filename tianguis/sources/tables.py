@@ -102,7 +102,7 @@ class PartitionedTable:
             keys = StructType([self.schema[name] for name in self.partition_by])
             rows = rows.join(literal_rows(self.spark, keys, present), self.partition_by, "anti")
         self._write(rows)
-        self._files.write_text(marker)
+        self._files.touch(marker)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace, each one whole, the partitions into which the rows fall.
@@ -130,7 +130,7 @@ class PartitionedTable:
             return
         journal = f"{self.path}_journal/{uuid4().hex}"
         rewrite(self.read(partitions)).write.options(**PARQUET_OPTIONS).parquet(journal)
-        self._files.write_text(f"{journal}/_STATE", "pending")
+        self._files.touch(f"{journal}/_WRITTEN")
         self._apply(journal, partitions)
         self._files.remove(journal)
 
@@ -151,13 +151,14 @@ class PartitionedTable:
         self.merge(rows, lambda old, new: old.join(new, list(key), "anti").unionByName(new))
 
     def _finish_pending(self) -> None:
-        for state in self._files.glob(f"{self.path}_journal/*/_STATE"):
-            if self._files.read_text(state) == "pending":
-                self._apply(state.removesuffix("/_STATE"))
+        for marker in self._files.glob(f"{self.path}_journal/*/_WRITTEN"):
+            journal = marker.removesuffix("/_WRITTEN")
+            if not self._files.exists(f"{journal}/_APPLIED"):
+                self._apply(journal)
 
     def _apply(self, journal: str, partitions: Iterable[Partition] = ()) -> None:
         self.replace(read_table(self.spark, journal, self.schema), partitions)
-        self._files.write_text(f"{journal}/_STATE", "applied")
+        self._files.touch(f"{journal}/_APPLIED")
 
     def _write(self, rows: DataFrame) -> None:
         names = {name: self._folder_name(name) for name in self.partition_by}
