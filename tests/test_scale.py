@@ -12,7 +12,7 @@ from tianguis.jobs import JOBS
 from tianguis.models import marts, star
 from tianguis.operators import joins, windows
 from tianguis.operators.ranking import first_per_group
-from tianguis.plans import reports, series
+from tianguis.plans import reports, revisions, series
 from tianguis.plans.prepared import read_monthly, read_staged
 from tianguis.sources import inputs
 from tianguis.sources.inputs import CITY_CATALOG
@@ -103,6 +103,18 @@ def test_inflation_mart_reads_five_columns_once_and_shuffles_only_months(spark,
     assert plan.index("partial_avg") < plan.index("hashpartitioning")
 
 
+def test_large_catalog_costs_the_inflation_mart_no_further_shuffle_of_prices(spark, medium_dir):
+    catalog = CITY_CATALOG.read(spark, medium_dir)
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(marts.price_inflation(read_monthly(spark, medium_dir), catalog))
+    assert len(re.findall(r"\) Exchange\nInput .* canal#", plan)) == 2
+
+
+def test_revision_preview_reads_only_the_months_that_were_scraped(spark, medium_dir):
+    plan = plan_of(revisions.revision_diff(spark, medium_dir))
+    assert re.search(r"raw_prices.*\nPushedFilters: .*EqualTo\(anio,2025\),EqualTo\(mes,6\)", plan)
+
+
 def test_daily_series_are_shuffled_as_months(spark, medium_dir, nothing_is_small):
     plan = plan_of(series.price_spells(spark, medium_dir))
     shuffles = re.findall(r"\) Exchange\nInput .*", plan)

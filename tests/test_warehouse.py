@@ -67,6 +67,16 @@ def test_dashboard_export_writes_every_figure(spark, awkward_dir, published, tmp
         assert_matches_sql(spark.read.parquet(f"{folder}/{name}"), sql, awkward_dir)
 
 
+@pytest.mark.parametrize(("city", "n_ranked"), [("Cima", 0), ("Nueva", 1)])
+def test_latest_month_is_that_of_the_whole_mart(spark, tmp_path, city, n_ranked):
+    ahead = price(city, "2025-01-01", 9.0, canal="autoservicios")
+    data_dir = write_inputs(
+        tmp_path, raw_prices=[*CLEAN_PRICES, ahead], city_catalog=[entry("Cima")]
+    )
+    assert reports.current_ranking(spark, data_dir).count() == n_ranked
+    assert_matches_sql(reports.current_gap(spark, data_dir), reports_sql.CURRENT_GAP, data_dir)
+
+
 def test_any_text_is_safe_as_a_parameter(spark, awkward_dir):
     name = "O'Brien, \"el Alto\" 100%"
     names = [name, "' OR 1=1 --", "valdorrín"]

@@ -4,38 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import BASKET_GOODS, SERIES
+from tianguis.functions.dates import month_start
 from tianguis.functions.prices import is_finite
 from tianguis.models.staging import with_city
+from tianguis.operators.joins import broadcast_if_small
 from tianguis.operators.series import INFLATION_FIGURES, inflation, monthly_means
 
 GOOD_SERIES = ["producto", *SERIES]
 
 
-def monthly_goods(basket: DataFrame) -> DataFrame:
-    """The monthly price of each good, city and channel. Any positive price is plausible."""
+def stage_goods(basket: DataFrame) -> DataFrame:
+    """The rows with clean city names and a plausible price, which here is any positive one."""
     price = F.col("precio")
-    priced = with_city(basket.where((price > 0) & is_finite(price)))
-    return monthly_means(priced, GOOD_SERIES, "precio")
+    return with_city(basket.where((price > 0) & is_finite(price)))
 
 
 def goods_inflation(goods: DataFrame) -> DataFrame:
     """Each good's eligible months with their inflation."""
-    return inflation(goods, GOOD_SERIES).select(*GOOD_SERIES, "mes", *INFLATION_FIGURES)
+    monthly = monthly_means(goods, GOOD_SERIES, "precio")
+    return inflation(monthly, GOOD_SERIES).select(*GOOD_SERIES, "mes", *INFLATION_FIGURES)
 
 
 def cost(goods: DataFrame, staple: DataFrame) -> DataFrame:
     """What one unit of everything costs where all is priced, and the main staple's share."""
-    others = goods.where(F.col("producto").isin(*BASKET_GOODS))
-    price = F.col("precio_mensual")
-    staple_price = F.max(F.when(F.col("producto").isNull(), price))
+    month = month_start("fecha")
+    # The other goods cover far fewer months and channels than the archive does.
+    covered = broadcast_if_small(goods.select("canal", month.alias("month")).distinct())
+    staple = staple.withColumn("month", month).join(covered, ["canal", "month"], "semi")
+
+    others = [F.avg(F.when(F.col("producto") == good, F.col("precio"))) for good in BASKET_GOODS]
+    total = sum(others, F.avg("precio_kg"))
     return (
-        others.unionByName(staple, allowMissingColumns=True)
-        .groupBy(*SERIES, "mes")
-        .agg(
-            F.sum(price).alias("costo"),
-            (staple_price / F.sum(price)).alias("participacion"),
-            F.count("*").alias("n_goods"),
-        )
-        .where(F.col("n_goods") == len(BASKET_GOODS) + 1)
-        .drop("n_goods")
+        goods.unionByName(staple, allowMissingColumns=True)
+        .groupBy(*SERIES, month.alias("mes"))
+        .agg(total.alias("costo"), (F.avg("precio_kg") / total).alias("participacion"))
+        .where(F.col("costo").isNotNull())
     )

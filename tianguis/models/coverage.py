@@ -75,6 +75,7 @@ def by_year(staged: DataFrame) -> DataFrame:
 def gaps(staged: DataFrame) -> DataFrame:
     """Each run of months that a series lacks, and in how many of them the whole channel did."""
     months = staged.select(*SERIES, month_start("fecha").alias("mes"))
+    # A channel's list of months is no longer than the calendar.
     calendar = months.select("canal", "mes").distinct()
     reported = calendar.groupBy("canal").agg(F.collect_list("mes").alias("reported"))
     runs = months.distinct().select(

@@ -24,9 +24,15 @@ INFLATION_MEASURES = [
 GAP_MEASURES = ["precio_tortilleria", "precio_autoservicio", "gap_absoluto", "gap_relativo"]
 
 
-def price_inflation(monthly: DataFrame, cities: DataFrame) -> DataFrame:
+def city_inflation(monthly: DataFrame) -> DataFrame:
     """Each series' eligible months with their monthly and annual inflation."""
-    mart = describe(inflation(monthly, SERIES), cities)
+    # A shuffle by city, not by series, also serves the join with a catalog of any size.
+    return inflation(monthly.repartition(*CITY), SERIES)
+
+
+def price_inflation(monthly: DataFrame, cities: DataFrame) -> DataFrame:
+    """The rows of ``city_inflation`` under their city's key and names."""
+    mart = describe(city_inflation(monthly), cities)
     return mart.select(*CITY_LABELS, "canal", "mes", *INFLATION_MEASURES)
 
 

@@ -1,5 +1,7 @@
 """Cities compared by the shape of their price path, whatever its level."""
 
+from datetime import date
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -25,7 +27,8 @@ def price_profiles(staged: DataFrame, channel: str, years: range) -> DataFrame:
     level = sum(logs) / len(logs)
     profile = F.array(*(F.round(log - level, PROFILE_DECIMALS) for log in logs))
     return (
-        staged.where((F.col("canal") == channel) & year.between(years[0], years[-1]))
+        staged.where(F.col("canal") == channel)
+        .where(F.col("fecha").between(date(years[0], 1, 1), date(years[-1], 12, 31)))
         .groupBy(*CITY)
         .agg(F.when(level.isNotNull(), profile).alias("profile"))
         .dropna(subset="profile")

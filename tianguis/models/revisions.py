@@ -5,6 +5,8 @@ Two sides are compared by stacking them and aggregating once, which needs no joi
 """
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from tianguis.operators.days import per_day
 from tianguis.operators.joins import broadcast_if_small
 from tianguis.operators.windows import GroupWindow, fits_one_task, over_groups
 
+MAX_PUSHED_REPORTS = 50
+
 _MONTH = [*SERIES, "mes"]
 _DAY = [*_MONTH, "fecha"]
 
@@ -83,7 +87,7 @@ def _versions(observed: DataFrame, by_scrape: GroupWindow) -> DataFrame:
 def differences(stored: DataFrame, scrapes: DataFrame) -> DataFrame:
     """The daily prices that the newest scrapes would add, remove or change."""
     times = newest_scrape_times(scrapes)
-    old = stored.join(times, REPORT, "semi").withColumn("is_new", F.lit(False))
+    old = _of_reports(stored, times).withColumn("is_new", F.lit(False))
     new = newest_scrapes(scrapes, times).withColumn("is_new", F.lit(True))
     is_new, price = F.col("is_new"), known(F.col("precio_kg"))
     key = [*REPORT, *CITY, "fecha"]
@@ -106,6 +110,15 @@ def differences(stored: DataFrame, scrapes: DataFrame) -> DataFrame:
     return labelled.dropna(subset="cambio")
 
 
+def _of_reports(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """The rows of some reports. Named as plain values, a few months let the scan skip the rest."""
+    months = reports.select("anio", "mes").take(MAX_PUSHED_REPORTS + 1)
+    if len(months) <= MAX_PUSHED_REPORTS:
+        named = [(F.col("anio") == year) & (F.col("mes") == month) for year, month in set(months)]
+        rows = rows.where(reduce(or_, named, F.lit(False)))
+    return rows.join(reports, REPORT, "semi")
+
+
 def impact(stored: DataFrame, scrapes: DataFrame) -> DataFrame:
     """The national monthly prices before and after the newest scrapes, from one scan of each."""
     times = newest_scrape_times(scrapes)

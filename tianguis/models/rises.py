@@ -1,4 +1,8 @@
-"""The chance that a series' price rises next month, by logistic regression."""
+"""The chance that a series' price rises next month, by logistic regression.
+
+Every feature takes only a few whole values. Cases that look alike are therefore counted once, and
+the fit iterates over a table of counts that stops growing with the number of cities.
+"""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -7,73 +11,75 @@ from pyspark.sql import functions as F
 
 from tianguis.domain import SERIES, SHOPS
 from tianguis.functions.dates import month_start
-from tianguis.functions.prices import comparable
+from tianguis.functions.prices import comparable, differs
 from tianguis.operators.series import calendar_lag
 from tianguis.sources.scratch import checkpointed
 
 RISE = 0.01
-# A monthly log change beyond this is taken for an error or a break, and counts only this much.
+# Log changes are measured in ticks. One beyond MAX_STEP is taken for an error or a break.
+TICK = 0.0025
 MAX_STEP = 0.1
 LATE_FROM_DAY = 24
+
+_MEASURES = ["carry_over", "small_step", "step", "range", "is_frozen", "is_shop"]
 # Declared, since the training months might hold only rises or none.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def rise_probabilities(staged: DataFrame, holdout_months: int) -> DataFrame:
     """The chance of a rise of over 1% in each of the last months, learnt from the months before."""
-    months = checkpointed(_rise_cases(staged))
-    cut_off = months.agg(F.add_months(F.max("mes"), -holdout_months)).scalar()
-    cases = months.dropna(subset="subio").withColumn("features", array_to_vector(F.col("features")))
-    training = cases.where(F.col("mes") <= cut_off)
-    held_out = cases.where(F.col("mes") > cut_off)
-    if training.isEmpty():
-        scored = held_out.withColumn("probabilidad", F.lit(0.5))
-    else:
-        label = F.col("subio").cast("double").alias("label", metadata=_TWO_CLASSES)
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training.select("features", label))
-        chance = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(held_out).withColumn("probabilidad", chance)
-    return scored.select(*SERIES, "mes", "subio", "probabilidad")
+    months = checkpointed(_cases(staged))
+    cut_off = months.agg(F.add_months(F.max("mes"), -holdout_months)).first()[0]
+    cases = months.where(F.col("subio").isNotNull())
+    earlier, held_out = cases.where(F.col("mes") <= cut_off), cases.where(F.col("mes") > cut_off)
+    counts = checkpointed(earlier.groupBy(*_MEASURES, "season", "subio").count())
+    if counts.isEmpty():
+        return held_out.select(*SERIES, "mes", "subio", F.lit(0.5).alias("probabilidad"))
+
+    inputs = [*map(F.col, _MEASURES), *(F.col("season") == month for month in range(1, 13))]
+    features = array_to_vector(F.array(*(x.cast("double") for x in inputs))).alias("features")
+    label = F.col("subio").cast("double").alias("label", metadata=_TWO_CLASSES)
+    regression = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4)
+    model = regression.fit(counts.select(features, label, "count"))
+    chance = vector_to_array(F.col("probability"))[1].alias("probabilidad")
+    return model.transform(held_out.select("*", features)).select(*SERIES, "mes", "subio", chance)
 
 
-def _rise_cases(staged: DataFrame) -> DataFrame:
-    """Each priced month, whether it ``subio``, and ``features`` of the months before it.
+def _cases(staged: DataFrame) -> DataFrame:
+    """Each priced month, whether it ``subio``, its ``season`` and measures of the months before.
 
     The strongest is the carry-over: a rise late in one month lifts the next one's mean.
     """
-    price = F.col("precio_mensual")
-    late_prices = F.when(F.dayofmonth("fecha") >= LATE_FROM_DAY, F.col("precio_kg"))
+    price, daily = F.col("price"), F.col("precio_kg")
     monthly = staged.groupBy(*SERIES, month_start("fecha").alias("mes")).agg(
-        F.avg("precio_kg").alias("precio_mensual"),
-        F.avg(late_prices).alias("late"),
-        F.log(F.max("precio_kg") / F.min("precio_kg")).alias("range"),
+        F.avg(daily).alias("price"),
+        F.avg(F.when(F.dayofmonth("fecha") >= LATE_FROM_DAY, daily)).alias("late"),
+        (F.max(daily) / F.min(daily)).alias("range"),
     )
     lagged = monthly.withColumns(
         {
-            "last": calendar_lag(F.struct(price.alias("price"), "late", "range"), 1, SERIES),
+            "last": calendar_lag(F.struct(price, "late", "range"), 1, SERIES),
             "two_back": calendar_lag(price, 2, SERIES),
             "six_back": calendar_lag(price, 6, SERIES),
         }
     )
     last = F.col("last")
-    carry_over = F.log(last.late / last.price)
-    last_step = F.log(last.price / F.col("two_back"))
-    features = [
-        _limited(carry_over, 2 * RISE),
-        _limited(last_step, 2 * RISE),
-        _limited(last_step),
-        _limited(last.range),
-        comparable(last.price - F.col("six_back")) == 0,
-        F.col("canal") == SHOPS,
-        *(F.month("mes") == month for month in range(1, 13)),
-    ]
+    last_step = last.price / F.col("two_back")
     return lagged.select(
         *SERIES,
         "mes",
         (comparable(price / last.price - 1) > RISE).alias("subio"),
-        F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)).alias("features"),
+        F.month("mes").alias("season"),
+        _ticks(last.late / last.price, 2 * RISE).alias("carry_over"),
+        _ticks(last_step, 2 * RISE).alias("small_step"),
+        _ticks(last_step, MAX_STEP).alias("step"),
+        _ticks(last.range, MAX_STEP).alias("range"),
+        differs(last.price, F.col("six_back")).eqNullSafe(False).alias("is_frozen"),
+        (F.col("canal") == SHOPS).alias("is_shop"),
     )
 
 
-def _limited(step: Column, limit: float = MAX_STEP) -> Column:
-    return F.when(F.abs(step) > limit, F.signum(step) * limit).otherwise(step)
+def _ticks(ratio: Column, limit: float) -> Column:
+    """The log of a ratio in whole ticks, within a limit either way, and 0 if it is unknown."""
+    change = F.least(F.greatest(F.zeroifnull(F.log(ratio)), F.lit(-limit)), F.lit(limit))
+    return F.rint(change / TICK).cast("int")

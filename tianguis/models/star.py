@@ -7,7 +7,7 @@ is under the session's size limit. Beyond that it shuffles, and splits the rows
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tianguis.domain import CITY
+from tianguis.domain import CITY, PRICE_KEY
 from tianguis.functions.dates import weekday_from_sunday
 from tianguis.functions.text import surrogate_key
 
@@ -33,7 +33,8 @@ def daily_fact(staged: DataFrame, cities: DataFrame) -> DataFrame:
         *CITY, "ciudad_canonical", "estado_canonical", "region", "inegi_state_code"
     )
     return describe(staged, attributes).select(
-        "price_id",
+        # Hashed only now, since a digest does not compress and would double the join's shuffle.
+        surrogate_key(*PRICE_KEY).alias("price_id"),
         *CITY_LABELS,
         "inegi_state_code",
         "fecha",

@@ -22,6 +22,7 @@ def period_effects(
     its ``effect`` relative to the group's first period. That is null if no chain of shared units
     connects the two.
     """
+    # A unit's history has one item per period at most.
     histories = panel.groupBy(F.col(group).alias("group"), *unit).agg(
         F.collect_list(F.struct(period, value)).alias("history"), F.avg(value).alias("level")
     )

@@ -31,6 +31,6 @@ def join_summary(
     """Join rows to an aggregate by the same keys, in a way that lets Spark split a hot key.
 
     Adaptive execution only splits a join whose sides both come straight from a shuffle. Left where
-    it was computed, the aggregate would draw all rows of a key into its one task.
+    it was computed, the aggregate would draw all rows of a key into its one task, so it is moved.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)

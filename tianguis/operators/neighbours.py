@@ -14,9 +14,10 @@ from pyspark.sql.types import DoubleType, StructType
 from tianguis.operators.joins import join_summary
 from tianguis.sources.scratch import stored
 
-CELL_SIZE = 1024
+CELL_SIZE = 2048
 QUARTILES = [0.25, 0.5, 0.75]
-VISITORS_PER_STEP = 512
+# The distances of so many visitors to a cell's residents stay in the processor's cache.
+VISITORS_PER_STEP = 32
 # Widens a search radius beyond any rounding error in the distances.
 SLACK = 1 + 1e-9
 
@@ -69,7 +70,8 @@ def _place_in_cells(
     """The points with their ``cell`` and a safe search ``radius``, and each level's splits."""
     placed = points.withColumns({"cell": F.lit(""), "radius": F.lit(float("inf"))})
     levels = []
-    while not (splits := stored(_splits(placed, dimensions, cell_size))).isEmpty():
+    while not placed.groupBy("cell").count().where(F.col("count") > cell_size).isEmpty():
+        splits = stored(_splits(placed, dimensions, cell_size))
         levels.append(splits)
         # A crowded cell holds enough neighbours, so nobody in it has to look beyond its diagonal.
         moved = _descend(placed, splits, F.lit(0.0))
@@ -124,25 +126,32 @@ def _descend(points: DataFrame, splits: DataFrame, reach: Column) -> DataFrame:
 def _search_cells(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
     """For each visitor of a cell, the nearest residents within its radius."""
 
-    def matrix(table: pa.Table) -> np.ndarray:
-        return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-
     def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for start in range(0, len(guests) if len(hosts) else 0, VISITORS_PER_STEP):
-            step = guests.slice(start, VISITORS_PER_STEP)
-            distances = np.linalg.norm(matrix(step)[:, None] - matrix(hosts), axis=2)
-            closest = np.argpartition(distances, min(wanted, len(hosts)) - 1)[:, :wanted]
-            distances = np.take_along_axis(distances, closest, axis=1)
-            near = distances <= step["radius"].to_numpy()[:, None]
-            found.append((start + near.nonzero()[0], closest[near], distances[near]))
-        guest, host, distance = map(np.concatenate, zip(*found))
+        guest, host, distance = _closest_pairs(guests, hosts, wanted)
         pairs = guests.select(["vector", "radius"]).take(guest)
-        return pairs.append_column("neighbour", hosts["id"].take(host)).append_column(
-            "distance", pa.array(distance)
-        )
+        pairs = pairs.append_column("neighbour", hosts["id"].take(host))
+        return pairs.append_column("distance", pa.array(distance))
 
     schema = StructType(visitors.select("vector", "radius").schema.fields)
     schema.add("neighbour", residents.schema["id"].dataType).add("distance", DoubleType())
     hosts = residents.select(*(F.col(name).alias(name) for name in ("cell", "vector", "id")))
     return visitors.groupBy("cell").cogroup(hosts.groupBy("cell")).applyInArrow(search, schema)
+
+
+def _closest_pairs(guests: pa.Table, hosts: pa.Table, wanted: int) -> list[np.ndarray]:
+    """The row numbers of guests and of their closest hosts within reach, and their distances."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(guests) and len(hosts):
+        axes, radii = list(zip(_by_axis(guests), _by_axis(hosts))), guests["radius"].to_numpy()
+        for start in range(0, len(guests), VISITORS_PER_STEP):
+            step = slice(start, start + VISITORS_PER_STEP)
+            squares = sum((of_guests[step, None] - of_hosts) ** 2 for of_guests, of_hosts in axes)
+            closest = np.argpartition(squares, min(wanted, len(hosts)) - 1)[:, :wanted]
+            distances = np.sqrt(np.take_along_axis(squares, closest, axis=1))
+            near = distances <= radii[step, None]
+            found.append((start + near.nonzero()[0], closest[near], distances[near]))
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def _by_axis(points: pa.Table) -> np.ndarray:
+    return points["vector"].combine_chunks().flatten().to_numpy().reshape(len(points), -1).T.copy()

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tianguis.models import basket
-from tianguis.plans.prepared import read_monthly
+from tianguis.plans.prepared import read_staged
 from tianguis.sources.inputs import BASKET_PRICES
 
 
 def basket_goods_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inflation mart's figures for each other staple, city and channel."""
-    return basket.goods_inflation(basket.monthly_goods(BASKET_PRICES.read(spark, data_dir)))
+    return basket.goods_inflation(basket.stage_goods(BASKET_PRICES.read(spark, data_dir)))
 
 
 def basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly cost of all five staples in each city, and the main staple's share of it."""
-    goods = basket.monthly_goods(BASKET_PRICES.read(spark, data_dir))
-    return basket.cost(goods, read_monthly(spark, data_dir))
+    goods = basket.stage_goods(BASKET_PRICES.read(spark, data_dir))
+    return basket.cost(goods, read_staged(spark, data_dir))

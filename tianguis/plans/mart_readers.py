@@ -1,21 +1,61 @@
 """Where reports get their marts: from a published release, or else from the raw prices."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tianguis.domain import CITY, SERIES
+from tianguis.functions.dates import month_start
 from tianguis.models import marts, star
 from tianguis.operators.joins import broadcast_if_small
-from tianguis.operators.series import in_latest_month, in_order, inflation, monthly_means
+from tianguis.operators.series import in_latest_month, in_order, monthly_means
 from tianguis.plans.prepared import read_staged
 from tianguis.sources.inputs import CITY_CATALOG
 from tianguis.sources.releases import Release, has_release, latest_release
 from tianguis.sources.scratch import checkpointed
 
 
-class PublishedMarts:
+class Marts(Protocol):
+    """What the reports read."""
+
+    def fact(self) -> DataFrame:
+        """The daily price fact."""
+
+    def inflation(self) -> DataFrame:
+        """The rows of the inflation mart."""
+
+    def gaps(self) -> DataFrame:
+        """The rows of the channel gap mart."""
+
+    def latest_inflation(self, channel: str | None = None) -> DataFrame:
+        """The inflation mart's latest month. Given a channel, the others' rows may be left out."""
+
+    def latest_gaps(self) -> DataFrame:
+        """The channel gap mart's latest month."""
+
+    def describe(self, mart: DataFrame) -> DataFrame:
+        """A mart's rows with all columns of the city dimension."""
+
+
+def open_marts(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> Marts:
+    """The latest release if the folder has one, or else marts derived from its raw prices.
+
+    A report that shows only some canonical ``names`` passes them, so that no others are derived.
+    """
+    if has_release(spark, data_dir):
+        return PublishedMarts(latest_release(spark, data_dir))
+    staged, catalog = read_staged(spark, data_dir), partial(CITY_CATALOG.read, spark, data_dir)
+    if names is not None:
+        chosen = catalog().where(F.col("ciudad_canonical").isin(list(names))).select(*CITY)
+        staged = staged.join(broadcast_if_small(chosen), CITY, "semi")
+    return DerivedMarts(staged, catalog)
+
+
+class PublishedMarts(Marts):
     """The datasets of one release."""
 
     def __init__(self, release: Release):
@@ -30,62 +70,53 @@ class PublishedMarts:
     def gaps(self) -> DataFrame:
         return self.release.read("mart_channel_gap")
 
-    def latest_inflation(self) -> DataFrame:
+    def latest_inflation(self, channel: str | None = None) -> DataFrame:
         return in_latest_month(self.inflation())
 
     def latest_gaps(self) -> DataFrame:
         return in_latest_month(self.gaps())
 
     def describe(self, mart: DataFrame) -> DataFrame:
-        """A mart's rows with all columns of the city dimension."""
         cities = self.release.read("dim_city")
         lacking = [name for name in cities.columns if name not in mart.columns]
         return mart.join(cities.select("city_id", *lacking), "city_id")
 
 
-class DerivedMarts:
-    """The same rows as plans over the raw prices, so a report computes only what it shows."""
+class DerivedMarts(Marts):
+    """The same rows as plans over the staged prices, so a report computes only what it shows.
+
+    No mart goes beyond the last month with any price, and nearly always it gets that far. So that
+    month is tried first, on as few prices as it takes, before the whole mart is searched.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str] | None):
-        self.spark, self.data_dir = spark, data_dir
-        self.staged = read_staged(spark, data_dir)
-        if names is not None:
-            chosen = self._catalog().where(F.col("ciudad_canonical").isin(list(names)))
-            self.staged = self.staged.join(broadcast_if_small(chosen.select(*CITY)), CITY, "semi")
+    def __init__(self, staged: DataFrame, catalog: Callable[[], DataFrame]):
+        self.staged, self.catalog = staged, catalog
 
     def fact(self) -> DataFrame:
-        return star.daily_fact(self.staged, self._catalog())
+        return star.daily_fact(self.staged, self.catalog())
 
     def inflation(self) -> DataFrame:
-        return inflation(monthly_means(self.staged, SERIES), SERIES)
+        return marts.city_inflation(monthly_means(self.staged, SERIES))
 
     def gaps(self) -> DataFrame:
         return marts.pair_channels(self.staged)
 
-    def latest_inflation(self) -> DataFrame:
-        # Only the last row of a series can lie in the latest month.
+    def latest_inflation(self, channel: str | None = None) -> DataFrame:
+        if channel is not None:
+            wanted = (F.col("canal") == channel) & (F.col("mes") == self._last_priced_month())
+            if not (rows := checkpointed(self.inflation().where(wanted))).isEmpty():
+                return rows
         is_last = F.lead("mes").over(in_order(SERIES)).isNull()
         last_rows = self.inflation().withColumn("is_last", is_last).where("is_last")
         return in_latest_month(checkpointed(last_rows))
 
     def latest_gaps(self) -> DataFrame:
-        return in_latest_month(checkpointed(self.gaps()))
+        recent = self.staged.where(F.col("fecha") >= self._last_priced_month())
+        rows = checkpointed(marts.pair_channels(recent))
+        return in_latest_month(checkpointed(self.gaps())) if rows.isEmpty() else rows
 
     def describe(self, mart: DataFrame) -> DataFrame:
-        """A mart's rows with all columns of the city dimension."""
-        return star.describe(mart, self._catalog())
+        return star.describe(mart, self.catalog())
 
-    def _catalog(self) -> DataFrame:
-        return CITY_CATALOG.read(self.spark, self.data_dir)
-
-
-def open_marts(
-    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
-) -> PublishedMarts | DerivedMarts:
-    """The latest release if the folder has one, or else marts derived from its raw prices.
-
-    A report that shows only some canonical ``names`` passes them, so that no others are derived.
-    """
-    if has_release(spark, data_dir):
-        return PublishedMarts(latest_release(spark, data_dir))
-    return DerivedMarts(spark, data_dir, names)
+    def _last_priced_month(self) -> date | None:
+        return self.staged.agg(month_start(F.max("fecha"))).first()[0]

@@ -29,7 +29,7 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_price(spark: SparkSession, data_dir: str, *, channel: str = SHOPS) -> DataFrame:
     """The latest price per municipality code, for the price map."""
-    return reports.price_by_municipality(_latest_inflation(spark, data_dir), channel)
+    return reports.price_by_municipality(_latest_inflation(spark, data_dir, channel), channel)
 
 
 def city_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +52,14 @@ def compare_cities(
 
 def current_ranking(spark: SparkSession, data_dir: str, *, channel: str = SHOPS) -> DataFrame:
     """All listed cities from dearest to cheapest in the latest month, with their inflation."""
-    return reports.price_ranking(_latest_inflation(spark, data_dir), channel)
+    return reports.price_ranking(_latest_inflation(spark, data_dir, channel), channel)
 
 
 def top_priced_cities(
     spark: SparkSession, data_dir: str, *, channel: str = SHOPS, k: int = 10
 ) -> DataFrame:
     """The dearest cities of the latest month."""
-    return reports.dearest_cities(_latest_inflation(spark, data_dir), channel, k)
+    return reports.dearest_cities(_latest_inflation(spark, data_dir, channel), channel, k)
 
 
 def smoothed_yoy(spark: SparkSession, data_dir: str, *, channel: str = SHOPS) -> DataFrame:
@@ -102,6 +102,6 @@ def city_price_history(spark: SparkSession, data_dir: str, *, name: str = "Valdo
     return reports.city_history(open_marts(spark, data_dir, [name]).fact(), name)
 
 
-def _latest_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_inflation(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:
     marts = open_marts(spark, data_dir)
-    return marts.describe(marts.latest_inflation())
+    return marts.describe(marts.latest_inflation(channel))

@@ -38,6 +38,12 @@ class Files:
         system, location = self._resolve(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
+    def any_match(self, pattern: str) -> str | None:
+        """One of the paths that match a pattern, if any does."""
+        system, location = self._resolve(pattern)
+        found = system.globStatus(location)
+        return found[0].getPath().toString() if found else None
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         stream = system.open(location)

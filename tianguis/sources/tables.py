@@ -12,6 +12,7 @@ from tianguis.sources.files import Files
 from tianguis.sources.literals import as_struct, literal_rows
 from tianguis.sources.scratch import checkpointed
 
+FEW_PARTITIONS = 16
 MAX_PARTITIONS = 100_000
 EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # What Parquet would record in vain takes a quarter of the time to write the price tables.
@@ -104,15 +105,18 @@ class PartitionedTable:
         self._write(rows)
         self._files.touch(marker)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence[Partition] = ()) -> None:
         """Replace, each one whole, the partitions into which the rows fall.
 
-        Those named in ``partitions`` are replaced even if no row falls into them: by nothing.
+        If these are known, name them. A named partition without any row is then emptied, and if
+        there are few, every task can write to all of them without a shuffle.
         """
-        before = {folder: self._data_files(folder) for folder in self._folders_of(partitions)}
-        self._write(by_folder(rows, self.partition_by))
-        for folder, files in before.items():
-            if self._data_files(folder) == files:
+        folders = self._folders_of(partitions)
+        old_files = [self._files.any_match(f"{folder}/*.parquet") for folder in folders]
+        few = 0 < len(partitions) <= FEW_PARTITIONS
+        self._write(rows if few else by_folder(rows, self.partition_by))
+        for folder, old_file in zip(folders, old_files):
+            if old_file and self._files.exists(old_file):
                 _overwriting(self.read([]).drop(*self.partition_by)).parquet(folder)
 
     def update(
@@ -126,7 +130,7 @@ class PartitionedTable:
         """
         self._finish_pending()
         if not self._folders_of(partitions):
-            self.replace(rewrite(self.read([])))
+            self.replace(rewrite(self.read([])), partitions)
             return
         journal = f"{self.path}_journal/{uuid4().hex}"
         rewrite(self.read(partitions)).write.options(**PARQUET_OPTIONS).parquet(journal)
@@ -156,7 +160,7 @@ class PartitionedTable:
             if not self._files.exists(f"{journal}/_APPLIED"):
                 self._apply(journal)
 
-    def _apply(self, journal: str, partitions: Iterable[Partition] = ()) -> None:
+    def _apply(self, journal: str, partitions: Sequence[Partition] = ()) -> None:
         self.replace(read_table(self.spark, journal, self.schema), partitions)
         self._files.touch(f"{journal}/_APPLIED")
 
@@ -169,9 +173,6 @@ class PartitionedTable:
         wanted = set(partitions)
         return [path for key, path in self.folders().items() if key in wanted] if wanted else []
 
-    def _data_files(self, folder: str) -> list[str]:
-        return self._files.glob(f"{folder}/*.parquet")
-
     def _is_number(self, name: str) -> bool:
         return isinstance(self.schema[name].dataType, IntegerType)
 

@@ -43,12 +43,8 @@ def stream_page_ingest(
 
     catch_up(PRICE_PAGES.stream(spark, data_dir, files_per_batch), root, "pages", ingest)
     totals = F.count("*").alias("n_rows"), F.avg("precio_kg").alias("precio_medio")
-    return (
-        sheets.read()
-        .select(*SHEET, "page_id")
-        .join(store.read().groupBy(*SHEET).agg(*totals), SHEET, "left")
-        .fillna(0, "n_rows")
-    )
+    stored = store.read(sheets.folders()).groupBy(*SHEET).agg(*totals)
+    return sheets.read().select(*SHEET, "page_id").join(stored, SHEET, "left").fillna(0, "n_rows")
 
 
 def _replace_sheets(accepted: DataFrame, sheets: PartitionedTable, store: PartitionedTable) -> None:
