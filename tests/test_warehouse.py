@@ -118,12 +118,15 @@ def test_stopped_run_leaves_the_previous_release(spark, clean_dir, tmp_path, mon
             raise InterruptedError
         return write_relation(rows, folder, name)
 
-    monkeypatch.setattr(build, "write_relation", stop_at_one_mart)
-    with pytest.raises(InterruptedError):
-        warehouse.publish_release(spark, write_inputs(tmp_path / "empty"), out_dir=root)
+    empty_dir = write_inputs(tmp_path / "empty")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(build, "write_relation", stop_at_one_mart)
+        warehouse.publish_release(spark, empty_dir, out_dir=root)
 
     assert latest_release(spark, root) == release
     assert [release.read(row.dataset).count() for row in summary] == [r.n_rows for r in summary]
+    restarted = warehouse.publish_release(spark, empty_dir, out_dir=root)
+    assert {row.n_rows for row in restarted.collect()} == {0}
 
 
 def test_rebuild_replaces_the_tables(spark, awkward_dir, clean_dir, tmp_path):

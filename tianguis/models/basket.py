@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import BASKET_GOODS, SERIES
 from tianguis.functions.dates import month_start
 from tianguis.functions.prices import is_finite
+from tianguis.models.marts import price_dispersion
 from tianguis.models.staging import with_city
 from tianguis.operators.joins import broadcast_if_small
 from tianguis.operators.series import INFLATION_FIGURES, inflation, monthly_means
@@ -25,6 +26,12 @@ def goods_inflation(goods: DataFrame) -> DataFrame:
     return inflation(monthly, GOOD_SERIES).select(*GOOD_SERIES, "mes", *INFLATION_FIGURES)
 
 
+def goods_dispersion(goods: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each good's spread of prices across cities, per channel and month."""
+    monthly = monthly_means(goods, GOOD_SERIES, "precio")
+    return price_dispersion(monthly, catalog, market=["producto", "canal"])
+
+
 def cost(goods: DataFrame, staple: DataFrame) -> DataFrame:
     """What one unit of everything costs where all is priced, and the main staple's share."""
     month = month_start("fecha")

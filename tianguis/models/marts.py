@@ -3,6 +3,8 @@
 All meet the catalog only after averaging, when even the busiest city is down to a row a month.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +43,21 @@ def core_cities(cities: DataFrame) -> DataFrame:
     return cities.where(~F.col("is_zona_metropolitana"))
 
 
-def price_dispersion(monthly: DataFrame, cities: DataFrame) -> DataFrame:
-    """How far the prices of core cities lie apart, per channel and month.
+def price_dispersion(
+    monthly: DataFrame, cities: DataFrame, market: Sequence[str] = ("canal",)
+) -> DataFrame:
+    """How far the prices of core cities lie apart, per ``market`` and month.
 
     Spellings that share a region and a canonical name pool their observations.
     """
     price, name = F.col("precio_mensual"), F.col("ciudad_canonical")
     cores = core_cities(cities)
-    pooled = pooled_means(monthly.join(cores, CITY), ["region", "ciudad_canonical", "canal"])
+    pooled = pooled_means(monthly.join(cores, CITY), ["region", "ciudad_canonical", *market])
     # Only a name that recurs in another region has to be shuffled for a distinct count.
     names = cores.groupBy(name).agg((F.min("region") != F.max("region")).alias("recurs"))
     flagged = join_summary(pooled, names.where("recurs"), ["ciudad_canonical"], "left")
     n_names = F.count_if(F.isnull("recurs")) + F.count_distinct(F.when(F.col("recurs"), name))
-    return flagged.groupBy("canal", "mes").agg(
+    return flagged.groupBy(*market, "mes").agg(
         n_names.alias("n_ciudades"),
         F.avg(price).alias("precio_promedio"),
         F.min(price).alias("precio_minimo"),

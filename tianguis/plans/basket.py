@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tianguis.models import basket
 from tianguis.plans.prepared import read_staged
-from tianguis.sources.inputs import BASKET_PRICES
+from tianguis.sources.inputs import BASKET_PRICES, CITY_CATALOG
 
 
 def basket_goods_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +12,12 @@ def basket_goods_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.goods_inflation(basket.stage_goods(BASKET_PRICES.read(spark, data_dir)))
 
 
+def basket_goods_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dispersion mart's figures for each other staple, with its cheapest and dearest city."""
+    goods = basket.stage_goods(BASKET_PRICES.read(spark, data_dir))
+    return basket.goods_dispersion(goods, CITY_CATALOG.read(spark, data_dir))
+
+
 def basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly cost of all five staples in each city, and the main staple's share of it."""
     goods = basket.stage_goods(BASKET_PRICES.read(spark, data_dir))

@@ -1,18 +1,20 @@
 """The results of the basket jobs in DuckDB SQL."""
 
-from tianguis.plans.prepared_sql import PREPARED, eligible, named
+from tianguis.plans.prepared_sql import PREPARED, dispersion_of, eligible, named
 
 _SERIES = "producto, estado_raw, ciudad_raw, canal"
+_PRICED = f"(FROM {named('basket_prices')} WHERE precio > 0 AND isfinite(precio))"
 _GOODS = f"""(
     SELECT {_SERIES}, month AS mes, avg(precio) AS precio_mensual
-    FROM {named("basket_prices")} WHERE precio > 0 AND isfinite(precio)
-    GROUP BY {_SERIES}, month)"""
+    FROM {_PRICED} GROUP BY {_SERIES}, month)"""
 
 BASKET_GOODS_INFLATION = f"""
 SELECT {_SERIES}, mes, precio_mensual, precio_promedio_12m, inflacion_mom, inflacion_yoy
 FROM {eligible(_GOODS, _SERIES)}
 """
 
+BASKET_GOODS_DISPERSION = dispersion_of(_PRICED, "precio", "producto, canal")
+
 BASKET_COST = f"""
 WITH {PREPARED},
 complete AS (

@@ -44,6 +44,22 @@ def monthly_of(table: str) -> str:
     FROM {priced(table)} GROUP BY estado_raw, ciudad_raw, canal, month)"""
 
 
+def dispersion_of(rows: str, price: str, market: str) -> str:
+    """A query of the spread of a price across core cities, per market and month."""
+    return f"""
+    SELECT {market}, month AS mes, count(DISTINCT name) AS n_ciudades, mean(x) AS precio_promedio,
+           min(x) AS precio_minimo, max(x) AS precio_maximo, precio_maximo - precio_minimo AS rango,
+           stddev_samp(x) AS desviacion_estandar,
+           desviacion_estandar / precio_promedio AS coeficiente_variacion,
+           first(name ORDER BY round(x, 9), name) AS ciudad_mas_barata,
+           first(name ORDER BY round(x, 9) DESC, name) AS ciudad_mas_cara
+    FROM (
+        SELECT {market}, month, ciudad_canonical AS name, mean({price}) AS x
+        FROM {rows} {WITH_CATALOG} WHERE is_zona_metropolitana IS FALSE
+        GROUP BY {market}, month, region, name)
+    GROUP BY {market}, month"""
+
+
 CITY_ID = "md5(estado_raw || '-' || ciudad_raw)"
 PRICE_ID = "md5(concat_ws('-', estado_raw, ciudad_raw, strftime(fecha, '%Y-%m-%d'), canal))"
 WITH_CATALOG = "JOIN city_catalog USING (estado_raw, ciudad_raw)"

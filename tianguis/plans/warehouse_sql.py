@@ -1,7 +1,7 @@
 """The results of the warehouse jobs in DuckDB SQL."""
 
 from tianguis.plans.catalog_sql import REGION_LIST
-from tianguis.plans.prepared_sql import CITY_ID, PREPARED, PRICE_ID, WITH_CATALOG
+from tianguis.plans.prepared_sql import CITY_ID, PREPARED, PRICE_ID, WITH_CATALOG, dispersion_of
 from tianguis.plans.staging_sql import STAGING_PRICES
 
 _LABELS = f"{CITY_ID} AS city_id, ciudad_canonical, estado_canonical, region"
@@ -26,20 +26,7 @@ SELECT {_LABELS}, inflation.* EXCLUDE (estado_raw, ciudad_raw, moved)
 FROM inflation LEFT {WITH_CATALOG}
 """
 
-MART_PRICE_DISPERSION = f"""
-WITH {PREPARED},
-pooled AS (
-    SELECT canal, month, ciudad_canonical AS name, mean(precio_kg) AS x
-    FROM staged {WITH_CATALOG} WHERE is_zona_metropolitana IS FALSE
-    GROUP BY canal, month, region, name)
-SELECT canal, month AS mes, count(DISTINCT name) AS n_ciudades, mean(x) AS precio_promedio,
-       min(x) AS precio_minimo, max(x) AS precio_maximo, precio_maximo - precio_minimo AS rango,
-       stddev_samp(x) AS desviacion_estandar,
-       desviacion_estandar / precio_promedio AS coeficiente_variacion,
-       first(name ORDER BY round(x, 9), name) AS ciudad_mas_barata,
-       first(name ORDER BY round(x, 9) DESC, name) AS ciudad_mas_cara
-FROM pooled GROUP BY canal, month
-"""
+MART_PRICE_DISPERSION = f"WITH {PREPARED} {dispersion_of('staged', 'precio_kg', 'canal')}"
 
 MART_CHANNEL_GAP = f"""
 WITH {PREPARED}

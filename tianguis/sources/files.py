@@ -66,8 +66,8 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        # A plain rename replaces a file in one step locally. HDFS has to be asked to.
-        if system.getUri().getScheme() != "file" and system.exists(location):
+        # A plain rename refuses to replace a file.
+        if system.exists(location):
             rename = getattr(self._hadoop, "Options$Rename")
             options = self._gateway.new_array(rename, 1)
             options[0] = rename.OVERWRITE
