@@ -1,4 +1,4 @@
-"""The other forms in which input tables can arrive. All files here are made up."""
+"""Reading input tables, in all the forms in which they arrive. All files here are made up."""
 
 import os
 from datetime import date, datetime
@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, html_page, price, rows_of
 from tianguis.plans import ingestion, staging
+from tianguis.session import TUNING
 from tianguis.sources.inputs import CITY_CATALOG
 from tianguis.streaming import store
 
@@ -19,6 +20,13 @@ CSV_HEADER = (
 )
 
 
+def test_reading_tunes_only_what_the_session_leaves_open(spark, small_dir):
+    session, chosen = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(chosen, "1g")
+    CITY_CATALOG.read(session, small_dir)
+    assert {key: session.conf.get(key) for key in TUNING} == TUNING | {chosen: "1g"}
+
+
 def test_archive_in_report_folders_takes_the_report_from_the_path(spark, tmp_path):
     folder = tmp_path / "raw_prices.parquet/anio=2024/mes=03/canal=autoservicios"
     folder.mkdir(parents=True)

@@ -7,39 +7,48 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No setting here changes a result: every job gives the same rows in any session.
-STARTUP_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-}
-SQL_DEFAULTS = {
+# These only affect speed: every job gives the same rows without them.
+TUNING = {
     # Split the hot keys of a join even when the next step has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Prices compress to a few bytes a row, so a small file or shuffle block is much work.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A task meets far more city-months than fit this small map, so most lookups would be wasted.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Room for a sketch of every channel and month before a task falls back to sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+}
+OWN_SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The standard type, which other readers of a release know to be in UTC.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``spark-submit`` supplies the master, and can override ``SQL_DEFAULTS``."""
+    """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("tianguis")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
+    return tuned(builder.config(map=OWN_SESSION_SETTINGS | (settings or {})).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session those ``TUNING`` settings that its owner has not set."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
