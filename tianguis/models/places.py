@@ -15,7 +15,8 @@ from tianguis.sources.scratch import checkpointed
 def suggest_spellings(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each unlisted city, the nearest name that its state's catalog has within two edits."""
     unlisted = checkpointed(staged.select(*CITY).distinct().join(catalog, CITY, "anti"))
-    entries = catalog.select(
+    states = unlisted.select("estado_raw").distinct()
+    entries = join_summary(catalog, states, ["estado_raw"], "semi").select(
         "estado_raw", F.col("ciudad_raw").alias("ciudad_sugerida"), "ciudad_canonical"
     )
     pairs = join_near_names(unlisted, "ciudad_raw", entries, "ciudad_sugerida", ["estado_raw"])
