@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, html_page, price, rows_of
+from tests.support import assert_same_rows, html_page, price, rows_of, write_inputs
+from tianguis.operators.checks import Between
 from tianguis.plans import ingestion, staging
 from tianguis.session import TUNING
-from tianguis.sources.inputs import CITY_CATALOG
+from tianguis.sources.inputs import CITY_CATALOG, RAW_PRICES
 from tianguis.streaming import store
 
 CSV_HEADER = (
@@ -38,6 +39,13 @@ def test_archive_in_report_folders_takes_the_report_from_the_path(spark, tmp_pat
     assert rows_of(staged) == [(date(2024, 3, 4), 2024, 3, "autoservicios")]
 
 
+def test_nan_is_rejected_although_the_statistics_of_its_file_omit_it(spark, tmp_path):
+    archive = [price("Cima", "2024-03-04", value) for value in (12.5, float("nan"))]
+    data_dir = write_inputs(tmp_path, raw_prices=archive)
+    assert rows_of(staging.staging_rejects(spark, data_dir).select("reason")) == [("missing",)]
+    assert Between("precio_kg", 1, 100).violations(RAW_PRICES.read(spark, data_dir)).count() == 1
+
+
 def test_catalog_as_csv_keeps_leading_zeros(spark, tmp_path):
     line = 'Llano,"Cima, la ""alta""",,Cima,01,01002,Sur,,FALSE\n'
     (tmp_path / "city_catalog.csv").write_text(CSV_HEADER + line)

@@ -43,7 +43,8 @@ def rejects(raw: DataFrame) -> DataFrame:
     """The rows that ``stage`` drops, as they came, with the ``reason``."""
     price = F.col("precio_kg")
     reason = F.when(is_missing(price), "missing").when(price < MIN_PRICE, "too_low")
-    return raw.where(price.isNull() | ~is_plausible(price)).select(
+    # NaN has to be named: Parquet statistics omit it, so the range alone could skip its rows.
+    return raw.where(is_missing(price) | ~is_plausible(price)).select(
         *("estado", "ciudad", "fecha", "canal", "precio_kg", "scraped_at", "source_url"),
         reason.otherwise("too_high").alias("reason"),
     )
