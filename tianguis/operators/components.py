@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.operators.joins import join_summary
-from tianguis.sources.scratch import stored
+from tianguis.sources.scratch import stored, superseding
 
 
 def group_by_shared_keys(memberships: DataFrame, node: str, key: str) -> DataFrame:
@@ -24,7 +24,7 @@ def group_by_shared_keys(memberships: DataFrame, node: str, key: str) -> DataFra
     spokes = join_summary(memberships, hubs, [key]).select(F.col(node).alias("high"), "low")
     edges = stored(spokes.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = stored(_small_star(_large_star(edges)))
+        edges = superseding(edges, _small_star(_large_star(edges)))
     return edges.select(F.col("high").alias(node), F.col("low").alias("root"))
 
 

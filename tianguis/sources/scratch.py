@@ -2,11 +2,16 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tianguis.sources.files import Files
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without naming one."""
@@ -45,5 +50,20 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet(path)
+    _STORED_AT[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` returned, once nothing will read them again."""
+    for table in tables:
+        Files(table.sparkSession).remove(_STORED_AT.pop(table))
+
+
+def superseding(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store a loop's next table, and discard the earlier one that it is computed from."""
+    table = stored(rows)
+    discard(earlier)
+    return table
