@@ -22,6 +22,8 @@ _SECRET_NAMES = """access_key api_key apikey auth auth_token client_secret crede
     passphrase passwd password private_key pwd secret secret_key signing_key token""".split()
 _HARMLESS_NAMES = """build checksum commit digest etag file hash id image integrity md5 order
     ref request_id revision serial sha1 sha256 trace_id uuid version""".split()
+_EVERYDAY_WORDS = """about after and are as at be but by call for from has here in is it not of on
+    or other our see that the then there this to use user was we were when with you your""".split()
 _ASSIGNMENTS = (
     *('{name} = "{}"', "{name}={}", "{name}: {}", '"{name}": "{}",', "export {name}='{}'"),
     *("--{name} {}", "?{name}={}&", "<{name}>{}</", "the {name} is {}", "{name} {}"),
@@ -34,7 +36,7 @@ _HARMLESS_PLACES = ("data:image/png;base64,{}", "Merge {} into", "image@sha256:{
 _BARE_PLACES = ("{}", "{}", "{}", "{},", "{}.", '"{}"', "({})")
 
 
-def starter_findings(spark: SparkSession, n: int = 6000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, n: int = 10_000, seed: int = 0) -> DataFrame:
     """``n`` findings with the columns of ``FINDINGS``, about two in five of them secrets."""
     random = Random(seed)
     return literal_rows(spark, FINDINGS, (_finding(random) for _ in range(n)))
@@ -74,7 +76,13 @@ def _word(random: Random) -> str:
 
 
 def _prose(random: Random, gap: str) -> str:
-    words = [_word(random) + random.choice([""] * 6 + [*",.éü"]) for _ in range(random.randint(0, 6))]
+    def word() -> str:
+        if (lot := random.random()) < 0.1:
+            return _look_alike(random)
+        stem = random.choice(_EVERYDAY_WORDS) if lot < 0.4 else _word(random)
+        return random.choice([stem] * 8 + [stem.title()]) + random.choice([""] * 12 + [*",.éü"])
+
+    words = [word() for _ in range(random.randint(0, 6))]
     return gap.join(words).upper() if random.random() < 0.05 else gap.join(words)
 
 
