@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tianguis.operators.html_tables import TableTooLarge, read_tables
+from tianguis.operators.html_tables import read_tables
 
 CELLS = st.text(max_size=6).map(lambda text: " ".join(text.split()))
 PRINTABLE_GRIDS = st.integers(1, 4).flatmap(
@@ -15,6 +15,16 @@ PRINTABLE_GRIDS = st.integers(1, 4).flatmap(
 FRAGMENTS = "<table>|</table>|<tr>|</tr>|<td|</td>|>|<!--|-->| rowspan=2| colspan=|\"|x|&|<"
 
 
+def grids_of(html: str) -> list[list[list]]:
+    return [
+        [
+            [text for text, width in zip(line, table.band_widths()) for _ in range(width)]
+            for line in table.lines()
+        ]
+        for table in read_tables(html)
+    ]
+
+
 @pytest.mark.parametrize(
     ("body", "grid"),
     [
@@ -30,16 +40,18 @@ FRAGMENTS = "<table>|</table>|<tr>|</tr>|<td|</td>|>|<!--|-->| rowspan=2| colspa
     ],
 )
 def test_sloppy_markup(body, grid):
-    assert read_tables(f"<table>{body}</table>") == [grid]
+    assert grids_of(f"<table>{body}</table>") == [grid]
 
 
 def test_page_that_breaks_off_inside_a_tag():
-    assert read_tables('<table><tr><td>a<td class="x') == [[["a"]]]
+    assert grids_of('<table><tr><td>a<td class="x') == [[["a"]]]
 
 
-def test_spans_cannot_exhaust_memory():
-    with pytest.raises(TableTooLarge):
-        read_tables("<table><tr>" + "<td colspan=1000>" * 1000 + "<tr>" * 1000)
+@pytest.mark.parametrize("digits", [4, 12, 5000])
+def test_table_is_measured_without_expanding_its_spans(digits):
+    (table,) = read_tables(f"<table><tr><td rowspan=2 colspan=1{'0' * digits}>x<td>y<tr><tr>")
+    assert table.size() == 3 * (10**digits + 1)
+    assert list(table.lines()) == [[*"xxxy"], [*"xxx", None], [None] * 4]
 
 
 @settings(database=None, deadline=None)
@@ -47,11 +59,11 @@ def test_spans_cannot_exhaust_memory():
 def test_any_grid_survives_a_trip_through_html(grid, cell_end):
     rows = ("<tr>" + "".join(f"<td>{escape(cell)}{cell_end}" for cell in row) for row in grid)
     expected = [[cell or None for cell in row] for row in grid]
-    assert read_tables(f"<table>{''.join(rows)}</table>") == [expected]
+    assert grids_of(f"<table>{''.join(rows)}</table>") == [expected]
 
 
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS.split("|")), max_size=40))
 def test_any_text_gives_rectangles(fragments):
-    for grid in read_tables("".join(fragments)):
+    for grid in grids_of("".join(fragments)):
         assert len({len(row) for row in grid}) <= 1

@@ -12,6 +12,7 @@ from tests.support import (
     at,
     data_files,
     html_page,
+    land,
     page,
     price,
     read_input,
@@ -19,6 +20,7 @@ from tests.support import (
     write_inputs,
 )
 from tianguis.domain import CHANNELS
+from tianguis.operators import html_tables
 from tianguis.plans import grids, ingestion
 from tianguis.sources.store import page_quarantine_table, price_store
 
@@ -126,10 +128,66 @@ def test_accepted_page_without_cities_empties_its_report(spark, tmp_path):
     assert rows_of(summary) == [(2025, 5, "tortillerias", 1, 10.0)]
 
 
-def test_page_of_endless_spans_is_set_aside(spark, tmp_path):
-    endless = "<table><tr>" + "<td colspan=1000>" * 1000 + "<tr>" * 1000
-    data_dir = write_inputs(tmp_path, price_pages=[page(1, endless)])
-    assert ingestion.page_quarantine(spark, data_dir).first().status == "too_large"
+def test_wide_spans_are_expanded_in_full_beside_a_small_table(spark, tmp_path):
+    huge = "<table><tr>" + "<td colspan=1000>" * 60 + "<tr>" * 999
+    pages = [
+        page(1, "<table><tr><td colspan=1500>x<td>y"),
+        page(2, f"<table><tr><td>small</table>{huge}"),
+        page(3, f"<table><tr><td colspan={10**12}>x</table><table><tr><td>small"),
+    ]
+    rows = ingestion.html_table_rows(spark, write_inputs(tmp_path, price_pages=pages))
+    shapes = rows.selectExpr("page_id", "array_size(cells)", "get(cells, 0)", "get(cells, 1500)")
+    assert_same_rows(
+        shapes.toDF(*"abcd").groupBy(*"abcd").count(),
+        [
+            (1, 1501, "x", "y", 1),
+            *((page_id, 1, "small", None, 1) for page_id in (2, 3)),
+            (2, 60_000, None, None, 1000),
+            (3, None, None, None, 1),
+        ],
+    )
+
+
+def test_page_of_endless_spans_is_judged_and_ingested_like_any_other(spark, tmp_path):
+    n = 10**15
+    endless = f"""{" " * 1000}<table><tr><td>Estado<td>Ciudad</table>
+        <table><tr><td colspan={9 * n}>Precios<tr><td>Estado<td>Ciudad<td colspan={4 * n}>2<td>4
+        <tr><td>Llano<td>Cima<td colspan={3 * n}>10<td colspan={n}>30<td>12"""
+    headless = "<table><tr>" + "<td colspan=1000>" * 1000 + "<tr>" * 1000
+    data_dir = write_inputs(tmp_path, price_pages=[page(1, endless), page(2, headless)])
+    verdicts = [row[-3:] for row in ingestion.page_quarantine(spark, data_dir).collect()]
+    assert_same_rows(verdicts, [("accepted", 1, 1), ("no_header", 0, None)])
+    stored = ingestion.ingest_backfill(spark, data_dir).select("fecha", "precio_kg")
+    assert_same_rows(stored, [(date(2025, 6, 2), 15.0), (date(2025, 6, 4), 12.0)])
+
+
+def test_grid_that_is_passed_on_in_many_parts_gives_the_same_store(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(html_tables, "BATCH_BYTES", 200)
+    pages = read_input(awkward_dir, "price_pages")
+    wanted = [p for p in pages if 2019 <= p["anio"] <= 2025 and p["canal"] in CHANNELS]
+    stored = ingestion.ingest_backfill(spark, awkward_dir)
+    assert_same_rows(stored, values(plain.store_rows(wanted)))
+    assert ingestion.page_quarantine(spark, awkward_dir).count() == len(pages)
+
+
+@pytest.mark.parametrize("n_files", [31, 32])
+def test_unordered_archive_gives_one_file_per_report(spark, tmp_path, n_files):
+    for number in range(n_files):
+        rows = [price(f"Villa {number}", date(2024, month, 1), 9.0) for month in range(1, 7)]
+        land(tmp_path, "raw_prices", rows)
+    land(tmp_path, "price_pages", [])
+    ingestion.ingest_latest_month(spark, str(tmp_path), out_dir=str(tmp_path))
+    assert len(data_files(tmp_path / "store")) == 6
+
+
+def test_scan_reflects_a_changed_archive(spark, tmp_path):
+    def scan(name: str, *days: str) -> list[tuple]:
+        data_dir = write_inputs(tmp_path / name, raw_prices=[price(name, d, 9.0) for d in days])
+        stored = ingestion.raw_store_scan(spark, data_dir, out_dir=str(tmp_path))
+        return sorted(rows_of(stored.select("ciudad", "mes")))
+
+    assert scan("Vieja", "2024-01-05", "2024-02-05") == [("Vieja", 1), ("Vieja", 2)]
+    assert scan("Nueva", "2024-02-05", "2024-03-05") == [("Nueva", 2), ("Nueva", 3)]
 
 
 @pytest.mark.parametrize(("strict", "cities"), [(False, ["Cima"]), (True, ["Cima", "Sierra"])])

@@ -1,51 +1,31 @@
 """Landed report pages: which of them can be used, and the daily prices that those hold."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tianguis.domain import SHEET
 from tianguis.operators import grids
-from tianguis.operators.html_tables import html_tables
-from tianguis.operators.ranking import first_per_group
+from tianguis.operators.page_grids import ACCEPTED, find_grids
 from tianguis.operators.windows import GroupWindow
 
 # The service answers a month without prices with a page of fewer bytes than this.
 MIN_PAGE_BYTES = 1000
-ACCEPTED = "accepted"
 PAGE = ["page_id", *SHEET, "scraped_at"]
 
 
 def inspect(pages: DataFrame) -> DataFrame:
-    """Give each page a ``status``, and find its ``grid``, the largest table, and that one's header.
+    """Give each page its ``n_bytes`` and ``status``, and find its grid, as ``find_grids`` does.
 
-    This is one pass without a shuffle, and no page can fail it. An accepted page goes on with its
-    grid and a rejected one with its ``html``.
+    This is one pass without a shuffle, and no page can fail it.
     """
-    n_bytes = F.octet_length("html").cast("bigint")
-    sizes = F.transform("tables", lambda t: F.zeroifnull(F.size(t) * F.array_size(F.get(t, 0))))
-    status = (
-        F.when(F.col("html").isNull(), "no_body")
-        .when(n_bytes < MIN_PAGE_BYTES, "too_small")
-        .when(F.col("tables").isNull(), "too_large")
-        .when(F.col("table_idx").isNull(), "no_table")
-        .when(F.col("header_idx").isNull(), "no_header")
-        .otherwise(ACCEPTED)
-    )
-    usable = F.col("status") == ACCEPTED
-    return (
-        pages.withColumn("tables", html_tables(F.when(n_bytes >= MIN_PAGE_BYTES, F.col("html"))))
-        .withColumn("table_idx", _index_of(sizes, F.array_max(sizes)))
-        .withColumn("grid", F.get("tables", F.col("table_idx")))
-        .withColumn("header_idx", _index_of(F.transform("grid", grids.is_header), F.lit(True)))
-        .withColumn("status", status)
-        .select(
-            *PAGE,
-            n_bytes.alias("n_bytes"),
-            *("status", "table_idx", "header_idx"),
-            F.when(usable, F.col("grid")).alias("grid"),
-            F.when(~usable, F.col("html")).alias("html"),
-        )
-    )
+    n_bytes = F.octet_length("html").cast("bigint").alias("n_bytes")
+    return find_grids(pages.select(*PAGE, n_bytes, "html"), MIN_PAGE_BYTES)
+
+
+def verdicts(inspected: DataFrame) -> DataFrame:
+    """One row for each page, without its contents."""
+    firsts = inspected.where(F.col("rows_before") == 0)
+    return firsts.select(*PAGE, "n_bytes", "status", "table_idx", "header_idx")
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
@@ -60,20 +40,20 @@ def rejected(inspected: DataFrame) -> DataFrame:
 
 
 def newest_per_sheet(pages: DataFrame) -> DataFrame:
-    """The last fetch of each sheet."""
-    return first_per_group(pages, SHEET, [F.desc("scraped_at"), F.desc("page_id")])
+    """All rows of the last fetch of each sheet. A task drops older ones before the shuffle."""
+    newest_first = Window.partitionBy(*SHEET).orderBy(F.desc("scraped_at"), F.desc("page_id"))
+    return pages.withColumn("nth", F.rank().over(newest_first)).where("nth = 1").drop("nth")
 
 
 def daily_prices(pages: DataFrame) -> DataFrame:
     """One row per accepted page, city and day, with the page's own columns as lineage."""
-    header = F.get("grid", F.col("header_idx"))
-    rows = pages.withColumn("days", grids.header_days(header, F.col("anio"), F.col("mes"))).select(
-        *PAGE, "header_idx", "days", F.posexplode("grid").alias("row_idx", "cells")
+    days = grids.header_days(F.col("header"), F.col("anio"), F.col("mes"))
+    rows = pages.withColumn("days", days).select(
+        *(*PAGE, "header_idx", "days", "widths", "rows_before"),
+        F.posexplode("rows").alias("nth", "cells"),
     )
-    # A page arrives as one value, so its rows fit one task and need no sections.
-    return grids.to_long(grids.assign_roles(rows, GroupWindow(PAGE, ["row_idx"])), PAGE)
-
-
-def _index_of(items: Column, item: Column) -> Column:
-    """The first place of an item, from 0, or null if it has none."""
-    return (F.nullifzero(F.array_position(items, item)) - 1).cast("int")
+    row_idx = F.col("header_idx") + 1 + F.col("rows_before") + F.col("nth")
+    rows = rows.withColumn("row_idx", row_idx).drop("rows_before", "nth")
+    # A page was parsed in one task, so its rows need no sections.
+    labelled = grids.assign_roles(rows, GroupWindow(PAGE, ["row_idx"]))
+    return grids.to_long(labelled, PAGE, weight=F.get("widths", F.col("col_idx")))

@@ -86,15 +86,18 @@ def day_cells(rows: DataFrame, columns: str, name: str) -> DataFrame:
     )
 
 
-def to_long(rows: DataFrame, grid: Sequence[str]) -> DataFrame:
+def to_long(rows: DataFrame, grid: Sequence[str], weight: Column | float = 1.0) -> DataFrame:
     """One ``precio_kg`` per grid, city and ``fecha``, from rows with a role and ``days``.
 
-    Cities and days that a grid repeats are averaged. A day without a number keeps its row, with a
-    null price, to record that the report had none.
+    Cities and days that a grid repeats are averaged, a cell counting for ``weight`` columns. A day
+    without a number keeps its row, with a null price, to record that the report had none.
     """
+    price = F.col("price")
+    mean = F.sum(price * weight) / F.sum(F.when(price.isNotNull(), weight))
     return (
         day_cells(rows.where(F.col("role") == "city"), "days", "fecha")
         .where(F.col("fecha").isNotNull())
+        .withColumn("price", plain_decimal(F.col("cell")))
         .groupBy(*grid, "estado", "ciudad", "fecha")
-        .agg(F.avg(plain_decimal(F.col("cell"))).alias("precio_kg"))
+        .agg(mean.alias("precio_kg"))
     )

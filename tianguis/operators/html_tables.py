@@ -2,20 +2,26 @@
 
 This is the only step of ingestion that runs in Python. It reads one page at a time, in Arrow
 batches, and copes with the sloppy markup of report generators.
+
+Spans let a small page describe any number of cells. So a table is measured without expanding it,
+and its rows are made one at a time and passed on in batches of bounded size.
 """
 
 import re
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from decimal import Decimal
 from html import unescape
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# HTML's own limit on a column span.
-MAX_COLSPAN = 1000
-# Spans let a small page describe more cells than a Spark row can hold.
-MAX_CELLS = 50_000_000
+# Rows are passed on once they take about so many bytes, of which a cell takes some by itself.
+BATCH_BYTES = 2**22
+CELL_BYTES = 16
+# Spark cannot represent a larger value.
+SPARK_VALUE_BYTES = 2**31
 
 _MARKUP = re.compile(
     r"""
@@ -28,39 +34,84 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_SPAN = re.compile(r"""["']?\s*\+?0*([1-9][0-9]{0,8})""")
-
-Grid = list[list[str | None]]
-_Cell = tuple[str, list[str]]
-
-
-@dataclass
-class _Table:
-    """A table being read. A cell is its attributes and the pieces of its text."""
-
-    rows: list[list[_Cell]] = field(default_factory=list)
-    in_row: bool = False
-
-
-class TableTooLarge(ValueError):
-    """A table's spans expand to more than ``MAX_CELLS`` cells."""
-
-
-def html_tables(html: Column) -> Column:
-    """A page's tables as arrays of rows of cells. Null if a table is too large to expand."""
-
-    @F.arrow_udf("array<array<array<string>>>")
-    def tables_of(pages: pa.Array) -> pa.Array:
-        tables = [_tables_or_none(page) for page in pages.to_pylist()]
-        return pa.array(tables, pa.list_(pa.list_(pa.list_(pa.string()))))
-
-    return tables_of(html)
-
-
-def read_tables(html: str) -> list[Grid]:
-    """The tables in order of their start tags, with spans expanded and short rows padded."""
-    tables: list[_Table] = []
-    open_tables: list[_Table] = []
+_SPAN = re.compile(r"""["']?\s*\+?0*([1-9][0-9]*)""")
+
+Line = list[str | None]
+# How many rows and columns a cell covers, and the pieces of its text.
+_Cell = tuple[int, int, list[str]]
+
+
+class Table:
+    """A table as it was written.
+
+    Neighbouring columns that no cell tells apart form one band. So a table has no more bands than
+    it has cells, whatever their spans.
+    """
+
+    def __init__(self) -> None:
+        self.rows: list[list[_Cell]] = []
+        self.in_row = False
+        self._edges: list[int] = []
+
+    def size(self) -> int:
+        """Rows times columns, as if the spans were expanded."""
+        return len(self.rows) * self._band_edges()[-1]
+
+    def band_widths(self) -> list[int]:
+        """The number of columns in each band. The first two columns are bands of their own."""
+        return [end - start for start, end in pairwise(self._band_edges())]
+
+    def lines(self) -> Iterator[Line]:
+        """Each row's text in each band. Spans end with the table, and short rows are padded."""
+        band_at = {edge: band for band, edge in enumerate(self._band_edges())}
+        for placed in self._placed():
+            line: Line = [None] * (len(band_at) - 1)
+            for start, end, _, texts in reversed(placed):
+                text = " ".join(unescape("".join(texts)).split()) or None
+                first, last = band_at[start], band_at[end]
+                line[first:last] = [text] * (last - first)
+            yield line
+
+    def _band_edges(self) -> list[int]:
+        if not self._edges:
+            ends = {0, *(cell[1] for placed in self._placed() for cell in placed)}
+            self._edges = sorted(ends.union(range(min(max(ends), 3))))
+        return self._edges
+
+    def _placed(self) -> Iterator[list[tuple[int, int, int, list[str]]]]:
+        """The cells that cover each row, with their first column, end column and end row."""
+        placed: list[tuple[int, int, int, list[str]]] = []
+        for index, row in enumerate(self.rows):
+            hanging = [cell for cell in reversed(placed) if cell[2] > index]
+            placed, column = [], 0
+            for down, across, texts in row:
+                while hanging and hanging[-1][0] <= column:
+                    placed.append(hanging.pop())
+                    column = max(column, placed[-1][1])
+                placed.append((column, column + across, index + down, texts))
+                column += across
+            placed += reversed(hanging)
+            yield placed
+
+
+def table_rows(pages: DataFrame) -> DataFrame:
+    """The ``table_idx``, ``row_idx`` and ``cells`` of every row in each ``page_id``'s ``html``.
+
+    A single row of over 2 GiB cannot exist in Spark. It stops nothing, and has null for its cells.
+    """
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(_expanded, in_batches(_sized_rows(batch)))
+
+    schema = "page_id bigint, table_idx int, row_idx int, cells array<string>"
+    return pages.select("page_id", "html").mapInArrow(extract, schema)
+
+
+def read_tables(html: str) -> list[Table]:
+    """The tables in order of their start tags."""
+    tables: list[Table] = []
+    open_tables: list[Table] = []
     cell_texts: list[str] | None = None
     # The next cell ends this one anyway, and nearly half of all tags are such ends.
     pieces = _MARKUP.split(html.replace("</td><td", "<td").replace("</TD><TD", "<TD"))
@@ -72,7 +123,7 @@ def read_tables(html: str) -> list[Grid]:
                     table.rows.append([])
                     table.in_row = True
                 cell_texts = []
-                table.rows[-1].append((attributes.lower(), cell_texts))
+                table.rows[-1].append((*_spans(attributes.lower()), cell_texts))
             case "/td" | "/th":
                 cell_texts = None
             case "tr" if open_tables:
@@ -81,7 +132,7 @@ def read_tables(html: str) -> list[Grid]:
             case "/tr" | "/thead" | "/tbody" | "/tfoot" if open_tables:
                 open_tables[-1].in_row, cell_texts = False, None
             case "table":
-                tables.append(_Table())
+                tables.append(Table())
                 open_tables.append(tables[-1])
                 cell_texts = None
             case "/table" if open_tables:
@@ -89,53 +140,62 @@ def read_tables(html: str) -> list[Grid]:
                 cell_texts = None
         if cell_texts is not None:
             cell_texts.append(text)
-    return [_expand(table.rows) for table in tables]
-
-
-def _tables_or_none(html: str | None) -> list[Grid] | None:
-    try:
-        return read_tables(html or "")
-    except TableTooLarge:
-        return None
-
-
-def _expand(rows: list[list[_Cell]]) -> Grid:
-    """Put each cell's text at every position that it covers. Spans end with the table."""
-    grid: Grid = []
-    width = 0
-    # The cells that reach down from earlier rows: by column, their last row and their text.
-    hanging: dict[int, tuple[int, str | None]] = {}
-    for index, row in enumerate(rows):
-        hanging = {column: cell for column, cell in hanging.items() if cell[0] >= index}
-        line: list[str | None] = []
-        for attributes, texts in row:
-            while len(line) in hanging:
-                line.append(hanging[len(line)][1])
-            text = " ".join(unescape("".join(texts)).split()) or None
-            if "span" not in attributes:
-                line.append(text)
-                continue
-            down, across = _spans(attributes)
-            _check_size(len(rows), len(line) + across)
-            if down > 1:
-                columns = range(len(line), len(line) + across)
-                hanging.update(dict.fromkeys(columns, (index + down - 1, text)))
-            line += [text] * across
-        for column in range(len(line), max(hanging, default=-1) + 1):
-            line.append(hanging[column][1] if column in hanging else None)
-        width = max(width, len(line))
-        _check_size(len(rows), width)
-        grid.append(line)
-    return [line + [None] * (width - len(line)) for line in grid]
-
-
-def _check_size(height: int, width: int) -> None:
-    if height * width > MAX_CELLS:
-        raise TableTooLarge
-
-
-def _spans(attributes: str) -> tuple[int, int]:
+    return tables
+
+
+def bytes_in(line: Line) -> int:
+    """About how much room these cells take."""
+    return CELL_BYTES * len(line) + sum(map(len, filter(None, line)))
+
+
+def in_batches(sized: Iterable[tuple[int, object]]) -> Iterator[list]:
+    """Gather items, each given with its size, in lists of about ``BATCH_BYTES``."""
+    batch, total = [], 0
+    for size, item in sized:
+        if batch and total + size > BATCH_BYTES:
+            yield batch
+            batch, total = [], 0
+        batch.append(item)
+        total += size
+    if batch:
+        yield batch
+
+
+def _sized_rows(pages: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+    for page_id, html in zip(pages["page_id"].to_pylist(), pages["html"]):
+        for table_idx, table in enumerate(read_tables(html.as_py() or "")):
+            widths = table.band_widths()
+            wide = [(band, width - 1) for band, width in enumerate(widths) if width > 1]
+            for row_idx, line in enumerate(table.lines()):
+                size = bytes_in(line) + sum(n * bytes_in([line[band]]) for band, n in wide)
+                cells = (line, widths) if size < SPARK_VALUE_BYTES else None
+                yield CELL_BYTES + size, (page_id, table_idx, row_idx, cells)
+
+
+def _expanded(rows: list[tuple]) -> pa.RecordBatch:
+    page_ids, table_indices, row_indices, cells = zip(*rows)
+    lines, widths = zip(*(row or ([], []) for row in cells))
+    texts = pa.array([text for line in lines for text in line], pa.string())
+    repeats = np.array([width for row in widths for width in row], np.int64)
+    offsets = pa.array(np.cumsum([0, *map(sum, widths)]), pa.int32())
+    repeated = texts.take(np.repeat(np.arange(len(texts), dtype=np.int32), repeats))
+    return pa.record_batch(
+        {
+            "page_id": pa.array(page_ids, pa.int64()),
+            "table_idx": pa.array(table_indices, pa.int32()),
+            "row_idx": pa.array(row_indices, pa.int32()),
+            "cells": pa.ListArray.from_arrays(
+                offsets, repeated, mask=pa.array([row is None for row in cells])
+            ),
+        }
+    )
+
+
+def _spans(attributes: str) -> tuple[int, ...]:
     """How many rows and columns a cell covers. Anything but a positive number means 1."""
+    if "span" not in attributes:
+        return 1, 1
     values = dict(reversed(_ATTRIBUTE.findall(attributes)))
-    down, across = (_SPAN.match(values.get(name, "")) for name in ("rowspan", "colspan"))
-    return int(down[1]) if down else 1, min(int(across[1]), MAX_COLSPAN) if across else 1
+    matches = (_SPAN.match(values.get(name, "")) for name in ("rowspan", "colspan"))
+    # By itself, int refuses a number of thousands of digits.
+    return tuple(int(Decimal(match[1])) if match else 1 for match in matches)

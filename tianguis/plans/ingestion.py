@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tianguis.domain import CHANNEL_CODES, CHANNELS, REPORT, SHOPS
 from tianguis.models import backfill, pages
-from tianguis.operators.html_tables import html_tables
+from tianguis.operators.html_tables import table_rows
+from tianguis.plans.standing import standing_store
 from tianguis.session import run_together
 from tianguis.sources.inputs import PRICE_PAGES, RAW_PRICES
 from tianguis.sources.scratch import checkpointed, output_root
@@ -15,16 +16,16 @@ from tianguis.sources.store import price_store, quarantine_pages
 from tianguis.sources.tables import Partition
 
 
-def _ingest(landed: DataFrame, root: str, archive: DataFrame | None = None) -> list[Partition]:
+def _ingest(landed: DataFrame, root: str, archive_in: str | None = None) -> list[Partition]:
     """Put pages into the store under ``root``, and return the reports that they replaced.
 
     Each page is parsed once. A bad one goes to the quarantine and stops nothing. Every report with
-    an accepted page is replaced whole, by the newest accepted page of each of its sheets. A store
-    that has not been given the ``archive`` yet gets it first.
+    an accepted page is replaced whole, by the newest accepted page of each of its sheets. If the
+    folder ``archive_in`` has an archive, a store that has not been given it yet gets it first.
     """
     spark = landed.sparkSession
     store = price_store(spark, root)
-    seed = [] if archive is None else [lambda: store.seed(archive)]
+    seed = [lambda: standing_store(spark, archive_in, root)] if archive_in else []
     inspected, *_ = run_together(spark, lambda: checkpointed(pages.inspect(landed)), *seed)
     accepted = pages.accepted(inspected)
     reports = store.partitions_of(accepted)
@@ -67,10 +68,9 @@ def ingest_backfill(
 def ingest_latest_month(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the latest month's pages on top of the archive, and return the rows written."""
+    """Ingest the latest month's pages into the store, and return the rows written."""
     root = output_root(spark, out_dir)
-    archive = RAW_PRICES.read(spark, data_dir, spread=True)
-    reports = _ingest(_latest_month_pages(spark, data_dir), root, archive)
+    reports = _ingest(_latest_month_pages(spark, data_dir), root, data_dir)
     return price_store(spark, root).read(reports)
 
 
@@ -90,8 +90,7 @@ def ingest_single_partition(
         raise ValueError(f"Unknown channel {channel!r}; choose from {', '.join(CHANNEL_CODES)}")
     root = output_root(spark, out_dir)
     wanted = (F.col("anio") == year) & (F.col("mes") == month) & (F.col("canal") == channel)
-    archive = RAW_PRICES.read(spark, data_dir, spread=True)
-    _ingest(_landed(spark, data_dir).where(wanted), root, archive)
+    _ingest(_landed(spark, data_dir).where(wanted), root, data_dir)
     reports = price_store(spark, root).read().groupBy(*REPORT)
     return reports.agg(F.count("*").alias("n_rows"), F.avg("precio_kg").alias("precio_medio"))
 
@@ -100,15 +99,12 @@ def page_quarantine(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """Judge every landed page, set the unusable ones aside, and return each page's status."""
     inspected = checkpointed(pages.inspect(_landed(spark, data_dir)))
     quarantine_pages(pages.rejected(inspected), output_root(spark, out_dir))
-    return inspected.select("page_id", *REPORT, "n_bytes", "status", "table_idx", "header_idx")
+    return pages.verdicts(inspected).drop("source_url", "scraped_at")
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the rows of every table of every page, with spans expanded."""
-    landed = _landed(spark, data_dir).dropna(subset="html")
-    tables = F.posexplode(html_tables(F.col("html"))).alias("table_idx", "rows")
-    rows = F.posexplode("rows").alias("row_idx", "cells")
-    return landed.select("page_id", tables).select("page_id", "table_idx", rows)
+    return table_rows(_landed(spark, data_dir).dropna(subset="html"))
 
 
 def backfill_plan(
@@ -141,7 +137,10 @@ def raw_store_scan(
     channel: str = SHOPS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Lay the archive out in report folders, and read just one year of one channel back."""
-    store = price_store(spark, output_root(spark, out_dir))
-    store.seed(RAW_PRICES.read(spark, data_dir, spread=True))
+    """Lay the archive out in report folders, and read just one year of one channel back.
+
+    Every run writes this copy anew. It lies under ``archive``, apart from what was ingested.
+    """
+    store = price_store(spark, f"{output_root(spark, out_dir)}/archive")
+    store.replace(RAW_PRICES.read(spark, data_dir), store.folders())
     return store.read((y, m, c) for y, m, c in store.folders() if (y, c) == (year, channel))
