@@ -4,7 +4,8 @@ import pytest
 
 from tests.support import assert_matches_sql, price, sql_of, write_inputs
 from tianguis.jobs import JOBS
-from tianguis.sources.releases import latest_release, new_release
+from tianguis.sources.files import Files
+from tianguis.sources.releases import draft_release, latest_release, new_release
 
 
 @pytest.fixture
@@ -17,14 +18,28 @@ def mounted(spark, tmp_path):
     spark.conf.unset(link)
 
 
-def test_pointer_moves_to_each_new_release(spark, tmp_path, mounted):
+def test_each_new_release_takes_the_fixed_path(spark, tmp_path, mounted):
+    files = Files(spark)
     for root in f"{tmp_path}/local", f"{mounted}/remote":
         with pytest.raises(FileNotFoundError):
             latest_release(spark, root)
-        for _ in range(2):
+        releases = {}
+        for text in "first", "second":
             with new_release(spark, root) as folder:
-                pass
-            assert latest_release(spark, root).folder == folder
+                files.write_text(f"{folder}/note", text)
+            assert files.read_text(f"{root}/latest/note") == text
+            releases[text] = latest_release(spark, root)
+        assert files.read_text(f"{releases['first'].folder}/note") == "first"
+
+
+def test_release_is_put_back_after_a_death_between_the_two_renames(spark, tmp_path):
+    with new_release(spark, str(tmp_path)):
+        pass
+    release = latest_release(spark, str(tmp_path))
+    Files(spark).move(release.folder, f"{tmp_path}/releases/{release.id}")
+    assert latest_release(spark, str(tmp_path)) == release
+    draft_release(spark, str(tmp_path))
+    assert (tmp_path / "latest/_RELEASE").read_text() == release.id
 
 
 @pytest.mark.parametrize("name", ["partition_replace", "fact_upsert", "stream_partition_refresh"])

@@ -11,7 +11,6 @@ from py4j.protocol import Py4JJavaError
 from tests.support import assert_same_rows, html_page, price, rows_of, write_inputs
 from tianguis.operators.checks import Between
 from tianguis.plans import ingestion, staging
-from tianguis.session import TUNING
 from tianguis.sources.inputs import CITY_CATALOG, RAW_PRICES
 from tianguis.streaming import store
 
@@ -21,11 +20,11 @@ CSV_HEADER = (
 )
 
 
-def test_reading_tunes_only_what_the_session_leaves_open(spark, small_dir):
-    session, chosen = spark.newSession(), "spark.sql.files.maxPartitionBytes"
-    session.conf.set(chosen, "1g")
-    CITY_CATALOG.read(session, small_dir)
-    assert {key: session.conf.get(key) for key in TUNING} == TUNING | {chosen: "1g"}
+def test_jobs_leave_the_callers_session_as_it_is(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    ingestion.ingest_backfill(session, small_dir).count()
+    assert session.conf.getAll == before
 
 
 def test_archive_in_report_folders_takes_the_report_from_the_path(spark, tmp_path):

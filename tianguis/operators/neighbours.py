@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tianguis.operators.joins import join_summary
-from tianguis.sources.scratch import stored
+from tianguis.sources.scratch import stored, superseding
 
 CELL_SIZE = 2048
 QUARTILES = [0.25, 0.5, 0.75]
@@ -76,7 +76,8 @@ def _place_in_cells(
         # A crowded cell holds enough neighbours, so nobody in it has to look beyond its diagonal.
         moved = _descend(placed, splits, F.lit(0.0))
         moved = moved.withColumn("radius", F.least("radius", F.col("diagonal") * SLACK))
-        placed = stored(moved.select(*placed.columns))
+        moved = moved.select(*placed.columns)
+        placed = superseding(placed, moved) if len(levels) > 1 else stored(moved)
     return placed, levels
 
 

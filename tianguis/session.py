@@ -7,20 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed: every job gives the same rows without them.
-TUNING = {
+# Every job gives the same rows without these, and none changes a session that it is handed.
+SETTINGS = {
     # Split the hot keys of a join even when the next step has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Prices compress to a few bytes a row, so a small file or shuffle block is much work.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A task meets far more city-months than fit this small map, so most lookups would be wasted.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Room for a sketch of every channel and month before a task falls back to sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-}
-OWN_SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -41,15 +35,7 @@ def build_session(
     builder = SparkSession.builder.appName("tianguis")
     if master:
         builder = builder.master(master)
-    return tuned(builder.config(map=OWN_SESSION_SETTINGS | (settings or {})).getOrCreate())
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session those ``TUNING`` settings that its owner has not set."""
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -76,6 +76,23 @@ class Files:
         elif not system.rename(draft, location):
             raise OSError(f"Could not move {draft} to {path}")
 
+    def move(self, path: str, target: str) -> None:
+        """Rename a file or folder to a path that is free."""
+        system, destination = self._resolve(target)
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(self._resolve(path)[1], destination):
+            raise OSError(f"Could not move {path} to {target}")
+
+    def swap(self, new: str, path: str, shelf: str) -> None:
+        """Move a new folder to ``path``. What is there goes to ``shelf``, and back on a failure."""
+        if self.exists(path):
+            self.move(path, shelf)
+        try:
+            self.move(new, path)
+        finally:
+            if not self.exists(path) and self.exists(shelf):
+                self.move(shelf, path)
+
     def remove(self, path: str) -> None:
         """Remove a file or folder that the caller has just made."""
         system, location = self._resolve(path)

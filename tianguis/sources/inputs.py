@@ -2,7 +2,6 @@
 
 A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. Failing that, the
 catalog may be ``city_catalog.csv``, and the pages may be a folder ``price_pages`` of saved files.
-Reading a table also gives the session the tuning that these tables need, where it has none.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tianguis.domain import REPORT
-from tianguis.session import tuned
 from tianguis.sources.files import Files
 from tianguis.sources.formats import CSV, PAGE_FILES, PARQUET, Format
 
@@ -28,7 +26,8 @@ class Input:
     """An input table. The day priced arrives as a midnight timestamp and is read as a date.
 
     A few files of under ``small_bytes`` have too few row groups to give every core one. Where the
-    work per row is costly, such a table is shuffled by ``spread_by`` first. A larger one never is.
+    work per row is costly, such a table is shuffled by ``spread_by`` first. That only shares out
+    the work: a store is laid out by a shuffle of its own, at every size.
     """
 
     name: str
@@ -37,10 +36,13 @@ class Input:
     small_bytes: int = 16 * MIB
     other_format: Format | None = None
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        return Files(spark).exists(self._locate(spark, data_dir)[0])
+
     def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
         """The whole table. ``spread`` says that costly work per row follows."""
         path, form = self._locate(spark, data_dir)
-        rows = _dated(form.load(tuned(spark).read, path, self.schema))
+        rows = _dated(form.load(spark.read, path, self.schema))
         return self._spread_if_small(rows, path) if spread else rows
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
@@ -52,7 +54,7 @@ class Input:
         # A file stream refuses a single file, but takes a pattern that matches one.
         source = f"{path[:-1]}[{path[-1]}]" if Files(spark).is_file(path) else path
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": MAX_FILE_AGE}
-        rows = form.load(tuned(spark).readStream.options(**options), source, self.schema)
+        rows = form.load(spark.readStream.options(**options), source, self.schema)
         if "fecha" in rows.columns:
             rows = _dated(rows.withColumn("priced_at", F.col("fecha")))
         return self._spread_if_small(rows, path)

@@ -1,20 +1,22 @@
-"""Published releases: complete sets of Parquet datasets behind one stable pointer.
+"""Published releases: complete sets of Parquet datasets, the latest always at the same path.
 
-``<root>/releases/<id>/<dataset>`` holds the data, and the one-line file ``<root>/releases/LATEST``
-names the current id. The pointer moves last, so readers see the old release or the new, whole.
+``<root>/latest/<dataset>`` is plain Parquet for any reader. A release is written under
+``<root>/releases/<id>``, trades places with the latest once it is whole, and goes back there when a
+newer one comes. So the fixed path never shows part of a release, or parts of two.
+
+The one-line file ``<root>/releases/LATEST`` names the current id. Should a job die between the two
+renames, that file leads to the previous release, and the next job puts it back.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tianguis.sources.files import Files
 from tianguis.sources.inputs import CITY_CATALOG
-from tianguis.sources.tables import read_table
+from tianguis.sources.tables import new_id, read_table
 
 _CITY_LABELS = "city_id string, ciudad_canonical string, estado_canonical string, region string"
 
@@ -41,10 +43,17 @@ DATASETS = {
 
 @dataclass(frozen=True)
 class Release:
-    """One release of the warehouse. It stays the same when a newer one is published."""
+    """One release. It can still be read after a newer one is published, but must be read anew."""
 
     spark: SparkSession
-    folder: str
+    root: str
+    id: str
+
+    @property
+    def folder(self) -> str:
+        """Where it is now."""
+        is_latest = _id_at_fixed_path(self.spark, self.root) == self.id
+        return f"{self.root}/latest" if is_latest else f"{self.root}/releases/{self.id}"
 
     def read(self, dataset: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{dataset}", DATASETS[dataset])
@@ -54,24 +63,47 @@ class Release:
         for dataset in DATASETS:
             self.read(dataset).createOrReplaceTempView(dataset)
 
+    def publish(self) -> None:
+        """Make this draft the latest release."""
+        files, draft = Files(self.spark), self.folder
+        files.write_text(f"{draft}/_RELEASE", self.id)
+        if previous := _id_at_fixed_path(self.spark, self.root):
+            files.write_text(_pointer(self.root), previous)
+        files.swap(draft, f"{self.root}/latest", f"{self.root}/releases/{previous or new_id()}")
+        files.write_text(_pointer(self.root), self.id)
+
+
+def draft_release(spark: SparkSession, root: str) -> Release:
+    """A release with no datasets yet, which no reader finds until it is published."""
+    files = Files(spark)
+    if has_release(spark, root) and not files.exists(f"{root}/latest"):
+        latest_release(spark, root).publish()
+    return Release(spark, root, new_id())
+
 
 @contextmanager
 def new_release(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield a folder to write datasets to. It becomes the latest release if the block succeeds."""
-    release_id = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
-    yield f"{root}/releases/{release_id}"
-    Files(spark).write_text(_pointer(root), release_id)
+    draft = draft_release(spark, root)
+    yield draft.folder
+    draft.publish()
 
 
 def has_release(spark: SparkSession, root: str) -> bool:
-    return Files(spark).exists(_pointer(root))
+    return Files(spark).exists(_pointer(root)) or _id_at_fixed_path(spark, root) is not None
 
 
 def latest_release(spark: SparkSession, root: str) -> Release:
     """The release that was last published under ``root``."""
     if not has_release(spark, root):
         raise FileNotFoundError(f"No release has been published under {root}")
-    return Release(spark, f"{root}/releases/{Files(spark).read_text(_pointer(root)).strip()}")
+    release_id = _id_at_fixed_path(spark, root) or Files(spark).read_text(_pointer(root)).strip()
+    return Release(spark, root, release_id)
+
+
+def _id_at_fixed_path(spark: SparkSession, root: str) -> str | None:
+    files, label = Files(spark), f"{root}/latest/_RELEASE"
+    return files.read_text(label) if files.exists(label) else None
 
 
 def _pointer(root: str) -> str:

@@ -1,6 +1,8 @@
 """Parquet tables that are replaced whole, or folder by folder."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, datetime
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -12,9 +14,9 @@ from tianguis.sources.files import Files
 from tianguis.sources.literals import as_struct, literal_rows
 from tianguis.sources.scratch import checkpointed
 
-FEW_PARTITIONS = 16
-MAX_PARTITIONS = 100_000
 EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Beside a table, this folder keeps what newer writes have put out of use.
+SUPERSEDED = "_superseded"
 # What Parquet would record in vain takes a quarter of the time to write the price tables.
 PARQUET_OPTIONS = {
     "parquet.column.statistics.enabled#source_url": "false",
@@ -25,6 +27,11 @@ PARQUET_OPTIONS = {
 Partition = tuple[int | str, ...]
 
 
+def new_id() -> str:
+    """A name that no earlier one equals, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet table with its columns in the declared order, partition columns included."""
     schema = as_struct(schema)
@@ -32,29 +39,41 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 
 def write_table(
-    rows: DataFrame, root: str, name: str, partition_by: Sequence[str] | None = None
+    rows: DataFrame,
+    root: str,
+    name: str,
+    partition_by: Sequence[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Write the table ``name`` under ``root`` in place of an earlier build, and read it back."""
-    path = f"{root}/{name}"
-    _overwriting(rows).parquet(path, partitionBy=partition_by)
-    return read_table(rows.sparkSession, path, rows.schema)
+    """Write the table ``name`` under ``root`` in place of an earlier build, and read it back.
 
-
-def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that each folder gets few files, while many tasks share a large one."""
-    return rows.hint("rebalance", *partition_by)
+    The rows go beside the table first, so a write that fails leaves the earlier build as it was.
+    """
+    files, path, edition = Files(rows.sparkSession), f"{root}/{name}", new_id()
+    draft = f"{root}/_draft-{edition}"
+    try:
+        writer = rows.write.options(**PARQUET_OPTIONS, **options or {})
+        writer.parquet(draft, partitionBy=partition_by)
+        files.swap(draft, path, f"{root}/{SUPERSEDED}/{name}/{edition}")
+    finally:
+        files.remove(draft)
+    return read_table(rows.sparkSession, path, rows.schema)
 
 
-def _overwriting(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**PARQUET_OPTIONS, partitionOverwriteMode="static")
+def bucket_of(columns: Sequence[str], n_buckets: int) -> Column:
+    """A number below ``n_buckets`` that depends only on these columns."""
+    return F.pmod(F.xxhash64(*columns), n_buckets).cast("int")
 
 
 class PartitionedTable:
     """A table in folders such as ``anio=2024/mes=03``, for one writer at a time.
 
     Partition columns are integers or text, and never null. Their values come from the folder
-    names, whatever the files hold. Every write is Spark's dynamic partition overwrite: a folder is
-    swapped whole or not at all, and a write that was stopped can be run again.
+    names, whatever the files hold. Rows are always shuffled by folder, so that each gets few files
+    however they arrive, while many tasks share a large one.
+
+    A write that was stopped can be run again. One that depends on the rows that it replaces goes
+    to a journal first, and every later write begins by finishing any journal that is pending.
     """
 
     def __init__(
@@ -66,17 +85,17 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self._files = Files(spark)
 
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
+
+    def is_seeded(self) -> bool:
+        return self._files.exists(f"{self.path}/_SEEDED")
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the others."""
         if partitions is None:
-            paths = [self.path] if self._files.exists(self.path) else []
-        else:
-            paths = self._folders_of(partitions)
-        if not paths:
-            return literal_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        # Spark stores an empty text in the folder for nulls.
-        return rows.fillna("", self.partition_by).select(*self.schema.names)
+            return self._read([self.path] if self.exists() else [])
+        return self._read(self._folders_of(partitions))
 
     def folders(self) -> dict[Partition, str]:
         """The stored partitions and their paths."""
@@ -84,90 +103,134 @@ class PartitionedTable:
         return {self._partition_at(folder): folder for folder in self._files.glob(pattern)}
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions into which the rows fall."""
-        found = rows.select(*self.partition_by).distinct().take(MAX_PARTITIONS + 1)
-        if len(found) > MAX_PARTITIONS:
-            raise ValueError(f"More than {MAX_PARTITIONS} values of {self.partition_by}")
-        return [tuple(row) for row in found]
+        """The partitions into which the rows fall, which are no more than the table's folders."""
+        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
-    def seed(self, rows: DataFrame) -> None:
-        """Load a table's starting rows, once. Partitions that are already stored are kept.
+    def within(self, rows: DataFrame, partitions: Iterable[Partition], how="semi") -> DataFrame:
+        """The rows that fall into these partitions, or with ``anti`` the others."""
+        keys = StructType([self.schema[name] for name in self.partition_by])
+        return rows.join(literal_rows(self.spark, keys, partitions), self.partition_by, how)
 
-        This bulk load does not shuffle. Pass rows through ``by_folder`` first unless they come
-        roughly partition by partition, as an archive in order of arrival does.
-        """
-        marker = f"{self.path}/_SEEDED"
-        if self._files.exists(marker):
+    def seed(self, rows: DataFrame) -> None:
+        """Load a table's starting rows, once. Partitions that are already stored are kept."""
+        self.recover()
+        if self.is_seeded():
             return
         if present := self.folders():
-            keys = StructType([self.schema[name] for name in self.partition_by])
-            rows = rows.join(literal_rows(self.spark, keys, present), self.partition_by, "anti")
+            rows = self.within(rows, present, "anti")
         self._write(rows)
-        self._files.touch(marker)
+        self._files.touch(f"{self.path}/_SEEDED")
 
-    def replace(self, rows: DataFrame, partitions: Sequence[Partition] = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace, each one whole, the partitions into which the rows fall.
 
-        If these are known, name them. A named partition without any row is then emptied, and if
-        there are few, every task can write to all of them without a shuffle.
+        Any of the named ``partitions`` that gets no row is emptied.
         """
-        folders = self._folders_of(partitions)
-        old_files = [self._files.any_match(f"{folder}/*.parquet") for folder in folders]
-        few = 0 < len(partitions) <= FEW_PARTITIONS
-        self._write(rows if few else by_folder(rows, self.partition_by))
-        for folder, old_file in zip(folders, old_files):
-            if old_file and self._files.exists(old_file):
-                _overwriting(self.read([]).drop(*self.partition_by)).parquet(folder)
+        self.recover()
+        self._replace(rows, partitions)
 
     def update(
         self, partitions: Sequence[Partition], rewrite: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace some partitions by ``rewrite`` of their rows, which must be idempotent.
 
-        Spark drops an old folder before it moves the new one in, so a stop in between would lose
-        rows that exist nowhere else. The new rows therefore go to a journal first, and the next
-        update finishes any journal that is still pending.
+        Spark drops an old folder before it moves the new one in, so without the journal a stop in
+        between would lose rows that exist nowhere else.
         """
-        self._finish_pending()
-        if not self._folders_of(partitions):
-            self.replace(rewrite(self.read([])), partitions)
+        self.recover()
+        if not (folders := self._folders_of(partitions)):
+            self._write(rewrite(self.read([])))
             return
-        journal = f"{self.path}_journal/{uuid4().hex}"
-        rewrite(self.read(partitions)).write.options(**PARQUET_OPTIONS).parquet(journal)
-        self._files.touch(f"{journal}/_WRITTEN")
-        self._apply(journal, partitions)
-        self._files.remove(journal)
+        writer = rewrite(self._read(folders)).write.options(**PARQUET_OPTIONS)
+        self._through_journal(writer, {"partitions": partitions})
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> list[Partition]:
         """Set the partitions of the changes to ``combine(stored, changes)``, and return them."""
-        if not self._files.exists(self.path):
-            self.replace(combine(self.read([]), changes))
+        if not self.exists():
+            self._write(combine(self.read([]), changes))
             return list(self.folders())
         changes = checkpointed(changes)
         touched = self.partitions_of(changes)
         self.update(touched, lambda rows: combine(rows, changes))
         return touched
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows, in place of stored ones with the same key and partition."""
-        self.merge(rows, lambda old, new: old.join(new, list(key), "anti").unionByName(new))
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[Partition]:
+        """Add the rows, in place of stored ones with the same key, and return their partitions."""
+        return self.merge(rows, lambda old, new: old.join(new, list(key), "anti").unionByName(new))
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, n_files: int) -> None:
+        """Put the rows in place of the stored ones of some groups, rewriting only those files.
 
-    def _finish_pending(self) -> None:
+        ``groups`` has the partition columns and those that tell the groups apart. What is written
+        to a folder is dealt by group into ``n_files``, so that a later call rewrites little.
+        """
+        self.recover()
+        stored = self.read(self.partitions_of(groups)).withColumn("file", F.input_file_name())
+        holding = stored.select(*groups.columns, "file").distinct().join(groups, groups.columns)
+        stale = [unquote(row.file) for row in holding.select("file").distinct().collect()]
+        rows = self._read(stale).join(groups, groups.columns, "anti").unionByName(rows)
+        dealt = rows.withColumn("file", bucket_of(groups.columns, n_files))
+        self._through_journal(self._writer(dealt, "file"), {"stale": stale})
+
+    def recover(self) -> None:
+        """Finish a write that was stopped after its journal was complete."""
         for marker in self._files.glob(f"{self.path}_journal/*/_WRITTEN"):
             journal = marker.removesuffix("/_WRITTEN")
             if not self._files.exists(f"{journal}/_APPLIED"):
-                self._apply(journal)
+                self._apply(journal, json.loads(self._files.read_text(marker) or "{}"))
+
+    def _through_journal(self, writer: DataFrameWriter, intent: dict) -> None:
+        journal = f"{self.path}_journal/{new_id()}"
+        writer.parquet(journal)
+        self._files.write_text(f"{journal}/_WRITTEN", json.dumps(intent))
+        self._apply(journal, intent)
+        self._files.remove(journal)
 
-    def _apply(self, journal: str, partitions: Sequence[Partition] = ()) -> None:
-        self.replace(read_table(self.spark, journal, self.schema), partitions)
+    def _apply(self, journal: str, intent: dict) -> None:
+        if "stale" in intent:
+            self._move_files(journal, intent["stale"])
+        else:
+            rows = read_table(self.spark, journal, self.schema)
+            self._replace(rows, map(tuple, intent.get("partitions", ())))
         self._files.touch(f"{journal}/_APPLIED")
 
+    def _move_files(self, journal: str, stale: Iterable[str]) -> None:
+        depth = len(self.partition_by)
+        for path in self._files.glob(f"{journal}/{'*/' * depth}file=*/*.parquet"):
+            *folders, number, name = path.split("/")[-depth - 2 :]
+            name = name.replace("part", f"part-{number.removeprefix('file=')}", 1)
+            self._files.move(path, "/".join([self.path, *folders, name]))
+        root, table = self.path.rsplit("/", 1)
+        for path in filter(self._files.exists, stale):
+            steps = path.split("/")[-depth - 1 :]
+            self._files.move(path, "/".join([root, SUPERSEDED, table, *steps]))
+
+    def _replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        folders = self._folders_of(partitions)
+        old_files = [self._files.any_match(f"{folder}/*.parquet") for folder in folders]
+        self._write(rows)
+        for folder, old_file in zip(folders, old_files):
+            if old_file and self._files.exists(old_file):
+                self.read([]).drop(*self.partition_by).write.parquet(folder, mode="overwrite")
+
     def _write(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
+    def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
+        layout = [*self.partition_by, *subfolders]
         names = {name: self._folder_name(name) for name in self.partition_by}
-        writer = _overwriting(rows.select(*self.schema.names).withColumns(names))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=[*names])
+        rows = rows.select(*self.schema.names, *subfolders).hint("rebalance", *layout)
+        return rows.withColumns(names).write.options(**PARQUET_OPTIONS).partitionBy(*layout)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        # Spark stores an empty text in the folder for nulls.
+        return rows.fillna("", self.partition_by).select(*self.schema.names)
 
     def _folders_of(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = set(partitions)
