@@ -179,6 +179,21 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def metric_of(rows: DataFrame, kind: str, metric: str) -> int:
+    """Collect the rows, and sum a metric over the plan's nodes whose name starts with ``kind``."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(kind) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files under a folder. Every write gives its files new names."""
     return set(Path(folder).rglob("part-*.parquet"))

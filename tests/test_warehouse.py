@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, time
 
+import duckdb
 import pytest
 
 from tests import plain_ingestion as plain
@@ -10,16 +11,25 @@ from tests.support import (
     assert_same_rows,
     data_files,
     entry,
+    html_page,
+    land,
+    metric_of,
+    page,
     price,
     read_input,
+    rows_of,
+    run_sql,
     write_inputs,
 )
 from tianguis.domain import CHANNELS
 from tianguis.jobs import JOBS
 from tianguis.plans import (
     build,
+    catalog,
+    catalog_sql,
     dashboard,
     dashboard_sql,
+    ingestion,
     reports,
     reports_sql,
     warehouse,
@@ -170,3 +180,73 @@ def test_scheduled_run_that_is_restarted_equals_a_fresh_build(
     assert_matches_sql(gaps, warehouse_sql.MART_CHANNEL_GAP, refreshed_dir)
     results = spark.read.parquet(f"{tmp_path}/warehouse/quality_results")
     assert_matches_sql(results, warehouse_sql.QUALITY_SUITE, refreshed_dir)
+
+
+def test_backfill_gate_and_report_need_no_archive_and_pick_up_catalog_edits(spark, tmp_path):
+    html = html_page(["Estado", "Ciudad", "2"], ["Llano", "Cima", "20"])
+    land(tmp_path, "price_pages", [page(1, html)])
+    land(tmp_path, "city_catalog", [])
+    land(tmp_path, "catalog_lines", [{"line_id": 1, "line": "Llano,Cima,,La Cima,01,02,Sur,,"}])
+    folders = {"data_dir": str(tmp_path), "out_dir": str(tmp_path / "out")}
+
+    def gate_opens() -> bool:
+        return warehouse.quality_gate(spark, **folders).where("status != 'passed'").isEmpty()
+
+    ingestion.ingest_backfill(spark, **folders)
+    assert not gate_opens()
+    catalog.catalog_merge(spark, **folders)
+    assert gate_opens()
+    warehouse.scheduled_refresh(spark, **folders)
+    history = reports.city_price_history(spark, folders["out_dir"], name="La Cima")
+    assert rows_of(history.select("fecha", "precio_kg")) == [(date(2025, 6, 2), 20.0)]
+
+    recipe = f"SELECT anio, precio_kg FROM '{tmp_path}/out/latest/fact_prices_daily/**/*.parquet'"
+    assert duckdb.sql(recipe).fetchall() == [(2025, 20.0)]
+
+
+def test_release_from_pages_equals_a_build_from_the_clean_rows(spark, medium_dir, tmp_path):
+    pages = read_input(medium_dir, "price_pages")
+    stored = plain.store_rows([p for p in pages if p["anio"] >= 2019 and p["canal"] in CHANNELS])
+    priced = [row for row in stored if 1 <= (row["precio_kg"] or 0) <= 100]
+    merged = run_sql(catalog_sql.CATALOG_MERGE, medium_dir).to_pylist()
+    listed = {(row["estado_raw"], row["ciudad_raw"]) for row in merged}
+    winners = {
+        (row["estado"], row["ciudad"], row["fecha"], row["canal"]): row
+        for row in sorted(priced, key=lambda row: (row["scraped_at"], row["precio_kg"]))
+        if (row["estado"], row["ciudad"]) in listed
+    }
+    clean = [row | {"fecha": datetime.combine(row["fecha"], time())} for row in winners.values()]
+    clean_dir = write_inputs(tmp_path / "clean", raw_prices=clean, city_catalog=merged)
+
+    mart = warehouse.backfill_to_release(spark, medium_dir, out_dir=str(tmp_path))
+    sql = f"SELECT {', '.join(mart.columns)} FROM ({warehouse_sql.MART_PRICE_INFLATION})"
+    assert_matches_sql(mart, sql, clean_dir)
+    assert not mart.isEmpty() and all("/latest/" in path for path in mart.inputFiles())
+    held = spark.read.parquet(f"{tmp_path}/quarantine/held_prices")
+    assert held.count() == len(priced) - len(clean)
+
+
+def test_failed_check_keeps_pages_from_being_released(spark, clean_dir, tmp_path):
+    warehouse.publish_release(spark, clean_dir, out_dir=str(tmp_path))
+    files = data_files(tmp_path / "latest")
+    data_dir = write_inputs(tmp_path / "in", city_catalog=[entry("Cima", region="Luna")])
+    assert warehouse.backfill_to_release(spark, data_dir, out_dir=str(tmp_path)).isEmpty()
+    assert files and data_files(tmp_path / "latest") == files
+
+
+def test_rolling_the_same_edits_out_again_changes_no_table(spark, tmp_path):
+    edit = {"line_id": 1, "line": "Llano,Cima,Llano,Cima,01,0Cima,Norte,1000,true"}
+    data_dir = write_inputs(
+        tmp_path / "in", raw_prices=CLEAN_PRICES, city_catalog=[entry("Cima")], catalog_lines=[edit]
+    )
+    first = rows_of(warehouse.catalog_rollout(spark, data_dir, out_dir=str(tmp_path)))
+    assert {row[2:7] for row in first} == {(1, 1, 0, 1, None)}
+    files = data_files(tmp_path / "latest") | data_files(tmp_path / "catalog")
+    assert_same_rows(warehouse.catalog_rollout(spark, data_dir, out_dir=str(tmp_path)), first)
+    assert files and all(path.exists() for path in files)
+
+
+def test_lookup_of_one_city_skips_most_of_the_published_fact(spark, large_dir, tmp_path):
+    fact = warehouse.fact_prices_daily(spark, large_dir, out_dir=str(tmp_path))
+    lookup = fact.where("ciudad_canonical = 'Mézcora'")
+    assert 0 < metric_of(lookup, "Scan", "numOutputRows") < fact.count() / 5

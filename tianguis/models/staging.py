@@ -1,6 +1,6 @@
 """Staging: raw rows with clean names, plausible prices and a stable key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import CHANNELS, CITY, MIN_PRICE, PRICE_KEY
@@ -9,6 +9,7 @@ from tianguis.functions.dates import month_start
 from tianguis.functions.prices import is_missing, is_plausible, known
 from tianguis.functions.text import clean_name, key_text, surrogate_key
 from tianguis.operators.joins import broadcast_if_small
+from tianguis.operators.ranking import with_position
 
 # How the name of a metropolitan zone starts.
 METRO_PREFIX = "ZM "
@@ -50,6 +51,20 @@ def rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_hold_reason(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows with a plausible price, and the ``reason`` why a checked build cannot take one.
+
+    That is an ``unlisted_city``, or a ``displaced_repeat``: of the rows of one city, day and
+    channel, only the newest counts, and of those the highest. The others' reason is null.
+    """
+    rows = with_city(raw.where(is_plausible(F.col("precio_kg"))))
+    rows = rows.join(catalog.select(*CITY, F.lit(True).alias("listed")), CITY, "left")
+    order = [F.desc("scraped_at"), F.desc("precio_kg"), "source_url", "anio", "mes", "ciudad"]
+    reason = F.when(F.isnull("listed"), "unlisted_city")
+    reason = reason.when(F.col("posicion") > 1, "displaced_repeat")
+    return with_position(rows, PRICE_KEY, order).select(*raw.columns, reason.alias("reason"))
+
+
 def collapse_duplicates(raw: DataFrame) -> DataFrame:
     """One row per city, day and channel, with the mean of its known prices."""
     return (
@@ -77,11 +92,20 @@ def offending_values(staged: DataFrame) -> DataFrame:
     return repeated.union(unknown)
 
 
+def series_month() -> Column:
+    """A number that all staged rows of one series and month share."""
+    # The names are joined as in the key, where "a-b" and "c" are the same as "a" and "b-c".
+    return F.xxhash64(key_text(*CITY), "canal", month_start("fecha"))
+
+
+def day_in_month() -> Column:
+    """The bit that stands for a row's day."""
+    return bitsets.of(F.dayofmonth("fecha"))
+
+
 def _in_months_with_repeats(staged: DataFrame) -> DataFrame:
     """The rows of the few months in which a series has more rows than days."""
-    # The names are joined as in the key, where "a-b" and "c" are the same as "a" and "b-c".
-    rows = staged.withColumns({"city": key_text(*CITY), "month": month_start("fecha")})
-    month = ["city", "canal", "month"]
-    n_days = bitsets.size(F.bit_or(bitsets.of(F.dayofmonth("fecha"))))
-    crowded = rows.groupBy(*month).agg((F.count("*") > n_days).alias("repeats")).where("repeats")
-    return rows.join(broadcast_if_small(crowded), month, "semi")
+    rows = staged.withColumn("month", series_month())
+    repeats = F.count("*") > bitsets.size(F.bit_or(day_in_month()))
+    crowded = rows.groupBy("month").agg(repeats.alias("repeats")).where("repeats")
+    return rows.join(broadcast_if_small(crowded), "month", "semi")

@@ -1,4 +1,8 @@
-"""Jobs that build, check and publish the star schema and its marts."""
+"""Jobs that build, check and publish the star schema and its marts.
+
+They build from the store and the merged catalog that earlier jobs left in ``out_dir``. Where there
+is none, they take the archive or the catalog of ``data_dir``.
+"""
 
 import logging
 from datetime import UTC, datetime
@@ -7,25 +11,36 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tianguis.domain import SERIES
 from tianguis.functions.dates import month_start
-from tianguis.models import marts, star
+from tianguis.models import marts, restatements, star
+from tianguis.models.staging import stage, with_hold_reason
+from tianguis.operators.series import monthly_means
 from tianguis.plans.build import LAYERS, Build, write_relation
-from tianguis.plans.ingestion import ingest_latest_month
-from tianguis.plans.prepared import read_monthly, read_staged
+from tianguis.plans.catalog import catalog_merge
+from tianguis.plans.ingestion import ingest_backfill, ingest_latest_month
+from tianguis.plans.standing import standing_catalog, standing_prices
 from tianguis.session import run_together
-from tianguis.sources.inputs import CITY_CATALOG, RAW_PRICES
+from tianguis.sources.files import Files
 from tianguis.sources.literals import literal_rows
-from tianguis.sources.releases import DATASETS, latest_release, new_release
-from tianguis.sources.scratch import output_root
-from tianguis.sources.store import price_store
+from tianguis.sources.releases import (
+    DATASETS,
+    Release,
+    draft_release,
+    has_release,
+    latest_release,
+    new_release,
+)
+from tianguis.sources.scratch import discard, output_root, stored
+from tianguis.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
 def dim_city(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Build the dimension of all priced cities, with their catalog names, codes and region."""
-    cities = star.city_dimension(read_staged(spark, data_dir), CITY_CATALOG.read(spark, data_dir))
-    return write_relation(cities, _warehouse(spark, out_dir), "dim_city")
+    staged, catalog, folder = _inputs(spark, data_dir, out_dir)
+    return write_relation(star.city_dimension(staged, catalog), folder, "dim_city")
 
 
 def fact_prices_daily(
@@ -33,11 +48,10 @@ def fact_prices_daily(
 ) -> DataFrame:
     """Build the daily price fact with its calendar columns, and the dimension it refers to."""
     root = output_root(spark, out_dir)
-    staged = read_staged(spark, data_dir, spread=True)
-    fact = star.daily_fact(staged, CITY_CATALOG.read(spark, data_dir))
+    staged, catalog, folder = _inputs(spark, data_dir, root, spread=True)
     written, _ = run_together(
         spark,
-        lambda: write_relation(fact, _warehouse(spark, root), "fact_prices_daily"),
+        lambda: write_relation(star.daily_fact(staged, catalog), folder, "fact_prices_daily"),
         lambda: dim_city(spark, data_dir, out_dir=root),
     )
     return written
@@ -47,25 +61,27 @@ def mart_price_inflation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Build the monthly price of each city and channel with its monthly and annual inflation."""
-    mart = marts.price_inflation(read_monthly(spark, data_dir), CITY_CATALOG.read(spark, data_dir))
-    return write_relation(mart, _warehouse(spark, out_dir), "mart_price_inflation")
+    staged, catalog, folder = _inputs(spark, data_dir, out_dir)
+    mart = marts.price_inflation(monthly_means(staged, SERIES), catalog)
+    return write_relation(mart, folder, "mart_price_inflation")
 
 
 def mart_price_dispersion(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Build the monthly spread of prices across cities, with the cheapest and the dearest."""
-    mart = marts.price_dispersion(read_monthly(spark, data_dir), CITY_CATALOG.read(spark, data_dir))
-    return write_relation(mart, _warehouse(spark, out_dir), "mart_price_dispersion")
+    staged, catalog, folder = _inputs(spark, data_dir, out_dir)
+    mart = marts.price_dispersion(monthly_means(staged, SERIES), catalog)
+    return write_relation(mart, folder, "mart_price_dispersion")
 
 
 def mart_channel_gap(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Build the monthly gap between shop and supermarket prices in each city."""
-    pairs = marts.pair_channels(read_staged(spark, data_dir))
-    mart = marts.channel_gap(pairs, CITY_CATALOG.read(spark, data_dir))
-    return write_relation(mart, _warehouse(spark, out_dir), "mart_channel_gap")
+    staged, catalog, folder = _inputs(spark, data_dir, out_dir)
+    mart = marts.channel_gap(marts.pair_channels(staged), catalog)
+    return write_relation(mart, folder, "mart_channel_gap")
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -102,15 +118,10 @@ def quality_gate(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     the run is added to the table ``runs``.
     """
     root = output_root(spark, out_dir)
-    build = _build_from_archive(spark, data_dir, _warehouse(spark, root))
-    if passed := build.run_gated():
+    build = _build(spark, data_dir, root)
+    if _passes_gate(build, root):
         with new_release(spark, root) as release:
             build.copy_published(release)
-    else:
-        log.error("The build failed its checks, so nothing was published")
-    outcome = [(datetime.now(UTC), passed)]
-    run = literal_rows(spark, "finished_at timestamp, successful boolean", outcome)
-    run.write.mode("append").parquet(f"{root}/runs")
 
     relations = literal_rows(spark, "relation string", [(name,) for name in LAYERS])
     n_failed = F.count_if(~F.col("passed")).cast("int")
@@ -125,7 +136,7 @@ def publish_release(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """Build and publish dimension, fact and marts, and return the size and months of each."""
     root = output_root(spark, out_dir)
     with new_release(spark, root) as release:
-        _build_from_archive(spark, data_dir, _warehouse(spark, root), release).run()
+        _build(spark, data_dir, root, release).run()
     published = latest_release(spark, root)
     return reduce(DataFrame.union, [_summary(name, published.read(name)) for name in DATASETS])
 
@@ -139,29 +150,101 @@ def scheduled_refresh(
     """
     root = output_root(spark, out_dir)
     ingest_latest_month(spark, data_dir, out_dir=root)
-    stored, catalog = price_store(spark, root).read(), CITY_CATALOG.read(spark, data_dir)
     with new_release(spark, root) as release:
-        Build(stored, catalog, _warehouse(spark, root), release).run().check()
+        _build(spark, data_dir, root, release).run().check()
     return latest_release(spark, root).read("mart_channel_gap")
 
 
-def _warehouse(spark: SparkSession, out_dir: str | None) -> str:
-    return f"{output_root(spark, out_dir)}/warehouse"
+def backfill_to_release(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_year: int = 2019,
+    last_year: int = 2025,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """From landed pages and catalog edits to a checked release, with no need for an archive.
+
+    Rows of unlisted cities and displaced repeats would fail the checks, so they wait in
+    ``quarantine/held_prices``. Returns the published inflation mart, or no rows if a check fails.
+    """
+    root = output_root(spark, out_dir)
+    years = {"first_year": first_year, "last_year": last_year}
+    ingested, merged = run_together(
+        spark,
+        lambda: ingest_backfill(spark, data_dir, **years, out_dir=root),
+        lambda: catalog_merge(spark, data_dir, out_dir=root).drop("accion"),
+    )
+    judged = stored(with_hold_reason(ingested, merged))
+    write_table(judged.dropna(subset="reason"), root, "quarantine/held_prices")
+    draft, clean = draft_release(spark, root), judged.where("reason IS NULL").drop("reason")
+    passed = _passes_gate(Build(clean, merged, f"{root}/warehouse", draft.folder), root)
+    spark.catalog.dropTempView("staging_prices")
+    discard(judged)
+    if passed:
+        draft.publish()
+    name = "mart_price_inflation"
+    mart = draft.read(name) if passed else literal_rows(spark, DATASETS[name])
+    return mart.drop("precio_mes_anterior", "precio_ano_anterior", "inflacion_yoy")
+
+
+def catalog_rollout(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Carry the catalog's edits into a new release, and show which published figures they restate.
+
+    A folder without a release first gets one from the unedited catalog. If the latest release has
+    all the edits, nothing is built, and the rollout that made it is shown again. Failed checks are
+    warnings.
+    """
+    root, files = output_root(spark, out_dir), Files(spark)
+    if not has_release(spark, root):
+        publish_release(spark, data_dir, out_dir=root)
+    before = after = latest_release(spark, root)
+    merged = catalog_merge(spark, data_dir, out_dir=root).drop("accion")
+    cities = before.read("dim_city")
+    if not star.city_dimension(cities, merged).exceptAll(cities).isEmpty():
+        after = draft_release(spark, root)
+        _build(spark, data_dir, root, after.folder).run().check()
+        files.write_text(f"{after.folder}/_RESTATES", before.id)
+        after.publish()
+    elif files.exists(f"{after.folder}/_RESTATES"):
+        before = Release(spark, root, files.read_text(f"{after.folder}/_RESTATES"))
+
+    def both(dataset: str) -> tuple[DataFrame, DataFrame]:
+        return before.read(dataset), after.read(dataset)
+
+    months = restatements.restated_rows(*both("fact_prices_daily"))
+    return restatements.with_dispersion(months, *both("mart_price_dispersion"))
+
+
+def _inputs(
+    spark: SparkSession, data_dir: str, out_dir: str | None, spread: bool = False
+) -> tuple[DataFrame, DataFrame, str]:
+    """The staged prices and the catalog to build from, and the warehouse's folder."""
+    root = output_root(spark, out_dir)
+    staged = stage(standing_prices(spark, data_dir, root, spread))
+    return staged, standing_catalog(spark, data_dir, root), f"{root}/warehouse"
 
 
-def _build_from_archive(
-    spark: SparkSession, data_dir: str, folder: str, release: str | None = None
-) -> Build:
-    raw = RAW_PRICES.read(spark, data_dir, spread=True)
-    return Build(raw, CITY_CATALOG.read(spark, data_dir), folder, release)
+def _build(spark: SparkSession, data_dir: str, root: str, release: str | None = None) -> Build:
+    raw = standing_prices(spark, data_dir, root, spread=True)
+    return Build(raw, standing_catalog(spark, data_dir, root), f"{root}/warehouse", release)
 
 
 def _checked_build(spark: SparkSession, data_dir: str, out_dir: str | None) -> Build:
-    build = _build_from_archive(spark, data_dir, _warehouse(spark, out_dir)).run()
+    build = _build(spark, data_dir, output_root(spark, out_dir)).run()
     build.check()
     return build
 
 
+def _passes_gate(build: Build, root: str) -> bool:
+    """Run the build as far as its checks allow, and add the outcome to the table ``runs``."""
+    if not (passed := build.run_gated()):
+        log.error("The build failed its checks, so nothing is published")
+    schema, outcome = "finished_at timestamp, successful boolean", (datetime.now(UTC), passed)
+    literal_rows(build.raw.sparkSession, schema, [outcome]).write.parquet(f"{root}/runs", "append")
+    return passed
+
+
 def _summary(name: str, dataset: DataFrame) -> DataFrame:
     day = next((F.col(c) for c in ("fecha", "mes") if c in dataset.columns), F.lit(None))
     return dataset.agg(

@@ -1,6 +1,6 @@
 """The results of the warehouse jobs in DuckDB SQL."""
 
-from tianguis.plans.catalog_sql import REGION_LIST
+from tianguis.plans.catalog_sql import CATALOG_MERGE, REGION_LIST
 from tianguis.plans.prepared_sql import CITY_ID, PREPARED, PRICE_ID, WITH_CATALOG, dispersion_of
 from tianguis.plans.staging_sql import STAGING_PRICES
 
@@ -132,3 +132,26 @@ SELECT relation,
        if(step > (SELECT min(step) FROM failures WHERE failed > 0), NULL, failed) AS n_failed
 FROM failures
 """
+
+_LISTED = "(ciudad_canonical, estado_canonical, region, inegi_state_code)"
+
+CATALOG_ROLLOUT = f"""
+WITH {PREPARED},
+merged AS (SELECT * EXCLUDE (accion) FROM ({CATALOG_MERGE})),
+months AS (
+    SELECT canal, month AS mes, count(*) AS n_rows,
+           count(*) FILTER (was IS DISTINCT FROM now) AS n_restated,
+           count(*) FILTER (now IS NULL) AS n_unlisted
+    FROM staged
+    LEFT JOIN (SELECT estado_raw, ciudad_raw, {_LISTED} AS was FROM city_catalog)
+        USING (estado_raw, ciudad_raw)
+    LEFT JOIN (SELECT estado_raw, ciudad_raw, {_LISTED} AS now FROM merged)
+        USING (estado_raw, ciudad_raw)
+    GROUP BY canal, month),
+old AS ({dispersion_of("staged", "precio_kg", "canal")}),
+new AS (WITH city_catalog AS (FROM merged) {dispersion_of("staged", "precio_kg", "canal")})
+SELECT months.*, old.n_ciudades AS n_ciudades_antes, new.n_ciudades AS n_ciudades_despues,
+       old.precio_promedio AS precio_antes, new.precio_promedio AS precio_despues,
+       old.desviacion_estandar AS desviacion_antes, new.desviacion_estandar AS desviacion_despues
+FROM months LEFT JOIN old USING (canal, mes) LEFT JOIN new USING (canal, mes)
+"""
