@@ -1,6 +1,8 @@
 """Jobs that take in re-scrapes touch only what these revise, and can be repeated."""
 
+from collections import defaultdict
 from datetime import date, datetime
+from statistics import fmean
 
 import pytest
 
@@ -10,10 +12,12 @@ from tests.support import (
     at,
     data_files,
     price,
+    read_input,
     rows_of,
     write_inputs,
 )
 from tianguis.plans import revisions, revisions_sql
+from tianguis.sources.tables import PartitionedTable
 
 # The series first moves in March 2021, so it counts from March 2022.
 ARCHIVE = [
@@ -32,6 +36,7 @@ def folder_with(tmp_path, name: str, *scrapes: dict, archive: list[dict] = ARCHI
     ("name", "untouched"),
     [
         ("partition_replace", "store/anio=2023"),
+        ("revision_history", "revision_history/anio=2023"),
         ("fact_upsert", "current_prices/anio=2023"),
         ("incremental_inflation_refresh", "incremental/inflation/canal=tortillerias/anio=2023"),
     ],
@@ -74,3 +79,72 @@ def test_moment_without_a_zone_is_in_utc(spark, tmp_path, moment, known):
     data_dir = folder_with(tmp_path, "in", price("Cima", "2024-03-01", 12.0, **LATER))
     prices = revisions.prices_as_of(spark, data_dir, moment=datetime.fromisoformat(moment))
     assert prices.where("fecha = '2024-03-01'").first().precio_kg == known
+
+
+def test_history_accumulates_over_separate_feeds_in_any_order(spark, tmp_path):
+    def feed(value: float, day: str) -> list[tuple]:
+        scrape = price("Cima", "2024-03-01", value, scraped_at=at(day))
+        data_dir = folder_with(tmp_path, day, scrape)
+        history = revisions.revision_history(spark, data_dir, out_dir=str(tmp_path))
+        versions = history.where("fecha = '2024-03-01'")
+        return sorted(rows_of(versions.select("version", "precio_kg", "is_current")))
+
+    assert feed(12.0, "2025-06-22") == [(1, 10.0, False), (2, 12.0, True)]
+    assert feed(11.0, "2025-06-20") == [(1, 10.0, False), (2, 11.0, False), (3, 12.0, True)]
+
+
+def plain_snapshot(archive: list[dict], scrapes: list[dict]) -> list[tuple]:
+    """Look at the whole store after every run."""
+
+    def by_report(rows: list[dict]) -> dict[tuple, list[dict]]:
+        reports = defaultdict(list)
+        for row in rows:
+            reports[row["anio"], row["mes"], row["canal"]].append(row)
+        return reports
+
+    store, versions = by_report(archive), defaultdict(list)
+    for day in [None, *sorted({row["scraped_at"].date() for row in scrapes})]:
+        arrived = [row for row in scrapes if row["scraped_at"].date() == day]
+        for report, rows in by_report(arrived).items():
+            newest = max(row["scraped_at"] for row in rows)
+            store[report] = [row for row in rows if row["scraped_at"] == newest]
+        prices = defaultdict(list)
+        for row in (row for rows in store.values() for row in rows):
+            if 1 <= (row["precio_kg"] or 0) <= 100:
+                city = (row[name].replace("\xa0", " ").strip(" ") for name in ("estado", "ciudad"))
+                prices[*city, row["fecha"].date(), row["canal"]].append(row["precio_kg"])
+        for key in {*prices, *versions}:
+            own, mean = versions[key], fmean(prices[key]) if key in prices else None
+            if own and not own[-1][4] and (mean is None or abs(mean - own[-1][1]) > 1e-9):
+                own[-1][3:] = day, "withdrawn" if mean is None else "revised"
+            if mean is not None and (not own or own[-1][4]):
+                own.append([len(own) + 1, mean, day, None, None])
+    return [(*key, *version) for key, own in versions.items() for version in own]
+
+
+def test_snapshot_equals_looking_at_the_whole_store_after_every_run(spark, awkward_dir):
+    tables = [read_input(awkward_dir, name) for name in ("raw_prices", "price_scrapes")]
+    assert_same_rows(revisions.store_snapshot_runs(spark, awkward_dir), plain_snapshot(*tables))
+
+
+def test_snapshot_over_separate_runs_that_stop_and_repeat(spark, tmp_path, monkeypatch):
+    def run(day: int, value: float | None) -> list[tuple]:
+        scrape = price("Cima", "2024-03-01", value, scraped_at=at(f"2025-06-{day}"))
+        data_dir = folder_with(tmp_path, str(day), scrape, archive=ARCHIVE * (day == 20))
+        versions = revisions.store_snapshot_runs(spark, data_dir, out_dir=str(tmp_path))
+        return sorted(row[4:] for row in rows_of(versions.where("fecha = '2024-03-01'")))
+
+    def stop(*_):
+        raise InterruptedError
+
+    run(20, None)
+    files = data_files(tmp_path / "snapshot/anio=2023")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "_apply", stop)
+        run(21, 11.0)
+    expected = [
+        (1, 10.0, None, date(2025, 6, 20), "withdrawn"),
+        (2, 11.0, date(2025, 6, 21), None, None),
+    ]
+    assert run(21, 11.0) == run(20, None) == expected
+    assert files and data_files(tmp_path / "snapshot/anio=2023") == files

@@ -20,6 +20,10 @@ from tianguis.operators.joins import broadcast_if_small
 from tianguis.operators.windows import GroupWindow, fits_one_task, over_groups
 
 MAX_PUSHED_REPORTS = 50
+VERSIONS = """
+    estado_raw string, ciudad_raw string, fecha date, canal string, version int, precio_kg double,
+    valid_from timestamp, valid_to timestamp, is_current boolean
+"""
 
 _MONTH = [*SERIES, "mes"]
 _DAY = [*_MONTH, "fecha"]

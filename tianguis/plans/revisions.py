@@ -1,28 +1,30 @@
 """Jobs that take in re-scrapes, and show what they revise."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tianguis.domain import CITY, PRICE_KEY, REPORT, SERIES
+from tianguis.functions.dates import utc_date
 from tianguis.functions.text import surrogate_key
 from tianguis.models import revisions
 from tianguis.models.staging import stage
 from tianguis.operators.series import INFLATION_FIGURES, inflation
 from tianguis.plans.prepared import read_staged
+from tianguis.plans.snapshot import Snapshot
+from tianguis.plans.standing import standing_store
 from tianguis.sources.inputs import PRICE_SCRAPES, RAW_PRICES
 from tianguis.sources.scratch import checkpointed, output_root
-from tianguis.sources.store import MONTH_FOLDERS, month_folders, price_store
-from tianguis.sources.tables import PartitionedTable, by_folder, write_table
+from tianguis.sources.store import MONTH_FOLDERS, month_folders
+from tianguis.sources.tables import PartitionedTable
 
 
 def partition_replace(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Replace each re-scraped report in the store by its newest scrape, and return the store."""
-    store = price_store(spark, output_root(spark, out_dir))
-    store.seed(RAW_PRICES.read(spark, data_dir, spread=True))
+    store = standing_store(spark, data_dir, output_root(spark, out_dir))
     store.replace(revisions.newest_scrapes(PRICE_SCRAPES.read(spark, data_dir)))
     return store.read()
 
@@ -30,9 +32,47 @@ def partition_replace(
 def revision_history(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every version of each daily price with the period in which it was current."""
-    versions = revisions.history(_all_scrapes(spark, data_dir))
-    return write_table(versions, output_root(spark, out_dir), "revision_history")
+    """Keep every version of each daily price with the period in which it was current.
+
+    All scrapes ever fed are kept in month folders, so a feed need hold only the new ones, and late
+    ones find their place. Only the months that a feed prices are worked out again.
+    """
+    root, layout = output_root(spark, out_dir), [*MONTH_FOLDERS, "canal"]
+    reading = ["estado", "ciudad", "fecha", "canal", "scraped_at", "archived"]
+
+    def readings(rows: DataFrame, archived: bool) -> DataFrame:
+        marked = rows.withColumn("archived", F.lit(archived))
+        return _in_months(marked.select(*reading, "precio_kg"))
+
+    fed = readings(PRICE_SCRAPES.read(spark, data_dir), archived=False)
+    log = PartitionedTable(spark, f"{root}/scrape_log", fed.schema, layout)
+    schema = f"{revisions.VERSIONS}, anio int, mes_del_ano int"
+    history = PartitionedTable(spark, f"{root}/revision_history", schema, layout)
+    if RAW_PRICES.exists(spark, data_dir):
+        log.seed(readings(RAW_PRICES.read(spark, data_dir), archived=True))
+    touched = log.upsert(fed, reading)
+    due = {*touched, *(log.folders().keys() - history.folders().keys())}
+    history.replace(_in_months(revisions.history(log.read(due))))
+    return history.read().drop(*MONTH_FOLDERS)
+
+
+def store_snapshot_runs(
+    spark: SparkSession, data_dir: str, *, until: date = date.max, out_dir: str | None = None
+) -> DataFrame:
+    """Keep on record the stored prices that re-scrapes overwrite or withdraw.
+
+    Each day of scrapes, in UTC, is one run that updates the store and then extends the snapshot.
+    A scheduled run needs only its own day's scrapes, and rewrites only the months that they touch.
+    """
+    root, scrapes = output_root(spark, out_dir), PRICE_SCRAPES.read(spark, data_dir)
+    snapshot = Snapshot(standing_store(spark, data_dir, root), f"{root}/snapshot")
+    snapshot.start()
+    days = scrapes.select(utc_date("scraped_at")).distinct().collect()
+    for day in sorted(day for (day,) in days if day <= until):
+        # As a range of instants, the day is pushed into the scan.
+        first, last = (datetime.combine(day, moment, UTC) for moment in (time.min, time.max))
+        snapshot.run(day, scrapes.where(F.col("scraped_at").between(first, last)))
+    return snapshot.read()
 
 
 def prices_as_of(
@@ -62,7 +102,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     """
     layout = [*MONTH_FOLDERS, "canal"]
     archive = _in_months(revisions.one_price_per_key(read_staged(spark, data_dir, spread=True)))
-    archive = _with_price_id(by_folder(archive, layout))
+    archive = _with_price_id(archive)
     path = f"{output_root(spark, out_dir)}/current_prices"
     table = PartitionedTable(spark, path, archive.schema, layout)
     table.seed(archive)
@@ -86,11 +126,11 @@ def incremental_inflation_refresh(
     root = f"{output_root(spark, out_dir)}/incremental"
     archive_sums = revisions.monthly_sums(read_staged(spark, data_dir))
     sums = PartitionedTable(spark, f"{root}/monthly_sums", archive_sums.schema, REPORT)
-    sums.seed(by_folder(archive_sums, REPORT))
+    sums.seed(archive_sums)
     old_sums = sums.read()
     archive_mart = _inflation_by_year(old_sums)
     mart = PartitionedTable(spark, f"{root}/inflation", archive_mart.schema, ["canal", "anio"])
-    mart.seed(by_folder(archive_mart, mart.partition_by))
+    mart.seed(archive_mart)
 
     scrapes = PRICE_SCRAPES.read(spark, data_dir)
     times = revisions.newest_scrape_times(scrapes)
