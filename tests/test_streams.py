@@ -14,7 +14,9 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    html_page,
     land,
+    page,
     price,
     read_input,
 )
@@ -113,3 +115,31 @@ def test_alert_is_withdrawn_and_other_months_are_left_alone(spark, tmp_path):
     files = data_files(state_of_may)
     assert alerts_after(june(10.0, "2025-06-07")) == []
     assert files and data_files(state_of_may) == files
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (boards.stream_latest_price, "price_scrapes"),
+        (boards.stream_monthly_prices, "raw_prices"),
+        (boards.stream_revision_alerts, "price_scrapes"),
+        (boards.stream_channel_gap, "price_scrapes"),
+        (store.stream_page_ingest, "price_pages"),
+    ],
+)
+def test_small_batch_leaves_most_files_of_its_month_untouched(spark, tmp_path, job, table):
+    def arrival(number: int, value: float, day: int) -> dict:
+        city, scraped_at = f"Villa {number}", at(f"2025-06-{day}")
+        if table != "price_pages":
+            return price(city, "2025-06-02", value, scraped_at=scraped_at)
+        html = html_page(["Estado", "Ciudad", "2"], ["Llano", city, str(value)])
+        return page(100 * day + number, html, source_url=city, scraped_at=scraped_at)
+
+    def files_after(*rows: dict) -> set:
+        land(tmp_path / "in", table, list(rows))
+        job(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
+        return data_files(tmp_path / "out")
+
+    land(tmp_path / "in", "city_catalog", [])
+    before = files_after(*(arrival(number, 10.0, 10) for number in range(60)))
+    assert 0 < len(before - files_after(arrival(7, 11.0, 12))) <= len(before) / 8

@@ -13,8 +13,9 @@ from tianguis.models.marts import with_gap
 from tianguis.models.staging import stage, with_city
 from tianguis.sources.inputs import CITY_CATALOG, PRICE_SCRAPES, RAW_PRICES
 from tianguis.sources.scratch import output_root
-from tianguis.streaming.live_tables import fold_by_month, mirror
-from tianguis.streaming.runner import FILES_PER_BATCH
+from tianguis.sources.store import month_folders
+from tianguis.streaming.live_tables import city_folders, fold_in_folders, mirror
+from tianguis.streaming.runner import BUCKETS, FILES_PER_BATCH
 
 _HEALTH_COUNTS = ["n_rows", "n_missing", "n_implausible", "n_unlisted", "n_backdated"]
 
@@ -25,6 +26,7 @@ def stream_latest_price(
     *,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep a board with the most recent plausible price of every city and channel.
 
@@ -43,7 +45,8 @@ def stream_latest_price(
         .groupBy(*SERIES)
         .agg(F.max(F.struct("fecha", "scraped_at", "precio_kg")).alias("latest"))
     )
-    return mirror(latest, output_root(spark, out_dir), "latest_prices", SERIES, ["canal"], present)
+    root, name = output_root(spark, out_dir), "latest_prices"
+    return mirror(latest, root, name, SERIES, city_folders(spark, root, name, buckets), present)
 
 
 def stream_monthly_prices(
@@ -52,6 +55,7 @@ def stream_monthly_prices(
     *,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep monthly city prices, counting a row once however often or late it is delivered.
 
@@ -69,8 +73,9 @@ def stream_monthly_prices(
         month_start("fecha").alias("mes"),
         bitsets.of(F.dayofmonth("fecha")).alias("days"),
     )
-    root = output_root(spark, out_dir)
-    return fold_by_month(readings, root, "monthly_prices", "mes", {"days": F.bit_or}, _means)
+    root, name = output_root(spark, out_dir), "monthly_prices"
+    folders = month_folders("mes") | city_folders(spark, root, name, buckets)
+    return fold_in_folders(readings, root, name, folders, {"days": F.bit_or}, _means)
 
 
 def _means(state: DataFrame) -> DataFrame:
@@ -88,6 +93,7 @@ def stream_revision_alerts(
     *,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep a list of daily prices that later scrapes revised, and drop those taken back."""
     # A scrape's reading is its greatest price, also in the least struct.
@@ -96,8 +102,9 @@ def stream_revision_alerts(
         F.struct("scraped_at", F.negative("precio_kg").alias("negated")).alias("first"),
         F.struct("scraped_at", "precio_kg").alias("last"),
     )
-    root, folds = output_root(spark, out_dir), {"first": F.min, "last": F.max}
-    return fold_by_month(readings, root, "revision_alerts", "fecha", folds, _alerts)
+    root, name = output_root(spark, out_dir), "revision_alerts"
+    folders = month_folders("fecha") | city_folders(spark, root, name, buckets)
+    return fold_in_folders(readings, root, name, folders, {"first": F.min, "last": F.max}, _alerts)
 
 
 def _alerts(state: DataFrame) -> DataFrame:
@@ -118,6 +125,7 @@ def stream_channel_gap(
     *,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Pair the shop and supermarket prices of a city and day, however far apart they arrive."""
 
@@ -130,8 +138,9 @@ def stream_channel_gap(
         .where(F.col("canal").isin(*CHANNELS))
         .select(*CITY, "fecha", *map(reading, CHANNELS))
     )
-    root, folds = output_root(spark, out_dir), dict.fromkeys(CHANNELS, F.max)
-    return fold_by_month(readings, root, "daily_channel_gap", "fecha", folds, _gaps)
+    root, name = output_root(spark, out_dir), "daily_channel_gap"
+    folders = month_folders("fecha") | city_folders(spark, root, name, buckets)
+    return fold_in_folders(readings, root, name, folders, dict.fromkeys(CHANNELS, F.max), _gaps)
 
 
 def _gaps(state: DataFrame) -> DataFrame:
@@ -155,8 +164,8 @@ def stream_scrape_health(
     rows = scrapes.select(utc_date("scraped_at").alias("dia"), *PRICE_KEY, "precio_kg")
     counts = partial(_batch_counts, CITY_CATALOG.read(spark, data_dir))
     folds = dict.fromkeys([*_HEALTH_COUNTS, "ultima_fecha"], F.max)
-    root = output_root(spark, out_dir)
-    return fold_by_month(rows, root, "scrape_health", "dia", folds, _daily_totals, counts)
+    root, folders = output_root(spark, out_dir), month_folders("dia")
+    return fold_in_folders(rows, root, "scrape_health", folders, folds, _daily_totals, counts)
 
 
 def _batch_counts(catalog: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:

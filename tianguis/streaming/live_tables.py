@@ -1,58 +1,71 @@
 """Two ways to keep the table ``live/<name>`` up to date with a stream.
 
 An aggregate with a fixed set of keys belongs in Spark's state store. One with new keys every day
-would grow there for ever, since no watermark may expire them. Its state is a table in month folders
-instead, of which a batch reads and rewrites only the months that it touches.
+would grow there for ever, since no watermark may expire them. Its state is a table in folders
+instead, of which a batch reads and rewrites only those that it touches.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tianguis.domain import CITY
+from tianguis.sources.files import Files
 from tianguis.sources.literals import literal_rows
-from tianguis.sources.store import MONTH_FOLDERS, month_folders
-from tianguis.sources.tables import PartitionedTable
+from tianguis.sources.tables import PartitionedTable, bucket_of
 from tianguis.streaming.runner import catch_up
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def city_folders(spark: SparkSession, root: str, name: str, buckets: int) -> dict[str, Column]:
+    """A folder for each of so many shares of the cities. A table keeps the number it began with."""
+    files, marker = Files(spark), f"{root}/live/_{name}_buckets"
+    if not files.exists(marker):
+        files.write_text(marker, str(buckets))
+    return {"bucket": bucket_of(CITY, int(files.read_text(marker)))}
+
+
 def mirror(
     aggregate: DataFrame,
     root: str,
     name: str,
     key: Sequence[str],
-    partition_by: Sequence[str],
+    folders: dict[str, Column],
     present: Transform,
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate as ``present`` shows them."""
+
+    def shown(rows: DataFrame) -> DataFrame:
+        return present(rows).withColumns(folders)
+
     spark = aggregate.sparkSession
-    schema = present(literal_rows(spark, aggregate.schema)).schema
-    table = PartitionedTable(spark, f"{root}/live/{name}", schema, partition_by)
-    catch_up(aggregate, root, name, lambda changed, _: table.upsert(present(changed), key))
-    return table.read()
+    schema = shown(literal_rows(spark, aggregate.schema)).schema
+    table = PartitionedTable(spark, f"{root}/live/{name}", schema, [*folders])
+    catch_up(aggregate, root, name, lambda changed, _: table.upsert(shown(changed), key))
+    return table.read().drop(*folders)
 
 
-def fold_by_month(
+def fold_in_folders(
     readings: DataFrame,
     root: str,
     name: str,
-    day: str,
+    folders: dict[str, Column],
     folds: Mapping[str, Callable[[str], Column]],
     present: Transform,
     summarise: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
 ) -> DataFrame:
-    """Fold a stream into a state table, laid out by the month of ``day``, and ``present`` that.
+    """Fold a stream into a state table, and ``present`` that. Both are laid out by ``folders``.
 
     ``folds`` gives some columns an aggregate to which a repeated row makes no difference, such as
     ``min``, ``max`` or ``bit_or``. The other columns are the key. ``summarise`` can first turn a
     batch and its number into such rows.
     """
-    spark, folders = readings.sparkSession, month_folders(day)
+    spark = readings.sparkSession
 
     def table_of(kind: str, like: DataFrame) -> PartitionedTable:
         schema = like.withColumns(folders).schema
-        return PartitionedTable(spark, f"{root}/{kind}/{name}", schema, MONTH_FOLDERS)
+        return PartitionedTable(spark, f"{root}/{kind}/{name}", schema, [*folders])
 
     blank = summarise(literal_rows(spark, readings.schema), 0)
     state, table = table_of("state", blank), table_of("live", present(blank))
@@ -67,4 +80,4 @@ def fold_by_month(
         table.replace(present(state.read(touched)).withColumns(folders), touched)
 
     catch_up(readings, root, name, apply)
-    return table.read().drop(*MONTH_FOLDERS)
+    return table.read().drop(*folders)

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 FILES_PER_BATCH = 10_000
+# A month's cities or sheets are stored in so many shares, and a batch rewrites only its own.
+BUCKETS = 8
 
 
 def catch_up(

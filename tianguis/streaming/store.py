@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tianguis.domain import REPORT, SHEET
 from tianguis.functions.prices import is_plausible
 from tianguis.models import pages, revisions
+from tianguis.plans.standing import standing_store
 from tianguis.session import run_together
-from tianguis.sources.inputs import PRICE_PAGES, PRICE_SCRAPES, RAW_PRICES
+from tianguis.sources.inputs import PRICE_PAGES, PRICE_SCRAPES
 from tianguis.sources.scratch import checkpointed, output_root
 from tianguis.sources.store import STORE_SCHEMA, price_store, quarantine_pages
 from tianguis.sources.tables import PartitionedTable
-from tianguis.streaming.runner import FILES_PER_BATCH, catch_up
+from tianguis.streaming.runner import BUCKETS, FILES_PER_BATCH, catch_up
 
 SHEETS_SCHEMA = (
     "page_id bigint, anio int, mes int, canal string, source_url string, scraped_at timestamp"
@@ -24,9 +25,11 @@ def stream_page_ingest(
     *,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Ingest pages as they land, keeping each sheet's newest good version in the store.
 
+    Only the files that hold a replaced sheet are rewritten.
     Returns, per sheet, the page in force with its number of rows and their mean price.
     """
     root = output_root(spark, out_dir)
@@ -38,7 +41,7 @@ def stream_page_ingest(
         run_together(
             spark,
             lambda: quarantine_pages(pages.rejected(inspected), root),
-            lambda: _replace_sheets(pages.accepted(inspected), sheets, store),
+            lambda: _replace_sheets(pages.accepted(inspected), sheets, store, buckets),
         )
 
     catch_up(PRICE_PAGES.stream(spark, data_dir, files_per_batch), root, "pages", ingest)
@@ -47,14 +50,18 @@ def stream_page_ingest(
     return sheets.read().select(*SHEET, "page_id").join(stored, SHEET, "left").fillna(0, "n_rows")
 
 
-def _replace_sheets(accepted: DataFrame, sheets: PartitionedTable, store: PartitionedTable) -> None:
-    """Record which page is in force for each sheet, and store the rows of those that are new."""
-    reports = sheets.partitions_of(accepted)
-    fetches = accepted.select(*pages.PAGE)
-    sheets.update(reports, lambda known: pages.newest_per_sheet(known.unionByName(fetches)))
-    in_force = accepted.join(sheets.read(reports).select("page_id"), "page_id", "semi")
-    rows = pages.daily_prices(pages.newest_per_sheet(in_force)).drop("page_id")
-    store.update(reports, lambda old: old.join(in_force, SHEET, "anti").unionByName(rows))
+def _replace_sheets(
+    accepted: DataFrame, sheets: PartitionedTable, store: PartitionedTable, buckets: int
+) -> None:
+    """Store the rows of each sheet's newest page if it is here, and record that it is in force."""
+    sheets.recover()
+    fetches = pages.verdicts(accepted).select(*pages.PAGE)
+    known = sheets.read(sheets.partitions_of(fetches)).join(fetches, SHEET, "semi")
+    newest = pages.newest_per_sheet(known.unionByName(fetches).distinct())
+    in_force = checkpointed(newest.join(fetches, "page_id", "semi"))
+    rows = pages.daily_prices(accepted.join(in_force, "page_id", "semi")).drop("page_id")
+    store.replace_groups(in_force.select(*SHEET), rows, buckets)
+    sheets.replace_groups(in_force.select(*SHEET), in_force, buckets)
 
 
 def stream_partition_refresh(
@@ -70,7 +77,7 @@ def stream_partition_refresh(
     scrape arrive in parts, and keeps a repeated batch from adding its part twice.
     """
     root = output_root(spark, out_dir)
-    price_store(spark, root).seed(RAW_PRICES.read(spark, data_dir, spread=True))
+    standing_store(spark, data_dir, root)
     store = price_store(spark, root, f"{STORE_SCHEMA}, batch_id bigint")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
