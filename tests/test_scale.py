@@ -6,11 +6,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, plan_of, settings, sql_of
+from tests.support import assert_matches_sql, metric_of, plan_of, settings, sql_of
 from tianguis.domain import CITY, SERIES
 from tianguis.jobs import JOBS
-from tianguis.models import marts, star
-from tianguis.operators import joins, windows
+from tianguis.models import marts, quality, star
+from tianguis.operators import checks, joins, windows
 from tianguis.operators.ranking import first_per_group
 from tianguis.plans import reports, revisions, series
 from tianguis.plans.prepared import read_monthly, read_staged
@@ -110,6 +110,14 @@ def test_large_catalog_costs_the_inflation_mart_no_further_shuffle_of_prices(spa
     assert len(re.findall(r"\) Exchange\nInput .* canal#", plan)) == 2
 
 
+def test_checks_of_staging_share_one_scan_and_shuffle_only_months(spark, medium_dir):
+    staged = read_staged(spark, medium_dir)
+    tallies = checks._tallies(staged, ["price_id"], quality.checks_of("staging_prices", {}))
+    plan = plan_of(tallies)
+    assert count_nodes(plan, "Scan") == count_nodes(plan, "Exchange") == 1
+    assert metric_of(tallies, "Exchange", "shuffleRecordsWritten") < staged.count() / 8
+
+
 def test_revision_preview_reads_only_the_months_that_were_scraped(spark, medium_dir):
     plan = plan_of(revisions.revision_diff(spark, medium_dir))
     assert re.search(r"raw_prices.*\nPushedFilters: .*EqualTo\(anio,2025\),EqualTo\(mes,6\)", plan)

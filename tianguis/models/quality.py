@@ -1,12 +1,13 @@
 """The checks declared for each relation of the warehouse."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.domain import CHANNELS, CITY, MAX_PRICE, MIN_PRICE, REGIONS
+from tianguis.models.staging import day_in_month, series_month
 from tianguis.operators.checks import (
     AcceptedValues,
     Between,
@@ -17,6 +18,7 @@ from tianguis.operators.checks import (
     UniqueCombination,
     find_offenders,
 )
+from tianguis.session import run_together
 from tianguis.sources.literals import literal_rows
 
 # The columns by which an offending row of each relation is reported.
@@ -50,7 +52,7 @@ def checks_of(relation: str, relations: Mapping[str, DataFrame]) -> list[Check]:
         case "staging_prices":
             return [
                 *_required("price_id", *CITY, "fecha", "precio_kg", "canal"),
-                Unique("price_id"),
+                Unique("price_id", series_month(), day_in_month()),
                 AcceptedValues("canal", CHANNELS),
             ]
         case "dim_city":
@@ -76,13 +78,13 @@ def checks_of(relation: str, relations: Mapping[str, DataFrame]) -> list[Check]:
 
 def failures(relations: Mapping[str, DataFrame], names: Iterable[str]) -> DataFrame:
     """All that offends against any check of the named relations."""
-    found = [
-        find_offenders(relations[name], ROW_KEYS[name], checks_of(name, relations)).select(
-            F.lit(name).alias("relation"), "*"
-        )
-        for name in names
-    ]
-    return reduce(DataFrame.union, found)
+
+    def of(name: str) -> DataFrame:
+        offenders = find_offenders(relations[name], ROW_KEYS[name], checks_of(name, relations))
+        return offenders.select(F.lit(name).alias("relation"), "*")
+
+    spark = next(iter(relations.values())).sparkSession
+    return reduce(DataFrame.union, run_together(spark, *(partial(of, name) for name in names)))
 
 
 def results(relations: Mapping[str, DataFrame], offenders: DataFrame) -> DataFrame:
