@@ -54,9 +54,14 @@ def fold_name(name: Column | str) -> Column:
     return F.lower(F.regexp_replace(unaccent(name), "[^A-Za-z]", ""))
 
 
+def unaccented_words(text: Column | str) -> Column:
+    """The runs of letters and digits in a text, without accents."""
+    return F.regexp_extract_all(unaccent(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def folded_words(text: Column | str) -> Column:
-    """The runs of letters and digits in a text, in lower case and without accents."""
-    return F.regexp_extract_all(F.lower(unaccent(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """The ``unaccented_words`` in lower case."""
+    return F.transform(unaccented_words(text), F.lower)
 
 
 @cache
