@@ -108,7 +108,12 @@ def write_all(folder: Path) -> str:
     )
 
 
-def _archive(chance: random.Random) -> list[dict]:
+def archive_with_true_prices_on(day: int) -> list[dict]:
+    """The archive without random prices on one day of the month, which no model could foresee."""
+    return _archive(random.Random(5), true_day=day)
+
+
+def _archive(chance: random.Random, true_day: int | None = None) -> list[dict]:
     days = [date(y, m, d) for y in range(2019, 2026) for m in range(1, 13) for d in (3, 15, 26)]
     days = [day for day in days if day < date(2025, 6, 20) and (day.year, day.month) != (2022, 3)]
     rows = []
@@ -119,6 +124,7 @@ def _archive(chance: random.Random) -> list[dict]:
                 level += chance.choice([0, 0, 0, 0.25, 0.5, -0.25])
                 odd = [None, NAN, 0.0, -4.0, 1.0, 100.0, 100.01, level * 2, level * 100]
                 value = chance.choice(odd) if chance.random() < 0.08 else round(level, 2)
+                value = round(level, 2) if day.day == true_day else value
                 if not pause <= day < pause + timedelta(100):
                     rows.append(price(city, day, value, estado=state, canal=channel))
     for index, day in enumerate(days):
@@ -128,6 +134,7 @@ def _archive(chance: random.Random) -> list[dict]:
             rows += [price("Quieta", day, 10.1, **same)] * (1 + index % 4)
     for row in chance.sample(rows, 300):
         late = row | {"scraped_at": at("2025-06-25"), "precio_kg": chance.choice([None, 21.5])}
+        late = row if row["fecha"].day == true_day else late
         rows.append(chance.choice([row, late, row | {"fecha": row["fecha"] + timedelta(hours=23)}]))
     rows += [
         price("Mézcora", "2020-01-08", 30.0, anio=2024, mes=10),

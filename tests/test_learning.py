@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
+from tests import awkward
 from tests.support import assert_same_rows, prepared, price, settings, with_archive, write_inputs
 from tianguis.domain import CITY, SERIES
 from tianguis.operators.neighbours import nearest_neighbours
@@ -127,7 +128,9 @@ def test_forecast_repeats_a_regular_season_in_the_right_months(spark, tmp_path):
     np.testing.assert_allclose(found.precio_previsto, found.precio_real, rtol=1e-4)
 
 
-def test_imputation_beats_the_yearly_mean(spark, folder, awkward_dir):
+def test_imputation_beats_the_yearly_mean(spark, folder, awkward_dir, tmp_path):
+    if folder == awkward_dir:
+        folder = write_inputs(tmp_path, raw_prices=awkward.archive_with_true_prices_on(15))
     expected = prepared(
         folder,
         f"""SELECT {SERIES_LIST}, fecha, price AS precio_real,
@@ -141,8 +144,7 @@ def test_imputation_beats_the_yearly_mean(spark, folder, awkward_dir):
     cases = assert_same_cases(found, expected, [*SERIES, "fecha"])
     assert cases.precio_estimado.between(1, 100).all()
     errors = cases[["precio_estimado", "yearly_mean"]].sub(cases.precio_real, axis=0).abs().mean()
-    # The awkward set hides random prices too. Even its true levels are off by over 0.4 there.
-    assert errors.precio_estimado <= (0.6 if folder == awkward_dir else 0.4) * errors.yearly_mean
+    assert errors.precio_estimado <= 0.4 * errors.yearly_mean
 
 
 def test_rise_model_beats_the_base_rate(spark, folder):
