@@ -60,7 +60,7 @@ def shingles_of(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[start : start + width]) for start in starts}
 
 
-def components(ids: Sequence[int], linked: Callable[[int, int], bool]) -> dict[int, tuple[int, int]]:
+def components(ids: Sequence[int], linked: Callable[[int, int], bool]) -> dict[int, tuple]:
     """For each id, its number of links and the smallest id of its component, from all pairs."""
     groups, degrees = {one: {one} for one in ids}, dict.fromkeys(ids, 0)
     for one, other in combinations(ids, 2):

@@ -28,7 +28,7 @@ GNU = """This program is free software; you can redistribute it and/or modify it
 the GNU {}General Public License as published by the Free Software Foundation; either version {} of
 the License, or (at your option) any later version."""
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
-file except in compliance with the License. See the License for the limitations under the License."""
+file except in compliance with the License. See the License for limitations under the License."""
 
 CASES = [
     (BSD_GRANT + SOURCE + BINARY + NAME, ["BSD-3-Clause"], "permissive"),

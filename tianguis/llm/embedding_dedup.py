@@ -170,7 +170,9 @@ def _in_tiles(codes: DataFrame, cell_size: int) -> DataFrame:
     return tiled.withColumn("cell", F.col("cell.cell")).drop("count")
 
 
-def _confirmed(tiled: DataFrame, points: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+def _confirmed(
+    tiled: DataFrame, points: DataFrame, threshold: float, miss_rate: float
+) -> DataFrame:
     """For each linked vector of a tile, its ``n_links`` there and a ``root`` of its group."""
 
     def in_doubt(tile: pa.RecordBatch) -> list:

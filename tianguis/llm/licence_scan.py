@@ -80,7 +80,8 @@ def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
     names = F.transform(found, lambda words: _first_that_fits(words, cases))
     unknown = F.array_compact(F.array(F.when(sentence.rlike(LEGAL_WORDING), UNKNOWN)))
     # Through a function's argument, the names are computed once.
-    return F.transform(F.array(names), lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))[0]
+    chosen = F.transform(F.array(names), lambda x: F.when(F.size(x) > 0, x).otherwise(unknown))
+    return chosen[0]
 
 
 def _first_that_fits(text: Column, cases: Iterable[tuple[str, Column]]) -> Column:

@@ -221,7 +221,8 @@ def _spans(rows: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
     at, length = F.col("at"), F.lit(block_words)
     touched = F.sequence(_quotient(at, length), _quotient(at + F.col("size") - 1, length))
     block_start = F.col("block") * length
-    start, end = F.greatest(at, block_start), F.least(at + F.col("size"), block_start + F.col("wanted"))
+    start = F.greatest(at, block_start)
+    end = F.least(at + F.col("size"), block_start + F.col("wanted"))
     return (
         laid.withColumn("block", F.explode(touched))
         .join(blocks, ["stream", "block"])

@@ -78,7 +78,8 @@ words AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w)
+            AS shingle
     FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY nth)
     QUALIFY nth <= greatest(n - 3, 1)
 ),

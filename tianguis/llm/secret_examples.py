@@ -60,7 +60,8 @@ def _finding(random: Random) -> tuple[str, str, str, bool]:
 
     name = random.choice([str.lower, str.lower, str.upper, str.title])(random.choice(names))
     before, after = random.choice(places).replace("{name}", name).split("{}")
-    gap = random.choice([" "] * 6 + ["\n", "\n", " | ", random.choice(string.punctuation) * 3 + " "])
+    ornament = random.choice(string.punctuation) * 3
+    gap = random.choice([" "] * 6 + ["\n", "\n", " | ", f"{ornament} "])
     return _prose(random, gap) + gap + before, value, after + gap + _prose(random, gap), is_secret
 
 
@@ -98,7 +99,7 @@ def _password(random: Random) -> str:
 
 def _service_key(random: Random) -> str:
     if random.random() < 0.15:
-        return ".".join(start + _some(random, _ALNUM + "_-", 17, 60) for start in ("eyJ", "eyJ", ""))
+        return "eyJ{}.eyJ{}.{}".format(*(_some(random, _ALNUM + "_-", 17, 60) for _ in range(3)))
     prefix = random.choice(_KEY_PREFIXES)
     alphabet = string.ascii_uppercase + _DIGITS if prefix == "ASIA" else _ALNUM
     return prefix + _some(random, alphabet, 16, 40)
