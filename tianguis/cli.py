@@ -3,7 +3,7 @@
 import inspect
 import logging
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +34,16 @@ def sql(spark: SparkSession, data_dir: str, *, query: str) -> DataFrame:
 COMMANDS = JOBS | {"sql": sql}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> int:
     """Run one command. The exit status is 1 if it was the quality gate and that stayed shut."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs).parse_args(argv))
     command, data_dir, master, save, show = (
         options.pop(name) for name in ("command", "data_dir", "master", "save", "show")
     )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tianguis").setLevel(logging.INFO)
 
-    result = COMMANDS[command](build_session(master), data_dir, **options)
+    result = jobs[command](build_session(master), data_dir, **options)
     if save:
         result.write.parquet(save)
     elif show:
@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int(command == "quality_gate" and not result.where("status != 'passed'").isEmpty())
 
 
-def _parser() -> ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     common.add_argument("--data-dir", required=True, help="folder of input tables or of releases")
     common.add_argument("--master", help="Spark master, unless spark-submit supplies it")
@@ -60,7 +60,7 @@ def _parser() -> ArgumentParser:
 
     parser = ArgumentParser(prog="tianguis", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=about)

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -11,6 +14,7 @@ from tianguis.sources.files import Files
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 _STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_NOTED: ContextVar[list[DataFrame]] = ContextVar("noted")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,9 +57,20 @@ def stored(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     table = spark.read.schema(rows.schema).parquet(path)
     _STORED_AT[table] = path
+    _NOTED.get([]).append(table)
     return table
 
 
+@contextmanager
+def noting_stored() -> Iterator[list[DataFrame]]:
+    """Yield a list of the tables that are stored within the block, to ``discard`` them later."""
+    token = _NOTED.set([])
+    try:
+        yield _NOTED.get()
+    finally:
+        _NOTED.reset(token)
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that ``stored`` returned, once nothing will read them again."""
     for table in tables:
