@@ -68,7 +68,8 @@ def test_similar_cities_are_the_nearest(spark, folder):
     assert_nearest(profiles.to_numpy(), own, other, found.posicion, found.distancia)
 
 
-def test_neighbours_across_many_cells_with_a_third_of_the_points_at_one_spot(spark):
+def test_neighbours_across_many_cells_with_a_third_of_the_points_at_one_spot(spark, monkeypatch):
+    monkeypatch.setattr("tianguis.operators.neighbours.VISITORS_PER_TASK", 40)
     chance = np.random.default_rng(2)
     on_a_grid = chance.integers(-2, 3, (200, 3))
     points = np.vstack([np.zeros((300, 3)), chance.normal(size=(399, 3)), on_a_grid, [[99] * 3]])

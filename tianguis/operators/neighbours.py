@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tianguis.operators.joins import join_summary
-from tianguis.sources.scratch import stored, superseding
+from tianguis.sources.scratch import checkpointed, stored, superseding
 
 CELL_SIZE = 2048
 QUARTILES = [0.25, 0.5, 0.75]
 # The distances of so many visitors to a cell's residents stay in the processor's cache.
 VISITORS_PER_STEP = 32
+VISITORS_PER_TASK = 100_000
 # Widens a search radius beyond any rounding error in the distances.
 SLACK = 1 + 1e-9
 
@@ -125,7 +126,10 @@ def _descend(points: DataFrame, splits: DataFrame, reach: Column) -> DataFrame:
 
 
 def _search_cells(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
-    """For each visitor of a cell, the nearest residents within its radius."""
+    """For each visitor of a cell, the nearest residents within its radius.
+
+    A cell with very many visitors is searched in several tasks, each with all its residents.
+    """
 
     def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         guest, host, distance = _closest_pairs(guests, hosts, wanted)
@@ -135,8 +139,14 @@ def _search_cells(visitors: DataFrame, residents: DataFrame, wanted: int) -> Dat
 
     schema = StructType(visitors.select("vector", "radius").schema.fields)
     schema.add("neighbour", residents.schema["id"].dataType).add("distance", DoubleType())
-    hosts = residents.select(*(F.col(name).alias(name) for name in ("cell", "vector", "id")))
-    return visitors.groupBy("cell").cogroup(hosts.groupBy("cell")).applyInArrow(search, schema)
+    visitors, task = checkpointed(visitors), ["cell", "shift"]
+    shifts = visitors.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("shifts"))
+    guests = join_summary(visitors, shifts, ["cell"])
+    guests = guests.withColumn("shift", F.pmod(F.xxhash64("vector"), "shifts"))
+    hosts = residents.join(shifts, "cell")
+    hosts = hosts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("shifts") - 1)))
+    hosts = hosts.select(*(F.col(name).alias(name) for name in (*task, "vector", "id")))
+    return guests.groupBy(*task).cogroup(hosts.groupBy(*task)).applyInArrow(search, schema)
 
 
 def _closest_pairs(guests: pa.Table, hosts: pa.Table, wanted: int) -> list[np.ndarray]:
