@@ -22,11 +22,11 @@ LABELLED = [
 ]
 
 
-def plain_phrases(reference: str, text: str) -> int:
+def plain_phrases(sample: str, text: str) -> int:
     phrases = start = 0
     while start < len(text):
         end = start
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in sample:
             end += 1
         phrases, start = phrases + (end > start), max(end, start + 1)
     return phrases
@@ -34,11 +34,11 @@ def plain_phrases(reference: str, text: str) -> int:
 
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
-def test_automaton_finds_the_longest_matches(reference, text):
-    symbols = [["..abcd".index(letter) for letter in string] for string in (reference, text)]
+def test_automaton_finds_the_longest_matches(sample, text):
+    symbols = [["..abcd".index(letter) for letter in string] for string in (sample, text)]
     table = language_id.parsing_table(language_id.suffix_automaton(symbols[0]))
     phrases = language_id.count_phrases(table, np.array(symbols[1], np.uint8)[:, None])
-    assert phrases.tolist() == [plain_phrases(reference, text)]
+    assert phrases.tolist() == [plain_phrases(sample, text)]
 
 
 def test_odd_texts(spark):

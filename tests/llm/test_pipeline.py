@@ -73,13 +73,6 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        *(queries.line_dedup, queries.secret_scan, queries.language_id, queries.embedding_dedup),
-        *(queries.licence_scan, queries.token_files, queries.top_k_search, queries.jaccard_join),
-        *(queries.source_mix, queries.best_fit_packing, corpus_pipeline.run),
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert_same_rows(query(spark, empty_dir), [])

@@ -1,8 +1,8 @@
 """Telling languages apart by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, which a
+A text is cut greedily into the longest phrases that occur in a language's sample text, which a
 suffix automaton finds with one step per character. A phrase costs the bits that point into the
-reference, so references of different lengths compare fairly. The cheapest language wins.
+sample, so samples of different lengths compare fairly. The cheapest language wins.
 
 Texts are compared in lower case, with each run of anything but letters as one space.
 """
@@ -23,12 +23,12 @@ from tianguis.llm.tasks import SLICE_BYTES, Shared, map_groups
 UNDETERMINED = "und"
 # The training sample of one language: so many documents, and so many characters from them.
 SAMPLE_DOCS = 128
-REFERENCE_CHARS = 2**16
+SAMPLE_CHARS = 2**16
 # The automata are broadcast. One of the default size takes about a megabyte.
 MAX_MODEL_BYTES = 512 * 2**20
 # A text is parsed in stretches of this length, thousands of them side by side.
 STRETCH = 256
-# What a phrase costs besides its position, and what a letter costs that the reference lacks.
+# What a phrase costs besides its position, and what a letter costs that the sample lacks.
 LENGTH_BITS, LITERAL_BITS = 2, 24
 # A phrase more or less is weak evidence: so many bits change the odds by a factor of e.
 BITS_PER_NAT = 12
@@ -98,33 +98,33 @@ class LanguageModel:
 
 
 def learn_languages(
-    labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, reference_chars: int = REFERENCE_CHARS
+    labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS
 ) -> LanguageModel:
     """Learn each non-null ``lang`` from a bounded sample of its rows that have a letter.
 
     The sample is ``sample_docs`` rows per language, chosen by a hash. They give equal shares, as
-    far as they can, of at most ``reference_chars`` characters. Each automaton is built in a task.
+    far as they can, of at most ``sample_chars`` characters. Each automaton is built in a task.
     """
-    middle = F.greatest(F.floor((F.length("text") - reference_chars) / 2), F.lit(0)).cast("int")
+    middle = F.greatest(F.floor((F.length("text") - sample_chars) / 2), F.lit(0)).cast("int")
     rows = labelled.select(
         F.col("lang").cast("string"), whole_text(), F.xxhash64("doc_id", "text").alias("lot")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     sample = rows.withColumn("nth", nth).where(F.col("nth") <= sample_docs)
-    sample = sample.withColumn("text", F.substring("text", middle + 1, reference_chars))
+    sample = sample.withColumn("text", F.substring("text", middle + 1, sample_chars))
 
     def build(group: pa.RecordBatch) -> list:
-        reference = _reference_text(group.sort_by("nth")["text"].unique(), reference_chars)
-        alphabet = "".join(chr(code) for code, _ in Counter(reference.tolist()).most_common())
-        moves = suffix_automaton(_symbol_table(alphabet)[reference].tolist())
-        return [group["lang"][:1], [len(reference)], [alphabet], [moves.tobytes()]]
+        text = _sample_text(group.sort_by("nth")["text"].unique(), sample_chars)
+        alphabet = "".join(chr(code) for code, _ in Counter(text.tolist()).most_common())
+        moves = suffix_automaton(_symbol_table(alphabet)[text].tolist())
+        return [group["lang"][:1], [len(text)], [alphabet], [moves.tobytes()]]
 
     schema = "lang string, n_chars int, alphabet string, moves binary"
     # An automaton has under three moves per character, of eight bytes each.
-    most = MAX_MODEL_BYTES // (24 * reference_chars)
+    most = MAX_MODEL_BYTES // (24 * sample_chars)
     automata = map_groups(sample.groupBy("lang"), build, schema).limit(most + 1).toArrow()
     if len(automata) > most:
-        raise ValueError(f"More than {most} languages need a smaller reference_chars")
+        raise ValueError(f"More than {most} languages need a smaller sample_chars")
     return LanguageModel(automata.to_pylist())
 
 
@@ -145,10 +145,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     # Marked so, a filter on the result does not make Spark compute it a second time.
-    verdict = predicted.asNondeterministic()(whole_text())
-    return docs.select(F.struct("*").alias("doc"), verdict.alias("verdict")).select(
-        "doc", "verdict.*"
-    )
+    found = predicted.asNondeterministic()(whole_text())
+    return docs.select(F.struct("*").alias("doc"), found.alias("found")).select("doc", "found.*")
 
 
 def suffix_automaton(symbols: list[int]) -> np.ndarray:
@@ -231,7 +229,7 @@ def _normalised(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, np.nd
     return characters[kept], arrays.sums(kept, lengths)
 
 
-def _reference_text(texts: pa.Array, n_chars: int) -> np.ndarray:
+def _sample_text(texts: pa.Array, n_chars: int) -> np.ndarray:
     """Equal shares from the middle of each text. What a short one leaves goes to the others."""
     folding = _folding_table()
     passages = [_normalised(texts.slice(index, 1), folding)[0] for index in range(len(texts))]

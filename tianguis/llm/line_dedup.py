@@ -18,7 +18,7 @@ from tianguis.llm.frames import WHITE_SPACE, row_key, whole_text, wrapped
 from tianguis.operators.joins import join_summary
 from tianguis.sources.files import Files
 from tianguis.sources.literals import literal_rows
-from tianguis.sources.scratch import new_folder, stored
+from tianguis.sources.scratch import new_folder, stored, superseding
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -132,11 +132,13 @@ def dedup_lines(
     an id neither counts nor loses a line.
     """
     spark = docs.sparkSession
-    lines = stored(long_lines(docs, min_chars))
-    index = LineIndex(spark, new_folder(spark, "line-index"), min_docs)
+    lines, folder = stored(long_lines(docs, min_chars)), new_folder(spark, "line-index")
+    index = LineIndex(spark, folder, min_docs)
     for batch, members in enumerate(_descending_batches(lines, n_batches)):
         index.add(batch, lines.where(members))
-    return _without_lines(docs, _drops(lines, index))
+    drops = superseding(lines, _drops(lines, index))
+    Files(spark).remove(folder)
+    return _without_lines(docs, drops)
 
 
 def dedup_batch(
@@ -148,7 +150,7 @@ def dedup_batch(
     """
     lines = stored(long_lines(docs, min_chars))
     index.add(batch, lines)
-    return _without_lines(docs, stored(_drops(lines, index)))
+    return _without_lines(docs, superseding(lines, _drops(lines, index)))
 
 
 def long_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -80,7 +80,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumns({name: F.array_join(name, ",") for name in ("licences", "sentences")})
 
 
-def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and give the place and checksum of each as read back."""
     path = f"{output_root(spark, out_dir)}/tokens"
     write_token_files(read_documents(spark, data_dir), path, Vocabulary(), end_id=2)
@@ -117,3 +117,9 @@ def standard_mix(docs: DataFrame) -> Mix:
     names = docs.select(F.col("source").cast("string")).distinct().toArrow()["source"].to_pylist()
     in_order = sorted(names, key=lambda name: (name is None, name))
     return mix_sources(docs, dict(zip(in_order, cycle([3, 1, 2]))), budget=1.5, max_epochs=2)
+
+
+QUERIES = (
+    *(line_dedup, secret_scan, language_id, embedding_dedup, licence_scan),
+    *(token_files, top_k_search, jaccard_join, source_mix, best_fit_packing),
+)

@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for those who have not yet reviewed findings of their own.
+"""Labelled findings to start from, for those who have not yet labelled findings of their own.
 
 Real credentials cannot be shipped, so these are drawn at random in well-known formats, beside the
 harmless strings that scanners mistake for them. Some values are secret or harmless by their form.
