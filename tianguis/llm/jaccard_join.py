@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from tianguis.llm import arrays, shingles
 from tianguis.llm.frames import row_key, whole_text, with_tiles, wrapped
-from tianguis.llm.jaccard_regions import first_regions, survey
+from tianguis.llm.jaccard_regions import census, first_regions, screened
 from tianguis.llm.shingles import Sets, Similarity, links_among, shingle_sets, voronoi_regions
 from tianguis.llm.tasks import map_groups
 from tianguis.operators.components import group_by_shared_keys
 from tianguis.operators.joins import broadcast_if_small, join_summary
-from tianguis.sources.scratch import stored
+from tianguis.sources.scratch import discard, noting_stored, stored
 
 # A task joins so many bytes of text at once. Each document counts for some more, which bounds
 # their number as well.
@@ -55,21 +55,12 @@ def similar_documents(
         raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
     similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6))
     rows = docs.select(row_key(), whole_text()).select("key.*", "text")
-    corpus = survey(rows, width)
+    corpus = census(rows, width)
     rows = rows.where(F.col("doc_id").isNotNull())
-    placed = stored(first_regions(rows.drop("doc_id"), corpus, similarity))
-    texts = stored(
-        rows.join(broadcast_if_small(placed.select("tag")), "tag", "semi")
-        .groupBy("tag", "text")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .withColumn("load", F.octet_length("text").cast("bigint") + LOAD_PER_DOC)
-    )
-    members = placed.join(texts.select("tag", "load"), "tag").select(
-        "tag", "load", "regions", F.posexplode("regions").alias("nth", "region")
-    )
-    earlier = F.slice("regions", 1, F.col("nth") if count_links else F.lit(0))
-    members = members.select("region", "tag", "load", earlier.alias("marks"))
-    leaves, cores = _split_until_small(members, texts, similarity, max_load, not count_links)
+    with noting_stored() as steps:
+        texts = stored(_distinct_texts(rows, screened(rows, corpus, similarity)))
+        members = _members(first_regions(texts, corpus, similarity), texts, count_links)
+        leaves, cores = _split_until_small(members, texts, similarity, max_load, not count_links)
     linked = stored(_joined(leaves, texts, similarity))
 
     linkable = corpus.sizes.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -79,6 +70,7 @@ def similar_documents(
         *(core.select("doc_id", _group("region", -2)) for core in cores),
     ]
     roots = group_by_shared_keys(reduce(DataFrame.union, groups), "doc_id", "group")
+    discard(*steps)
     sizes = _with_link_counts(corpus.sizes, linkable, linked) if count_links else corpus.sizes
     rooted = sizes.join(roots, "doc_id", "left")
     return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
@@ -95,6 +87,25 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float =
     return rows.join(keys, "key", "anti").select("doc.*")
 
 
+def _distinct_texts(rows: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each of the chosen texts once, with its least id, its number of ``copies`` and its load."""
+    return (
+        rows.join(broadcast_if_small(tags), "tag", "semi")
+        .groupBy("tag", "text")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .withColumn("load", F.octet_length("text").cast("bigint") + LOAD_PER_DOC)
+    )
+
+
+def _members(placed: DataFrame, texts: DataFrame, each_pair_once: bool) -> DataFrame:
+    """A row for each text and region. Marked with its earlier regions, a pair meets only once."""
+    members = placed.join(texts.select("tag", "load"), "tag").select(
+        "tag", "load", "regions", F.posexplode("regions").alias("nth", "region")
+    )
+    earlier = F.slice("regions", 1, F.col("nth") if each_pair_once else F.lit(0))
+    return members.select("region", "tag", "load", earlier.alias("marks"))
+
+
 def _group(name: str, kind: int) -> Column:
     """A key of the same type as that of a group of copies, and equal to none of those."""
     return F.struct(F.col(name).alias("tag"), F.lit(kind).cast("bigint").alias("n_shingles"))

@@ -8,10 +8,12 @@ document is still within the radius of the whole, because a linked document can
 linked documents thus meet at the rarest passage that they share. This is the bound of prefix
 filtering (Chaudhuri, Ganti and Kaushik, 2006).
 
-A document whose window holds only its own text is in no region, and is never shuffled.
+A document whose window holds only its own text is in no region. For most, a part of the shingles is
+enough to prove that, so a screening comes first, and only the texts that it leaves are shuffled.
 Documents are known by ``tag``, the hash of their text, so exact copies count once.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -30,21 +32,30 @@ BUCKET_SHINGLES = 2**21
 # A shingle in so many documents of one slice may be too common to gather. At most MAX_COMMON are.
 COMMON_IN_SLICE = 3
 MAX_COMMON = 2**20
+# The screening looks at so many times the share of shingles that a linked document may lack.
+SCREENED_RADII = 2.2
 
 # Before a document's shingles in a bucket: how many a linked document must share, and their count.
 _HEADER = np.dtype([("tag", "<i8"), ("need", "<i4"), ("count", "<i4")])
 _FILTER_BITS = 22
 
 
-class Survey(NamedTuple):
-    """Each row's ``doc_id``, ``tag`` and ``n_shingles``, and the counts of the common shingles."""
+class Census(NamedTuple):
+    """Each row's ``doc_id``, ``tag`` and ``n_shingles``, their total, and the common shingles."""
 
     sizes: DataFrame
-    common: DataFrame
     n_shingles: int
+    common: "Shared[_CommonShingles]"
 
 
-def survey(texts: DataFrame, width: int) -> Survey:
+class _Window(NamedTuple):
+    """The shingles whose holders are ``gathered``, and others in a window for ``certain``."""
+
+    gathered: np.ndarray
+    certain: np.ndarray
+
+
+def census(texts: DataFrame, width: int) -> Census:
     """One pass over all texts, which shuffles none of them."""
 
     def measure(batch: pa.RecordBatch) -> list:
@@ -65,29 +76,49 @@ def survey(texts: DataFrame, width: int) -> Survey:
     totals = dict(found.groupBy("is_doc").sum("n").collect())
     common = found.where("NOT is_doc").groupBy("hash").agg(F.sum("n").alias("n"))
     sizes = found.where("is_doc").selectExpr("doc_id", "hash AS tag", "n AS n_shingles")
-    least = totals.get(False, 0) / MAX_COMMON
-    return Survey(sizes, common.where(F.col("n") >= least), totals.get(True, 0))
+    common = common.where(F.col("n") >= totals.get(False, 0) / MAX_COMMON).toArrow()
+    rarest_first = common.sort_by([("n", "ascending"), ("hash", "ascending")])["hash"].to_numpy()
+    shared = Shared(texts.sparkSession, _CommonShingles(rarest_first.view(np.uint64)))
+    return Census(sizes, totals.get(True, 0), shared)
+
+
+def screened(texts: DataFrame, corpus: Census, similarity: Similarity) -> DataFrame:
+    """The ``tag`` of every text but those that have too many shingles of their own for any link."""
+    common, limit = corpus.common, SCREENED_RADII * similarity.radius * 2**16
+
+    def window(sets: Sets) -> _Window:
+        gathered = sets.elements.astype(np.uint16) < limit
+        gathered[common.get().find(sets.elements)[0]] = False
+        undecidable = _need(sets, gathered, similarity) <= 0
+        firsts = arrays.bounds_of(sets.sizes)[:-1]
+        return _Window(gathered, firsts[undecidable & (sets.sizes > 0)])
 
+    n_gathered = corpus.n_shingles * min(limit / 2**16, 1)
+    held = _held_passages(texts, window, similarity, n_gathered)
+    shared = held.groupBy("tag", "need").agg(F.sum("length").alias("length"))
+    return shared.where("length >= need").select("tag")
 
-def first_regions(texts: DataFrame, corpus: Survey, similarity: Similarity) -> DataFrame:
+
+def first_regions(texts: DataFrame, corpus: Census, similarity: Similarity) -> DataFrame:
     """The ``regions`` of each ``tag`` that has any. Linked texts have one in common.
 
     A region is named after the least tag at a passage, and takes in all passages with that least
     tag. So a family of near copies, which shares hundreds of passages, has few regions.
     """
-    spark = texts.sparkSession
-    counted = corpus.common.toArrow().sort_by([("n", "ascending"), ("hash", "ascending")])
-    common = Shared(spark, _CommonShingles(counted["hash"].to_numpy().view(np.uint64)))
-    n_buckets = max(spark.sparkContext.defaultParallelism, corpus.n_shingles // BUCKET_SHINGLES)
-
-    def post(batch: pa.RecordBatch) -> list:
-        tags, sets, _ = _distinct_sets(batch, similarity.width)
-        return _postings(tags, sets, common.get(), similarity, n_buckets)
-
-    postings = map_slices(texts, post, "bucket int, headers binary, shingles binary", "text")
-    schema = "tag bigint, need int, passage bigint, n_holders int, length int"
-    held = map_groups(postings.groupBy("bucket"), _passages_in_bucket, schema)
-
+    common = corpus.common
+
+    def window(sets: Sets) -> _Window:
+        places, ranks = common.get().find(sets.elements)
+        gathered = np.ones(len(sets.elements), bool)
+        gathered[places] = False
+        docs = arrays.owners(sets.sizes)[places]
+        nth = arrays.ranges(0, arrays.runs(docs)[1])
+        reached = nth <= -_need(sets, gathered, similarity)[docs]
+        return _Window(gathered, places[np.lexsort((ranks, docs))][reached])
+
+    # With its space, a word takes at least two bytes.
+    n_gathered = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] / 2
+    held = _held_passages(texts, window, similarity, n_gathered)
     commonest_first = Window.partitionBy("tag").orderBy(F.desc("n_holders"), F.desc("passage"))
     windows = stored(
         held.repartition("tag")
@@ -129,33 +160,47 @@ def _distinct_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, Sets,
     return tags, shingle_sets(batch["text"].take(first), width), copy_of
 
 
+def _need(sets: Sets, gathered: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """How many of each set's gathered shingles a linked set must have as well."""
+    return similarity.least_overlap(sets.sizes) - arrays.sums(~gathered, sets.sizes)
+
+
+def _held_passages(
+    texts: DataFrame, window: Callable[[Sets], _Window], similarity: Similarity, n_gathered: float
+) -> DataFrame:
+    """The shared passages of each text, in parts of some ``length``, and the text's ``need``."""
+    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(n_tasks, int(n_gathered / BUCKET_SHINGLES))
+
+    def post(batch: pa.RecordBatch) -> list:
+        tags, sets, _ = _distinct_sets(batch, similarity.width)
+        return _postings(tags, sets, window(sets), similarity, n_buckets)
+
+    schema = "bucket int, headers binary, shingles binary"
+    postings = map_slices(texts.select("tag", "text"), post, schema, "text")
+    schema = "tag bigint, need int, passage bigint, n_holders int, length int"
+    return map_groups(postings.groupBy("bucket"), _passages_in_bucket, schema)
+
+
 def _postings(
-    tags: np.ndarray, sets: Sets, common: _CommonShingles, similarity: Similarity, n_buckets: int
+    tags: np.ndarray, sets: Sets, window: _Window, similarity: Similarity, n_buckets: int
 ) -> list:
     """One packed row per bucket, with 32 bits of each shingle. A clash there only widens windows.
 
-    A common shingle is sent only if it lies in its document's window, and then to a negative
-    bucket that depends on the document.
+    The certain shingles just pass through, by a negative bucket that depends on their document.
     """
-    docs = arrays.owners(sets.sizes)
-    places, ranks = common.find(sets.elements)
-    places = places[np.lexsort((ranks, docs[places]))]
-    n_common = np.bincount(docs[places], minlength=len(tags))
-    need = similarity.least_overlap(sets.sizes) - n_common
-
-    buckets = (((sets.elements >> 32) * np.uint64(n_buckets)) >> 32).view(np.int64)
-    buckets[places] = -1 - tags[docs[places]] % n_buckets
-    sent = np.ones(len(docs), bool)
-    sent[places] = arrays.ranges(0, n_common) <= -need[docs[places]]
-    order = np.flatnonzero(sent)
-    narrow = buckets[order].astype(np.min_scalar_type(-n_buckets))
-    order = order[np.argsort(narrow, kind="stable")]
-    buckets, docs = buckets[order], docs[order]
+    places = np.concatenate([window.certain, np.flatnonzero(window.gathered)])
+    hashes, docs = sets.elements[places], arrays.owners(sets.sizes)[places]
+    buckets = (((hashes >> 32) * np.uint64(n_buckets)) >> 32).view(np.int64)
+    passing = slice(len(window.certain))
+    buckets[passing] = -1 - tags[docs[passing]] % n_buckets
+    order = np.argsort(buckets.astype(np.min_scalar_type(-n_buckets)), kind="stable")
+    buckets, docs, need = buckets[order], docs[order], _need(sets, window.gathered, similarity)
 
     starts, counts = arrays.runs(buckets, docs)
     headers = np.rec.fromarrays([tags[docs[starts]], need[docs[starts]], counts], _HEADER)
     firsts, n_headers = arrays.runs(buckets[starts])
-    shingles = sets.elements[order].astype(np.uint32)
+    shingles = hashes[order].astype(np.uint32)
     return [
         buckets[starts[firsts]],
         arrays.binary_column(headers, n_headers),
