@@ -142,4 +142,4 @@ def test_small_batch_leaves_most_files_of_its_month_untouched(spark, tmp_path, j
 
     land(tmp_path / "in", "city_catalog", [])
     before = files_after(*(arrival(number, 10.0, 10) for number in range(60)))
-    assert 0 < len(before - files_after(arrival(7, 11.0, 12))) <= len(before) / 8
+    assert 0 < len(before - files_after(arrival(7, 11.0, 12))) <= len(before) / 4

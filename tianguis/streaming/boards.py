@@ -55,7 +55,7 @@ def stream_monthly_prices(
     *,
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    buckets: int = BUCKETS,
+    buckets: int = BUCKETS // 2,
 ) -> DataFrame:
     """Keep monthly city prices, counting a row once however often or late it is delivered.
 
