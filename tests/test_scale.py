@@ -115,7 +115,9 @@ def test_checks_of_staging_share_one_scan_and_shuffle_only_months(spark, medium_
     tallies = checks._tallies(staged, ["price_id"], quality.checks_of("staging_prices", {}))
     plan = plan_of(tallies)
     assert count_nodes(plan, "Scan") == count_nodes(plan, "Exchange") == 1
-    assert metric_of(tallies, "Exchange", "shuffleRecordsWritten") < staged.count() / 8
+    # A row for each series and month, and one for the stray channel.
+    n_months = read_monthly(spark, medium_dir).count()
+    assert metric_of(tallies, "Exchange", "shuffleRecordsWritten") == n_months + 1
 
 
 def test_revision_preview_reads_only_the_months_that_were_scraped(spark, medium_dir):
