@@ -8,6 +8,13 @@ import pytest
 from tests import awkward
 from tianguis.session import build_session
 
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms3g",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +24,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Pacific/Honolulu",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | QUICK_ON_SMALL_DATA)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
