@@ -10,9 +10,9 @@ from tianguis.models import reports
 from tianguis.operators.series import in_latest_month
 from tianguis.plans.mart_readers import open_marts
 from tianguis.session import run_together
-from tianguis.sources.releases import new_release
-from tianguis.sources.scratch import output_root, stored
-from tianguis.sources.tables import write_table
+from tianguis.sources.releases import latest_release, new_release
+from tianguis.sources.scratch import discard, output_root, stored
+from tianguis.sources.tables import read_table, write_table
 
 TOP_CITIES = 10
 
@@ -31,13 +31,17 @@ def dashboard_export(
         lambda: stored(marts.describe(marts.inflation())),
         lambda: stored(marts.describe(marts.gaps())),
     )
-    figures = _figures(inflation, gaps)
-    with new_release(spark, f"{output_root(spark, out_dir)}/dashboard") as folder:
+    figures, root = _figures(inflation, gaps), f"{output_root(spark, out_dir)}/dashboard"
+    with new_release(spark, root) as folder:
         writes = [partial(write_table, rows, folder, name) for name, rows in figures.items()]
-        written = run_together(spark, *writes)
+        run_together(spark, *writes)
+    discard(inflation, gaps)
+    published = latest_release(spark, root).folder
     sizes = [
-        rows.agg(F.lit(name).alias("figure"), F.count("*").alias("n_rows"))
-        for name, rows in zip(figures, written)
+        read_table(spark, f"{published}/{name}", rows.schema).agg(
+            F.lit(name).alias("figure"), F.count("*").alias("n_rows")
+        )
+        for name, rows in figures.items()
     ]
     return reduce(DataFrame.union, sizes)
 
