@@ -202,8 +202,13 @@ def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
     rows = wrapped(docs, row_key()).join(drops.hint("shuffle_hash"), "key", "left")
     rows = rows.withColumn("text", F.col("doc.text")).withColumn("text", whole_text())
     rows = rows.withColumn("lines", F.split("text", "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    kept = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")
+
+    def joined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(staying, lambda position: F.get(lines, position)), "\n")
+
+    # As an argument the lines are split once. A pushed-down filter would do it for every position.
+    kept = F.when(F.isnotnull("dropped"), F.transform(F.array("lines"), joined)[0])
     return rows.select(
         "doc",
         F.size("lines").cast("bigint").alias("n_lines"),
