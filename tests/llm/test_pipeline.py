@@ -1,5 +1,6 @@
 """The stages one after another, and every query on empty tables."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -10,7 +11,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import library_ids, table
 from tests.llm.test_line_dedup import plain_dedup
-from tests.support import assert_same_rows, read_input
+from tests.support import assert_same_rows, plan_of, read_input, settings
 from tianguis.llm import queries
 from tianguis.sources.scratch import stored
 
@@ -23,7 +24,7 @@ def prose(seed: int, n: int = 200) -> str:
     return " ".join(Random(seed).choices(WORDS, k=n))
 
 
-def test_each_stage_takes_effect_on_awkward_rows(spark):
+def test_each_stage_takes_effect_on_awkward_rows_and_shuffles_them_at_most_once(spark):
     texts = {
         1: f"{BANNER}\n{prose(1)}",
         2: f"{prose(2)}\n{BANNER}",
@@ -37,7 +38,10 @@ def test_each_stage_takes_effect_on_awkward_rows(spark):
     rejected = [(10 + n, text, None, "s", None) for n, text in enumerate([None, "", "1 2", "αβγ"])]
     docs, seen = table(spark, SCHEMA, [*rows, rows[-2], *rejected]), {}
     for name, stage in corpus_pipeline.STAGES:
-        result = stored(stage(spark, docs, "unused"))
+        planned = stage(spark, docs, "unused")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            assert len(re.findall(r"\) Exchange\nInput .*(doc|first|ids)#", plan_of(planned))) <= 1
+        result = stored(planned)
         assert name == "best_fit_packing" or result.dtypes == docs.dtypes
         docs, seen[name] = result, result.collect()
 

@@ -38,6 +38,13 @@ def wrapped(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key, F.struct("*").alias("doc"))
 
 
+def once_each(docs: DataFrame, key: Column) -> DataFrame:
+    """One ``wrapped`` row for each key, from a shuffle that a join on the key can use as well."""
+    # A stored key has nullable fields. Cast only by the join, this one would be shuffled again.
+    nullable = key.cast("struct<doc_id: bigint, tag: bigint>").alias("key")
+    return wrapped(docs, nullable).dropDuplicates(["key"])
+
+
 def with_sum_before(
     rows: DataFrame, name: str, value: Column, groups: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tianguis.llm import arrays, shingles
-from tianguis.llm.frames import row_key, whole_text, with_tiles, wrapped
+from tianguis.llm.frames import once_each, row_key, whole_text, with_tiles
 from tianguis.llm.jaccard_regions import census, first_regions, screened
 from tianguis.llm.shingles import Sets, Similarity, links_among, shingle_sets, voronoi_regions
 from tianguis.llm.tasks import map_groups
@@ -81,10 +81,9 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float =
 
     A repeated row stays once. Rows without an id or without words are in no group, and stay.
     """
-    later = similar_documents(docs, width, threshold).where("doc_id != component_id")
-    keys = later.select(F.struct("doc_id", "tag").alias("key"))
-    rows = wrapped(docs, row_key()).dropDuplicates(["key"])
-    return rows.join(keys, "key", "anti").select("doc.*")
+    firsts = similar_documents(docs, width, threshold).where("doc_id <=> component_id")
+    keys = firsts.select(F.struct("doc_id", "tag").alias("key")).distinct()
+    return once_each(docs, row_key()).join(keys, "key").select("doc.*")
 
 
 def _distinct_texts(rows: DataFrame, tags: DataFrame) -> DataFrame:

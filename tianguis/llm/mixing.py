@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tianguis.llm.arrays import GOLDEN, mixed
-from tianguis.llm.frames import WORD, row_key, whole_text, with_sum_before, wrapped
+from tianguis.llm.frames import WORD, once_each, row_key, whole_text, with_sum_before
 from tianguis.llm.tasks import map_slices
 from tianguis.operators.joins import broadcast_if_small
 from tianguis.sources.literals import literal_rows
@@ -46,7 +46,8 @@ class Mix:
         """The ``shard``, ``position``, ``source`` and ``text`` of each block, spaces between."""
         span = F.struct("shard", "position", "offset", "start", "length")
         wanted = self.spans.groupBy("key", "row").agg(F.collect_list(span).alias("spans"))
-        rows = _once_each(docs).join(wanted, "key").select("doc.source", "doc.text", "spans")
+        rows = once_each(docs, row_key("source")).join(wanted, "key")
+        rows = rows.select("doc.source", "doc.text", "spans")
         rows = rows.withColumn("words", F.regexp_extract_all(whole_text(), F.lit(WORD), 0))
         words = F.slice("words", F.col("start").cast("int") + 1, F.col("length").cast("int"))
         passage = F.struct("offset", F.array_join(words, " ").alias("text"))
@@ -60,7 +61,7 @@ class Mix:
         """The documents uncut, each as often as the mix takes its middle word."""
         into_span = _quotient(F.col("size"), F.lit(2)) - F.col("start")
         times = self.spans.where(into_span.between(0, F.col("length") - 1)).groupBy("key").count()
-        chosen = _once_each(docs).join(times, "key")
+        chosen = once_each(docs, row_key("source")).join(times, "key")
         return chosen.select("doc", F.explode(F.sequence(F.lit(1), "count"))).select("doc.*")
 
 
@@ -182,12 +183,12 @@ def _drawn_slots(streams: DataFrame, n_slots: list[int], shard_blocks: int, seed
         streams.sparkSession.range(n_shards), draw, "shard bigint, stream int, n bigint"
     )
     closing = streams.select(F.lit(n_shards).alias("shard"), "stream", F.col("n_slots").alias("n"))
-    draws = with_sum_before(draws.unionByName(closing), "first", F.col("n"), ["stream"], ["shard"])
-    last = F.least(F.col("first") + F.col("n"), "n_slots") - 1
+    draws = with_sum_before(draws.unionByName(closing), "lowest", F.col("n"), ["stream"], ["shard"])
+    last = F.least(F.col("lowest") + F.col("n"), "n_slots") - 1
     slots = (
         draws.join(F.broadcast(streams), "stream")
-        .where(F.col("first") <= last)
-        .withColumn("slot", F.explode(F.sequence("first", last)))
+        .where(F.col("lowest") <= last)
+        .withColumn("slot", F.explode(F.sequence("lowest", last)))
     )
     lot = F.xxhash64(F.lit(seed), "stream", "slot")
     spread = F.when(F.col("shard") == n_shards, F.pmod(lot, n_closing)).otherwise(0)
@@ -235,9 +236,5 @@ def _spans(rows: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _once_each(docs: DataFrame) -> DataFrame:
-    return wrapped(docs, row_key("source")).dropDuplicates(["key"])
-
-
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
