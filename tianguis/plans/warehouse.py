@@ -226,8 +226,8 @@ def _inputs(
 
 
 def _build(spark: SparkSession, data_dir: str, root: str, release: str | None = None) -> Build:
-    raw = standing_prices(spark, data_dir, root, spread=True)
-    return Build(raw, standing_catalog(spark, data_dir, root), f"{root}/warehouse", release)
+    raw, spread = (standing_prices(spark, data_dir, root, spread) for spread in (False, True))
+    return Build(raw, standing_catalog(spark, data_dir, root), f"{root}/warehouse", release, spread)
 
 
 def _checked_build(spark: SparkSession, data_dir: str, out_dir: str | None) -> Build:
