@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
+
 from tests.support import assert_same_rows, prepared, read_input
 from tianguis.operators.components import group_by_shared_keys
-from tianguis.operators.fuzzy import join_near_names
+from tianguis.operators.fuzzy import MAX_BUCKET, candidate_pairs, join_near_names
 from tianguis.plans import catalog
 from tianguis.sources.literals import literal_rows
 
@@ -38,7 +40,8 @@ def test_suggestions(spark, data_dir):
     assert_same_rows(catalog.spelling_suggestions(spark, data_dir), expected)
 
 
-def test_join_finds_every_pair_within_two_edits(spark):
+@pytest.mark.parametrize("max_bucket", [MAX_BUCKET, 0])
+def test_join_finds_every_pair_within_two_edits(spark, max_bucket):
     chance, letters = random.Random(3), "abAñ \N{EAR OF MAIZE}"
     lengths = [*range(16), 23, 24, 25, 60]
     listed = {"".join(chance.choices(letters, k=length)) for length in lengths * 3}
@@ -56,11 +59,21 @@ def test_join_finds_every_pair_within_two_edits(spark):
         literal_rows(spark, "listed string", [[name] for name in listed]),
         "listed",
         on=[],
+        max_bucket=max_bucket,
     )
     distances = [(a, b, edit_distance(a, b)) for a in reported for b in listed]
     assert_same_rows(pairs, [pair for pair in distances if pair[2] <= 2])
 
 
+def test_long_names_that_differ_only_in_a_code_are_not_all_compared(spark):
+    chance, stem = random.Random(5), "unidad habitacional " * 6
+    codes = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(300)]
+    pairs = [(stem + code[:3] + code[4:] + "x", stem + code) for code in codes]
+    names = literal_rows(spark, "reported string, listed string", pairs)
+    sides = names.select("reported"), "reported", names.select("listed"), "listed"
+    assert_same_rows(candidate_pairs(*sides, on=[]), pairs)
+
+
 def test_long_chain_and_large_star_each_become_one_group(spark):
     chain = random.Random(4).sample(range(300), 300)
     links = [(node, link) for link in range(299) for node in chain[link : link + 2]]

@@ -4,16 +4,24 @@ Cut a name into pieces. Two edits touch at most two of them, so with the right t
 both names leave the same text. That text is the join key. It keeps most of a name, so a common
 opening such as "Ciudad" does not make a large bucket, and even the longest name has a fixed number
 of keys.
+
+Many names can still share a key, as numbered ones do. Their masked pieces must then be within two
+edits as well, so those are cut and masked in turn, until the bucket is small.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tianguis.operators.joins import join_summary
+from tianguis.sources.scratch import discard, stored
+
 MAX_EDITS = 2
 MAX_PIECES = 12
+MAX_BUCKET = 64
 
 # By how many characters the two masked pieces can have grown or shrunk.
 _GROWTHS = [
@@ -24,23 +32,61 @@ _GROWTHS = [
 
 
 def join_near_names(
-    left: DataFrame, left_name: str, right: DataFrame, right_name: str, on: Sequence[str]
+    left: DataFrame,
+    left_name: str,
+    right: DataFrame,
+    right_name: str,
+    on: Sequence[str],
+    max_bucket: int = MAX_BUCKET,
 ) -> DataFrame:
     """The distinct pairs that agree in ``on`` and whose names are at most two edits apart.
 
     Case is ignored, and the edit distance is added as ``distance``. The left side gets more keys
-    per row, so it should be the smaller one.
+    per row, so it should be the smaller one. ``max_bucket`` does not change the result.
     """
-    probes = _with_masked_keys(left, left_name, _GROWTHS)
-    entries = _with_masked_keys(right, right_name, [(0, 0)])
-    # Spark sizes both sides as they were before their keys multiplied them, and might broadcast.
-    candidates = probes.join(entries.hint("merge"), ["masked", *on]).drop("masked").distinct()
+    candidates = candidate_pairs(left, left_name, right, right_name, on, max_bucket)
     distance = F.levenshtein(F.lower(left_name), F.lower(right_name), MAX_EDITS)
     return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
-def _with_masked_keys(rows: DataFrame, name: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row for each way to mask pieces ``i`` and ``j``, had they grown by the given amounts."""
+def candidate_pairs(
+    left: DataFrame,
+    left_name: str,
+    right: DataFrame,
+    right_name: str,
+    on: Sequence[str],
+    max_bucket: int = MAX_BUCKET,
+) -> DataFrame:
+    """The distinct pairs that share a key, among which are all those within two edits.
+
+    A key has at most ``max_bucket`` rows on the right, unless they differ in just two characters.
+    """
+    key = ["_key", *on]
+    probes = left.withColumns({"_key": F.lit(0), "_text": F.lower(left_name)})
+    entries = right.withColumns({"_key": F.lit(0), "_text": F.lower(right_name)})
+
+    def paired(probes: DataFrame, entries: DataFrame) -> DataFrame:
+        # Spark sizes the sides as they were before their keys multiplied them, and might broadcast.
+        return probes.drop("_text").join(entries.drop("_text").hint("merge"), key).drop("_key")
+
+    found = []
+    while True:
+        probes, entries = _masked(probes, _GROWTHS), _masked(entries, [(0, 0)])
+        sizes = entries.where(F.length("_text") > MAX_EDITS).groupBy(*key).count()
+        crowded = stored(sizes.where(F.col("count") > max_bucket))
+        if crowded.isEmpty():
+            discard(crowded)
+            return reduce(DataFrame.unionByName, found, paired(probes, entries)).distinct()
+        found.append(paired(probes.join(crowded, key, "anti"), entries.join(crowded, key, "anti")))
+        probes = stored(probes.join(crowded, key, "semi"))
+        entries = stored(join_summary(entries, probes.select(*key).distinct(), key, "semi"))
+
+
+def _masked(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row for each way to mask pieces ``i`` and ``j``, had they grown by the given amounts.
+
+    What is kept of ``_text`` goes into ``_key``, and the two pieces become the new ``_text``.
+    """
     text, length, pieces = F.col("_text"), F.col("_length"), F.col("_pieces")
     i, j, i_growth, j_growth = F.col("_i"), F.col("_j"), F.col("_growth")[0], F.col("_growth")[1]
 
@@ -50,19 +96,18 @@ def _with_masked_keys(rows: DataFrame, name: str, growths: Sequence[tuple[int, i
     def part(begin: Column, end: Column) -> Column:
         return F.substr(text, begin + 1, end - begin)
 
-    kept = [
-        part(F.lit(0), start(i)),
-        part(start(i + 1) + i_growth, start(j) + i_growth),
-        part(start(j + 1) + i_growth + j_growth, F.length(text)),
-    ]
+    i_begin, i_end = start(i), start(i + 1) + i_growth
+    j_begin, j_end = start(j) + i_growth, start(j + 1) + i_growth + j_growth
+    kept = part(F.lit(0), i_begin), part(i_end, j_begin), part(j_end, F.length(text))
+    hidden = F.concat(part(i_begin, i_end), part(j_begin, j_end))
     return (
         rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
-        .withColumn("_text", F.lower(name))
         .withColumn("_growth", F.explode(F.lit([list(growth) for growth in growths])))
         .withColumn("_length", F.length(text) - i_growth - j_growth)
         .where(length >= 0)
         .withColumn("_pieces", F.greatest(F.lit(2), F.least(length, F.lit(MAX_PIECES))))
         .withColumn("_i", F.explode(F.sequence(F.lit(0), pieces - 2)))
         .withColumn("_j", F.explode(F.sequence(i + 1, pieces - 1)))
-        .select(*rows.columns, F.xxhash64(length, i, j, *kept).alias("masked"))
+        .withColumns({"_key": F.xxhash64("_key", length, i, j, *kept), "_text": hidden})
+        .select(*rows.columns)
     )
