@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tests import awkward
 from tests.support import assert_same_rows, prepared, price, settings, with_archive, write_inputs
 from tianguis.domain import CITY, SERIES
+from tianguis.models.basket import goods_forecast
 from tianguis.operators.neighbours import nearest_neighbours
 from tianguis.plans import learning
 from tianguis.plans.prepared_sql import named
@@ -129,6 +130,21 @@ def test_forecast_repeats_a_regular_season_in_the_right_months(spark, tmp_path):
     np.testing.assert_allclose(found.precio_previsto, found.precio_real, rtol=1e-4)
 
 
+def test_each_good_is_forecast_along_its_own_path(spark):
+    months = [date(2023 + n // 12, n % 12 + 1, 1) for n in range(25)]
+    rows = [
+        (good, "Llano", "Cima", "autoservicios", month, 30 * growth**n)
+        for good, growth in (("huevo", 1.02), ("leche", 0.99))
+        for n, month in enumerate(months)
+    ]
+    too_short = [("huevo", "Llano", "Faro", "autoservicios", month, 9.0) for month in months[1:]]
+    schema = """producto string, estado_raw string, ciudad_raw string, canal string, fecha date,
+        precio double"""
+    found = frame(goods_forecast(literal_rows(spark, schema, rows + too_short), holdout_months=12))
+    assert found.groupby("producto").size().to_dict() == {"huevo": 12, "leche": 12}
+    np.testing.assert_allclose(found.precio_previsto, found.precio_real, rtol=1e-4)
+
+
 def test_imputation_beats_the_yearly_mean(spark, folder, awkward_dir, tmp_path):
     if folder == awkward_dir:
         folder = write_inputs(tmp_path, raw_prices=awkward.archive_with_true_prices_on(15))

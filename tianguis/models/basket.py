@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import BASKET_GOODS, SERIES
 from tianguis.functions.dates import month_start
 from tianguis.functions.prices import is_finite
+from tianguis.models.forecast import YEAR, forecast
 from tianguis.models.marts import price_dispersion
 from tianguis.models.staging import with_city
 from tianguis.operators.joins import broadcast_if_small
@@ -32,6 +33,12 @@ def goods_dispersion(goods: DataFrame, catalog: DataFrame) -> DataFrame:
     return price_dispersion(monthly, catalog, market=["producto", "canal"])
 
 
+def goods_forecast(goods: DataFrame, holdout_months: int) -> DataFrame:
+    """Each good's next twelve months. Their archive is short, so just over a year is enough."""
+    prices = goods.withColumnRenamed("precio", "precio_kg")
+    return forecast(prices, holdout_months, market=["producto", "canal"], min_history=YEAR + 1)
+
+
 def cost(goods: DataFrame, staple: DataFrame) -> DataFrame:
     """What one unit of everything costs where all is priced, and the main staple's share."""
     month = month_start("fecha")

@@ -1,9 +1,11 @@
 """Twelve-month forecasts of every series, beside the held-out truth to judge them by."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tianguis.domain import SERIES
+from tianguis.domain import CITY
 from tianguis.functions.dates import month_number
 from tianguis.functions.prices import differs
 from tianguis.operators.joins import broadcast_if_small
@@ -17,29 +19,35 @@ MIN_HISTORY_MONTHS = 24
 RISE_DECIMALS = 4
 
 
-def forecast(staged: DataFrame, holdout_months: int) -> DataFrame:
+def forecast(
+    staged: DataFrame,
+    holdout_months: int,
+    market: Sequence[str] = ("canal",),
+    min_history: int = MIN_HISTORY_MONTHS,
+) -> DataFrame:
     """Forecast each series from a cut-off that lies ``holdout_months`` before the latest month.
 
     A city's own past says little about its next year, so it moves on from its cut-off price along
-    the path that is typical of its channel. A series that stood still for a year stays put.
+    the path that is typical of its ``market``. A series that stood still for a year stays put, and
+    one with under ``min_history`` priced months gets no forecast.
     """
-    ahead, price = F.col("ahead"), F.col("precio_mensual")
-    months = checkpointed(_around_cut_off(staged, holdout_months))
-    paths = broadcast_if_small(_typical_paths(months.where(ahead <= 0)))
-    starts = months.where((ahead == 0) & (F.col("n_months") >= MIN_HISTORY_MONTHS))
+    series, ahead, price = [*CITY, *market], F.col("ahead"), F.col("precio_mensual")
+    months = checkpointed(_around_cut_off(staged, series, holdout_months))
+    paths = broadcast_if_small(_typical_paths(months.where(ahead <= 0), market))
+    starts = months.where((ahead == 0) & (F.col("n_months") >= min_history))
     rise = F.zeroifnull(F.when(F.col("moves"), F.col("typical_rise")))
-    actual = months.where(ahead > 0).select(*SERIES, "mes", price.alias("precio_real"))
+    actual = months.where(ahead > 0).select(*series, "mes", price.alias("precio_real"))
     return (
         starts.withColumn("horizonte", F.explode(F.sequence(F.lit(1), F.lit(YEAR))))
-        .join(paths, ["canal", "horizonte"], "left")
+        .join(paths, [*market, "horizonte"], "left")
         .withColumn("precio_previsto", price * F.exp(rise))
         .withColumn("mes", F.add_months("mes", F.col("horizonte")))
-        .join(actual, [*SERIES, "mes"], "left")
-        .select(*SERIES, "mes", "horizonte", "precio_real", "precio_previsto")
+        .join(actual, [*series, "mes"], "left")
+        .select(*series, "mes", "horizonte", "precio_real", "precio_previsto")
     )
 
 
-def _around_cut_off(staged: DataFrame, holdout_months: int) -> DataFrame:
+def _around_cut_off(staged: DataFrame, series: Sequence[str], holdout_months: int) -> DataFrame:
     """Monthly prices with how far ``ahead`` of the cut-off they lie.
 
     ``horizonte`` counts the months since the last anniversary of the cut-off, and ``rise`` is the
@@ -47,11 +55,11 @@ def _around_cut_off(staged: DataFrame, holdout_months: int) -> DataFrame:
     """
     cut_off = staged.agg(month_number(F.max("fecha")) - holdout_months).scalar()
     price, horizon = F.col("precio_mensual"), F.col("horizonte")
-    order = Window.partitionBy(*SERIES).orderBy("ahead")
+    order = Window.partitionBy(*series).orderBy("ahead")
     past_year = order.rangeBetween(-YEAR, 0)
     at_anniversary = F.max(F.when(horizon == YEAR, price)).over(order.rangeBetween(-YEAR, -1))
     return (
-        monthly_means(staged, SERIES)
+        monthly_means(staged, series)
         .withColumn("ahead", month_number("mes") - cut_off)
         .withColumn("horizonte", F.pmod(F.col("ahead") - 1, YEAR) + 1)
         .withColumns(
@@ -64,8 +72,8 @@ def _around_cut_off(staged: DataFrame, holdout_months: int) -> DataFrame:
     )
 
 
-def _typical_paths(history: DataFrame) -> DataFrame:
-    """Per channel and horizon, how far the median city got from the same month in past years.
+def _typical_paths(history: DataFrame, market: Sequence[str]) -> DataFrame:
+    """Per market and horizon, how far the median city got from the same month in past years.
 
     That carries trend, season and the stickiness of prices at once. Bursts of inflation do not
     last, so the path is the lower of the latest year's and the median year's.
@@ -73,8 +81,8 @@ def _typical_paths(history: DataFrame) -> DataFrame:
     rise = F.col("rise")
     return (
         history.dropna(subset="rise")
-        .groupBy("canal", "horizonte", "ahead")
+        .groupBy(*market, "horizonte", "ahead")
         .agg(F.median(F.round(rise, RISE_DECIMALS)).alias("rise"))
-        .groupBy("canal", "horizonte")
+        .groupBy(*market, "horizonte")
         .agg(F.least(F.median(rise), F.max_by(rise, "ahead")).alias("typical_rise"))
     )

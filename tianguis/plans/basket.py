@@ -18,6 +18,14 @@ def basket_goods_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.goods_dispersion(goods, CITY_CATALOG.read(spark, data_dir))
 
 
+def basket_goods_forecast(
+    spark: SparkSession, data_dir: str, *, holdout_months: int = 12
+) -> DataFrame:
+    """Forecast each other staple twelve months ahead, beside what the held-out months cost."""
+    goods = basket.stage_goods(BASKET_PRICES.read(spark, data_dir))
+    return basket.goods_forecast(goods, holdout_months)
+
+
 def basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly cost of all five staples in each city, and the main staple's share of it."""
     goods = basket.stage_goods(BASKET_PRICES.read(spark, data_dir))
