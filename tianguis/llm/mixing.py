@@ -186,7 +186,7 @@ def _drawn_slots(streams: DataFrame, n_slots: list[int], shard_blocks: int, seed
     draws = with_sum_before(draws.unionByName(closing), "lowest", F.col("n"), ["stream"], ["shard"])
     last = F.least(F.col("lowest") + F.col("n"), "n_slots") - 1
     slots = (
-        draws.join(F.broadcast(streams), "stream")
+        draws.join(broadcast_if_small(streams), "stream")
         .where(F.col("lowest") <= last)
         .withColumn("slot", F.explode(F.sequence("lowest", last)))
     )
