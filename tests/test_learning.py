@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, prepared, price, settings, with_arch
 from tianguis.domain import CITY, SERIES
 from tianguis.models.basket import goods_forecast
 from tianguis.operators.neighbours import nearest_neighbours
-from tianguis.plans import learning
+from tianguis.plans import basket, learning
 from tianguis.plans.prepared_sql import named
 from tianguis.sources.literals import literal_rows
 
@@ -130,6 +130,26 @@ def test_forecast_repeats_a_regular_season_in_the_right_months(spark, tmp_path):
     np.testing.assert_allclose(found.precio_previsto, found.precio_real, rtol=1e-4)
 
 
+def test_forecast_of_the_other_goods_beats_repeating_the_last_price(spark, medium_dir):
+    expected = prepared(
+        medium_dir,
+        f"""SELECT producto, {SERIES_LIST}, last_price, (mes + to_months(horizonte))::DATE AS mes
+        FROM (
+            SELECT producto, {SERIES_LIST}, month AS mes, avg(precio) AS last_price
+            FROM (SELECT *, date_trunc('month', fecha) AS month FROM {named("basket_prices")})
+            WHERE precio > 0
+            GROUP BY producto, {SERIES_LIST}, month
+            QUALIFY count(*) OVER (PARTITION BY producto, {SERIES_LIST} ORDER BY month) >= 13
+                AND month = max(month) OVER () - INTERVAL 12 MONTH
+        ), range(1, 13) AS ahead(horizonte)""",
+    )
+    found = frame(basket.basket_goods_forecast(spark, medium_dir))
+    cases = found.merge(expected, on=["producto", *SERIES, "mes"], validate="one_to_one")
+    assert len(cases) == len(found) == len(expected) > 1200
+    errors = cases[["precio_previsto", "last_price"]].sub(cases.precio_real, axis=0).abs().mean()
+    assert errors.precio_previsto <= 0.9 * errors.last_price
+
+
 def test_each_good_is_forecast_along_its_own_path(spark):
     months = [date(2023 + n // 12, n % 12 + 1, 1) for n in range(25)]
     rows = [
