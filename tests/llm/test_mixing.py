@@ -1,7 +1,6 @@
 """Mixing sources: the targets, the permutations, and the words that end up in the blocks."""
 
 from collections import Counter, defaultdict
-from fractions import Fraction
 from itertools import cycle
 from random import Random
 
@@ -9,10 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, words_of
 from tests.support import assert_same_rows, read_input, rows_of
 from tianguis.llm import mixing, queries
+from tianguis.operators import joins
+from tianguis.sources.literals import literal_rows
 
 WEIGHTS = {"hot": 1, "b": 3, None: 2, "tiny": 5, "blank": 1, "absent": 1}
 
@@ -61,11 +63,49 @@ def test_every_key_gives_a_permutation(n, key):
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 99), st.integers(1, 5))), st.integers(0, 900))
-def test_capped_shares_equal_repeated_resharing(sources, budget):
+def test_targets_equal_repeated_resharing(spark, sources, n_words):
     sizes, weights = (dict(enumerate(source[field] for source in sources)) for field in (0, 1))
-    caps = [2 * size for size in sizes.values()]
-    shares = mixing.capped_shares(Fraction(budget), list(weights.values()), caps)
-    assert dict(enumerate(shares)) == pytest.approx(plain_targets(sizes, weights, budget))
+    rows = [(name, *source) for name, source in enumerate(sources)]
+    table = literal_rows(spark, "name int, source_size bigint, weight int", rows).coalesce(1)
+    targeted = mixing.with_targets(table, n_words / max(sum(sizes.values()), 1), max_epochs=2)
+    targets = dict(targeted.select("name", "target").collect())
+    assert targets == pytest.approx(plain_targets(sizes, weights, n_words))
+
+
+def test_negative_weights_are_refused(docs):
+    with pytest.raises(ValueError, match="negative"):
+        mixing.mix_sources(docs, {"hot": 2, "b": -1})
+
+
+def test_shard_counts_vary_as_multinomial_ones_do(spark):
+    rows = [(n, "word " * 4000, source) for n, source in enumerate("abbb")]
+    docs, listed = documents(spark, rows, "source"), [("a", 1), ("b", 1), ("b", 2), ("b", None)]
+    weights = literal_rows(spark, "source string, weight int", listed)
+    spans = mixing.mix_sources(docs, weights, block_words=1, shard_blocks=40).spans
+    counts = spans.where("shard < 360").groupBy("shard").agg(F.count_if(F.col("doc_id") == 0))
+    from_first = np.array([n for _, n in counts.collect()])
+    assert from_first.mean() == pytest.approx(40 / 4, rel=0.05)
+    assert from_first.var() == pytest.approx(40 * 3 / 16, rel=0.25)
+
+
+def test_thousands_of_sources_beside_a_hot_one_need_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    # The last two names are in one order by code point, and in the other in UTF-16.
+    names = [*(f"host{n}" for n in range(3000)), "", "\uffee", "\U0001f600"]
+    random, sources = Random(3), [*names, None, *["host7"] * 1500]
+    rows = [(n, "word " * random.randrange(400), source) for n, source in enumerate(sources)]
+    sizes, taken = Counter(), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    weights = dict(zip([*sorted(names), None], cycle([3, 1, 2])))
+    targets = plain_targets(sizes, weights, 1.5 * sizes.total())
+
+    mixed = queries.standard_mix(documents(spark, rows, "source")).documents.collect()
+    for row in mixed:
+        assert row.target == pytest.approx(targets[sources[row.doc_id]])
+        assert row.taken <= 2 * row.size
+        taken[sources[row.doc_id]] += row.taken
+    assert len(mixed) == len(rows) and taken == pytest.approx(targets, abs=0.5)
 
 
 def test_blocks_hold_what_the_plan_says_and_meet_the_targets(docs, mix):

@@ -4,11 +4,12 @@ Each source's documents are laid end to end and cut into blocks of one length. E
 draws how many blocks it takes from each source. A source's draws number its slots, a pseudorandom
 permutation turns each slot into a block, and blocks meet documents in a join on their index. Each
 pass over a source has its own permutation, so no block comes again before all have come.
+
+Weights, targets and draws are all tables, so there may be as many sources as there are documents.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 from math import ceil, sqrt
 
 import numpy as np
@@ -18,16 +19,15 @@ from pyspark.sql import functions as F
 
 from tianguis.llm.arrays import GOLDEN, mixed
 from tianguis.llm.frames import WORD, once_each, row_key, whole_text, with_sum_before
-from tianguis.llm.tasks import map_slices
 from tianguis.operators.joins import broadcast_if_small
 from tianguis.sources.literals import literal_rows
-from tianguis.sources.scratch import stored
+from tianguis.sources.scratch import discard, stored
 
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 1024
 FEISTEL_PASSES = 6
 
-Source = str | None
+Weights = Mapping[str | None, float] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,9 @@ class Mix:
         passage = F.struct("offset", F.array_join(words, " ").alias("text"))
         return (
             rows.select("source", "words", F.inline("spans"))
+            .select("shard", "position", "source", passage.alias("passage"))
             .groupBy("shard", "position", "source")
-            .agg(F.array_join(F.sort_array(F.collect_list(passage))["text"], " ").alias("text"))
+            .agg(F.array_join(F.sort_array(F.collect_list("passage"))["text"], " ").alias("text"))
         )
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ class Mix:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[Source, float],
+    weights: Weights,
     budget: float = 1.0,
     max_epochs: float = 2,
     block_words: int = BLOCK_WORDS,
@@ -79,10 +80,11 @@ def mix_sources(
     No target is over ``max_epochs`` times its source, and what that leaves is shared again. Each
     source gives its target to the nearest word. The same rows and seed give the same mix.
 
-    A null source is weighted under ``None``, and a source without a weight gives nothing. A null
-    text has no words. Repeated rows and rows without an id count like any other.
+    ``weights`` is a mapping, or a table of ``source`` and ``weight`` in which repeated sources add
+    up. They count to twelve decimal places. A null source is weighted like any other, and a source
+    without a weight gives nothing. A null text has no words. Repeated rows and rows without an id
+    count like any other.
     """
-    spark = docs.sparkSession
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     sizes = stored(
         docs.select(
@@ -93,44 +95,39 @@ def mix_sources(
     # As the field of a struct, a null source joins like any other.
     sizes = sizes.withColumn("of", F.struct("source"))
     totals = sizes.groupBy("of").agg(F.sum("size").alias("source_size"))
-    names = sorted(weights, key=lambda name: (name is None, name))
-    named = literal_rows(spark, "stream int, source string", enumerate(names))
-    totals = totals.join(named.select("stream", F.struct("source").alias("of")), "of", "left")
-    # All sources without a weight fall into one row.
-    size_of = dict(totals.groupBy("stream").sum("source_size").collect())
-    available = [size_of.get(stream, 0) for stream in range(len(names))]
-    targets = capped_shares(
-        Fraction(budget) * sum(size_of.values()),
-        [Fraction(weights[name]) for name in names],
-        [Fraction(max_epochs) * words for words in available],
-    )
-    plan = [
-        (stream, words, float(target), round(target), _n_slots(words, round(target), block_words))
-        for stream, (words, target) in enumerate(zip(available, targets))
-    ]
-    streams = literal_rows(
-        spark, "stream int, words bigint, target double, quota bigint, n_slots bigint", plan
-    )
-    sources = totals.join(streams.select("stream", "target"), "stream", "left")
-    rows = sizes.join(broadcast_if_small(sources), "of")
+    weighted = stored(totals.join(_weight_table(docs, weights), "of", "left"))
+    targeted = with_targets(weighted, budget, max_epochs)
+    sources = broadcast_if_small(_with_slots(targeted, block_words))
+    discard(weighted)
+    rows = sizes.join(sources, "of")
 
-    slots = _drawn_slots(streams, [row[-1] for row in plan], shard_blocks, seed)
+    slots = _drawn_slots(sources.where("n_slots > 0"), shard_blocks, seed)
     spans = _spans(rows, _blocks_of(slots, block_words, seed), block_words)
     taken = spans.groupBy("row").agg(F.sum("length").alias("taken"))
     documents = rows.join(taken, "row", "left").fillna(0, ["target", "taken"])
     return Mix(documents.select("key.doc_id", "size", "source_size", "target", "taken"), spans)
 
 
-def capped_shares(total: Fraction, weights: list[Fraction], caps: list[Fraction]) -> list[Fraction]:
-    """Share a total by weight. What is over a cap goes to the others, while any has room."""
-    if any(weight < 0 for weight in weights):
+def with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Add to each ``source_size`` and ``weight`` its ``target`` among ``budget`` times all sizes.
+
+    What is over a cap goes to the others, while any has room. Each sharing is one aggregate and a
+    step of Newton's method, so their number grows only with the logarithm of the sizes.
+    """
+    size, weight = F.col("source_size"), F.zeroifnull("weight")
+    n_words, least_weight = sources.agg(F.zeroifnull(F.sum(size)), F.min(weight)).first()
+    if least_weight and least_weight < 0:
         raise ValueError("Weights must not be negative")
-    shares, weight_left = [Fraction(0)] * len(weights), sum(weights)
-    weighted = [index for index, weight in enumerate(weights) if weight]
-    for index in sorted(weighted, key=lambda index: caps[index] / weights[index]):
-        shares[index] = min(caps[index], total * weights[index] / weight_left)
-        total, weight_left = total - shares[index], weight_left - weights[index]
-    return shares
+    cap, words_per_weight = size * float(max_epochs), 0.0
+    while True:
+        share = weight.cast("double") * words_per_weight
+        capped_words, open_weight = sources.agg(
+            F.zeroifnull(F.sum(F.when(share >= cap, size))), F.sum(F.when(share < cap, weight))
+        ).first()
+        left = budget * n_words - max_epochs * capped_words
+        if not open_weight or left / float(open_weight) <= words_per_weight:
+            return sources.withColumn("target", F.least(share, cap))
+        words_per_weight = left / float(open_weight)
 
 
 def permuted(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -154,39 +151,68 @@ def permuted(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
     return values.astype(np.int64)
 
 
-def _n_slots(words: int, quota: int, block_words: int) -> int:
-    """How many blocks give so many words, when each pass ends with the source's short block."""
-    epochs, rest = divmod(quota, words) if words else (0, 0)
-    return epochs * -(-words // block_words) + -(-rest // block_words)
+def _weight_table(docs: DataFrame, weights: Weights) -> DataFrame:
+    """One weight per source, as a decimal, whose sums do not depend on the order of the rows."""
+    if isinstance(weights, Mapping):
+        given = [(source, float(weight)) for source, weight in weights.items()]
+        weights = literal_rows(docs.sparkSession, "source string, weight double", given)
+    of = F.struct(F.col("source").cast("string").alias("source")).alias("of")
+    return weights.groupBy(of).agg(F.sum(F.col("weight").cast("decimal(28, 12)")).alias("weight"))
+
+
+def _with_slots(sources: DataFrame, block_words: int) -> DataFrame:
+    """Add the ``quota`` of words, and the ``n_slots`` for the blocks that give so many.
+
+    Each pass ends with the source's short block. All slots are numbered through, and a source that
+    has any is known by its first, as ``stream``.
+    """
+    words, quota, length = F.greatest("source_size", F.lit(1)), F.col("quota"), F.lit(block_words)
+    in_full_passes = _quotient(quota, words) * _n_blocks(words, length)
+    counted = sources.withColumn("quota", F.rint("target").cast("bigint")).withColumn(
+        "n_slots", in_full_passes + _n_blocks(quota % words, length)
+    )
+    return with_sum_before(counted.drop("weight"), "stream", F.col("n_slots"), [], ["of"])
+
+
+def _shard_counts(
+    streams: DataFrame, n_streams: int, n_slots: int, shard_blocks: int, seed: int
+) -> DataFrame:
+    """The multinomial counts ``n`` of each full ``shard``: it draws among all slots at random.
+
+    A draw finds its ``stream`` in a guide table (Chen and Asau, 1974). That has about one cell per
+    source, so a draw meets at most two of them on average, however uneven their sizes are.
+    """
+    width, last = F.lit(max(n_slots // max(n_streams, 1), 1)), F.expr("stream + n_slots - 1")
+    cells = F.sequence(_quotient(F.col("stream"), width), _quotient(last, width))
+    guide = streams.select("stream", last.alias("last"), F.explode(cells).alias("cell"))
+    lot = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(n_slots, 1)))
+    draws = streams.sparkSession.range(n_slots - n_slots % shard_blocks).select(
+        _quotient(F.col("id"), F.lit(shard_blocks)).alias("shard"), lot.alias("lot")
+    )
+    return (
+        draws.withColumn("cell", _quotient(F.col("lot"), width))
+        .join(broadcast_if_small(guide), "cell")
+        .where(F.col("lot").between(F.col("stream"), F.col("last")))
+        .groupBy("shard", "stream")
+        .agg(F.count("*").alias("n"))
+    )
 
 
-def _drawn_slots(streams: DataFrame, n_slots: list[int], shard_blocks: int, seed: int) -> DataFrame:
+def _drawn_slots(streams: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Each source's numbered slots, with their ``shard`` and their ``position`` there.
 
     The shards draw independently, so a source's draws miss its total by about the square root.
     Draws beyond it are void, and the slots that none reached fill a few closing shards.
     """
-    total = sum(n_slots)
+    n_streams, total = streams.agg(F.count("*"), F.zeroifnull(F.sum("n_slots"))).first()
     n_shards = total // shard_blocks
-    n_closing = 1 + ceil(sqrt(total * len(n_slots))) // (2 * shard_blocks)
-    shares = np.array(n_slots) / max(total, 1)
-
-    def draw(batch: pa.RecordBatch) -> list:
-        drawn = []
-        for shard in batch["id"].to_pylist():
-            counts = np.random.default_rng([seed, shard]).multinomial(shard_blocks, shares)
-            present = np.flatnonzero(counts)
-            drawn.append([np.full(len(present), shard), present, counts[present]])
-        return list(np.hstack(drawn))
-
-    draws = map_slices(
-        streams.sparkSession.range(n_shards), draw, "shard bigint, stream int, n bigint"
-    )
+    n_closing = 1 + ceil(sqrt(total * n_streams)) // (2 * shard_blocks)
+    draws = _shard_counts(streams, n_streams, total, shard_blocks, seed)
     closing = streams.select(F.lit(n_shards).alias("shard"), "stream", F.col("n_slots").alias("n"))
     draws = with_sum_before(draws.unionByName(closing), "lowest", F.col("n"), ["stream"], ["shard"])
     last = F.least(F.col("lowest") + F.col("n"), "n_slots") - 1
     slots = (
-        draws.join(broadcast_if_small(streams), "stream")
+        draws.join(streams, "stream")
         .where(F.col("lowest") <= last)
         .withColumn("slot", F.explode(F.sequence("lowest", last)))
     )
@@ -204,8 +230,8 @@ def _blocks_of(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
     def block_at(indices: pa.Array, sizes: pa.Array, keys: pa.Array) -> pa.Array:
         return pa.array(permuted(indices.to_numpy(), sizes.to_numpy(), keys.to_numpy()))
 
-    words, length = F.col("words"), F.lit(block_words)
-    n_blocks = _quotient(words + length - 1, length)
+    words, length = F.col("source_size"), F.lit(block_words)
+    n_blocks = _n_blocks(words, length)
     epoch, index = _quotient(F.col("slot"), n_blocks), F.col("slot") % n_blocks
     block = block_at(index, _quotient(words, length), F.xxhash64(F.lit(seed), "stream", epoch))
     wanted = F.least(length, F.col("quota") - epoch * words - index * length)
@@ -217,7 +243,7 @@ def _blocks_of(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
 
 
 def _spans(rows: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
-    filled = rows.where("size > 0 AND target > 0").select("stream", "key", "row", "size")
+    filled = rows.where("size > 0 AND n_slots > 0").select("stream", "key", "row", "size")
     laid = with_sum_before(filled, "at", F.col("size"), ["stream"], ["key", "row"])
     at, length = F.col("at"), F.lit(block_words)
     touched = F.sequence(_quotient(at, length), _quotient(at + F.col("size") - 1, length))
@@ -236,5 +262,9 @@ def _spans(rows: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+def _n_blocks(words: Column, length: Column) -> Column:
+    return _quotient(words + length - 1, length)
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

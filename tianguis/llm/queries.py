@@ -4,13 +4,12 @@ These return counts, digests and ids, which are easy to compare between runs. Fo
 files, call the operators themselves.
 """
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tianguis.llm import packing
 from tianguis.llm.embedding_dedup import near_duplicate_vectors
+from tianguis.llm.frames import with_sum_before
 from tianguis.llm.jaccard_join import similar_documents
 from tianguis.llm.language_id import identify_languages, learn_languages
 from tianguis.llm.licence_scan import scan_licences
@@ -114,9 +113,10 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, no source over twice. In name order they weigh 3, 1, 2, …"""
-    names = docs.select(F.col("source").cast("string")).distinct().toArrow()["source"].to_pylist()
-    in_order = sorted(names, key=lambda name: (name is None, name))
-    return mix_sources(docs, dict(zip(in_order, cycle([3, 1, 2]))), budget=1.5, max_epochs=2)
+    names = docs.select(F.col("source").cast("string"), F.isnull("source").alias("unnamed"))
+    ranked = with_sum_before(names.distinct(), "rank", F.lit(1), [], ["unnamed", "source"])
+    weight = F.get(F.lit([3, 1, 2]), (F.col("rank") % 3).cast("int"))
+    return mix_sources(docs, ranked.withColumn("weight", weight), budget=1.5, max_epochs=2)
 
 
 QUERIES = (
