@@ -3,8 +3,10 @@
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents
 from tests.support import plan_of, read_input, rows_of
@@ -85,3 +87,15 @@ def test_held_out_accuracy_in_one_pass(spark, medium_dir):
     held_out = {row.doc_id: row.lang_pred for row in found.collect() if row.held_out}
     assert set(held_out) == {i for i in truth if zlib.crc32(str(i).encode()) % 4 == 2}
     assert np.mean([truth[doc_id] == lang for doc_id, lang in held_out.items()]) > 0.99
+
+
+@pytest.mark.parametrize("n_rows", [2_000, 2_000_000])
+def test_shortlist_holds_the_least_lots_and_does_not_grow_with_the_corpus(spark, n_rows):
+    number = F.col("id")
+    lang = F.when(number < 3, "rare").when(number < 1000, "repeated").otherwise("hot")
+    lot = F.xxhash64(F.when(lang == "repeated", -1).otherwise(number))
+    rows = spark.range(n_rows, numPartitions=16).select(lang.alias("lang"), lot.alias("lot"))
+    kept = language_id.shortlisted(rows, 128).collect()
+    hot = sorted(row.lot for row in kept if row.lang == "hot")
+    assert hot[:128] == [row.lot for row in rows.where("lang = 'hot'").orderBy("lot").take(128)]
+    assert len(hot) < 4 * 128 and len(kept) - len(hot) == 1000

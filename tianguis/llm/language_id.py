@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tianguis.llm import arrays
 from tianguis.llm.frames import whole_text
 from tianguis.llm.tasks import SLICE_BYTES, Shared, map_groups
+from tianguis.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
 # The training sample of one language: so many documents, and so many characters from them.
@@ -38,6 +39,8 @@ _SYMBOLS = 64
 _FILLER, _UNSEEN, _FIRST_SYMBOL = 0, 1, 2
 _CODE_POINTS = 0x110000
 _TABLES_KEPT = 6
+# With so many more lots expected than needed, even the shortlist for a tiny sample is long enough.
+_SPARE_LOTS = 64
 
 
 class LanguageModel:
@@ -110,7 +113,8 @@ def learn_languages(
         F.col("lang").cast("string"), whole_text(), F.xxhash64("doc_id", "text").alias("lot")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    sample = rows.withColumn("nth", nth).where(F.col("nth") <= sample_docs)
+    sample = shortlisted(rows, sample_docs).withColumn("nth", nth)
+    sample = sample.where(F.col("nth") <= sample_docs)
     sample = sample.withColumn("text", F.substring("text", middle + 1, sample_chars))
 
     def build(group: pa.RecordBatch) -> list:
@@ -128,6 +132,18 @@ def learn_languages(
     return LanguageModel(automata.to_pylist())
 
 
+def shortlisted(rows: DataFrame, n: int) -> DataFrame:
+    """A few times ``n`` rows of each ``lang``, those of least ``lot``, or all if it has no more.
+
+    Lots are uniform 64-bit hashes, so their number says how low the ``n`` least will be. The other
+    rows are left where they are read, and a language's task gets as many from a corpus of any size.
+    """
+    share = (2 * n + _SPARE_LOTS) / F.approx_count_distinct("lot")
+    limits = rows.groupBy("lang").agg(((share - 0.5) * 2.0**64).alias("limit"))
+    limited = rows.join(broadcast_if_small(limits), "lang")
+    return limited.where(F.col("lot") <= F.col("limit")).drop("limit")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row, ``doc`` with all its columns, and the ``lang_pred`` and ``score`` of its text.
 
