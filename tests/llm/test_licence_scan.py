@@ -1,12 +1,16 @@
 """Recognising licence notices. The holders named here are made up."""
 
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import documents
 from tests.support import assert_same_rows, plan_of, read_input
 from tianguis.llm import queries
-from tianguis.llm.licence_rules import KINDS, RULES, SENTENCES
-from tianguis.llm.licence_scan import scan_licences
+from tianguis.llm.licence_rules import KINDS, RULES, SENTENCES, Rule
+from tianguis.llm.licence_scan import _as_words, scan_licences
 
 BSD_GRANT = """/* Copyright (c) 2019 Example Inc. All rights reserved.
  *
@@ -53,6 +57,21 @@ CASES = [
     ("At MIT they reserved a public room, and lost a driving licence.", [], "none"),
     ("A word. " * 50_000 + "Dedicated to the public domain.", ["Public-Domain"], "public_domain"),
     ("Copyright 2001. " * 5000 + "Released under the ISC license.", ["ISC"], "permissive"),
+    ("This code is released under the GNU GPL v3.", ["GPL-3.0"], "copyleft"),
+    ("Under the terms of the GNU GPL version 2 or later.", ["GPL-2.0-or-later"], "copyleft"),
+    ("Released under AGPLv3.", ["AGPL-3.0"], "copyleft"),
+    ("Under LGPL-2.1+", ["LGPL-2.1-or-later"], "weak_copyleft"),
+    ("Subject to the MPL 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("Governed by the EPL 2.0.", ["EPL-2.0"], "weak_copyleft"),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Under the new BSD. Under BSL-1.0.", ["BSD-3-Clause", "BSL-1.0"], "permissive"),
+    ("Text is available under the GFDL.", ["GFDL"], "copyleft"),
+    ("Photo: CC_BY_NC. Text: CC\nBY", ["CC-BY-NC", "CC-BY"], "restricted"),
+    ("It is no longer distributed under the GPL.", [], "unknown"),
+    ("Sooner or later we all learn C++ anyway.", [], "none"),
+    ("Released under GPLv2. Needs Python 3 or later.", ["GPL-2.0"], "copyleft"),
+    ("Under GPLv2. Use that License or any later version.", ["GPL-2.0-or-later"], "copyleft"),
+    ("Licensed under the Example License 2 or later.", [], "unknown"),
     ("", [], "none"),
     (None, [], "none"),
 ]
@@ -74,6 +93,20 @@ def test_each_row_shows_its_sentences(found):
     assert sentences == [["names_apache2", "unknown"]] * 2
 
 
+def test_own_sentences_may_have_any_wording(spark):
+    docs = documents(spark, [(1, "Do as you like, and buy me a beer.")])
+    scanned = scan_licences(docs, {"beer": "buy me a beer"}, [Rule("Beer", "permissive", "beer")])
+    assert scanned.first().licences == ["Beer"]
+
+
+@pytest.mark.parametrize("pattern", [*SENTENCES.values(), "ab?c|(d|ef*)g", "(a )?b", r"x[(]y|\dz"])
+@settings(max_examples=20, deadline=None, database=None, derandomize=True)
+@given(data=st.data())
+def test_looking_ahead_loses_no_match(pattern, data):
+    text = data.draw(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True))
+    assert re.sub(_as_words(pattern), "#", text) == re.sub(rf"\b(?:{pattern})\b", "#", text)
+
+
 def test_rules_name_known_sentences_and_kinds():
     for rule in RULES:
         assert set(rule.sentences.replace("?", "").split()) <= set(SENTENCES) and rule.kind in KINDS

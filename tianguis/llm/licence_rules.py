@@ -6,24 +6,7 @@ space for each run of anything but letters and digits. So "v2.0," reads "v2 0".
 
 from typing import NamedTuple
 
-# Every known sentence holds one of these. Others that do are reported as unknown legal wording.
-CUES = (
-    "licens",
-    "licenc",
-    "copyright",
-    "©",
-    "reserved",
-    "permission",
-    "redistribut",
-    "warrant",
-    "public",
-    "advertising",
-    "creative",
-    "cc by",
-    "cc-by",
-    "cc0",
-)
-# What makes an unknown sentence legal wording, since some cues are everyday words.
+# What makes an unknown sentence legal wording.
 LEGAL_WORDING = r"\b(licensed|license (agreement|terms)|under .{0,60}license|redistribution)\b"
 
 _UNDER = r"(under|subject to|governed by|license|spdx license identifier) "
@@ -90,6 +73,8 @@ SENTENCES = {
     "names_cc_by": _CC,
     "public_domain": r"(released|placed|dedicated) (in|into|to) the public domain",
 }
+# Everyday words, which count only in a sentence that has another identifier or speaks of a licence.
+QUALIFIER = "or_later"
 
 # From the fewest obligations to the most.
 KINDS = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")

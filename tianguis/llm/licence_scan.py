@@ -1,21 +1,20 @@
 """Recognising licences sentence by sentence (German, Manabe and Inoue, 2010).
 
-A text is split into sentences. Those with a legal cue are normalised and mapped to the identifiers
-of known sentences, and ordered rules are matched against the sequence of identifiers. All of it is
-column expressions in one pass, without Python or a shuffle.
+A text is split into sentences. Every one is normalised and mapped to the identifiers of known
+sentences, and ordered rules are matched against the sequence of identifiers. All of it is column
+expressions in one pass, without Python or a shuffle.
 """
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tianguis.llm import licence_rules
 from tianguis.llm.frames import texts_of
-from tianguis.llm.licence_rules import KINDS, LEGAL_WORDING, PREAMBLE, RESERVED, Rule
+from tianguis.llm.licence_rules import KINDS, LEGAL_WORDING, PREAMBLE, QUALIFIER, RESERVED, Rule
 
 UNKNOWN = "unknown"
 
@@ -27,7 +26,6 @@ def scan_licences(
     docs: DataFrame,
     sentences: Mapping[str, str] = licence_rules.SENTENCES,
     rules: Sequence[Rule] = licence_rules.RULES,
-    cues: Sequence[str] = licence_rules.CUES,
 ) -> DataFrame:
     """For every row, its ``doc_id`` and what its whole text says about licences.
 
@@ -39,16 +37,13 @@ def scan_licences(
     rules = [*rules, RESERVED]
     patterns = [_sequence_pattern(rule) for rule in rules]
 
-    def has_cue(text: Column) -> Column:
-        return reduce(or_, (text.contains(cue) for cue in cues))
-
     def rule_of(match: Column) -> Column:
         outcomes = (F.array(F.lit(rule.licence), F.lit(rule.kind)) for rule in rules)
         return _first_that_fits(match, zip(patterns, outcomes))
 
     text = F.col("text")
-    legal = F.filter(F.split(F.when(has_cue(text), text).otherwise(""), _SENTENCE_END), has_cue)
-    known = F.transform(F.transform(legal, _normalised), lambda s: _identifiers(s, sentences))
+    normalised = F.transform(F.split(text, _SENTENCE_END), _normalised)
+    known = F.transform(normalised, lambda s: _identifiers(s, sentences))
     sequence = F.concat(F.lit(" "), F.array_join(F.array_remove("sentences", UNKNOWN), " "))
     matches = F.regexp_extract_all(sequence, F.lit("|".join(patterns)), 0)
     kinds = F.array_intersect(F.lit(list(KINDS)), F.transform("found", lambda rule: rule[1]))
@@ -70,18 +65,52 @@ def scan_licences(
 def _normalised(sentence: Column) -> Column:
     for old, new in (("©", " copyright "), ("+ ", " or later "), ("licenc", "licens")):
         sentence = F.replace(F.concat(sentence, F.lit(" ")), F.lit(old), F.lit(new))
-    return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+    # Most gaps are a single space already, and replacing those would take most of the time.
+    return F.trim(F.regexp_replace(sentence, r"(?! ?[a-z])[^\p{L}\p{N}]+", " "))
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The known sentences in one, of which there are several where full stops are missing."""
-    found = F.regexp_extract_all(sentence, F.lit(rf"\b(?:{'|'.join(sentences.values())})\b"), 0)
+    found = F.regexp_extract_all(sentence, F.lit(_as_words("|".join(sentences.values()))), 0)
     cases = [(pattern, F.lit(name)) for name, pattern in sentences.items()]
     names = F.transform(found, lambda words: _first_that_fits(words, cases))
     unknown = F.array_compact(F.array(F.when(sentence.rlike(LEGAL_WORDING), UNKNOWN)))
+
+    def chosen(known: Column) -> Column:
+        counts = F.exists(known, lambda name: (name != QUALIFIER) | sentence.contains("licens"))
+        return F.when(counts, known).otherwise(unknown)
+
     # Through a function's argument, the names are computed once.
-    chosen = F.transform(F.array(names), lambda x: F.when(F.size(x) > 0, x).otherwise(unknown))
-    return chosen[0]
+    return F.transform(F.array(names), chosen)[0]
+
+
+def _as_words(pattern: str) -> str:
+    """The pattern between word boundaries. A look ahead saves trying each branch at each word."""
+    by_letter = groupby(sorted(_openings(pattern)), lambda opening: opening[:1])
+    ahead = (f"{letter}(?:{'|'.join(text[1:] for text in texts)})" for letter, texts in by_letter)
+    return rf"\b(?! )(?={'|'.join(ahead)})(?:{pattern})\b"
+
+
+def _openings(pattern: str) -> set[str]:
+    """Texts with one of which every match starts. A branch with no fixed start gives ``""``."""
+    branches, depth = [[]], 0
+    for piece in re.findall(r"(?s)\\.|\[(?:\\.|[^]])*\]|.", pattern):
+        if depth:
+            branches[-1][-1] += piece
+        elif piece == "|":
+            branches.append([])
+        else:
+            branches[-1].append(piece)
+        depth += (piece == "(") - (piece == ")")
+
+    openings = set()
+    for items in branches:
+        branch = "".join(items)
+        if re.match(r"\([^?]", branch) and not re.match("[?*{]", branch[len(items[0]) :]):
+            openings |= _openings(items[0][1:-1])
+        else:
+            openings.add(re.match("([a-z ](?![?*{]))*", branch)[0])
+    return openings
 
 
 def _first_that_fits(text: Column, cases: Iterable[tuple[str, Column]]) -> Column:
