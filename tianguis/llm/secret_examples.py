@@ -24,6 +24,8 @@ _HARMLESS_NAMES = """build checksum commit digest etag file hash id image integr
     ref request_id revision serial sha1 sha256 trace_id uuid version""".split()
 _EVERYDAY_WORDS = """about after and are as at be but by call for from has here in is it not of on
     or other our see that the then there this to use user was we were when with you your""".split()
+_NO_VALUES = """None null nil true false True False str string bytes required optional missing
+    invalid expired incorrect unknown empty reset changed manager value""".split()
 _ASSIGNMENTS = (
     *('{name} = "{}"', "{name}={}", "{name}: {}", '"{name}": "{}",', "export {name}='{}'"),
     *("--{name} {}", "?{name}={}&", "<{name}>{}</", "the {name} is {}", "{name} {}"),
@@ -52,9 +54,15 @@ def _finding(random: Random) -> tuple[str, str, str, bool]:
         places = random.choice([places, _BARE_PLACES, _BARE_PLACES])
         if not is_secret and random.random() < 0.2:
             places = [f"{_word(random)}@{{}}", f"{{}}@{_word(random)}.example.com"]
-    elif is_secret or random.random() < 0.8:
-        value = _password(random) if is_secret and random.random() < 0.25 else _noise(random)
+        elif not is_secret and random.random() < 0.3:
+            # Long words are the commonest candidates in prose, and look just like passphrases.
+            value, places = random.choice([str, str, str.title])(_phrase(random, 4, 6)), ["{}"]
+    elif is_secret or random.random() < 0.6:
+        value = _password(random) if is_secret and random.random() < 0.45 else _noise(random)
         places += () if is_secret else _BARE_PLACES
+    elif random.random() < 0.4:
+        value = random.choice([random.choice(_EVERYDAY_WORDS + _NO_VALUES), _phrase(random, 1, 2)])
+        names, places = _SECRET_NAMES, ("the {name} is {}", "{name} {}", "{name}s {}", "basic {}")
     else:
         value, names, places = _placeholder(random), _SECRET_NAMES, _ASSIGNMENTS
 
@@ -87,21 +95,40 @@ def _prose(random: Random, gap: str) -> str:
     return gap.join(words).upper() if random.random() < 0.05 else gap.join(words)
 
 
+def _phrase(random: Random, least: int, most: int, joint: str = "") -> str:
+    def word() -> str:
+        stem = random.choice([_word(random), random.choice(_EVERYDAY_WORDS)])
+        return stem + _some(random, string.ascii_lowercase, 0, 1)
+
+    return joint.join(word() for _ in range(random.randint(least, most)))
+
+
 def _noise(random: Random) -> str:
-    alphabet = random.choice([_HEX, _HEX, _HEX.upper(), _ALNUM, _ALNUM, _ALNUM + "+/"])
+    one_case = random.choice([string.ascii_lowercase, string.ascii_uppercase])
+    alphabet = random.choice([_HEX, _HEX, _HEX.upper(), _ALNUM, _ALNUM, _ALNUM + "+/", one_case])
     return _some(random, alphabet, 16, 64)
 
 
 def _password(random: Random) -> str:
-    parts = [_word(random).title(), _some(random, _DIGITS, 1, 4), _some(random, "!#$%*_-", 0, 1)]
-    return "".join(parts) + _word(random) + _some(random, _ALNUM, 4, 8)
+    word = random.choice([str.title, str.title, str])(_phrase(random, 1, 1))
+    digits, symbol = _some(random, _DIGITS, 1, 4), _some(random, "!#$%*_-@&?", 0, 1)
+    disguise = str.maketrans(dict(random.sample([*zip("aaeioss", "@43!0$5")], 4)))
+    return random.choice(
+        [
+            word + digits + symbol + _word(random) + _some(random, _ALNUM, 4, 8),
+            word + digits + symbol,
+            (word + _word(random)).translate(disguise) + symbol + digits,
+            _phrase(random, 4, 6, random.choice(["", "", "-"])),
+        ]
+    )
 
 
 def _service_key(random: Random) -> str:
     if random.random() < 0.15:
         return "eyJ{}.eyJ{}.{}".format(*(_some(random, _ALNUM + "_-", 17, 60) for _ in range(3)))
     prefix = random.choice(_KEY_PREFIXES)
-    alphabet = string.ascii_uppercase + _DIGITS if prefix == "ASIA" else _ALNUM
+    capitals = string.ascii_uppercase + random.choice([_DIGITS, ""])
+    alphabet = capitals if prefix == "ASIA" else _ALNUM
     return prefix + _some(random, alphabet, 16, 40)
 
 
@@ -115,6 +142,9 @@ def _placeholder(random: Random) -> str:
             f"self.{_word(random)}{camel}",
             f"process.env.{name.upper()}_V{digit}",
             "x" * random.randint(10, 30) + digit,
+            random.choice([f"${{{name.upper()}}}", f"<{name}>", name, "*" * random.randint(3, 12)]),
+            random.choice([f'os.environ["{name.upper()}"]', f"args.{name}", f"get_{name}("]),
+            *random.sample(_NO_VALUES, 2),
         ]
     )
 
@@ -138,5 +168,9 @@ def _look_alike(random: Random) -> str:
         lambda: f"/{word()}/{word()}{digits(1, 4)}/{word()}.html",
         lambda: word() + "".join(word().title() for _ in range(random.randint(1, 4))),
         lambda: f"{word()}_{word()}_{digits(1, 4)}",
+        lambda: random.choice([str, str.title, str.upper])(_phrase(random, 3, 5)),
+        lambda: _phrase(random, 2, 5, random.choice("-_/.")),
+        lambda: f"{_phrase(random, 1, 2, '.')}{digits(0, 4)}@{word()}{digits(0, 2)}.example.com",
+        lambda: f"//{word()}.example.org/{word()}{random.choice('/?#&')}{word()}",
     )
     return random.choice([str] * 9 + [str.upper])(random.choice(forms)())

@@ -66,7 +66,11 @@ def log_odds(weights: Weights, findings: Iterable[Finding]) -> np.ndarray:
 
 
 def fit(findings: list[Finding], labels: np.ndarray, epochs: int, seed: int) -> Weights:
-    """Minimise the cross-entropy with Adam (Kingma and Ba, 2015), at a rate that falls to zero."""
+    """Minimise the cross-entropy with Adam (Kingma and Ba, 2015), at a rate that falls to zero.
+
+    The two inner matrices take orthogonalised steps (Jordan and others, 2024), with which rare
+    forms are learnt about as fast as common ones.
+    """
     random = np.random.default_rng(seed)
     weights = initial_weights(random)
     windows, counts = windows_of(findings)
@@ -79,7 +83,10 @@ def fit(findings: list[Finding], labels: np.ndarray, epochs: int, seed: int) ->
         for name, gradient in gradients(weights, windows[batch], labels[batch]).items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
-            weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
+            if name in ("filters", "hidden"):
+                weights[name] -= rate * _orthogonalised(means[name])
+            else:
+                weights[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
     return weights
 
 
@@ -133,6 +140,12 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
+def _orthogonalised(step: np.ndarray) -> np.ndarray:
+    """The step with equal weight in all its directions, at the usual size of one of Adam's."""
+    left, _, right = np.linalg.svd(step, full_matrices=False)
+    return 0.2 * max(step.shape) ** 0.5 * (left @ right)
+
+
 def _forward(weights: Weights, windows: np.ndarray) -> dict[str, np.ndarray]:
     padded = np.pad(windows, ((0, 0), (WIDTH // 2, WIDTH // 2)))
     neighbours = np.lib.stride_tricks.sliding_window_view(padded, WIDTH, axis=1)
