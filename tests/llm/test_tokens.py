@@ -171,3 +171,11 @@ def test_packing_query(spark, medium_dir):
         loads[sequence] += length
     assert sorted(loads.values()) == plain_packing([row[3] for row in expected], 2048)
     assert len(loads) < 1.005 * sum(loads.values()) / 2048
+
+
+def test_white_space_that_ends_a_text_is_encoded_without_the_next_text():
+    vocabulary, texts = Vocabulary(), ["", "\n\n", "the end\n\n", "", "the", " ", "end"]
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, counts = Encoder(vocabulary, 8).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == expected

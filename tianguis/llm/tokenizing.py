@@ -101,6 +101,8 @@ class Encoder:
             return self._by_library(texts)
         data, bounds = arrays.bytes_of(texts)
         spaced, marked = _word_starts(data)
+        # White space that ends a text does not stand before the next text's first word.
+        spaced[bounds[bounds > 0] - 1] = False
         opens = np.append(spaced | marked, True)
         opens[bounds] = True
         word_bounds = np.flatnonzero(opens)
