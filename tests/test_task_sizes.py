@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, data_files, entry, land, metric_of
 from tianguis.domain import CHANNELS
 from tianguis.jobs import JOBS
 from tianguis.sources import sizing
+from tianguis.sources.tables import PartitionedTable
 
 ROWS_PER_TASK = 300
 # Hashing and whole row groups fill tasks unevenly.
@@ -62,3 +63,17 @@ def test_rollout_sorts_few_rows_at_once_and_compares_without_moving_them(run, tm
     assert largest_file(fact) <= MOST_ROWS
     assert pq.read_metadata(min(data_files(fact))).row_group(0).column(0).compression == "ZSTD"
     assert metric_of(months, "Exchange", "shuffleRecordsWritten") < len(CITIES)
+
+
+def test_upsert_target_is_written_by_small_tasks(run, tmp_path):
+    run("fact_upsert", out_dir=str(tmp_path))
+    assert largest_file(tmp_path / "current_prices/anio=2025/mes_del_ano=04") <= MOST_ROWS
+
+
+def test_dealt_rows_are_sorted_for_one_shuffle_that_also_serves_their_groups(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("nullif(int(id % 3), 0) AS mes", "id % 500 AS key")
+    table = PartitionedTable(spark, str(tmp_path), rows.schema, ["mes"])
+    groups = table.deal(rows, ["key"]).groupBy("mes", "key", sizing.TASK).count().drop(sizing.TASK)
+    plan = support.plan_of(groups)
+    assert plan.count(") Exchange") == 1 and plan.index(") Sort") < plan.index(") Exchange")
+    support.assert_same_rows(groups, rows.groupBy("mes", "key").count())

@@ -18,6 +18,7 @@ from tianguis.models.staging import with_city
 from tianguis.operators.days import per_day
 from tianguis.operators.joins import broadcast_if_small
 from tianguis.operators.windows import GroupWindow, fits_one_task, over_groups
+from tianguis.sources.sizing import Deal, task_of
 
 MAX_PUSHED_REPORTS = 50
 VERSIONS = """
@@ -149,9 +150,10 @@ def impact(stored: DataFrame, scrapes: DataFrame) -> DataFrame:
     )
 
 
-def one_price_per_key(staged: DataFrame) -> DataFrame:
+def one_price_per_key(staged: DataFrame, deal: Deal | None = None) -> DataFrame:
     """A merge target: the newest price of each key, and the highest of those scraped together."""
-    return _winners(_side(staged, is_source=False))
+    prices = _side(staged, is_source=False)
+    return _winners(deal(prices) if deal else prices)
 
 
 def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -164,13 +166,14 @@ def _side(prices: DataFrame, is_source: bool) -> DataFrame:
 
 
 def _winners(prices: DataFrame) -> DataFrame:
-    keys = prices.groupBy("fecha", *SERIES).agg(
+    task = task_of(prices)
+    keys = prices.groupBy(*PRICE_KEY, *task).agg(
         F.max(F.struct("scraped_at", "is_source", "precio_kg")).alias("winner"),
         F.bool_and("is_source").alias("is_new"),
     )
     change = F.when(F.col("is_new"), "inserted").when(F.col("winner.is_source"), "updated")
     action = change.otherwise("kept").alias("accion")
-    return keys.select(*PRICE_KEY, "winner.precio_kg", "winner.scraped_at", action)
+    return keys.select(*PRICE_KEY, "winner.precio_kg", "winner.scraped_at", action, *task)
 
 
 def monthly_sums(staged: DataFrame) -> DataFrame:

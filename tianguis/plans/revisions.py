@@ -16,7 +16,7 @@ from tianguis.plans.snapshot import Snapshot
 from tianguis.plans.standing import standing_store
 from tianguis.sources.inputs import PRICE_SCRAPES, RAW_PRICES
 from tianguis.sources.scratch import checkpointed, output_root
-from tianguis.sources.store import MONTH_FOLDERS, month_folders
+from tianguis.sources.store import MONTH_FOLDERS, by_city_into, month_folders
 from tianguis.sources.tables import PartitionedTable
 
 
@@ -101,11 +101,13 @@ def fact_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     leaves every price and time, but finds the rows that it inserted before and calls them updated.
     """
     layout = [*MONTH_FOLDERS, "canal"]
-    archive = _in_months(revisions.one_price_per_key(read_staged(spark, data_dir, spread=True)))
-    archive = _with_price_id(archive)
+    archive = stage(RAW_PRICES.read(spark, data_dir, bounded=True))
+    schema = _with_price_id(_in_months(revisions.one_price_per_key(archive))).schema
     path = f"{output_root(spark, out_dir)}/current_prices"
-    table = PartitionedTable(spark, path, archive.schema, layout)
-    table.seed(archive)
+    table = PartitionedTable(spark, path, schema, layout)
+    if not table.is_seeded():
+        winners = revisions.one_price_per_key(archive, by_city_into(table))
+        table.seed(_with_price_id(_in_months(winners)))
     source = stage(PRICE_SCRAPES.read(spark, data_dir, spread=True))
     table.merge(
         _in_months(source.select(*PRICE_KEY, "precio_kg", "scraped_at")),

@@ -8,8 +8,18 @@ from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
+# Rows that have been dealt to the tasks that will write them carry their task's number.
+TASK = "_task"
+
+Deal = Callable[[DataFrame], DataFrame]
+
+
+def task_of(rows: DataFrame) -> list[str]:
+    """The column ``TASK`` if the rows have it. Groups that include it need no shuffle."""
+    return [TASK] if TASK in rows.columns else []
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
@@ -24,6 +34,12 @@ def shuffled_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows.repartition(*keys)
 
 
+def side_by_side(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put a task's rows of equal keys next to each other, where a shuffle compresses them well."""
+    # Every row passes the filter. Without it, Spark would drop a sort that a shuffle follows.
+    return rows.sortWithinPartitions(F.xxhash64(*keys)).where(F.spark_partition_id() >= 0)
+
+
 def bounded_scan(spark: SparkSession, load: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """All rows of the files that ``load`` reads, in tasks that can sort theirs in memory.
 

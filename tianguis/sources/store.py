@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tianguis.domain import REPORT
+from tianguis.domain import CITY, REPORT
+from tianguis.sources.sizing import Deal
 from tianguis.sources.tables import PartitionedTable
 
 STORE_SCHEMA = """
@@ -35,3 +36,8 @@ def quarantine_pages(rejected: DataFrame, root: str) -> None:
 def month_folders(day: str) -> dict[str, Column]:
     """The partition columns of a table that is laid out by the month of a date."""
     return dict(zip(MONTH_FOLDERS, (F.year(day), F.month(day))))
+
+
+def by_city_into(table: PartitionedTable) -> Deal:
+    """How to deal prices to the tasks that write a table in month folders, a city's together."""
+    return lambda prices: table.deal(prices.withColumns(month_folders("fecha")), CITY)

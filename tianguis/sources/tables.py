@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
+from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import IntegerType, StructType
 from tianguis.sources.files import Files
 from tianguis.sources.literals import as_struct, literal_rows
 from tianguis.sources.scratch import checkpointed
+from tianguis.sources.sizing import TASK, side_by_side, task_of, tasks_for
 
 EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Beside a table, this folder keeps what newer writes have put out of use.
@@ -114,6 +116,26 @@ class PartitionedTable:
         keys = StructType([self.schema[name] for name in self.partition_by])
         return rows.join(literal_rows(self.spark, keys, partitions), self.partition_by, how)
 
+    def deal(self, rows: DataFrame, together: Sequence[str]) -> DataFrame:
+        """Shuffle the rows of a bounded scan by folder now, into tasks of about equally many.
+
+        A folder's rows that agree in ``together`` meet in one task. They can be grouped there, and
+        whatever keeps the column ``TASK`` is written without a second shuffle.
+        """
+        folder = F.struct(*self.partition_by).alias("_folder")
+        counted = rows.groupBy(*self.partition_by).count()
+        counted = counted.select(folder, F.col("count").alias("_size"))
+        sizes = sorted(counted.collect(), key=repr)
+        starts = [0, *accumulate(size for _, size in sizes)]
+        spans = [(key.asDict(), size, start) for (key, size), start in zip(sizes, starts)]
+        spans = literal_rows(self.spark, StructType([*counted.schema]).add("_start", "long"), spans)
+        n_tasks = tasks_for(self.spark, starts[-1])
+        place = F.col("_start") + F.pmod(F.xxhash64(*together), F.col("_size"))
+        task = (place / (starts[-1] // n_tasks + 1)).cast("int").alias(TASK)
+        placed = rows.select("*", folder).join(F.broadcast(spans), "_folder", "left")
+        placed = side_by_side(placed.select(*rows.columns, task), together)
+        return placed.repartitionById(n_tasks, TASK)
+
     def seed(self, rows: DataFrame) -> None:
         """Load a table's starting rows, once. Partitions that are already stored are kept."""
         self.recover()
@@ -225,7 +247,8 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
         layout = [*self.partition_by, *subfolders]
         names = {name: self._folder_name(name) for name in self.partition_by}
-        rows = rows.select(*self.schema.names, *subfolders).hint("rebalance", *layout)
+        written = rows.select(*self.schema.names, *subfolders)
+        rows = written if task_of(rows) else written.hint("rebalance", *layout)
         return rows.withColumns(names).write.options(**PARQUET_OPTIONS).partitionBy(*layout)
 
     def _read(self, paths: list[str]) -> DataFrame:
