@@ -77,3 +77,10 @@ def test_dealt_rows_are_sorted_for_one_shuffle_that_also_serves_their_groups(spa
     plan = support.plan_of(groups)
     assert plan.count(") Exchange") == 1 and plan.index(") Sort") < plan.index(") Exchange")
     support.assert_same_rows(groups, rows.groupBy("mes", "key").count())
+
+
+def test_store_and_first_snapshot_are_written_by_small_tasks(spark, prices_dir, tmp_path):
+    job = JOBS["store_snapshot_runs"]
+    versions = job(spark, prices_dir, until=DAYS[-1], out_dir=str(tmp_path))
+    assert versions.count() == len(CITIES) * len(DAYS) * len(CHANNELS)
+    assert max(largest_file(tmp_path / table) for table in ("store", "snapshot")) <= MOST_ROWS

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import PRICE_KEY
 from tianguis.functions.prices import differs
 from tianguis.models.staging import stage
+from tianguis.sources.sizing import Deal, task_of
 
 VERSIONS = """
     estado_raw string, ciudad_raw string, fecha date, canal string, version int, precio_kg double,
@@ -16,7 +17,9 @@ VERSIONS = """
 _FIELDS = ["version", "precio_kg", "valid_from", "valid_to", "cierre"]
 
 
-def extend(versions: DataFrame, stored: DataFrame, day: date | None) -> DataFrame:
+def extend(
+    versions: DataFrame, stored: DataFrame, day: date | None, deal: Deal | None = None
+) -> DataFrame:
     """The versions after a look, on this day, at all stored rows of the same months.
 
     An open version is ``withdrawn`` if its key has no plausible price left, and ``revised`` if the
@@ -27,16 +30,16 @@ def extend(versions: DataFrame, stored: DataFrame, day: date | None) -> DataFram
     earlier = versions.where(F.col("valid_from").isNull() | (F.col("valid_from") < today))
     is_closed = F.coalesce(F.col("valid_to") < today, F.lit(False))
     in_force = F.when(~is_closed, F.struct("precio_kg", "valid_from"))
-    keys = (
-        earlier.select(*PRICE_KEY, "version", in_force.alias("open"))
-        .unionByName(stage(stored).select(*PRICE_KEY, "precio_kg"), allowMissingColumns=True)
-        .groupBy(*PRICE_KEY)
-        .agg(
-            F.zeroifnull(F.max("version")).alias("last"),
-            F.max("open.precio_kg").alias("old"),
-            F.max("open.valid_from").alias("since"),
-            F.avg("precio_kg").alias("new"),
-        )
+    sides = earlier.select(*PRICE_KEY, "version", in_force.alias("open")).unionByName(
+        stage(stored).select(*PRICE_KEY, "precio_kg"), allowMissingColumns=True
+    )
+    sides = deal(sides) if deal else sides
+    key = [*PRICE_KEY, *task_of(sides)]
+    keys = sides.groupBy(*key).agg(
+        F.zeroifnull(F.max("version")).alias("last"),
+        F.max("open.precio_kg").alias("old"),
+        F.max("open.valid_from").alias("since"),
+        F.avg("precio_kg").alias("new"),
     )
     old, new, last = F.col("old"), F.col("new"), F.col("last")
     closing = F.when(new.isNull(), "withdrawn").when(differs(old, new), "revised")
@@ -47,5 +50,6 @@ def extend(versions: DataFrame, stored: DataFrame, day: date | None) -> DataFram
         for values in (standing, opened)
     )
     both = F.array(standing, F.when(old.isNull() | closing.isNotNull(), opened))
-    current = keys.select(*PRICE_KEY, F.inline(both)).dropna(subset="precio_kg")
-    return earlier.where(is_closed).select(*current.columns).union(current)
+    current = keys.select(*key, F.inline(both)).dropna(subset="precio_kg")
+    closed = earlier.where(is_closed).select(*PRICE_KEY, *_FIELDS)
+    return closed.unionByName(current, allowMissingColumns=True)

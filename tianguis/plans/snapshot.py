@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tianguis.domain import REPORT
 from tianguis.models import revisions, snapshots
 from tianguis.sources.files import Files
-from tianguis.sources.store import MONTH_FOLDERS, month_folders
+from tianguis.sources.store import MONTH_FOLDERS, by_city_into, month_folders
 from tianguis.sources.tables import Partition, PartitionedTable
 
 
@@ -31,8 +31,9 @@ class Snapshot:
         """The first run, unless it has been made: each stored price opens its first version."""
         if self._files.exists(self._record):
             return
-        stored = self._store.read()
-        self._versions.seed(_in_months(snapshots.extend(self._versions.read([]), stored, None)))
+        stored, deal = self._store.read(bounded=True), by_city_into(self._versions)
+        opened = snapshots.extend(self._versions.read([]), stored, None, deal)
+        self._versions.seed(_in_months(opened))
         self._save(date.min, _priced_months(stored))
 
     def run(self, day: date, scrapes: DataFrame) -> None:

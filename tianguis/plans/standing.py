@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tianguis.sources.files import Files
 from tianguis.sources.inputs import CITY_CATALOG, RAW_PRICES
-from tianguis.sources.store import price_store
+from tianguis.sources.store import CITY_IN_SCRAPE, price_store
 from tianguis.sources.tables import PartitionedTable, read_table
 
 MERGED_CATALOG = "catalog/merged"
@@ -13,8 +13,8 @@ MERGED_CATALOG = "catalog/merged"
 def standing_store(spark: SparkSession, data_dir: str, root: str) -> PartitionedTable:
     """The price store, with no write pending. If there is an archive, it has been loaded."""
     store = price_store(spark, root)
-    if RAW_PRICES.exists(spark, data_dir):
-        store.seed(RAW_PRICES.read(spark, data_dir))
+    if RAW_PRICES.exists(spark, data_dir) and not store.is_seeded():
+        store.seed(store.deal(RAW_PRICES.read(spark, data_dir, bounded=True), CITY_IN_SCRAPE))
     else:
         store.recover()
     return store

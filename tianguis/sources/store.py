@@ -16,6 +16,8 @@ QUARANTINE_SCHEMA = """
     html string, reason string
 """
 MONTH_FOLDERS = ["anio", "mes_del_ano"]
+# Raw rows that agree in these differ in little else, and take least room when stored together.
+CITY_IN_SCRAPE = ["estado", "ciudad", "scraped_at"]
 
 
 def price_store(spark: SparkSession, root: str, schema: str = STORE_SCHEMA) -> PartitionedTable:
