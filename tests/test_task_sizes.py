@@ -84,3 +84,9 @@ def test_store_and_first_snapshot_are_written_by_small_tasks(spark, prices_dir,
     versions = job(spark, prices_dir, until=DAYS[-1], out_dir=str(tmp_path))
     assert versions.count() == len(CITIES) * len(DAYS) * len(CHANNELS)
     assert max(largest_file(tmp_path / table) for table in ("store", "snapshot")) <= MOST_ROWS
+
+
+def test_refresh_builds_the_fact_from_the_store_in_small_tasks(spark, prices_dir, tmp_path):
+    gaps = JOBS["scheduled_refresh"](spark, prices_dir, out_dir=str(tmp_path))
+    assert_matches_sql(gaps, sql_of("mart_channel_gap"), prices_dir)
+    assert largest_file(tmp_path / "latest/fact_prices_daily") <= 3 * ROWS_PER_TASK

@@ -25,7 +25,7 @@ def standing_prices(
 ) -> DataFrame:
     """The store's rows if anything was ever ingested, and otherwise the archive as it is."""
     if price_store(spark, root).exists():
-        return standing_store(spark, data_dir, root).read()
+        return standing_store(spark, data_dir, root).read(bounded=bounded)
     return RAW_PRICES.read(spark, data_dir, spread, bounded)
 
 

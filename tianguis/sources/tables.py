@@ -23,6 +23,8 @@ PARQUET_OPTIONS = {
     # Hex digests are most of a fact. Snappy leaves them as they are, and this halves them.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    # A reader cannot divide a row group, and by its bytes one would hold many millions of prices.
+    "parquet.block.row.count.limit": "250000",
     # What Parquet would record in vain takes a quarter of the time to write the price tables.
     "parquet.column.statistics.enabled#source_url": "false",
     "parquet.enable.dictionary#price_id": "false",
