@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import assert_matches_sql, data_files, entry, land, metric_of, price, sql_of
@@ -57,6 +58,10 @@ def largest_file(folder) -> int:
     return max(pq.read_metadata(path).num_rows for path in data_files(folder))
 
 
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_rollout_sorts_few_rows_at_once_and_compares_without_moving_them(run, tmp_path):
     months = run("catalog_rollout", out_dir=str(tmp_path))
     fact = tmp_path / "latest/fact_prices_daily"
@@ -90,3 +95,7 @@ def test_refresh_builds_the_fact_from_the_store_in_small_tasks(spark, prices_dir
     gaps = JOBS["scheduled_refresh"](spark, prices_dir, out_dir=str(tmp_path))
     assert_matches_sql(gaps, sql_of("mart_channel_gap"), prices_dir)
     assert largest_file(tmp_path / "latest/fact_prices_daily") <= 3 * ROWS_PER_TASK
+
+
+def test_earlier_prices_are_unpacked_in_small_tasks(run):
+    assert largest_task(run("prices_as_of")) <= MOST_ROWS

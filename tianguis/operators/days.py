@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tianguis.functions import bitsets
 from tianguis.functions.dates import month_start
+from tianguis.sources.sizing import shuffled_by
 
 LONGEST_MONTH = 31
 
@@ -27,6 +28,7 @@ def per_day(
 
     Rows that agree in the columns ``together`` come out in one task, so that a window or an
     aggregate over them needs no further shuffle. The caller must know that they are few enough.
+    Those tasks are sized by the daily rows, which take many times the bytes of the packed months.
     """
     offset, value = F.col("offset"), F.col("precio_kg")
     slots = [aggregate(F.when(offset == day, value)) for day in range(LONGEST_MONTH)]
@@ -37,7 +39,7 @@ def per_day(
     )
     if together:
         # Sorting the months leaves the days in order, which makes sorting those cheap.
-        months = months.repartition(*together).sortWithinPartitions(*together, "mes")
+        months = shuffled_by(months, together, rows.count()).sortWithinPartitions(*together, "mes")
     return (
         months.select(*keys, "mes", "present", F.posexplode("slots").alias("offset", "precio_kg"))
         .where(bitsets.contains("present", offset))
