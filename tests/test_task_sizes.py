@@ -99,3 +99,10 @@ def test_refresh_builds_the_fact_from_the_store_in_small_tasks(spark, prices_dir
 
 def test_earlier_prices_are_unpacked_in_small_tasks(run):
     assert largest_task(run("prices_as_of")) <= MOST_ROWS
+
+
+def test_fact_is_sorted_in_small_tasks_and_the_session_keeps_its_settings(spark, run, tmp_path):
+    before = spark.conf.getAll
+    fact = run("fact_prices_daily", out_dir=str(tmp_path))
+    assert largest_file(tmp_path / "warehouse/fact_prices_daily") <= MOST_ROWS
+    assert fact.sparkSession is spark and spark.conf.getAll == before

@@ -48,7 +48,7 @@ def fact_prices_daily(
 ) -> DataFrame:
     """Build the daily price fact with its calendar columns, and the dimension it refers to."""
     root = output_root(spark, out_dir)
-    staged, catalog, folder = _inputs(spark, data_dir, root, spread=True)
+    staged, catalog, folder = _inputs(spark, data_dir, root, for_fact=True)
     written, _ = run_together(
         spark,
         lambda: write_relation(star.daily_fact(staged, catalog), folder, "fact_prices_daily"),
@@ -215,11 +215,11 @@ def catalog_rollout(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def _inputs(
-    spark: SparkSession, data_dir: str, out_dir: str | None, spread: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None, for_fact: bool = False
 ) -> tuple[DataFrame, DataFrame, str]:
     """The staged prices and the catalog to build from, and the warehouse's folder."""
     root = output_root(spark, out_dir)
-    staged = stage(standing_prices(spark, data_dir, root, spread))
+    staged = stage(standing_prices(spark, data_dir, root, spread=for_fact, bounded=for_fact))
     return staged, standing_catalog(spark, data_dir, root), f"{root}/warehouse"
 
 
