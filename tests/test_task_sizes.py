@@ -10,6 +10,7 @@ from tests import support
 from tests.support import assert_matches_sql, data_files, entry, land, metric_of, price, sql_of
 from tianguis.domain import CHANNELS
 from tianguis.jobs import JOBS
+from tianguis.operators import checks, joins
 from tianguis.sources import sizing
 from tianguis.sources.tables import PartitionedTable
 
@@ -106,3 +107,11 @@ def test_fact_is_sorted_in_small_tasks_and_the_session_keeps_its_settings(spark,
     fact = run("fact_prices_daily", out_dir=str(tmp_path))
     assert largest_file(tmp_path / "warehouse/fact_prices_daily") <= MOST_ROWS
     assert fact.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_repeats_too_many_to_broadcast_are_confirmed_without_moving_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(20_010).withColumn("code", F.col("id") % 20_000)
+    offenders = checks.find_offenders(rows, ["id"], [checks.Unique("code")])
+    assert metric_of(offenders, "Exchange", "shuffleRecordsWritten") < 200
+    support.assert_same_rows(offenders, [("unique", "code", str(n), 2, 1) for n in range(10)])
