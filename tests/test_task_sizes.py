@@ -115,3 +115,12 @@ def test_repeats_too_many_to_broadcast_are_confirmed_without_moving_the_rest(spa
     offenders = checks.find_offenders(rows, ["id"], [checks.Unique("code")])
     assert metric_of(offenders, "Exchange", "shuffleRecordsWritten") < 200
     support.assert_same_rows(offenders, [("unique", "code", str(n), 2, 1) for n in range(10)])
+
+
+def test_catalog_too_large_to_broadcast_keeps_the_tasks_small(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run("warehouse_build", out_dir=str(tmp_path))
+    fact = tmp_path / "warehouse/fact_prices_daily"
+    assert largest_file(fact) <= MOST_ROWS
+    assert pq.read_table(fact)["region"].null_count == 2 * len(DAYS) * len(CHANNELS)
