@@ -10,6 +10,7 @@ from tests import support
 from tests.support import assert_matches_sql, data_files, entry, land, metric_of, price, sql_of
 from tianguis.domain import CHANNELS
 from tianguis.jobs import JOBS
+from tianguis.models import pages
 from tianguis.operators import checks, joins
 from tianguis.sources import sizing
 from tianguis.sources.tables import PartitionedTable
@@ -43,6 +44,31 @@ def prices_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def pages_dir(tmp_path_factory) -> str:
+    """One report with a sheet of 20 prices for each city."""
+    header = ["Estado", "Ciudad", *map(str, range(1, 21))]
+    sheets = [
+        support.page(n, support.html_page(header, ["Llano", city, *["20"] * 20]), source_url=city)
+        for n, city in enumerate(CITIES)
+    ]
+    return support.write_inputs(tmp_path_factory.mktemp("pages"), price_pages=sheets)
+
+
+@pytest.fixture
+def reshaped(monkeypatch) -> list[int]:
+    """For each time that pages become daily rows, the rows of the largest task."""
+    sizes, daily_prices = [], pages.daily_prices
+
+    def measured(accepted):
+        rows = daily_prices(accepted)
+        sizes.append(largest_task(rows))
+        return rows
+
+    monkeypatch.setattr(pages, "daily_prices", measured)
+    return sizes
+
+
 @pytest.fixture
 def run(spark, prices_dir):
     """Run a job, and compare its result with its SQL."""
@@ -124,3 +150,9 @@ def test_catalog_too_large_to_broadcast_keeps_the_tasks_small(spark, run, tmp_pa
     fact = tmp_path / "warehouse/fact_prices_daily"
     assert largest_file(fact) <= MOST_ROWS
     assert pq.read_table(fact)["region"].null_count == 2 * len(DAYS) * len(CHANNELS)
+
+
+def test_streamed_pages_are_reshaped_in_small_tasks(spark, pages_dir, reshaped):
+    sheets = JOBS["stream_page_ingest"](spark, pages_dir)
+    assert [sheet.n_rows for sheet in sheets.collect()] == [20] * len(CITIES)
+    assert max(reshaped) <= MOST_ROWS

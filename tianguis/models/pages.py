@@ -7,6 +7,7 @@ from tianguis.domain import SHEET
 from tianguis.operators import grids
 from tianguis.operators.page_grids import ACCEPTED, find_grids
 from tianguis.operators.windows import GroupWindow
+from tianguis.sources.sizing import shuffled_by
 
 # The service answers a month without prices with a page of fewer bytes than this.
 MIN_PAGE_BYTES = 1000
@@ -46,7 +47,12 @@ def newest_per_sheet(pages: DataFrame) -> DataFrame:
 
 
 def daily_prices(pages: DataFrame) -> DataFrame:
-    """One row per accepted page, city and day, with the page's own columns as lineage."""
+    """One row per accepted page, city and day, with the page's own columns as lineage.
+
+    Every cell becomes a row with all those columns, so pages are shared out by their cells.
+    """
+    n_cells = F.array_size("rows").cast("bigint") * F.array_size("header")
+    pages = shuffled_by(pages, PAGE, pages.agg(F.zeroifnull(F.sum(n_cells))).first()[0])
     days = grids.header_days(F.col("header"), F.col("anio"), F.col("mes"))
     rows = pages.withColumn("days", days).select(
         *(*PAGE, "header_idx", "days", "widths", "rows_before"),
