@@ -156,3 +156,8 @@ def test_streamed_pages_are_reshaped_in_small_tasks(spark, pages_dir, reshaped):
     sheets = JOBS["stream_page_ingest"](spark, pages_dir)
     assert [sheet.n_rows for sheet in sheets.collect()] == [20] * len(CITIES)
     assert max(reshaped) <= MOST_ROWS
+
+
+def test_spells_are_found_in_small_tasks(run):
+    # The price moves every day, so there is a spell for each daily row.
+    assert largest_task(run("price_spells")) <= MOST_ROWS
