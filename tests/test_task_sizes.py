@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import assert_matches_sql, data_files, entry, land, metric_of, price, sql_of
-from tianguis.domain import CHANNELS
+from tianguis.domain import CHANNELS, SERIES
 from tianguis.jobs import JOBS
 from tianguis.models import pages
 from tianguis.operators import checks, joins
+from tianguis.plans.build import Build
 from tianguis.sources import sizing
+from tianguis.sources.inputs import CITY_CATALOG, RAW_PRICES
 from tianguis.sources.tables import PartitionedTable
 
 ROWS_PER_TASK = 300
@@ -161,3 +163,11 @@ def test_streamed_pages_are_reshaped_in_small_tasks(spark, pages_dir, reshaped):
 def test_spells_are_found_in_small_tasks(run):
     # The price moves every day, so there is a spell for each daily row.
     assert largest_task(run("price_spells")) <= MOST_ROWS
+
+
+def test_build_keeps_its_monthly_means_as_parquet_in_series_order(spark, prices_dir, tmp_path):
+    raw, catalog = (table.read(spark, prices_dir) for table in (RAW_PRICES, CITY_CATALOG))
+    paths = Build(raw, catalog, str(tmp_path)).run().monthly.inputFiles()
+    files = [support.rows_of(pq.read_table(path, columns=[*SERIES, "mes"])) for path in paths]
+    assert sum(map(len, files)) == 6 * len(CITIES)
+    assert all(keys == sorted(keys) for keys in files)
