@@ -10,7 +10,7 @@ from tests import support
 from tests.support import assert_matches_sql, data_files, entry, land, metric_of, price, sql_of
 from tianguis.domain import CHANNELS, SERIES
 from tianguis.jobs import JOBS
-from tianguis.models import pages
+from tianguis.models import pages, staging
 from tianguis.operators import checks, joins
 from tianguis.plans.build import Build
 from tianguis.sources import sizing
@@ -171,3 +171,9 @@ def test_build_keeps_its_monthly_means_as_parquet_in_series_order(spark, prices_
     files = [support.rows_of(pq.read_table(path, columns=[*SERIES, "mes"])) for path in paths]
     assert sum(map(len, files)) == 6 * len(CITIES)
     assert all(keys == sorted(keys) for keys in files)
+
+
+def test_prices_to_hold_back_are_ranked_in_small_tasks(spark, prices_dir):
+    raw, catalog = (table.read(spark, prices_dir) for table in (RAW_PRICES, CITY_CATALOG))
+    judged = staging.with_hold_reason(raw, catalog)
+    assert largest_task(judged.where("reason IS NULL")) <= MOST_ROWS

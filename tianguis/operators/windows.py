@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tianguis.operators.joins import broadcast_if_small
 from tianguis.sources.scratch import checkpointed
+from tianguis.sources.sizing import shuffled_by
 
 MAX_WINDOW_ROWS = 250_000
 
@@ -107,12 +108,14 @@ def over_groups(
     rows = checkpointed(rows)
     sizes = rows.groupBy(*groups).agg(F.count("*").alias("group_size"))
     crowded = checkpointed(sizes.where(F.col("group_size") > MAX_WINDOW_ROWS))
+    n_rows = rows.count()
     if crowded.isEmpty():
-        return compute(rows, plain)
+        return compute(shuffled_by(rows, groups, n_rows), plain)
     crowded = broadcast_if_small(crowded)
     ranged = rows.join(crowded, groups, "semi").repartitionByRange(*groups, *order)
     sections = ranged.withColumn("section", F.spark_partition_id())
-    return compute(rows.join(crowded, groups, "anti"), plain).unionByName(
+    ordinary = shuffled_by(rows.join(crowded, groups, "anti"), groups, n_rows)
+    return compute(ordinary, plain).unionByName(
         compute(sections, replace(plain, in_sections=True)).drop("section")
     )
 

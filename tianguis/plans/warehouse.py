@@ -31,7 +31,7 @@ from tianguis.sources.releases import (
     latest_release,
     new_release,
 )
-from tianguis.sources.scratch import discard, output_root, stored
+from tianguis.sources.scratch import discard, output_root, rescanned, stored
 from tianguis.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -177,8 +177,9 @@ def backfill_to_release(
     )
     judged = stored(with_hold_reason(ingested, merged))
     write_table(judged.dropna(subset="reason"), root, "quarantine/held_prices")
-    draft, clean = draft_release(spark, root), judged.where("reason IS NULL").drop("reason")
-    passed = _passes_gate(Build(clean, merged, f"{root}/warehouse", draft.folder), root)
+    draft, scans = draft_release(spark, root), (judged, rescanned(judged))
+    clean, bounded = (rows.where("reason IS NULL").drop("reason") for rows in scans)
+    passed = _passes_gate(Build(clean, merged, f"{root}/warehouse", draft.folder, bounded), root)
     spark.catalog.dropTempView("staging_prices")
     discard(judged)
     if passed:
