@@ -177,3 +177,8 @@ def test_prices_to_hold_back_are_ranked_in_small_tasks(spark, prices_dir):
     raw, catalog = (table.read(spark, prices_dir) for table in (RAW_PRICES, CITY_CATALOG))
     judged = staging.with_hold_reason(raw, catalog)
     assert largest_task(judged.where("reason IS NULL")) <= MOST_ROWS
+
+
+def test_backfilled_pages_are_reshaped_in_small_tasks(spark, pages_dir, reshaped):
+    assert JOBS["ingest_backfill"](spark, pages_dir).count() == 20 * len(CITIES)
+    assert max(reshaped) <= MOST_ROWS
