@@ -182,3 +182,8 @@ def test_prices_to_hold_back_are_ranked_in_small_tasks(spark, prices_dir):
 def test_backfilled_pages_are_reshaped_in_small_tasks(spark, pages_dir, reshaped):
     assert JOBS["ingest_backfill"](spark, pages_dir).count() == 20 * len(CITIES)
     assert max(reshaped) <= MOST_ROWS
+
+
+def test_history_is_written_by_the_small_tasks_that_work_it_out(run, tmp_path):
+    run("revision_history", out_dir=str(tmp_path))
+    assert largest_file(tmp_path / "revision_history") <= MOST_ROWS

@@ -41,11 +41,12 @@ def newest_scrapes(scrapes: DataFrame, times: DataFrame | None = None) -> DataFr
     return scrapes.join(times, [*REPORT, "scraped_at"], "semi").select(*scrapes.columns)
 
 
-def history(rows: DataFrame) -> DataFrame:
+def history(rows: DataFrame, deal: Deal | None = None) -> DataFrame:
     """Every version of each daily price, with the period in which it was current."""
     n_scrapes = _count_scrapes(rows)
-    observed = _observations(rows, n_scrapes)
-    return over_groups(observed, _DAY, ["scraped_at"], _versions, at_most=n_scrapes)
+    observed = _observations(rows, n_scrapes, deal)
+    day = [*_DAY, *task_of(observed)]
+    return over_groups(observed, day, ["scraped_at"], _versions, at_most=n_scrapes)
 
 
 def as_of(rows: DataFrame, moment: datetime) -> DataFrame:
@@ -68,10 +69,14 @@ def _count_scrapes(rows: DataFrame) -> int:
     return rows.select("scraped_at").distinct().count()
 
 
-def _observations(rows: DataFrame, n_scrapes: int) -> DataFrame:
+def _observations(rows: DataFrame, n_scrapes: int, deal: Deal | None = None) -> DataFrame:
     """What each scrape said of each city, day and channel: one price, or null."""
+    rows = with_city(rows).select(*PRICE_KEY, "scraped_at", "precio_kg")
     together = _MONTH if fits_one_task(n_scrapes) else ()
-    return per_day(with_city(rows), [*SERIES, "scraped_at"], known(F.col("precio_kg")), together)
+    if deal and together:
+        rows, together = deal(rows), ()
+    keys = [*SERIES, "scraped_at", *task_of(rows)]
+    return per_day(rows, keys, known(F.col("precio_kg")), together)
 
 
 def _versions(observed: DataFrame, by_scrape: GroupWindow) -> DataFrame:
@@ -86,6 +91,7 @@ def _versions(observed: DataFrame, by_scrape: GroupWindow) -> DataFrame:
         time.alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
+        *task_of(observed),
     )
 
 

@@ -16,7 +16,7 @@ from tianguis.plans.snapshot import Snapshot
 from tianguis.plans.standing import standing_store
 from tianguis.sources.inputs import PRICE_SCRAPES, RAW_PRICES
 from tianguis.sources.scratch import checkpointed, output_root
-from tianguis.sources.store import MONTH_FOLDERS, by_city_into, month_folders
+from tianguis.sources.store import CITY_IN_SCRAPE, MONTH_FOLDERS, by_city_into, month_folders
 from tianguis.sources.tables import PartitionedTable
 
 
@@ -48,11 +48,13 @@ def revision_history(
     log = PartitionedTable(spark, f"{root}/scrape_log", fed.schema, layout)
     schema = f"{revisions.VERSIONS}, anio int, mes_del_ano int"
     history = PartitionedTable(spark, f"{root}/revision_history", schema, layout)
-    if RAW_PRICES.exists(spark, data_dir):
-        log.seed(readings(RAW_PRICES.read(spark, data_dir), archived=True))
+    if RAW_PRICES.exists(spark, data_dir) and not log.is_seeded():
+        archive = readings(RAW_PRICES.read(spark, data_dir, bounded=True), archived=True)
+        log.seed(log.deal(archive, CITY_IN_SCRAPE))
     touched = log.upsert(fed, reading)
     due = {*touched, *(log.folders().keys() - history.folders().keys())}
-    history.replace(_in_months(revisions.history(log.read(due))))
+    versions = revisions.history(log.read(due, bounded=True), by_city_into(history))
+    history.replace(_in_months(versions))
     return history.read().drop(*MONTH_FOLDERS)
 
 
