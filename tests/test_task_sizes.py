@@ -187,3 +187,7 @@ def test_backfilled_pages_are_reshaped_in_small_tasks(spark, pages_dir, reshaped
 def test_history_is_written_by_the_small_tasks_that_work_it_out(run, tmp_path):
     run("revision_history", out_dir=str(tmp_path))
     assert largest_file(tmp_path / "revision_history") <= MOST_ROWS
+
+
+def test_duplicates_collapse_in_small_tasks(run):
+    assert largest_task(run("duplicate_collapse")) <= MOST_ROWS

@@ -10,6 +10,7 @@ from tianguis.functions.prices import is_missing, is_plausible, known
 from tianguis.functions.text import clean_name, key_text, surrogate_key
 from tianguis.operators.joins import among
 from tianguis.operators.ranking import with_position
+from tianguis.sources.sizing import shuffled_by
 
 # How the name of a metropolitan zone starts.
 METRO_PREFIX = "ZM "
@@ -66,9 +67,13 @@ def with_hold_reason(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def collapse_duplicates(raw: DataFrame) -> DataFrame:
-    """One row per city, day and channel, with the mean of its known prices."""
+    """One row per city, day and channel, with the mean of its known prices.
+
+    Few keys repeat, so combining before the shuffle would only make each scan hold all its rows.
+    """
+    prices = with_city(raw).select(*PRICE_KEY, "precio_kg", "scraped_at")
     return (
-        with_city(raw)
+        shuffled_by(prices, PRICE_KEY, raw.count())
         .groupBy(*PRICE_KEY)
         .agg(
             F.avg(known(F.col("precio_kg"))).alias("precio_kg"),
