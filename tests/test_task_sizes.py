@@ -191,3 +191,9 @@ def test_history_is_written_by_the_small_tasks_that_work_it_out(run, tmp_path):
 
 def test_duplicates_collapse_in_small_tasks(run):
     assert largest_task(run("duplicate_collapse")) <= MOST_ROWS
+
+
+def test_missing_prices_are_estimated_in_small_tasks(spark, prices_dir):
+    estimates = JOBS["missing_price_imputation"](spark, prices_dir)
+    # One of a month's six days is hidden, and so gets an estimate.
+    assert 6 * largest_task(estimates) <= MOST_ROWS
