@@ -1,6 +1,7 @@
 """Tasks hold a bounded number of rows however well these compress, and move them few times."""
 
 from datetime import date
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -46,6 +47,17 @@ def prices_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def sparse_dir(tmp_path_factory) -> str:
+    """Five years with one price a month for each city, so that no two rows combine."""
+    folder = tmp_path_factory.mktemp("sparse")
+    for n in range(60):
+        day = date(2020 + n // 12, 1 + n % 12, 14 + n % 2)
+        land(folder, "raw_prices", [price(city, day, 10.0 + n // 3) for city in CITIES])
+    land(folder, "price_scrapes", [])
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def pages_dir(tmp_path_factory) -> str:
     """One report with a sheet of 20 prices for each city."""
@@ -91,6 +103,27 @@ def largest_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def most_rows_held(spark, name: str, data_dir: str) -> float:
+    """Run a job, and find the most rows that a task read in any stage that sorts or groups them."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        JOBS[name](spark, data_dir).collect()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    top = context._gateway.new_array(context._jvm.double, 1)
+    top[0] = 1.0
+    summaries = (context._jsc.sc().statusStore().taskSummary(stage, 0, top) for stage in stages)
+    return max(
+        most.inputMetrics().recordsRead().head() + most.shuffleReadMetrics().readRecords().head()
+        for most in (summary.get() for summary in summaries if summary.isDefined())
+        if most.peakExecutionMemory().head() > 0
+    )
+
+
 def test_rollout_sorts_few_rows_at_once_and_compares_without_moving_them(run, tmp_path):
     months = run("catalog_rollout", out_dir=str(tmp_path))
     fact = tmp_path / "latest/fact_prices_daily"
@@ -197,3 +230,12 @@ def test_missing_prices_are_estimated_in_small_tasks(spark, prices_dir):
     estimates = JOBS["missing_price_imputation"](spark, prices_dir)
     # One of a month's six days is hidden, and so gets an estimate.
     assert 6 * largest_task(estimates) <= MOST_ROWS
+
+
+@pytest.mark.parametrize("name", ["price_spells", "daily_price_fill", "prices_as_of"])
+def test_months_are_packed_and_merged_in_small_tasks(spark, sparse_dir, name):
+    before = spark.conf.getAll
+    assert most_rows_held(spark, name, sparse_dir) <= 3 * ROWS_PER_TASK
+    result = JOBS[name](spark, sparse_dir)
+    assert_matches_sql(result, sql_of(name), sparse_dir)
+    assert result.sparkSession is spark and spark.conf.getAll == before

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tianguis.functions import bitsets
 from tianguis.functions.dates import month_start
+from tianguis.sources.scratch import in_small_tasks
 from tianguis.sources.sizing import shuffled_by
 
 LONGEST_MONTH = 31
@@ -28,7 +29,8 @@ def per_day(
 
     Rows that agree in the columns ``together`` come out in one task, so that a window or an
     aggregate over them needs no further shuffle. The caller must know that they are few enough.
-    Those tasks are sized by the daily rows, which take many times the bytes of the packed months.
+    Those tasks, and the ones that merge the months, are sized by the daily rows, which take many
+    times the bytes of the packed months. A scan holds every month that it meets: bound a large one.
     """
     offset, value = F.col("offset"), F.col("precio_kg")
     slots = [aggregate(F.when(offset == day, value)) for day in range(LONGEST_MONTH)]
@@ -38,8 +40,10 @@ def per_day(
         .agg(F.bit_or(bitsets.of(offset)).alias("present"), F.array(*slots).alias("slots"))
     )
     if together:
+        n_rows = rows.count()
+        months = shuffled_by(in_small_tasks(months, n_rows), together, n_rows)
         # Sorting the months leaves the days in order, which makes sorting those cheap.
-        months = shuffled_by(months, together, rows.count()).sortWithinPartitions(*together, "mes")
+        months = months.sortWithinPartitions(*together, "mes")
     return (
         months.select(*keys, "mes", "present", F.posexplode("slots").alias("offset", "precio_kg"))
         .where(bitsets.contains("present", offset))

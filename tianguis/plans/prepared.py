@@ -15,7 +15,7 @@ def read_staged(spark: SparkSession, data_dir: str, spread: bool = False) -> Dat
 
 def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mean price per city, channel and day."""
-    return daily_means(read_staged(spark, data_dir), SERIES)
+    return daily_means(stage(RAW_PRICES.read(spark, data_dir, bounded=True)), SERIES)
 
 
 def read_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,4 +169,5 @@ def _inflation_by_year(sums: DataFrame) -> DataFrame:
 
 
 def _all_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RAW_PRICES.read(spark, data_dir).unionByName(PRICE_SCRAPES.read(spark, data_dir))
+    archive = RAW_PRICES.read(spark, data_dir, bounded=True)
+    return archive.unionByName(PRICE_SCRAPES.read(spark, data_dir, bounded=True))

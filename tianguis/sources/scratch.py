@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from tianguis.sources.files import Files
-from tianguis.sources.sizing import bounded_scan
+from tianguis.sources.sizing import bounded_scan, handed_to, session_for
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -68,6 +68,17 @@ def rescanned(table: DataFrame) -> DataFrame:
     return bounded_scan(table.sparkSession, lambda spark: spark.read.schema(schema).parquet(path))
 
 
+def in_small_tasks(groups: DataFrame, n_rows: int) -> DataFrame:
+    """An aggregate or a ranking of ``n_rows``, computed in enough tasks for so many.
+
+    Only a session can size the shuffle within such a step: repartitioning first would move the rows
+    before they are combined. So a large step runs in a session of its own, and is ``stored``.
+    """
+    spark = groups.sparkSession
+    sized = session_for(spark, n_rows)
+    return groups if sized is spark else handed_to(spark, stored(handed_to(sized, groups)))
+
+
 @contextmanager
 def noting_stored() -> Iterator[list[DataFrame]]:
     """Yield a list of the tables that are stored within the block, to ``discard`` them later."""

@@ -10,6 +10,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tianguis.sources.literals import literal_rows
+
 ROWS_PER_TASK = 500_000
 # Rows that have been dealt to the tasks that will write them carry their task's number.
 TASK = "_task"
@@ -46,15 +48,31 @@ def bounded_scan(spark: SparkSession, load: Callable[[SparkSession], DataFrame])
     A row group is never divided. An aggregate that combines many rows does better on a plain scan.
     """
     rows = load(spark)
-    # One sort holds each row once, so these tasks have room for twice the rows of one that groups.
-    n_tasks = tasks_for(spark, rows.count() // 2)
+    reader = session_for(spark, rows.count())
+    # Files are split by the settings of the session that opened them.
+    return rows if reader is spark else handed_to(spark, load(reader))
+
+
+def session_for(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session whose scans and shuffles have enough tasks for so many rows.
+
+    That is the given one if a task for each core will do, and otherwise a copy with other settings.
+    """
+    # These tasks hold each row once at most, so they have room for twice the usual rows.
+    n_tasks = tasks_for(spark, n_rows // 2)
     if n_tasks <= spark.sparkContext.defaultParallelism:
-        return rows
-    # Files are split by the settings of the session that opened them, so the caller's can stay.
-    reader = spark.newSession()
-    for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
-        reader.conf.set(key, value)
-    reader.conf.set("spark.sql.files.minPartitionNum", n_tasks)
-    reader.conf.set("spark.sql.files.openCostInBytes", "1k")
+        return spark
+    sized = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        sized.conf.set(key, value)
+    sized.conf.set("spark.sql.files.minPartitionNum", n_tasks)
+    sized.conf.set("spark.sql.files.openCostInBytes", "1k")
+    sized.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    sized.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return sized
+
+
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under the settings of another session."""
     # A union belongs to the session of its first side.
-    return rows.limit(0).union(load(reader))
+    return literal_rows(spark, rows.schema).limit(0).union(rows)
