@@ -239,3 +239,23 @@ def test_months_are_packed_and_merged_in_small_tasks(spark, sparse_dir, name):
     result = JOBS[name](spark, sparse_dir)
     assert_matches_sql(result, sql_of(name), sparse_dir)
     assert result.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_backfill_writes_the_store_in_small_tasks(spark, pages_dir, tmp_path):
+    stored = JOBS["ingest_backfill"](spark, pages_dir, out_dir=str(tmp_path))
+    expected = [(city, date(2025, 6, day), 20.0) for city in CITIES for day in range(1, 21)]
+    support.assert_same_rows(stored.select("ciudad", "fecha", "precio_kg"), expected)
+    assert largest_file(tmp_path / "store") <= MOST_ROWS
+
+
+def test_pages_of_one_file_are_parsed_in_small_tasks(spark, pages_dir):
+    assert largest_task(JOBS["page_quarantine"](spark, pages_dir)) <= 10
+
+
+def test_small_tasks_store_the_same_rows_of_awkward_pages(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**9)
+    expected = JOBS["ingest_backfill"](spark, awkward_dir)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
+    many = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(sizing, "scan_tasks_for", lambda *_: many)
+    support.assert_same_rows(JOBS["ingest_backfill"](spark, awkward_dir), expected)

@@ -1,13 +1,13 @@
 """Landed report pages: which of them can be used, and the daily prices that those hold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tianguis.domain import SHEET
 from tianguis.operators import grids
 from tianguis.operators.page_grids import ACCEPTED, find_grids
 from tianguis.operators.windows import GroupWindow
-from tianguis.sources.sizing import shuffled_by
+from tianguis.sources.sizing import shuffled_by, task_of
 
 # The service answers a month without prices with a page of fewer bytes than this.
 MIN_PAGE_BYTES = 1000
@@ -46,20 +46,32 @@ def newest_per_sheet(pages: DataFrame) -> DataFrame:
     return pages.withColumn("nth", F.rank().over(newest_first)).where("nth = 1").drop("nth")
 
 
+def n_cells() -> Column:
+    """The cells in a record of an accepted page. It gives no more daily rows than that."""
+    return F.array_size("rows").cast("bigint") * F.array_size("header")
+
+
+def count_cells(pages: DataFrame) -> int:
+    """The cells of all these accepted pages."""
+    return pages.agg(F.zeroifnull(F.sum(n_cells()))).first()[0]
+
+
 def daily_prices(pages: DataFrame) -> DataFrame:
     """One row per accepted page, city and day, with the page's own columns as lineage.
 
-    Every cell becomes a row with all those columns, so pages are shared out by their cells.
+    Every cell becomes a row with all those columns, so pages are shared out by their cells. Those
+    that have been dealt to a table's tasks stay there.
     """
-    n_cells = F.array_size("rows").cast("bigint") * F.array_size("header")
-    pages = shuffled_by(pages, PAGE, pages.agg(F.zeroifnull(F.sum(n_cells))).first()[0])
+    page = [*PAGE, *task_of(pages)]
+    if not task_of(pages):
+        pages = shuffled_by(pages, PAGE, count_cells(pages))
     days = grids.header_days(F.col("header"), F.col("anio"), F.col("mes"))
     rows = pages.withColumn("days", days).select(
-        *(*PAGE, "header_idx", "days", "widths", "rows_before"),
+        *(*page, "header_idx", "days", "widths", "rows_before"),
         F.posexplode("rows").alias("nth", "cells"),
     )
     row_idx = F.col("header_idx") + 1 + F.col("rows_before") + F.col("nth")
     rows = rows.withColumn("row_idx", row_idx).drop("rows_before", "nth")
     # A page was parsed in one task, so its rows need no sections.
-    labelled = grids.assign_roles(rows, GroupWindow(PAGE, ["row_idx"]))
-    return grids.to_long(labelled, PAGE, weight=F.get("widths", F.col("col_idx")))
+    labelled = grids.assign_roles(rows, GroupWindow(page, ["row_idx"]))
+    return grids.to_long(labelled, page, weight=F.get("widths", F.col("col_idx")))

@@ -11,9 +11,9 @@ from tianguis.operators.html_tables import table_rows
 from tianguis.plans.standing import standing_store
 from tianguis.session import run_together
 from tianguis.sources.inputs import PRICE_PAGES, RAW_PRICES
-from tianguis.sources.scratch import checkpointed, output_root
+from tianguis.sources.scratch import checkpointed, in_small_tasks, output_root
 from tianguis.sources.store import price_store, quarantine_pages
-from tianguis.sources.tables import Partition
+from tianguis.sources.tables import Partition, PartitionedTable
 
 
 def _ingest(landed: DataFrame, root: str, archive_in: str | None = None) -> list[Partition]:
@@ -32,13 +32,19 @@ def _ingest(landed: DataFrame, root: str, archive_in: str | None = None) -> list
     run_together(
         spark,
         lambda: quarantine_pages(pages.rejected(inspected), root),
-        lambda: store.replace(pages.daily_prices(pages.newest_per_sheet(accepted)), reports),
+        lambda: store.replace(_newest_prices(accepted, store), reports),
     )
     return reports
 
 
+def _newest_prices(accepted: DataFrame, store: PartitionedTable) -> DataFrame:
+    """The daily rows of each sheet's newest page, made in the tasks that will store them."""
+    newest = in_small_tasks(pages.newest_per_sheet(accepted), pages.count_cells(accepted))
+    return pages.daily_prices(store.deal(newest, pages.PAGE, pages.n_cells()))
+
+
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PRICE_PAGES.read(spark, data_dir, spread=True)
+    return PRICE_PAGES.read(spark, data_dir, spread=True, bounded=True)
 
 
 def _latest_month_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tianguis.domain import REPORT
 from tianguis.sources.files import Files
 from tianguis.sources.formats import CSV, PAGE_FILES, PARQUET, Format
-from tianguis.sources.sizing import bounded_scan
+from tianguis.sources.sizing import bounded_scan, scan_tasks_for
 
 MIB = 2**20
 MANY_FILES = 32
@@ -28,7 +28,8 @@ class Input:
 
     A few files of under ``small_bytes`` have too few row groups to give every core one. Where the
     work per row is costly, such a table is shuffled by ``spread_by`` first. That only shares out
-    the work: a store is laid out by a shuffle of its own, at every size.
+    the work: a store is laid out by a shuffle of its own, at every size. Where tasks are sized
+    by rows, one of this table counts for ``weight`` prices.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Input:
     spread_by: Sequence[str] = ()
     small_bytes: int = 16 * MIB
     other_format: Format | None = None
+    weight: int = 1
 
     def exists(self, spark: SparkSession, data_dir: str) -> bool:
         return Files(spark).exists(self._locate(spark, data_dir)[0])
@@ -52,8 +54,8 @@ class Input:
         def load(session: SparkSession) -> DataFrame:
             return _dated(form.load(session.read, path, self.schema))
 
-        rows = bounded_scan(spark, load) if bounded else load(spark)
-        return self._spread_if_small(rows, path) if spread else rows
+        rows = bounded_scan(spark, load, self.weight) if bounded else load(spark)
+        return self._spread_if_small(rows, path, bounded) if spread else rows
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that land in it.
@@ -75,12 +77,13 @@ class Input:
             form = self.other_format
         return stem + form.suffix, form
 
-    def _spread_if_small(self, rows: DataFrame, path: str) -> DataFrame:
+    def _spread_if_small(self, rows: DataFrame, path: str, bounded: bool = False) -> DataFrame:
         spark = rows.sparkSession
         sizes = list(islice(Files(spark).sizes(path), MANY_FILES))
         if len(sizes) == MANY_FILES or sum(sizes) >= self.small_bytes:
             return rows
-        return rows.repartition(spark.sparkContext.defaultParallelism, *self.spread_by)
+        needed = scan_tasks_for(spark, rows.count() * self.weight) if bounded else 1
+        return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *self.spread_by)
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -116,6 +119,7 @@ PRICE_PAGES = Input(
     spread_by=["page_id"],
     small_bytes=1024 * MIB,
     other_format=PAGE_FILES,
+    weight=200,
 )
 GRID_ROWS = Input(
     "grid_rows",

@@ -30,6 +30,11 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(n_tasks, spark.sparkContext.defaultParallelism) if n_tasks > 1 else 1
 
 
+def scan_tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The same for tasks that hold each row once at most, and so have room for twice as many."""
+    return tasks_for(spark, n_rows // 2)
+
+
 def shuffled_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Bring equal keys together, in enough tasks for the ``n_rows`` that these rows stand for."""
     n_tasks = tasks_for(rows.sparkSession, n_rows)
@@ -42,13 +47,16 @@ def side_by_side(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(F.xxhash64(*keys)).where(F.spark_partition_id() >= 0)
 
 
-def bounded_scan(spark: SparkSession, load: Callable[[SparkSession], DataFrame]) -> DataFrame:
+def bounded_scan(
+    spark: SparkSession, load: Callable[[SparkSession], DataFrame], weight: int = 1
+) -> DataFrame:
     """All rows of the files that ``load`` reads, in tasks that can sort theirs in memory.
 
     A row group is never divided. An aggregate that combines many rows does better on a plain scan.
+    Each row counts for ``weight`` prices.
     """
     rows = load(spark)
-    reader = session_for(spark, rows.count())
+    reader = session_for(spark, rows.count() * weight)
     # Files are split by the settings of the session that opened them.
     return rows if reader is spark else handed_to(spark, load(reader))
 
@@ -58,8 +66,7 @@ def session_for(spark: SparkSession, n_rows: int) -> SparkSession:
 
     That is the given one if a task for each core will do, and otherwise a copy with other settings.
     """
-    # These tasks hold each row once at most, so they have room for twice the usual rows.
-    n_tasks = tasks_for(spark, n_rows // 2)
+    n_tasks = scan_tasks_for(spark, n_rows)
     if n_tasks <= spark.sparkContext.defaultParallelism:
         return spark
     sized = spark.newSession()

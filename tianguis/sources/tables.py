@@ -123,15 +123,16 @@ class PartitionedTable:
         keys = StructType([self.schema[name] for name in self.partition_by])
         return rows.join(literal_rows(self.spark, keys, partitions), self.partition_by, how)
 
-    def deal(self, rows: DataFrame, together: Sequence[str]) -> DataFrame:
+    def deal(self, rows: DataFrame, together: Sequence[str], weight: Column | int = 1) -> DataFrame:
         """Shuffle the rows of a bounded scan by folder now, into tasks of about equally many.
 
         A folder's rows that agree in ``together`` meet in one task. They can be grouped there, and
-        whatever keeps the column ``TASK`` is written without a second shuffle.
+        whatever keeps the column ``TASK`` is written without a second shuffle. A row that is going
+        to become many counts for its ``weight``.
         """
         folder = F.struct(*self.partition_by).alias("_folder")
-        counted = rows.groupBy(*self.partition_by).count()
-        counted = counted.select(folder, F.col("count").alias("_size"))
+        total = F.sum(F.greatest(F.lit(weight), F.lit(1))).alias("_size")
+        counted = rows.groupBy(*self.partition_by).agg(total).select(folder, "_size")
         sizes = sorted(counted.collect(), key=repr)
         starts = [0, *accumulate(size for _, size in sizes)]
         spans = [(key.asDict(), size, start) for (key, size), start in zip(sizes, starts)]
