@@ -259,3 +259,13 @@ def test_small_tasks_store_the_same_rows_of_awkward_pages(spark, awkward_dir, mo
     many = spark.sparkContext.defaultParallelism + 1
     monkeypatch.setattr(sizing, "scan_tasks_for", lambda *_: many)
     support.assert_same_rows(JOBS["ingest_backfill"](spark, awkward_dir), expected)
+
+
+def test_prices_to_estimate_from_are_read_in_small_tasks(spark, sparse_dir, monkeypatch):
+    name = "missing_price_imputation"
+    assert most_rows_held(spark, name, sparse_dir) <= 3 * ROWS_PER_TASK
+    estimates = JOBS[name](spark, sparse_dir)
+    # Every other month is priced on the hidden day.
+    assert estimates.count() == 30 * len(CITIES)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**9)
+    support.assert_same_rows(estimates, JOBS[name](spark, sparse_dir))

@@ -54,7 +54,7 @@ def missing_price_imputation(
 
     Day 0 hides nothing.
     """
-    return imputation.impute(with_city(RAW_PRICES.read(spark, data_dir)), hidden_day)
+    return imputation.impute(with_city(RAW_PRICES.read(spark, data_dir, bounded=True)), hidden_day)
 
 
 def price_rise_model(spark: SparkSession, data_dir: str, *, holdout_months: int = 12) -> DataFrame:
