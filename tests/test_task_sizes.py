@@ -269,3 +269,18 @@ def test_prices_to_estimate_from_are_read_in_small_tasks(spark, sparse_dir, monk
     assert estimates.count() == 30 * len(CITIES)
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**9)
     support.assert_same_rows(estimates, JOBS[name](spark, sparse_dir))
+
+
+def test_large_batch_of_pages_is_stored_by_small_tasks(spark, pages_dir, tmp_path, monkeypatch):
+    # The batch has to need more tasks than there are cores.
+    cores = max(8, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000 // cores)
+    sheets = JOBS["stream_page_ingest"](spark, pages_dir, out_dir=str(tmp_path), buckets=1)
+    assert [sheet.n_rows for sheet in sheets.collect()] == [20] * len(CITIES)
+    assert largest_file(tmp_path / "store") <= MOST_ROWS
+
+
+def test_archive_is_laid_out_by_small_tasks(run, tmp_path):
+    run("raw_store_scan", out_dir=str(tmp_path))
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(tmp_path / "archive")]
+    assert sum(sizes) == len(CITIES) * len(DAYS) * len(CHANNELS) and max(sizes) <= MOST_ROWS

@@ -12,7 +12,7 @@ from tianguis.plans.standing import standing_store
 from tianguis.session import run_together
 from tianguis.sources.inputs import PRICE_PAGES, RAW_PRICES
 from tianguis.sources.scratch import checkpointed, in_small_tasks, output_root
-from tianguis.sources.store import price_store, quarantine_pages
+from tianguis.sources.store import CITY_IN_SCRAPE, price_store, quarantine_pages
 from tianguis.sources.tables import Partition, PartitionedTable
 
 
@@ -148,5 +148,6 @@ def raw_store_scan(
     Every run writes this copy anew. It lies under ``archive``, apart from what was ingested.
     """
     store = price_store(spark, f"{output_root(spark, out_dir)}/archive")
-    store.replace(RAW_PRICES.read(spark, data_dir), store.folders())
+    archive = RAW_PRICES.read(spark, data_dir, bounded=True)
+    store.replace(store.deal(archive, CITY_IN_SCRAPE), store.folders())
     return store.read((y, m, c) for y, m, c in store.folders() if (y, c) == (year, channel))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tianguis.sources.literals import literal_rows
 
 ROWS_PER_TASK = 500_000
+# About what a price takes in a shuffle. Spark can split the rows of one key only by their bytes.
+SHUFFLED_ROW_BYTES = 16
 # Rows that have been dealt to the tasks that will write them carry their task's number.
 TASK = "_task"
 
@@ -76,6 +78,8 @@ def session_for(spark: SparkSession, n_rows: int) -> SparkSession:
     sized.conf.set("spark.sql.files.openCostInBytes", "1k")
     sized.conf.set("spark.sql.shuffle.partitions", n_tasks)
     sized.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    task_bytes = ROWS_PER_TASK * SHUFFLED_ROW_BYTES
+    sized.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
     return sized
 
 

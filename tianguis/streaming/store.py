@@ -10,6 +10,7 @@ from tianguis.plans.standing import standing_store
 from tianguis.session import run_together
 from tianguis.sources.inputs import PRICE_PAGES, PRICE_SCRAPES
 from tianguis.sources.scratch import checkpointed, output_root
+from tianguis.sources.sizing import session_for
 from tianguis.sources.store import STORE_SCHEMA, price_store, quarantine_pages
 from tianguis.sources.tables import PartitionedTable
 from tianguis.streaming.runner import BUCKETS, FILES_PER_BATCH, catch_up
@@ -41,7 +42,7 @@ def stream_page_ingest(
         run_together(
             spark,
             lambda: quarantine_pages(pages.rejected(inspected), root),
-            lambda: _replace_sheets(pages.accepted(inspected), sheets, store, buckets),
+            lambda: _replace_sheets(pages.accepted(inspected), sheets, root, buckets),
         )
 
     catch_up(PRICE_PAGES.stream(spark, data_dir, files_per_batch), root, "pages", ingest)
@@ -50,9 +51,7 @@ def stream_page_ingest(
     return sheets.read().select(*SHEET, "page_id").join(stored, SHEET, "left").fillna(0, "n_rows")
 
 
-def _replace_sheets(
-    accepted: DataFrame, sheets: PartitionedTable, store: PartitionedTable, buckets: int
-) -> None:
+def _replace_sheets(accepted: DataFrame, sheets: PartitionedTable, root: str, buckets: int) -> None:
     """Store the rows of each sheet's newest page if it is here, and record that it is in force."""
     sheets.recover()
     fetches = pages.verdicts(accepted).select(*pages.PAGE)
@@ -60,6 +59,7 @@ def _replace_sheets(
     newest = pages.newest_per_sheet(known.unionByName(fetches).distinct())
     in_force = checkpointed(newest.join(fetches, "page_id", "semi"))
     rows = pages.daily_prices(accepted.join(in_force, "page_id", "semi")).drop("page_id")
+    store = price_store(session_for(sheets.spark, pages.count_cells(accepted)), root)
     store.replace_groups(in_force.select(*SHEET), rows, buckets)
     sheets.replace_groups(in_force.select(*SHEET), in_force, buckets)
 
